@@ -1,0 +1,47 @@
+"""Every query with an exact answer is compared with it, on sample, awkward and empty feeds."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from tests.support.answers import NAIVE, expected_rows
+from tests.support.compare import assert_same_rows, rows
+from tillhouse import sql_specs
+from tillhouse.registry import named_queries
+
+QUERIES = named_queries()
+EXACT = [name for name in QUERIES if name in NAIVE or name in sql_specs.names()]
+FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Starts the selected queries together; one small query alone leaves most cores idle."""
+    folders = {folder: request.getfixturevalue(folder) for folder in FOLDERS}
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+
+    def run(name, folder):
+        return rows(QUERIES[name](spark, folders[folder]))
+
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", EXACT)
+def test_query_returns_the_right_rows(name, folder, results, request):
+    expected = expected_rows(name, request.getfixturevalue(folder))
+    assert_same_rows(results[name, folder].result(), expected)
+
+
+def test_only_estimates_models_and_the_audit_lack_an_exact_answer():
+    assert QUERIES.keys() - set(EXACT) == {
+        "approx_distinct_profile",
+        "approx_frequent_values",
+        "approx_quantile_profile",
+        "audit_report",
+        "customer_lapse_risk",
+        "customer_rfm_clusters",
+        "predict_product_category",
+    }

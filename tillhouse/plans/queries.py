@@ -18,7 +18,7 @@ def full_refresh(spark: SparkSession, feed_dir: str, output_dir: str | None = No
     """Rebuild and check all 23 tables; returns each table's size and the outcomes of its checks."""
     tables, warehouse = open_tables(spark, feed_dir), Warehouse(spark, output_dir)
     build.full_refresh(tables, warehouse).raise_errors()
-    published = {name: spark.table(name) for name in build.REFRESHED_TABLES}
+    published = {name: tables[name] for name in build.REFRESHED_TABLES}
     return summaries.refresh_summary(published, warehouse.read(build.CHECK_RESULTS))
 
 

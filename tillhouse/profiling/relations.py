@@ -104,5 +104,5 @@ def associations(tables: Mapping[str, DataFrame]) -> DataFrame:
     free_a, free_b, free_rows = F.round(F.sum(of_a)) - 1, F.round(F.sum(of_b)) - 1, F.sum("both") - 1
     dependence = F.greatest(F.sum(of_a * of_b) - 1 - F.try_divide(free_a * free_b, free_rows), F.lit(0.0))
     ceiling = F.least(*[free - F.try_divide(free * free, free_rows) for free in (free_a, free_b)])
-    cramers_v = F.when(ceiling > 0, F.least(F.sqrt(dependence / ceiling), F.lit(1.0)))
+    cramers_v = F.when(ceiling > 0, F.round(F.least(F.sqrt(dependence / ceiling), F.lit(1.0)), 6))
     return grid.groupBy(*PAIR).agg(F.sum("both").alias("pair_count"), cramers_v.alias("cramers_v"))

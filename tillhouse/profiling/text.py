@@ -105,9 +105,9 @@ def missing_patterns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows lack each combination of columns; ``missing_columns`` is empty for complete rows."""
     patterns = union_all(
         rows.select(
-            F.lit(name).alias("table_name"),
-            F.concat_ws(",", *[F.when(is_missing(column), column) for column in rows.columns]).alias("missing_columns"),
-        )
+            F.lit(name),
+            F.concat_ws(",", *[F.when(is_missing(column), column) for column in sorted(rows.columns)]),
+        ).toDF("table_name", "missing_columns")
         for name, rows in tables.items()
     )
     return patterns.groupBy("table_name", "missing_columns").agg(F.count("*").alias("row_count"))

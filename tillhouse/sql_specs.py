@@ -2,12 +2,13 @@
 
 Each package keeps one ``sql/<name>.sql`` file per result. The statements ignore scale, share no logic
 with the Spark code, and are what the tests compare it with. A statement may read another by its name,
-and may use the ``$reader(column)`` shorthands below.
+and may use the ``$name(column)`` shorthands below.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
@@ -20,6 +21,17 @@ SHORTHANDS = {
         r"( ([01]?\d|2[0-3]):[0-5]?\d(:[0-5]?\d)?)?) *$', 1), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d',"
         r" '%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y', '%m-%d-%Y %H:%M:%S', '%m-%d-%Y %H:%M', '%m-%d-%Y'])"
     ),
+    "country": """coalesce(MAP {
+        'ci': 'Côte d''Ivoire', 'cote d''ivoire': 'Côte d''Ivoire', 'côte d''ivoire': 'Côte d''Ivoire',
+        'sn': 'Sénégal', 'senegal': 'Sénégal', 'sénégal': 'Sénégal',
+        'fr': 'France', 'france': 'France', 'ml': 'Mali', 'mali': 'Mali'
+    }[lower(trim(@, ' '))], trim(@, ' '))""",
+    "metrics": """CAST(sum(line_amount) AS BIGINT) AS gross_revenue,
+        CAST(sum(line_amount) FILTER (@) AS BIGINT) AS governed_revenue,
+        CAST(sum(line_margin) FILTER (@) AS BIGINT) AS governed_margin,
+        count(DISTINCT order_id) FILTER (@) AS governed_orders,
+        governed_margin / nullif(governed_revenue, 0) AS margin_rate,
+        governed_revenue / nullif(governed_orders, 0) AS average_order_value""",
     "hashed": "coalesce(CAST(@ AS VARCHAR), '_dbt_utils_surrogate_key_null_')",
 }
 
@@ -28,19 +40,21 @@ def names() -> set[str]:
     return set(_sources())
 
 
-def statement(name: str) -> str:
-    """One self-contained statement over the feed tables."""
-    steps = ",\n".join(f"{step} AS (\n{_sources()[step]})" for step in _steps(name))
-    return re.sub(
-        r"\$(\w+)\(([\w.]+)\)",
-        lambda call: SHORTHANDS[call[1]].replace("@", call[2]),
-        f"WITH {steps}\nSELECT * FROM {name}",
-    )
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """One self-contained statement over the feed tables, and over any derived tables that are ``given``."""
+    steps = ",\n".join(f"{step} AS (\n{_sources()[step]})" for step in _steps(name, given))
+    return expand(f"WITH {steps}\nSELECT * FROM {name}")
 
 
-def _steps(name: str) -> list[str]:
-    read = [table for table in re.findall(r"(?:FROM|JOIN) (\w+)", _sources()[name]) if table in _sources()]
-    return list(dict.fromkeys([*(step for table in read for step in _steps(table)), name]))
+def expand(sql: str) -> str:
+    """Write out the shorthands."""
+    return re.sub(r"\$(\w+)\(([\w.]+)\)", lambda call: SHORTHANDS[call[1]].replace("@", call[2]), sql)
+
+
+def _steps(name: str, given: Collection[str]) -> list[str]:
+    read = re.findall(r"(?:FROM|JOIN) (\w+)", _sources()[name])
+    earlier = [step for table in read if table in _sources() and table not in given for step in _steps(table, given)]
+    return list(dict.fromkeys([*earlier, name]))
 
 
 @cache
