@@ -3,8 +3,10 @@ import os
 import pytest
 
 from tests.support.feeds import awkward_tables, write_feeds
+from tests.support.shop import TIDY_SHOP
 from tillhouse.session import build_session
 from tillhouse.sources.feeds import FeedFolder
+from tillhouse.sources.files import Journal
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -54,3 +56,26 @@ def make_feeds(spark, tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def shop(make_feeds):
+    return make_feeds(**TIDY_SHOP)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Makes the next commit to a table fail after its rows were written, as if the job had been killed there."""
+
+    def arm(table_name):
+        append = Journal.append
+
+        def stop_once(journal, record):
+            if f"/{table_name}/" not in journal.folder:
+                return append(journal, record)
+            monkeypatch.setattr(Journal, "append", append)
+            raise RuntimeError("stopped before the commit")
+
+        monkeypatch.setattr(Journal, "append", stop_once)
+
+    return arm

@@ -19,7 +19,6 @@ from tillhouse.functions.text import (
     capitalize_first,
     full_name,
     lower_trimmed,
-    missing_flags,
     slugify,
     upper_trimmed,
 )
@@ -58,7 +57,7 @@ def clean_customers(raw: DataFrame, *, within: Sequence[str] = (), merge_missing
         canonicalize("country", COUNTRY_SPELLINGS).alias("country"),
         F.col("_signup_day").alias("signup_date"),
         blank_to_null("phone").alias("phone"),
-        *missing_flags(CUSTOMERS.columns),
+        *CUSTOMERS.missing_flags(),
         *within,
     )
 
@@ -72,7 +71,7 @@ def clean_products(raw: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
         PRODUCTS.typed("unit_price"),
         PRODUCTS.typed("unit_cost"),
         lower_trimmed("status").alias("status"),
-        *missing_flags(PRODUCTS.columns),
+        *PRODUCTS.missing_flags(),
         *keep,
     )
 
@@ -86,14 +85,14 @@ def clean_orders(raw: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
         utc_day("_time").alias("order_day"),
         lower_trimmed("status").alias("status"),
         lower_trimmed("channel").alias("channel"),
-        *missing_flags(ORDERS.columns),
+        *ORDERS.missing_flags(),
         *keep,
     )
 
 
 def clean_order_lines(raw: DataFrame) -> DataFrame:
     """The typed order lines, row for row."""
-    return raw.select(*map(ORDER_LINES.typed, ORDER_LINES.columns), *missing_flags(ORDER_LINES.columns))
+    return raw.select(*map(ORDER_LINES.typed, ORDER_LINES.columns), *ORDER_LINES.missing_flags())
 
 
 def type_payments(raw: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
@@ -104,7 +103,7 @@ def type_payments(raw: DataFrame, *, keep: Sequence[str] = ()) -> DataFrame:
         PAYMENTS.typed("amount"),
         slugify("payment_method").alias("payment_method"),
         lower_trimmed("payment_status").alias("payment_status"),
-        *missing_flags(PAYMENTS.columns),
+        *PAYMENTS.missing_flags(),
         *keep,
     )
 

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
 
+SECONDS_PER_DAY = 86_400
+
 
 def utc_day(instant: ColumnOrName) -> Column:
-    return _utc_clock(instant).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_midnight(day: ColumnOrName) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
 def utc_text(instant: ColumnOrName) -> Column:
     """The instant written ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    return _utc_clock(instant).cast("string")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
 
 
 def year_month(day: ColumnOrName) -> Column:
@@ -30,7 +37,3 @@ def date_parts(day: ColumnOrName) -> dict[str, Column]:
     """The levels of the date hierarchy by name, from the coarsest to the finest."""
     parts = {"year_number": F.year, "quarter_number": F.quarter, "month_number": F.month, "day_of_month": F.dayofmonth}
     return {name: part(day).cast("bigint") for name, part in parts.items()}
-
-
-def _utc_clock(instant: ColumnOrName) -> Column:
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -26,8 +27,10 @@ TIME_FORMATS = (
 def parse_integer(text: ColumnOrName) -> Column:
     """Read an optional sign and ASCII digits that fit 64 bits: `` 007 `` is 7, ``12.0`` is null."""
     trimmed = F.trim(text)
-    # The cast alone would also forgive tabs and line breaks around the digits.
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))
+    # The cast alone would forgive tabs and line breaks at both ends. Testing the ends is cheaper than a pattern.
+    starts_well = (trimmed >= "+") & (trimmed < ":")
+    ends_well = F.lit(string.digits).contains(F.substring(trimmed, -1, 1))
+    return F.when(starts_well & ends_well, trimmed.try_cast("bigint"))
 
 
 def parse_price(text: ColumnOrName) -> Column:

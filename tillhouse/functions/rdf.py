@@ -43,7 +43,7 @@ def _unescape_piece(piece: Column) -> Column:
     return (
         F.when(~piece.startswith("\\"), piece)
         .when(digits == "", short[piece])
-        .when(digits.rlike(_NO_CHARACTER), "�")
+        .when(digits.rlike(_NO_CHARACTER), "\ufffd")
         .when(piece.rlike(r"^\\U(?!0000)"), F.decode(F.unhex(digits), "UTF-32"))
         .otherwise(F.decode(F.unhex(F.regexp_replace(piece, r"\\u|\\U0000", "")), "UTF-16BE"))
     )

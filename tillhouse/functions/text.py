@@ -63,9 +63,11 @@ def percent_decode(text: ColumnOrName) -> Column:
 
 def is_missing(text: ColumnOrName) -> Column:
     """Whether a raw value is null, blank or ``nan``. Never null itself."""
-    return F.coalesce(lower_trimmed(text).isin(*MISSING_MARKERS), F.lit(True))
+    trimmed = F.trim(text)
+    # Nearly all values are too long to be a marker and are spared the change of case.
+    is_marker = (F.octet_length(trimmed) <= max(map(len, MISSING_MARKERS))) & F.lower(trimmed).isin(*MISSING_MARKERS)
+    return F.isnull(text) | is_marker
 
 
-def missing_flags(columns: Sequence[str]) -> list[Column]:
-    """One ``is_missing_<column>`` flag for each raw column."""
-    return [is_missing(name).alias(f"is_missing_{name}") for name in columns]
+def missing_to_null(column: str) -> Column:
+    return F.when(~is_missing(column), F.col(column)).alias(column)

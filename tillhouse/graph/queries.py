@@ -31,8 +31,9 @@ def export_graph(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def build_knowledge_graph(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build and classify the graph of the feeds, and return the label table written from it."""
-    tables = open_tables(spark, feed_dir).stage(*_EXPORTED)
-    return knowledge_graph.build_knowledge_graph(tables, Warehouse(spark), scratch_path(spark, "graph"))
+    tables, warehouse = open_tables(spark, feed_dir).stage(*_EXPORTED), Warehouse(spark)
+    knowledge_graph.build_knowledge_graph(tables, warehouse, scratch_path(spark, "graph"))
+    return warehouse[knowledge_graph.ENTITY_LABELS]
 
 
 def import_graph(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.catalog import Tables, open_tables
 from tillhouse.metrics import reports, slicing
 from tillhouse.metrics.definitions import BASE_MEASURES, OFFICIAL_METRICS
+from tillhouse.plans.loads import SALES
 from tillhouse.plans.snapshots import CUSTOMER_SNAPSHOT, PRODUCT_SNAPSHOT
-from tillhouse.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, FeedFolder
+from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS, FeedFolder
 from tillhouse.star.dimensions import FIRST_DAY, LAST_DAY
 
 
@@ -83,9 +84,8 @@ def payment_retry_impact(spark: SparkSession, feed_dir: str) -> DataFrame:
 def revenue_as_of_order_day(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Daily revenue per country, restated with the price and country in force when each order was placed."""
     feeds = FeedFolder(spark, feed_dir)
-    last_day = max(feeds.feed_days(CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES), default=None)
     return reports.restate_revenue(
-        Tables(feeds, last_day)["fact_sales"],
+        Tables(feeds, feeds.last_day(*SALES.feeds))[SALES.name],
         PRODUCT_SNAPSHOT.rebuild(feeds.deliveries(PRODUCTS)),
         CUSTOMER_SNAPSHOT.rebuild(feeds.deliveries(CUSTOMERS)),
     )

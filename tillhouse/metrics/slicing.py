@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_parts
-from tillhouse.metrics.definitions import OFFICIAL_METRICS, measures_behind, metric_columns
+from tillhouse.metrics.definitions import OFFICIAL_METRICS, from_measures, measures_behind
 from tillhouse.operators.joins import join_lookup, zero_fill
 from tillhouse.segments.rules import labels_of_type
 from tillhouse.star.facts import valid_sales
 
 OFFICIAL = tuple(OFFICIAL_METRICS)
+PERIOD = "period"
 GRAINS = ("day", "week", "month", "quarter", "year")
-LEVELS = ("day", "month", "quarter", "year", "total")
+LEVELS = ("total", "year", "quarter", "month", "day")
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ DIMENSIONS = {
 
 def aggregate_metrics(sales: DataFrame, metrics: Sequence[str] = OFFICIAL, by: Sequence[str] = ()) -> DataFrame:
     """The metrics per group of sales columns. A group appears if any requested metric has a row in it."""
-    return _in_scope(sales, metrics).groupBy(*by).agg(*metric_columns(metrics))
+    return _totals(_subtotals(sales, metrics, by), metrics, by)
 
 
 def query_metrics(
@@ -58,57 +59,49 @@ def query_metrics(
 ) -> DataFrame:
     """The metrics grouped ``by`` and filtered on any attributes; only the dimensions named are joined.
 
-    An attribute is a column of the sales fact (``channel``) or of one of the ``DIMENSIONS``
-    (``customer.country``). ``where`` maps attributes to a value, a list of values, or a function from
-    the column to a condition. Result columns are named without their dimension unless two would clash.
+    An attribute is a column of the sales fact (``channel``), a column of one of the ``DIMENSIONS``
+    (``customer.country``) or the start of the order's period (``period.month``). ``where`` maps attributes
+    to a value, a list of values, or a function from the column to a condition. Result columns are named
+    without their dimension unless two would clash.
     """
     where = where or {}
-    attributes = list(dict.fromkeys([*by, *where]))
-    owners = {attribute: attribute.rpartition(".")[0] for attribute in attributes}
-    if unknown := set(owners.values()) - {"", *DIMENSIONS}:
+    owners = {attribute: attribute.rpartition(".")[0] for attribute in [*by, *where]}
+    if unknown := set(owners.values()) - {"", PERIOD, *DIMENSIONS}:
         raise ValueError(f"unknown dimension {min(unknown)!r}; choose from {', '.join(DIMENSIONS)}")
-    joined = {name: dimension for name, dimension in DIMENSIONS.items() if name in owners.values()}
-
-    sales = _in_scope(tables["fact_sales"], metrics)
-    if joined and all(measure.aggregate is F.sum for measure in measures_behind(metrics)):
-        own_columns = [attribute for attribute, owner in owners.items() if not owner]
-        sales = _collapse(sales, metrics, [*own_columns, *[dimension.fact_key for dimension in joined.values()]])
-    for name, dimension in joined.items():
-        columns = [F.col(_column(wanted)).alias(_qualified(wanted)) for wanted in attributes if owners[wanted] == name]
-        lookup = dimension.rows(tables).select(F.col(dimension.key).alias(dimension.fact_key), *columns)
-        sales = join_lookup(sales, lookup, [dimension.fact_key], "left")
+    periods = {_qualified(wanted): _period_start(_column(wanted)) for wanted in owners if owners[wanted] == PERIOD}
+    grain = [DIMENSIONS[owner].fact_key if owner in DIMENSIONS else _qualified(name) for name, owner in owners.items()]
+
+    rows = _subtotals(tables["fact_sales"].withColumns(periods), metrics, grain)
+    for name, dimension in DIMENSIONS.items():
+        if columns := [F.col(_column(wanted)).alias(_qualified(wanted)) for wanted in owners if owners[wanted] == name]:
+            lookup = dimension.rows(tables).select(F.col(dimension.key).alias(dimension.fact_key), *columns)
+            rows = join_lookup(rows, lookup, [dimension.fact_key], "left")
     for attribute, wanted in where.items():
-        sales = sales.where(_condition(F.col(_qualified(attribute)), wanted))
+        rows = rows.where(_condition(F.col(_qualified(attribute)), wanted))
 
     names = [*map(_column, by), *metrics]
     short_names = {_qualified(wanted): _column(wanted) for wanted in by if names.count(_column(wanted)) == 1}
-    return aggregate_metrics(sales, metrics, [*map(_qualified, by)]).withColumnsRenamed(short_names)
+    groups = [*map(_qualified, by)]
+    return _totals(_per_order(rows, metrics, groups), metrics, groups).withColumnsRenamed(short_names)
 
 
 def metrics_by_time(sales: DataFrame, metrics: Sequence[str] = OFFICIAL, grains: Sequence[str] = GRAINS) -> DataFrame:
     """The metrics per ``grain`` and ``period_start``, in one pass over the sales. Weeks start on Monday."""
-    if unknown := set(grains) - set(GRAINS):
-        raise ValueError(f"unknown grain {min(unknown)!r}; choose from {', '.join(GRAINS)}")
-    starts = [(F.col("order_day") if grain == "day" else F.trunc("order_day", grain)).alias(grain) for grain in grains]
-    days = _collapse(_in_scope(sales, metrics), metrics, ["order_day"])
-    periods = days.unpivot(days.columns, starts, "grain", "period_start")
-    return aggregate_metrics(periods, metrics, ["grain", "period_start"])
+    periods = [{"grain": F.lit(grain), "period_start": _period_start(grain)} for grain in grains]
+    return _totals(_in_periods(sales, metrics, periods), metrics, ["grain", "period_start"])
 
 
 def metrics_drilldown(sales: DataFrame, metrics: Sequence[str] = OFFICIAL) -> DataFrame:
     """The metrics at every level from the grand total down to the day; ``level_name`` tells them apart."""
     parts = date_parts("order_day")
-    days = _collapse(_in_scope(sales, metrics), metrics, ["order_day"]).withColumns({**parts, "_sold": F.lit(True)})
-    # A rollup of nothing has no total, so one blank row is added, and it counts at no other level.
-    blank = sales.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("_sold"))
-    level = F.get(F.lit(list(LEVELS)), F.bit_count(F.grouping_id()))
-    return (
-        days.unionByName(blank, allowMissingColumns=True)
-        .rollup(*parts)
-        .agg(level.alias("level_name"), F.max("_sold").alias("_sold"), *metric_columns(metrics))
-        .where(F.col("_sold") | (F.col("level_name") == "total"))
-        .select("level_name", *parts, *metrics)
-    )
+    blank = dict.fromkeys(parts, F.lit(None).cast("bigint"))
+    periods = [
+        {"level_name": F.lit(level), **blank, **dict(list(parts.items())[:depth])} for depth, level in enumerate(LEVELS)
+    ]
+    # Adds nothing to the total, but makes it appear even if there are no sales.
+    total = sales.sparkSession.range(1, numPartitions=1).select(F.lit(LEVELS[0]).alias("level_name"))
+    rows = _in_periods(sales, metrics, periods).unionByName(total, allowMissingColumns=True)
+    return _totals(rows, metrics, ["level_name", *parts])
 
 
 def metrics_by_calendar_day(sales: DataFrame, calendar: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -117,21 +110,46 @@ def metrics_by_calendar_day(sales: DataFrame, calendar: DataFrame, metrics: Sequ
     return zero_fill(calendar, daily, "calendar_day")
 
 
-def _in_scope(sales: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    return valid_sales(sales) if all(measure.governed for measure in measures_behind(metrics)) else sales
+def _period_start(grain: str) -> Column:
+    if grain not in GRAINS:
+        raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(GRAINS)}")
+    return F.col("order_day") if grain == "day" else F.trunc("order_day", grain)
 
 
-def _collapse(sales: DataFrame, metrics: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Add up the sales that neither ``keep`` nor the metrics can tell apart; the metrics stay the same."""
+def _order_grain(metrics: Sequence[str]) -> list[str]:
+    counts_orders = any(measure.aggregation == "orders" for measure in measures_behind(metrics).values())
+    return ["order_id"] if counts_orders else []
+
+
+def _subtotals(sales: DataFrame, metrics: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Reduce the sales to one row per value of ``columns``, and per order if orders are to be counted."""
     measures = measures_behind(metrics)
-    summed = {measure.column: F.sum(measure.column) for measure in measures if measure.aggregate is F.sum}
-    if not summed or any(measure.aggregate not in (F.sum, F.count_distinct) for measure in measures):
-        return sales
-    counted = [measure.column for measure in measures if measure.aggregate is F.count_distinct]
-    grain = dict.fromkeys([*keep, *counted, "status"])
-    if grain.keys() & summed.keys():
-        return sales
-    return sales.groupBy(*grain).agg(*[total.alias(name) for name, total in summed.items()])
+    if all(measure.governed for measure in measures.values()):
+        sales = valid_sales(sales)
+    grain = dict.fromkeys([*columns, *_order_grain(metrics)])
+    return sales.groupBy(*grain).agg(*[measure.subtotal().alias(name) for name, measure in measures.items()])
+
+
+def _per_order(subtotals: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Leave each order one subtotal per group, which makes counting distinct orders a plain count."""
+    if not _order_grain(metrics):
+        return subtotals
+    grain = dict.fromkeys([*by, "order_id"])
+    return subtotals.groupBy(*grain).agg(*[F.sum(name).alias(name) for name in measures_behind(metrics)])
+
+
+def _totals(subtotals: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
+    totals = [measure.total(F.col(name)).alias(name) for name, measure in measures_behind(metrics).items()]
+    return subtotals.groupBy(*by).agg(*totals).select(*by, *map(from_measures, metrics))
+
+
+def _in_periods(sales: DataFrame, metrics: Sequence[str], periods: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """Repeat the daily subtotals for each period they belong to; an order's copies stay in one task."""
+    days = _subtotals(sales, metrics, ["order_day"])
+    if order_grain := _order_grain(metrics):
+        days = days.repartition(*order_grain)
+    copies = [F.struct(*[value.alias(name) for name, value in period.items()]) for period in periods]
+    return _per_order(days.select("*", F.inline(F.array(*copies))), metrics, list(periods[0]))
 
 
 def _column(attribute: str) -> str:

@@ -1,12 +1,12 @@
 """From the star schema to a label table by way of graph files, and from graph files to a triples table.
 
-The four stages of the build talk to each other only through the folders below, so each can be run alone.
+The four stages of the build are named after what they write. They share nothing else, so each can run alone.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 ONTOLOGY = "ontology"
 INDIVIDUALS = "individuals"
 CLASSIFIED = "classified"
+ENTITY_LABELS = "entity_labels"
+STAGES = (ONTOLOGY, INDIVIDUALS, CLASSIFIED, ENTITY_LABELS)
+
+TRIPLES = "triples"
 
 
 def write_ontology(spark: SparkSession, graph_dir: str, classes: Sequence[EntityClass] = CLASSES) -> int:
@@ -54,15 +58,21 @@ def write_classified(warehouse: Warehouse, graph_dir: str, classes: Sequence[Ent
 
 def write_label_table(warehouse: Warehouse, triples: DataFrame) -> DataFrame:
     """Stage 4: replace ``entity_labels`` with the labels stored in a graph, and return the table."""
-    return warehouse.store("entity_labels", enforce_schema(extract_labels(triples), LABEL_SCHEMA, "entity_labels"))
+    return warehouse.store(ENTITY_LABELS, enforce_schema(extract_labels(triples), LABEL_SCHEMA, ENTITY_LABELS))
 
 
-def build_knowledge_graph(tables: Mapping[str, DataFrame], warehouse: Warehouse, graph_dir: str) -> DataFrame:
-    """Run the four stages and return the stored label table."""
-    write_ontology(warehouse.spark, graph_dir)
-    write_individuals(tables, graph_dir)
-    write_classified(warehouse, graph_dir)
-    return write_label_table(warehouse, read_classified(warehouse.spark, graph_dir))
+def build_knowledge_graph(
+    tables: Mapping[str, DataFrame], warehouse: Warehouse, graph_dir: str, stages: Collection[str] = STAGES
+) -> None:
+    """Run the four stages in order, or only some of them on the files that earlier runs left."""
+    if ONTOLOGY in stages:
+        write_ontology(warehouse.spark, graph_dir)
+    if INDIVIDUALS in stages:
+        write_individuals(tables, graph_dir)
+    if CLASSIFIED in stages:
+        write_classified(warehouse, graph_dir)
+    if ENTITY_LABELS in stages:
+        write_label_table(warehouse, read_classified(warehouse.spark, graph_dir))
 
 
 def read_classified(spark: SparkSession, graph_dir: str) -> DataFrame:
@@ -85,4 +95,4 @@ def import_graph(warehouse: Warehouse, *paths: str) -> DataFrame:
     lines = read_lines(warehouse.spark, *paths)
     if count := warehouse.replace("broken_lines", broken_lines(lines)):
         log.warning("%d lines are not valid triples", count)
-    return warehouse.store("triples", parse_triples(lines).distinct().sortWithinPartitions("predicate", "subject"))
+    return warehouse.store(TRIPLES, parse_triples(lines).distinct().sortWithinPartitions("predicate", "subject"))

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import is_missing
+from tillhouse.functions.text import missing_to_null
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
@@ -86,7 +86,7 @@ def associations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def pair_values(name: str, rows: DataFrame) -> DataFrame:
-        filled = rows.select(*[F.when(~is_missing(column), F.col(column)).alias(column) for column in rows.columns])
+        filled = rows.select(*map(missing_to_null, rows.columns))
         pairs = [
             F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(a).alias("a"), F.col(b).alias("b"))
             for a, b in combinations(sorted(rows.columns), 2)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import is_missing
+from tillhouse.functions.text import is_missing, missing_to_null
 from tillhouse.operators.frames import union_all
 from tillhouse.profiling.cells import COLUMN, cells, for_every_column, with_column_figures
 from tillhouse.profiling.numeric import PERCENTILES
@@ -49,7 +49,7 @@ def frequent_values(tables: Mapping[str, DataFrame], min_share: float = 0.01) ->
     """
 
     def candidates_of(name: str, rows: DataFrame) -> DataFrame:
-        filled = rows.select(*[F.when(~is_missing(column), F.col(column)).alias(column) for column in rows.columns])
+        filled = rows.select(*map(missing_to_null, rows.columns))
         return cells({name: filled.freqItems(rows.columns, min_share / 2).toDF(*rows.columns)})
 
     candidates = union_all(candidates_of(name, rows) for name, rows in tables.items())

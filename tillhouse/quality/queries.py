@@ -74,7 +74,7 @@ def incremental_drift(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The lines that daily loads have missed or left stale, compared with a rebuild on the last day."""
     feeds = FeedFolder(spark, feed_dir)
     stored = catch_up_fact(SALES, feeds, Warehouse(spark))
-    rebuilt = Tables(feeds, max(feeds.feed_days(*SALES.feeds), default=None))[SALES.name]
+    rebuilt = Tables(feeds, feeds.last_day(*SALES.feeds))[SALES.name]
     return reconciliation.sales_drift(stored, rebuilt)
 
 

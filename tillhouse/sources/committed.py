@@ -133,6 +133,8 @@ class CommittedTable:
         return [row[0] for row in old.union(changes.select(self.partitioning.column())).distinct().collect()]
 
     def _write(self, rows: DataFrame, emptied: Collection[str], progress: dict[str, Progress]) -> None:
+        # A stale view of the slots would take a live one for idle.
+        self._journal.require_current()
         column, live = self.partitioning.name, self._live_slots
         idle_slot = F.col(column).isin([partition for partition, slot in live.items() if slot == 0]).cast("int")
         written = Observation()

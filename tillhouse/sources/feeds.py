@@ -5,16 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillhouse.functions.parsing import READERS
+from tillhouse.functions.text import is_missing
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.incremental import latest_version
 from tillhouse.operators.joins import join_lookup
 from tillhouse.session import enable_skew_splitting
+from tillhouse.sources.files import exists
 
 
 @dataclass(frozen=True, eq=False)
@@ -22,7 +25,7 @@ class Feed:
     """A feed arrives as text. ``column_types`` says how each column is meant to be read; the first is the id.
 
     After the first export, a feed is delivered daily to ``delivery_table``, either in full or as the
-    rows of the ids that changed.
+    rows of the ids that changed. Expressions are built once, since each costs many calls into the JVM.
     """
 
     name: str
@@ -49,10 +52,16 @@ class Feed:
     def columns_of(self, *types: str) -> list[str]:
         return [name for name, declared in self.column_types.items() if declared in types]
 
+    @cache
     def typed(self, column: str) -> Column:
         """A raw integer, price or time column read as declared, under its own name."""
         return READERS[self.column_types[column]](column).alias(column)
 
+    @cache
+    def missing_flags(self) -> tuple[Column, ...]:
+        """One ``is_missing_<column>`` flag for each raw column."""
+        return tuple(is_missing(name).alias(f"is_missing_{name}") for name in self.column_types)
+
 
 CUSTOMERS = Feed(
     "customers",
@@ -110,9 +119,15 @@ FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES, PAYMENTS)
 
 
 class FeedFolder:
-    """A folder with one Parquet table per first export (``raw_orders.parquet``) and per delivery table."""
+    """A folder with one Parquet table per first export (``raw_orders.parquet``) and per delivery table.
+
+    The output of the CSV ingest is a feed folder too: there a first export is named after its file
+    (``orders``). A feed without a delivery table has simply not been delivered again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        if not exists(spark, path):
+            raise FileNotFoundError(f"there is no feed folder at {path}")
         self.spark = enable_skew_splitting(spark)
         self.path = path
         self._days: dict[str, list[date]] = {}
@@ -121,9 +136,14 @@ class FeedFolder:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}.parquet")
 
     def first_export(self, feed: Feed) -> DataFrame:
+        ingested = f"{self.path}/{feed.name}"
+        if not self._has(feed.raw_table) and exists(self.spark, ingested):
+            return self.spark.read.schema(feed.schema).parquet(ingested)
         return self.read(feed.raw_table, feed.schema)
 
     def deliveries(self, feed: Feed) -> DataFrame:
+        if not self._has(feed.delivery_table):
+            return self.spark.createDataFrame([], feed.delivery_schema)
         return self.read(feed.delivery_table, feed.delivery_schema)
 
     def delivery(self, feed: Feed, day: date) -> DataFrame:
@@ -137,6 +157,9 @@ class FeedFolder:
             self._days.update({feed.name: [day for name, day in found if name == feed.name] for feed in unseen})
         return sorted({day for feed in feeds for day in self._days[feed.name]})
 
+    def last_day(self, *feeds: Feed) -> date | None:
+        return max(self.feed_days(*feeds), default=None)
+
     def as_of(self, feed: Feed, day: date | None) -> DataFrame:
         """The feed as it stood after the deliveries up to ``day``; the first export if ``day`` is None.
 
@@ -161,6 +184,9 @@ class FeedFolder:
         next_day = F.array_min(F.filter("_days", lambda day: F.isnull("feed_date") | (day > F.col("feed_date"))))
         return join_lookup(rows, days, ["_id"], "left").withColumn("replaced_on", next_day).drop("_id", "_days")
 
+    def _has(self, table: str) -> bool:
+        return exists(self.spark, f"{self.path}/{table}.parquet")
+
     def _all_rows(self, feed: Feed) -> DataFrame:
         rows = self.deliveries(feed).unionByName(self.first_export(feed), allowMissingColumns=True)
         return rows.withColumn("_id", feed.typed(feed.columns[0]))

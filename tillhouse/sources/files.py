@@ -11,11 +11,16 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the fully qualified Hadoop path."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(hadoop_path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder does not exist."""
     file_system, path = locate(spark, folder)
@@ -26,34 +31,48 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 class Journal:
-    """A folder of numbered JSON records. A record appears whole or not at all, and never changes."""
+    """A folder of numbered JSON records, as it stood when it was opened.
+
+    A record appears whole or not at all, and never changes.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._numbers = [int(name.removesuffix(".json")) for name in list_names(spark, folder)]
 
     def last(self) -> dict | None:
-        names = list_names(self.spark, self.folder)
-        return self._read(names[-1]) if names else None
+        return self._read(self._numbers[-1]) if self._numbers else None
 
     def records(self) -> list[dict]:
-        return [self._read(name) for name in list_names(self.spark, self.folder)]
+        return [self._read(number) for number in self._numbers]
+
+    def require_current(self) -> None:
+        """Fail if someone else has appended a record since the journal was opened."""
+        if exists(self.spark, self._path(self._next_number)):
+            raise FileExistsError(f"another job has written to {self.folder} in the meantime")
 
     def append(self, record: dict) -> None:
-        names = list_names(self.spark, self.folder)
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
+        self.require_current()
         file_system, draft = locate(self.spark, f"{self.folder}/.{uuid4().hex}")
         stream = file_system.create(draft)
         try:
-            stream.write(json.dumps(record, default=str).encode() + b"\n")
+            stream.write(json.dumps(record).encode() + b"\n")
         finally:
             stream.close()
-        _, final = locate(self.spark, f"{self.folder}/{number:010d}.json")
-        if not file_system.rename(draft, final):
-            raise OSError(f"could not write record {number} in {self.folder}; is another job writing there?")
+        if not file_system.rename(draft, locate(self.spark, self._path(self._next_number))[1]):
+            raise OSError(f"could not append to {self.folder}")
+        self._numbers.append(self._next_number)
+
+    @property
+    def _next_number(self) -> int:
+        return self._numbers[-1] + 1 if self._numbers else 1
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"
 
-    def _read(self, name: str) -> dict:
-        file_system, path = locate(self.spark, f"{self.folder}/{name}")
+    def _read(self, number: int) -> dict:
+        file_system, path = locate(self.spark, self._path(number))
         stream = file_system.open(path)
         try:
             return json.loads(stream.readAllBytes())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 _TABLE_NAME = re.compile(r"(?![._])[\w%.~-]+", re.ASCII)
 
 
-class Warehouse:
+class Warehouse(Mapping[str, DataFrame]):
     """Tables that are rebuilt on every run are plain Parquet folders; those kept from run to run are committed.
 
     Without a ``path`` the warehouse starts empty and lasts as long as the application.
@@ -36,9 +36,6 @@ class Warehouse:
             raise ValueError(f"{name!r} cannot be the name of a table")
         return f"{self.path}/{name}"
 
-    def table_names(self) -> list[str]:
-        return list_names(self.spark, self.path)
-
     def replace(self, name: str, rows: DataFrame) -> int:
         """Write a table in place of its earlier content and report its number of rows."""
         written = Observation()
@@ -65,6 +62,20 @@ class Warehouse:
             rows = rows if where is None else rows.where(where)
         return rows.select(*columns) if columns else rows
 
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{self.path} has no table {name}")
+        return self.read(name)
+
+    def __contains__(self, name: object) -> bool:
+        return name in list_names(self.spark, self.path)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(list_names(self.spark, self.path))
+
+    def __len__(self) -> int:
+        return len(list_names(self.spark, self.path))
+
 
 def publish_views(tables: Mapping[str, DataFrame]) -> None:
     """Make tables available to ``spark.sql`` under their names."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.cleaning.tables import clean_order_lines, clean_orders
-from tillhouse.metrics.definitions import metric_columns
+from tillhouse.metrics.definitions import measures_behind
 from tillhouse.operators.incremental import upsert_newer
 from tillhouse.operators.joins import drop_null_keys
 from tillhouse.plans.loads import BY_ORDER_MONTH
@@ -48,12 +48,13 @@ def maintain_daily_revenue(
     execution can split a hot product; it is switched off in a stateful streaming plan.
     """
     table = warehouse.committed(DAILY_REVENUE, UNPARTITIONED)
-    metrics = metric_columns(["gross_revenue", "governed_revenue", "governed_margin"])
+    measures = measures_behind(["gross_revenue", "governed_revenue", "governed_margin"])
+    subtotals = [measure.subtotal().alias(name) for name, measure in measures.items()]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not table.has_reached(batch=batch_id):
             sales = price_lines(clean_order_lines(batch), products).join(orders, "order_id")
-            totals = sales.groupBy(*_REVENUE_GRAIN).agg(F.count("*").alias("line_rows"), *metrics)
+            totals = sales.groupBy(*_REVENUE_GRAIN).agg(F.count("*").alias("line_rows"), *subtotals)
             table.replace(_add_up(table.read(), totals) if table.exists else totals, batch=batch_id)
 
     return start(lines.writeStream.foreachBatch(apply), warehouse, DAILY_REVENUE, trigger)

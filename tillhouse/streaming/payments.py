@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.cleaning.tables import PAYMENT_SUCCEEDED, clean_orders, type_payments
+from tillhouse.functions.dates import utc_midnight
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import drop_null_keys
 from tillhouse.sources.committed import by_hash
@@ -16,8 +17,6 @@ from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start
 DOUBLE_CHARGES = "double_charges"
 ORDER_PAYMENTS = "order_payments"
 
-_SECONDS_PER_DAY = 86_400
-
 
 def maintain_double_charges(
     attempts: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW, buckets: int = 8
@@ -104,7 +103,6 @@ def match_order_payments(
 
 
 def _with_event_time(rows: DataFrame, side: str) -> DataFrame:
-    midnight = F.timestamp_seconds(F.unix_date("feed_date").cast("bigint") * _SECONDS_PER_DAY)
-    dated = rows.withColumns({f"{side}_feed_date": F.col("feed_date"), f"{side}_delivered": midnight})
+    dated = rows.withColumns({f"{side}_feed_date": F.col("feed_date"), f"{side}_delivered": utc_midnight("feed_date")})
     # The delay lets the rows of one day arrive in several batches.
     return dated.withWatermark(f"{side}_delivered", "1 day")

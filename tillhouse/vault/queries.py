@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog import open_tables
 from tillhouse.operators.frames import union_all
-from tillhouse.sources.feeds import CUSTOMERS, FeedFolder
+from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.vault import history, reports
 
@@ -61,10 +61,7 @@ def sat_payment(spark: SparkSession, feed_dir: str, load_time: datetime = LOAD_T
 
 def sat_customer_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The insert-only customer satellite after loading every daily export in turn."""
-    feeds, warehouse = FeedFolder(spark, feed_dir), Warehouse(spark)
-    for day in feeds.feed_days(CUSTOMERS) or [LOAD_TIME.date()]:
-        history.load_customer_satellite(warehouse, feeds.delivery(CUSTOMERS, day), day)
-    return warehouse.read(history.SATELLITE)
+    return history.catch_up_customer_satellite(FeedFolder(spark, feed_dir), Warehouse(spark))
 
 
 def vault_revenue_by_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
