@@ -27,43 +27,58 @@ def table(warehouse, dated):
     return events
 
 
-def test_a_merge_moves_a_row_and_leaves_other_partitions_untouched(table, warehouse, dated):
-    untouched = table.read(["2024-02"]).inputFiles()
-    table.merge(dated((1, MARCH), (4, MARCH)), ["id"], day=DAY_2)
+def test_an_upsert_moves_a_row_and_leaves_other_partitions_untouched(table, warehouse, dated):
+    untouched = table.read_partitions(["2024-02"]).inputFiles()
+    table.upsert(dated((1, MARCH), (4, MARCH)), ["id"], day=DAY_2)
     assert_same_rows(rows(warehouse["events"]), [(1, MARCH), (2, FEBRUARY), (3, None), (4, MARCH)])
     assert table.partitions == ["2024-02", "2024-03", "none"]
-    assert table.read(["2024-02"]).inputFiles() == untouched
+    assert table.read_partitions(["2024-02"]).inputFiles() == untouched
     assert column(warehouse.read("events", ["id"], "month = '2024-02'"), "id") == [2]
 
 
 def test_rows_of_an_emptied_partition_do_not_come_back(table, dated):
     for moved in [(1, JANUARY), (1, MARCH), (5, JANUARY), (5, JANUARY)]:
-        table.merge(dated(moved), ["id"])
+        table.upsert(dated(moved), ["id"])
     assert_same_rows(rows(table.read()), [(1, MARCH), (2, FEBRUARY), (3, None), (5, JANUARY)])
 
 
+def test_stream_batches_count_at_once_and_are_merged_in_together(table, warehouse, dated):
+    batches = [[(1, FEBRUARY)], [(1, MARCH), (3, JANUARY)], [(2, JANUARY)], [(4, MARCH)]]
+    for number in (0, 1, 1):
+        table.upsert_batch(dated(*batches[number]), number, ["id"], "day", limit=3)
+    expected = [(1, MARCH), (2, FEBRUARY), (3, JANUARY)]
+    assert_same_rows(rows(warehouse["events"]), expected)
+    assert table.partitions == ["2024-01", "2024-02", "none"]
+    assert column(table.read_partitions(["2024-01"]), "id") == [3]
+
+    for number in (2, 2, 3):
+        table.upsert_batch(dated(*batches[number]), number, ["id"], "day", limit=3)
+    assert_same_rows(rows(warehouse["events"]), [*expected, (4, MARCH)])
+    assert table.partitions == ["2024-01", "2024-02", "2024-03"]
+
+
 def test_a_stop_before_the_commit_changes_nothing(table, warehouse, dated, stop_before_commit):
     stop_before_commit("events")
     with pytest.raises(RuntimeError, match="stopped"):
-        table.merge(dated((1, MARCH), (9, FEBRUARY)), ["id"], day=DAY_2)
+        table.upsert(dated((1, MARCH), (9, FEBRUARY)), ["id"], day=DAY_2)
     reopened = warehouse.committed("events", table.partitioning)
-    assert reopened.has_reached(day=DAY_1) and not reopened.has_reached(day=DAY_2)
+    assert reopened.has_day(DAY_1) and not reopened.has_day(DAY_2)
     assert_same_rows(rows(reopened.read()), [(1, JANUARY), (2, FEBRUARY), (3, None)])
-    reopened.merge(dated((2, MARCH)), ["id"], day=DAY_2)
+    reopened.upsert(dated((2, MARCH)), ["id"], day=DAY_2)
     assert_same_rows(rows(reopened.read()), [(1, JANUARY), (2, MARCH), (3, None)])
 
 
 def test_a_writer_that_missed_a_commit_is_refused_before_it_writes(table, warehouse, dated):
-    warehouse.committed("events", table.partitioning).merge(dated((4, JANUARY)), ["id"])
+    warehouse.committed("events", table.partitioning).upsert(dated((4, JANUARY)), ["id"])
     with pytest.raises(FileExistsError, match="another job"):
-        table.merge(dated((5, JANUARY)), ["id"])
+        table.upsert(dated((5, JANUARY)), ["id"])
     assert sorted(column(warehouse["events"], "id")) == [1, 2, 3, 4]
 
 
 def test_other_columns_are_refused_unless_the_table_is_replaced(table, dated):
     renamed = dated((7, MARCH)).withColumnRenamed("id", "key")
     with pytest.raises(SchemaMismatch, match="id is missing; key is extra"):
-        table.merge(renamed, ["key"])
+        table.upsert(renamed, ["key"])
     assert table.read().count() == 3
     table.replace(renamed)
     assert rows(table.read(), "key") == [(7,)]

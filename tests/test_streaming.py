@@ -13,7 +13,7 @@ from tillhouse.streaming.customers import maintain_survivors
 from tillhouse.streaming.orders import maintain_daily_revenue, maintain_orders
 from tillhouse.streaming.payments import maintain_double_charges, match_order_payments
 from tillhouse.streaming.products import publish_product_changes
-from tillhouse.streaming.runtime import read_inbox
+from tillhouse.streaming.runtime import read_inbox, streaming_session
 
 
 class Inbox:
@@ -27,7 +27,8 @@ class Inbox:
 
 @pytest.fixture
 def inbox(spark, tmp_path_factory):
-    return lambda table: Inbox(spark, tmp_path_factory.mktemp("inbox"), table)
+    session = streaming_session(spark, state_partitions=2)
+    return lambda table: Inbox(session, tmp_path_factory.mktemp("inbox"), table)
 
 
 @pytest.fixture

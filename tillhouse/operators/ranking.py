@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
-from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.scratch import stage, stage_and_measure
 
@@ -25,25 +24,31 @@ def running_totals(
     slices of even size; each slice sums itself and starts from the totals of the slices before it. Spark
     draws new slice bounds on every evaluation, which is why the slices are staged.
     """
-    group = F.struct(*keys) if keys else F.lit(0)
+    own_slice = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     slices = stage(
-        rows.repartitionByRange(*keys, *order).withColumns({"_group": group, "_slice": F.spark_partition_id()})
+        rows.repartitionByRange(*keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        # Gives each slice a task of its own; hashing would put several in some and none in others.
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+        .withColumns({f"{name}_before": F.sum(name).over(own_slice) - F.col(name) for name in weights})
+        .withColumn("_all", F.lit(0))
     )
-    whole_group = Window.partitionBy("_group")
-    earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy("_all", *keys)
     offsets = (
-        slices.groupBy("_group", "_slice")
+        slices.groupBy("_all", *keys, "_slice")
         .agg(*[F.sum(name).alias(name) for name in weights])
         .select(
-            "_group",
+            *keys,
             "_slice",
-            *[or_zero(F.sum(name).over(earlier_slices)).alias(f"{name}_before") for name in weights],
-            *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in weights],
+            *[(F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"_{name}_offset") for name in weights],
+            *[F.sum(name).over(group).alias(f"{name}_total") for name in weights],
         )
     )
-    before = {f"{name}_before": F.col(f"{name}_before") + or_zero(F.sum(name).over(earlier_rows)) for name in weights}
-    return slices.join(offsets, ["_group", "_slice"]).withColumns(before).drop("_group", "_slice")
+    return join_lookup(slices, stage(offsets), [*keys, "_slice"], nulls_match=True).select(
+        *rows.columns,
+        *[(F.col(f"_{name}_offset") + F.col(f"{name}_before")).alias(f"{name}_before") for name in weights],
+        *[f"{name}_total" for name in weights],
+    )
 
 
 def with_rank(

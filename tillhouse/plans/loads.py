@@ -46,13 +46,13 @@ def load_fact(
     table = warehouse.committed(fact.name, BY_ORDER_MONTH)
     if full_refresh or not table.exists:
         table.replace(tables.derive(fact.name), day=tables.day)
-    elif tables.day and not table.has_reached(day=tables.day):
+    elif tables.day and not table.has_day(tables.day):
         latest_month = [month for month in table.partitions if month != NULL_PARTITION][-1:]
-        is_recent = within_lookback(table.read(latest_month), "order_time", lookback)
+        is_recent = within_lookback(table.read_partitions(latest_month), "order_time", lookback)
         with staged(tables["clean_orders"].where(is_recent)) as orders:
             details = matched_rows(tables[fact.grain], orders, ["order_id"])
             candidates = tables.derive(fact.name, clean_orders=orders, **{fact.grain: details})
-            table.merge(drop_null_keys(candidates, [fact.key]), [fact.key], day=tables.day)
+            table.upsert(drop_null_keys(candidates, [fact.key]), [fact.key], day=tables.day)
 
 
 def catch_up_fact(fact: Fact, feeds: FeedFolder, warehouse: Warehouse) -> DataFrame:

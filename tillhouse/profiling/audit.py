@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.profiling import numeric, relations, text
+from tillhouse.profiling.cells import value_counts
 from tillhouse.session import run_concurrently
 from tillhouse.sources.feeds import FEEDS, FeedFolder
 from tillhouse.sources.scratch import stage
@@ -70,14 +71,16 @@ def numeric_columns(feeds: FeedFolder, only: Sequence[str] | None = None) -> dic
 
 def audit_feeds(feeds: FeedFolder, alerts: Sequence[Alert] = ALERTS) -> DataFrame:
     """All findings, one per row: ``table_name``, ``section``, ``subject``, ``item``, ``statistic`` and ``value``."""
+    written, measures = raw_columns(feeds), numeric_columns(feeds, MEASURES)
+    frequencies = stage(value_counts(written))
     profiles = {
-        "overview": lambda: text.profile_tables(raw_columns(feeds)),
-        "columns": lambda: text.profile_columns(raw_columns(feeds)),
-        "top_values": lambda: text.top_values(raw_columns(feeds)),
-        "missing_patterns": lambda: text.missing_patterns(raw_columns(feeds)),
+        "overview": lambda: text.profile_tables(written),
+        "columns": lambda: text.profile_columns(written, frequencies),
+        "top_values": lambda: text.top_values(written, frequencies=frequencies),
+        "missing_patterns": lambda: text.missing_patterns(written),
         "time_formats": lambda: text.time_formats(raw_columns(feeds, "time")),
-        "numbers": lambda: numeric.profile_numbers(numeric_columns(feeds, MEASURES)),
-        "histograms": lambda: numeric.histograms(numeric_columns(feeds, MEASURES)),
+        "numbers": lambda: numeric.profile_numbers(measures),
+        "histograms": lambda: numeric.histograms(measures),
         "correlations": lambda: relations.correlations(numeric_columns(feeds)),
         "associations": lambda: relations.associations(raw_columns(feeds, "text")),
     }

@@ -1,37 +1,57 @@
-"""Tables laid out as cells, so that one aggregation covers all of their columns."""
+"""Tables laid out as cells, so that one aggregation covers all of their columns.
+
+While the work is done, a ``column`` is just a number, counted through all tables; names are attached last.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import declared_rows, union_all
 
-COLUMN = ["table_name", "column_name"]
+NAMES = ["table_name", "column_name"]
+
 
+def first_columns(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of each table's first column."""
+    return dict(zip(tables, accumulate((len(rows.columns) for rows in tables.values()), initial=0), strict=False))
 
-def cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One ``value`` per row and column. All columns must have the same type."""
+
+def cells(tables: Mapping[str, DataFrame], context: Callable[[DataFrame], Column] | None = None) -> DataFrame:
+    """One ``column`` and ``value`` per cell, optionally with some ``context`` of its row. Types must agree."""
     return union_all(
-        rows.unpivot(F.lit(name).alias("table_name"), rows.columns, "column_name", "value")
-        for name, rows in tables.items()
+        tables[name]
+        .select(F.posexplode(F.array("*")).alias("column", "value"), *([context(tables[name])] if context else []))
+        .withColumn("column", F.col("column") + first)
+        for name, first in first_columns(tables).items()
     )
 
 
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``frequency`` of each distinct value of each column. After this step no value is hot."""
-    return cells(tables).groupBy(*COLUMN, "value").agg(F.count("*").alias("frequency"))
-
-
-def for_every_column(tables: Mapping[str, DataFrame], figures: DataFrame, counts: list[str]) -> DataFrame:
-    """Complete per-column ``figures`` with the columns that have no values; their ``counts`` are 0."""
-    names = [(table, column) for table, rows in tables.items() for column in rows.columns]
-    columns = declared_rows(figures.sparkSession, names, "table_name string, column_name string")
-    return columns.join(figures, COLUMN, "left").fillna(0, counts)
+    return cells(tables).groupBy("column", "value").agg(F.count("*").alias("frequency"))
 
 
 def with_column_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     """Attach ``figures`` that have one row per column, and so are small enough to broadcast."""
-    return rows.join(F.broadcast(figures), COLUMN)
+    return rows.join(F.broadcast(figures), "column")
+
+
+def with_names(tables: Mapping[str, DataFrame], figures: DataFrame) -> DataFrame:
+    """Put ``table_name`` and ``column_name`` in place of the column number."""
+    return _names(tables, figures).join(figures, "column").drop("column")
+
+
+def for_every_column(tables: Mapping[str, DataFrame], figures: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Like :func:`with_names`, but columns without figures get a row too, in which the ``counts`` are 0."""
+    return _names(tables, figures).join(figures, "column", "left").drop("column").fillna(0, list(counts))
+
+
+def _names(tables: Mapping[str, DataFrame], figures: DataFrame) -> DataFrame:
+    names = [(table, column) for table, rows in tables.items() for column in rows.columns]
+    numbered = [(number, *name) for number, name in enumerate(names)]
+    return declared_rows(figures.sparkSession, numbered, "column int, table_name string, column_name string")

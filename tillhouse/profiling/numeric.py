@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero, whole_quotient, widen
 from tillhouse.operators.ranking import running_totals
-from tillhouse.profiling.cells import COLUMN, for_every_column, value_counts, with_column_figures
+from tillhouse.profiling.cells import for_every_column, value_counts, with_column_figures, with_names
 
 PERCENTILES = (5, 25, 50, 75, 95)
 
@@ -21,11 +21,11 @@ def profile_numbers(tables: Mapping[str, DataFrame], percentiles: Sequence[int]
     position from distributed running totals, and only the few at the wanted positions are picked out.
     """
     value, frequency, total = F.col("value"), F.col("frequency"), F.sum("frequency")
-    placed = running_totals(value_counts(tables).where(value.isNotNull()), COLUMN, ["value"], ["frequency"])
+    placed = running_totals(value_counts(tables).where(value.isNotNull()), ["column"], ["value"], ["frequency"])
 
     # The mean is kept as an exact integer and a fraction, so that large values do not drown their spread.
     exact_sum = F.sum(widen(value) * frequency)
-    means = placed.groupBy(*COLUMN).agg(
+    means = placed.groupBy("column").agg(
         whole_quotient(exact_sum, total).alias("whole"), ((exact_sum % total).cast("double") / total).alias("fraction")
     )
     deviation = (widen(value) - F.col("whole")).cast("double") - F.col("fraction")
@@ -33,7 +33,7 @@ def profile_numbers(tables: Mapping[str, DataFrame], percentiles: Sequence[int]
 
     figures = (
         with_column_figures(placed, means)
-        .groupBy(*COLUMN)
+        .groupBy("column")
         .agg(
             total.alias("value_count"),
             F.sum(F.when(value == 0, frequency)).alias("zero_count"),
@@ -67,24 +67,25 @@ def histograms(tables: Mapping[str, DataFrame], bins: int = 50) -> DataFrame:
     A constant column has a single bin. Values are assigned in integer arithmetic, so none slips over an edge.
     """
     counts = value_counts(tables).where(F.isnotnull("value"))
-    ranges = counts.groupBy(*COLUMN).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    ranges = counts.groupBy("column").agg(F.min("value").alias("low"), F.max("value").alias("high"))
     low, number = widen(F.col("low")), F.col("bin_number")
     width = F.col("high") - low
     last_bin = F.when(width > 0, bins - 1).otherwise(0).cast("bigint")
     bin_of_value = F.least(whole_quotient((F.col("value") - low) * bins, F.greatest(width, F.lit(1))), last_bin)
     filled = (
         with_column_figures(counts, ranges)
-        .groupBy(*COLUMN, bin_of_value.alias("bin_number"))
+        .groupBy("column", bin_of_value.alias("bin_number"))
         .agg(F.sum("frequency").alias("frequency"))
     )
-    return (
+    figures = (
         ranges.withColumn("bin_number", F.explode(F.sequence(F.lit(0), last_bin)))
-        .join(filled, [*COLUMN, "bin_number"], "left")
+        .join(filled, ["column", "bin_number"], "left")
         .select(
-            *COLUMN,
+            "column",
             number,
             ((low * bins + number * width).cast("double") / bins).alias("bin_start"),
             ((low * bins + (number + 1) * width).cast("double") / bins).alias("bin_end"),
             or_zero("frequency").alias("frequency"),
         )
     )
+    return with_names(tables, figures)

@@ -12,7 +12,7 @@ from tillhouse.functions.text import missing_to_null
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
-from tillhouse.profiling.cells import COLUMN
+from tillhouse.profiling.cells import cells, first_columns
 from tillhouse.sources.scratch import stage
 
 PAIR = ["table_name", "column_a", "column_b"]
@@ -25,57 +25,53 @@ def correlations(tables: Mapping[str, DataFrame]) -> DataFrame:
     The ranks for all partners are worked out on the distinct values and joined back once per column.
     """
     tables = {name: rows.select(*sorted(rows.columns)) for name, rows in tables.items() if len(rows.columns) > 1}
-    ranks = _mean_ranks(tables)
+    ranks = _centred_ranks(tables)
 
-    def correlate(name: str, rows: DataFrame) -> DataFrame:
-        columns = rows.columns
-        for column in columns:
-            own = ranks.where((F.col("table_name") == name) & (F.col("column_name") == column))
+    def correlate(name: str, first_column: int) -> DataFrame:
+        rows, columns = tables[name], tables[name].columns
+        for number, column in enumerate(columns, first_column):
             by_partner = [F.col(f"rank_{at}").alias(f"{column}/{partner}") for at, partner in enumerate(columns)]
-            rows = rows.join(own.select(F.col("value").alias(column), *by_partner), column, "left")
-        pairs = [
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(a).alias("column_a"),
-                F.lit(b).alias("column_b"),
-                F.regr_count(a, b).alias("pair_count"),
-                _pearson(a, b).alias("pearson"),
-                _pearson(f"{a}/{b}", f"{b}/{a}").alias("spearman"),
-            )
-            for a, b in combinations(columns, 2)
-        ]
-        return rows.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+            own = ranks.where(F.col("column") == number).select(F.col("value").alias(column), *by_partner)
+            rows = rows.join(own, column, "left")
+        pairs = F.array(*[_coefficients(a, b) for a, b in combinations(columns, 2)])
+        return rows.agg(pairs.alias("pairs")).select(F.lit(name).alias("table_name"), F.inline("pairs"))
 
-    return union_all(correlate(name, rows) for name, rows in tables.items())
+    return union_all(correlate(name, first_column) for name, first_column in first_columns(tables).items())
 
 
-def _mean_ranks(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column and value, ``rank_<n>``: its mean rank among the rows where the table's n-th column is filled."""
-    partners = range(max(len(rows.columns) for rows in tables.values()))
-
-    def with_partners(name: str, rows: DataFrame) -> DataFrame:
-        filled = F.array(*map(F.isnotnull, rows.columns)).alias("filled")
-        return rows.unpivot([F.lit(name).alias("table_name"), filled], rows.columns, "column_name", "value")
+def _centred_ranks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column and value, ``rank_<n>``: the rows below minus the rows above, where the n-th column is filled.
 
+    That is twice the distance of the value's mean rank from the middle, which gives the same correlation.
+    """
+    weights = [f"ties_{at}" for at in range(max(len(rows.columns) for rows in tables.values()))]
     ties = (
-        union_all(with_partners(name, rows) for name, rows in tables.items())
+        cells(tables, lambda rows: F.array(*map(F.isnotnull, rows.columns)).alias("filled"))
         .where(F.isnotnull("value"))
-        .groupBy(*COLUMN, "value")
-        .agg(*[F.count_if(F.get("filled", at)).alias(f"ties_{at}") for at in partners])
+        .groupBy("column", "value")
+        .agg(*[F.count_if(F.get("filled", at)).alias(weight) for at, weight in enumerate(weights)])
+    )
+    ranks = [
+        (2 * F.col(f"{weight}_before") + F.col(weight) - F.col(f"{weight}_total")).alias(f"rank_{at}")
+        for at, weight in enumerate(weights)
+    ]
+    return stage(running_totals(ties, ["column"], ["value"], weights).select("column", "value", *ranks))
+
+
+def _coefficients(a: str, b: str) -> Column:
+    rank_a, rank_b = F.col(f"{a}/{b}").cast("double"), F.col(f"{b}/{a}").cast("double")
+    both_filled = F.isnotnull(a) & F.isnotnull(b)
+    spread_a, spread_b = [F.sqrt(F.sum(F.when(both_filled, rank * rank))) for rank in (rank_a, rank_b)]
+    spearman = F.try_divide(F.sum(rank_a * rank_b), spread_a * spread_b)
+    pearson = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
+    return F.struct(
+        F.lit(a).alias("column_a"),
+        F.lit(b).alias("column_b"),
+        F.count_if(both_filled).alias("pair_count"),
+        # Floating-point error can give a constant column a tiny variance, but its ranks are exactly 0.
+        F.when(spearman.isNotNull(), pearson).alias("pearson"),
+        spearman.alias("spearman"),
     )
-    placed = running_totals(ties, COLUMN, ["value"], [f"ties_{at}" for at in partners])
-    ranks = [(F.col(f"ties_{at}_before") + (F.col(f"ties_{at}") + 1) / 2).alias(f"rank_{at}") for at in partners]
-    return stage(placed.select(*COLUMN, "value", *ranks))
-
-
-def _pearson(a: str, b: str) -> Column:
-    def varies(column: str, partner: str) -> Column:
-        # Floating-point error can give a constant column a tiny variance, so its range decides.
-        value = F.when(F.isnotnull(partner), F.col(column))
-        return F.min(value) < F.max(value)
-
-    spread = F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b))
-    return F.when(varies(a, b) & varies(b, a), F.try_divide(F.regr_sxy(a, b), spread))
 
 
 def associations(tables: Mapping[str, DataFrame]) -> DataFrame:

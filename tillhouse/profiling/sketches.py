@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_missing, missing_to_null
-from tillhouse.operators.frames import union_all
-from tillhouse.profiling.cells import COLUMN, cells, for_every_column, with_column_figures
+from tillhouse.profiling.cells import NAMES, cells, for_every_column, with_column_figures, with_names
 from tillhouse.profiling.numeric import PERCENTILES
 
 
@@ -18,7 +17,7 @@ def distinct_estimates(tables: Mapping[str, DataFrame], standard_error: float =
     figures = (
         cells(tables)
         .where(~is_missing("value"))
-        .groupBy(*COLUMN)
+        .groupBy("column")
         .agg(
             F.count("*").alias("value_count"),
             F.approx_count_distinct("value", standard_error).alias("distinct_estimate"),
@@ -32,12 +31,12 @@ def quantile_estimates(
 ) -> DataFrame:
     """Values of each integer column whose rank is within ``rank_error`` of each percentile."""
     estimates = F.percentile_approx("value", [percent / 100 for percent in percentiles], round(1 / rank_error))
-    figures = cells(tables).groupBy(*COLUMN).agg(F.count("value").alias("value_count"), estimates.alias("estimates"))
+    figures = cells(tables).groupBy("column").agg(F.count("value").alias("value_count"), estimates.alias("estimates"))
     wanted = F.posexplode(F.lit(list(percentiles)).cast("array<bigint>")).alias("position", "quantile_pct")
     return (
         for_every_column(tables, figures, ["value_count"])
         .select("*", wanted)
-        .select(*COLUMN, "quantile_pct", "value_count", F.get("estimates", "position").alias("estimate"))
+        .select(*NAMES, "quantile_pct", "value_count", F.get("estimates", "position").alias("estimate"))
     )
 
 
@@ -47,23 +46,21 @@ def frequent_values(tables: Mapping[str, DataFrame], min_share: float = 0.01) ->
     A Misra-Gries pass leaves at most ``2 / min_share`` candidates per column, among them every frequent
     value. That bound is what allows them to be broadcast to a second pass, which counts them exactly.
     """
-
-    def candidates_of(name: str, rows: DataFrame) -> DataFrame:
-        filled = rows.select(*map(missing_to_null, rows.columns))
-        return cells({name: filled.freqItems(rows.columns, min_share / 2).toDF(*rows.columns)})
-
-    candidates = union_all(candidates_of(name, rows) for name, rows in tables.items())
-    listed = candidates.withColumn("value", F.explode("value")).withColumn("raw_value", F.col("value"))
+    candidates = {
+        name: rows.select(*map(missing_to_null, rows.columns)).freqItems(rows.columns, min_share / 2)
+        for name, rows in tables.items()
+    }
+    listed = cells(candidates).withColumn("value", F.explode("value")).withColumn("raw_value", F.col("value"))
     counts = (
         cells(tables)
         .where(~is_missing("value"))
-        .join(F.broadcast(listed), [*COLUMN, "value"], "left")
-        .groupBy(*COLUMN, "raw_value")
+        .join(F.broadcast(listed), ["column", "value"], "left")
+        .groupBy("column", "raw_value")
         .agg(F.count("*").alias("frequency_estimate"))
     )
-    totals = counts.groupBy(*COLUMN).agg(F.sum("frequency_estimate").alias("value_count"))
+    totals = counts.groupBy("column").agg(F.sum("frequency_estimate").alias("value_count"))
     return (
-        with_column_figures(counts, totals)
+        with_names(tables, with_column_figures(counts, totals))
         .where(F.isnotnull("raw_value") & (F.col("frequency_estimate") / F.col("value_count") >= min_share))
-        .select(*COLUMN, "raw_value", "value_count", "frequency_estimate")
+        .select(*NAMES, "raw_value", "value_count", "frequency_estimate")
     )

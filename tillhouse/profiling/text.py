@@ -14,7 +14,7 @@ from tillhouse.functions.parsing import parse_integer, parse_time, time_shape
 from tillhouse.functions.text import is_missing
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.profiling.cells import COLUMN, cells, for_every_column, value_counts, with_column_figures
+from tillhouse.profiling.cells import NAMES, cells, for_every_column, value_counts, with_column_figures, with_names
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -41,9 +41,13 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(profile(name, rows) for name, rows in tables.items())
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each column's counts, lengths and likely type. A distinct value is parsed once, however often it occurs."""
+def profile_columns(tables: Mapping[str, DataFrame], frequencies: DataFrame | None = None) -> DataFrame:
+    """Each column's counts, lengths and likely type. A distinct value is parsed once, however often it occurs.
+
+    Pass the tables' :func:`value_counts` as ``frequencies`` if they are already at hand.
+    """
     frequency, value = F.col("frequency"), F.col("value")
+    is_integer = parse_integer(value).isNotNull()
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, frequency))
@@ -52,8 +56,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "missing_count": rows_where(value.isNull()),
         "value_count": rows_where(value.isNotNull()),
         "distinct_count": F.count(value),
-        "integer_count": rows_where(parse_integer(value).isNotNull()),
-        "time_count": rows_where(parse_time(value).isNotNull()),
+        "integer_count": rows_where(is_integer),
+        "time_count": rows_where(~is_integer & parse_time(value).isNotNull()),
     }
     length = F.length(value).cast("bigint")
     lengths = {
@@ -62,15 +66,15 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         "mean_length": F.sum(length * frequency) / counts["value_count"],
     }
     figures = (
-        value_counts(tables)
+        (frequencies or value_counts(tables))
         .withColumn("value", F.when(~is_missing(value), value))
-        .groupBy(*COLUMN)
+        .groupBy("column")
         .agg(*[figure.alias(name) for name, figure in (counts | lengths).items()])
     )
     values, distinct = F.col("value_count"), F.col("distinct_count")
     likely_type = F.when(F.col("integer_count") * 2 > values, "integer").when(F.col("time_count") * 2 > values, "time")
     return for_every_column(tables, figures, list(counts)).select(
-        *COLUMN,
+        *NAMES,
         *counts,
         likely_type.otherwise("text").alias("likely_type"),
         *lengths,
@@ -79,26 +83,27 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def top_values(tables: Mapping[str, DataFrame], limit: int = 10) -> DataFrame:
+def top_values(tables: Mapping[str, DataFrame], limit: int = 10, frequencies: DataFrame | None = None) -> DataFrame:
     """Each column's most frequent values, missing ones aside, with their share of the column."""
-    counts = value_counts(tables).where(~is_missing("value"))
-    totals = counts.groupBy(*COLUMN).agg(F.sum("frequency").alias("value_count"))
-    top = top_per_group(counts, COLUMN, [F.desc("frequency"), "value"], limit, "value_rank")
+    counts = (frequencies or value_counts(tables)).where(~is_missing("value"))
+    totals = counts.groupBy("column").agg(F.sum("frequency").alias("value_count"))
+    top = top_per_group(counts, ["column"], [F.desc("frequency"), "value"], limit, "value_rank")
     share = F.col("frequency") / F.col("value_count")
-    return with_column_figures(top, totals).select(
-        *COLUMN, "value_rank", F.col("value").alias("raw_value"), "frequency", share.alias("value_share")
+    return with_names(tables, with_column_figures(top, totals)).select(
+        *NAMES, "value_rank", F.col("value").alias("raw_value"), "frequency", share.alias("value_share")
     )
 
 
 def time_formats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """How many values of each time column come in each format, are ``missing`` or are ``unreadable``."""
     time_format = F.when(F.isnotnull("time"), time_shape("value")).when(is_missing("value"), "missing")
-    return (
+    figures = (
         cells(tables)
         .withColumn("time", parse_time("value"))
-        .groupBy(*COLUMN, time_format.otherwise("unreadable").alias("time_format"))
+        .groupBy("column", time_format.otherwise("unreadable").alias("time_format"))
         .agg(F.count("*").alias("value_count"), F.min("time").alias("earliest"), F.max("time").alias("latest"))
     )
+    return with_names(tables, figures)
 
 
 def missing_patterns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,13 +4,13 @@ Plain Parquet has no MERGE, and overwriting live partitions loses rows if the jo
 partition has two folders, ``slot=0`` and ``slot=1``. An update writes the partitions it changes to their
 idle slots and then appends one small commit record that names the live slots and how far the load has
 got. A job that stops earlier has changed nothing. One job writes a table at a time, and a reader's view
-stays valid until the second commit after it.
+stays valid until the second update after it begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions.dates import year_month
-from tillhouse.operators.incremental import upsert
+from tillhouse.operators.incremental import upsert, upsert_newer
 from tillhouse.operators.joins import matched_rows
 from tillhouse.operators.schemas import enforce_schema
 from tillhouse.sources.files import Journal
-
-Merge = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-Progress = date | int | None
+from tillhouse.sources.scratch import staged
 
 NULL_PARTITION = "none"
 
@@ -51,91 +49,131 @@ def by_day(name: str, day: str) -> Partitioning:
     return Partitioning(name, lambda: F.col(day))
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
+@dataclass(frozen=True)
+class Commit:
+    """The live ``slots`` of a table, the feed ``day`` or stream ``batch`` it has reached, and its pending batches."""
+
+    schema: dict = field(default_factory=dict)
+    partition_column: str = ""
+    slots: dict[str, int] = field(default_factory=dict)
+    day: str | None = None
+    batch: int | None = None
+    pending: int = 0
+    keys: Sequence[str] = ()
+    version: str = ""
 
 
 class CommittedTable:
-    """A table at ``path``. Only writers need to know its ``partitioning``.
-
-    Every write takes its ``progress`` as ``day=`` or ``batch=`` and commits it together with the rows.
-    """
+    """A table at ``path``. Only writers need to know its ``partitioning``."""
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning = UNPARTITIONED):
         self.spark = spark
         self.path = path
         self.partitioning = partitioning
         self._journal = Journal(spark, f"{path}/_commits")
-        self._commit = self._journal.last()
+        self._commit = Commit(**self._journal.last() or {})
 
     @property
     def exists(self) -> bool:
-        return self._commit is not None
-
-    def has_reached(self, *, day: date | None = None, batch: int | None = None) -> bool:
-        """Whether the table already holds a feed ``day``, or else a stream's ``batch``."""
-        mark, wanted = ("batch", batch) if day is None else ("day", day.isoformat())
-        reached = self._commit["progress"].get(mark) if self._commit else None
-        return reached is not None and reached >= wanted
+        return bool(self._commit.schema)
 
     @property
     def partitions(self) -> list[str]:
-        return sorted(self._live_slots)
+        return sorted(self._commit.slots)
 
     @property
     def schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return StructType.fromJson(self._commit["schema"])
+        return StructType.fromJson(self._commit.schema)
 
-    def read(self, partitions: Collection[str] | None = None, where: Column | str | None = None) -> DataFrame:
-        """The committed rows of all or some partitions. ``where`` may name the partition column."""
-        rows = self._scan(partitions)
-        return (rows if where is None else rows.where(where)).drop(self._commit["partition_column"])
+    def has_day(self, day: date) -> bool:
+        return self._commit.day is not None and self._commit.day >= day.isoformat()
 
-    def replace(self, rows: DataFrame, **progress: Progress) -> None:
-        """Replace the whole table, whatever its columns were."""
-        self._write(rows, self.partitions, progress)
-
-    def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = (), **progress: Progress) -> None:
-        """Replace the partitions that ``rows`` fall in, and drop those of ``emptied`` that get no row."""
-        self._write(self._conform(rows), emptied, progress)
-
-    def merge(self, changes: DataFrame, keys: Sequence[str], how: Merge = upsert, **progress: Progress) -> None:
-        """Merge ``changes`` by key, rewriting only the partitions that gain a row or hold a changed key."""
-        changes = self._conform(changes).persist()
-        try:
-            touched = self._partitions_touched(changes, keys) if self.exists else []
-            stored = self.read(touched) if self.exists else changes.limit(0)
-            self._write(how(stored, changes, keys), touched, progress)
-        finally:
-            changes.unpersist()
+    def has_batch(self, batch: int) -> bool:
+        return self._commit.batch is not None and self._commit.batch >= batch
 
-    @property
-    def _live_slots(self) -> dict[str, int]:
-        return self._commit["slots"] if self._commit else {}
+    def read(self, where: Column | str | None = None) -> DataFrame:
+        """The committed rows. ``where`` may name the partition column, which prunes the scan."""
+        rows = self._with_pending(self._scan()) if self._commit.pending else self._scan()
+        return (rows if where is None else rows.where(where)).drop(self._commit.partition_column)
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The committed rows of some partitions, without even listing the files of the others."""
+        column = self._commit.partition_column
+        if self._commit.pending:
+            return self.read(F.col(column).isin(*partitions))
+        return self._scan(partitions).drop(column)
+
+    def replace(self, rows: DataFrame, day: date | None = None, batch: int | None = None) -> None:
+        """Replace the whole table, whatever its columns were."""
+        self._write(rows, self.partitions, day, batch)
+
+    def replace_partitions(self, rows: DataFrame, day: date | None = None, batch: int | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in."""
+        self.compact()
+        self._write(self._conform(rows), (), day, batch)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], day: date | None = None) -> None:
+        """Replace the rows of each changed key, rewriting only the partitions that gain or lose a row."""
+        self.compact()
+        with staged(self._conform(changes)) as known:
+            touched = self._partitions_touched(known, keys)
+            self._write(upsert(self.read_partitions(touched), known, keys), touched, day, None)
+
+    def upsert_batch(self, changes: DataFrame, batch: int, keys: Sequence[str], version: str, limit: int = 16) -> None:
+        """Upsert a stream's batch exactly once; of a key's rows, those with the greatest ``version`` count.
+
+        Batches are frequent and their keys scattered, so each is only written beside the partitions and
+        applied while reading. When ``limit`` of them are pending, they are merged in together.
+        """
+        if not self.exists:
+            self.replace(changes.limit(0))
+        if self.has_batch(batch):
+            # Spark only saves the state of a batch that was read.
+            changes.write.format("noop").mode("append").save()
+            return
+        self._journal.require_current()
+        rows = self._conform(changes).select("*", self.partitioning.column())
+        rows.write.parquet(f"{self.path}/pending={self._commit.pending}", mode="overwrite")
+        self._record(replace(self._commit, batch=batch, pending=self._commit.pending + 1, keys=keys, version=version))
+        if self._commit.pending >= limit:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the pending batches into the partitions they concern. The table's rows stay the same."""
+        if self._commit.pending:
+            touched = self._partitions_touched(self._pending(), self._commit.keys)
+            merged = self._with_pending(self._scan(touched)).drop(self.partitioning.name)
+            self._write(merged, touched, None, self._commit.batch)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return enforce_schema(rows, self.schema, self.path) if self.exists else rows
 
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema.add(self._commit.partition_column, StringType())
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("slot", "pending")
+
     def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
-        schema, column = self.schema, self._commit["partition_column"]
-        folders = [
-            f"{self.path}/slot={slot}/{column}={partition}"
-            for partition, slot in self._live_slots.items()
-            if partitions is None or partition in partitions
-        ]
-        reader = self.spark.read.schema(schema.add(column, StringType())).option("basePath", self.path)
-        return reader.parquet(*folders).drop("slot")
+        column, slots = self._commit.partition_column, self._commit.slots
+        wanted = [partition for partition in slots if partitions is None or partition in partitions]
+        return self._load([f"slot={slots[partition]}/{column}={partition}" for partition in wanted])
+
+    def _pending(self) -> DataFrame:
+        return self._load([f"pending={number}" for number in range(self._commit.pending)])
+
+    def _with_pending(self, stored: DataFrame) -> DataFrame:
+        return upsert_newer(stored, self._pending(), self._commit.keys, self._commit.version)
 
     def _partitions_touched(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
         old = matched_rows(self._scan(), changes, keys, nulls_match=True).select(self.partitioning.name)
         return [row[0] for row in old.union(changes.select(self.partitioning.column())).distinct().collect()]
 
-    def _write(self, rows: DataFrame, emptied: Collection[str], progress: dict[str, Progress]) -> None:
+    def _write(self, rows: DataFrame, emptied: Collection[str], day: date | None, batch: int | None) -> None:
         # A stale view of the slots would take a live one for idle.
         self._journal.require_current()
-        column, live = self.partitioning.name, self._live_slots
+        column, live = self.partitioning.name, self._commit.slots
         idle_slot = F.col(column).isin([partition for partition, slot in live.items() if slot == 0]).cast("int")
         written = Observation()
         (
@@ -149,11 +187,8 @@ class CommittedTable:
         )
         slots = {partition: slot for partition, slot in live.items() if partition not in emptied}
         slots.update({partition: 1 - live.get(partition, 1) for partition in written.get["partitions"]})
-        commit = {
-            "schema": rows.schema.jsonValue(),
-            "partition_column": column,
-            "slots": slots,
-            "progress": {mark: str(value) if isinstance(value, date) else value for mark, value in progress.items()},
-        }
-        self._journal.append(commit)
+        self._record(Commit(rows.schema.jsonValue(), column, slots, day and day.isoformat(), batch))
+
+    def _record(self, commit: Commit) -> None:
+        self._journal.append(asdict(commit))
         self._commit = commit

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.session import enable_skew_splitting
-from tillhouse.sources.committed import CommittedTable, Partitioning
+from tillhouse.sources.committed import UNPARTITIONED, CommittedTable, Partitioning
 from tillhouse.sources.files import list_names, locate
 from tillhouse.sources.scratch import scratch_path
 
@@ -50,7 +50,7 @@ class Warehouse(Mapping[str, DataFrame]):
         self.replace(name, rows)
         return self.read(name)
 
-    def committed(self, name: str, partitioning: Partitioning | None = None) -> CommittedTable:
+    def committed(self, name: str, partitioning: Partitioning = UNPARTITIONED) -> CommittedTable:
         return CommittedTable(self.spark, self.path_of(name), partitioning)
 
     def read(self, name: str, columns: Sequence[str] | None = None, where: Column | str | None = None) -> DataFrame:

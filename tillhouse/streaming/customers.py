@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.cleaning.identity import SURVIVOR_ORDER, with_identity
 from tillhouse.operators.joins import drop_null_keys
-from tillhouse.sources.committed import by_hash
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start
 
 CUSTOMER_SURVIVORS = "customer_survivors"
 
 
-def maintain_survivors(
-    signups: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW, buckets: int = 8
-) -> StreamingQuery:
+def maintain_survivors(signups: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
     """Keep ``customer_survivors`` at the surviving id of each email, by the same order as batch cleaning.
 
-    Upserting a batch twice gives the same table, which makes a restart safe.
+    An email's number of rows only grows, which tells its latest row from those it replaces.
     """
     survivors = (
         with_identity(drop_null_keys(signups, ["email"]))
@@ -33,6 +32,5 @@ def maintain_survivors(
             "email_rows",
         )
     )
-    table = warehouse.committed(CUSTOMER_SURVIVORS, by_hash("email", buckets))
-    writer = survivors.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch, ["email"]))
-    return start(writer, warehouse, CUSTOMER_SURVIVORS, trigger)
+    upsert = partial(warehouse.committed(CUSTOMER_SURVIVORS).upsert_batch, keys=["email"], version="email_rows")
+    return start(survivors.writeStream.outputMode("update").foreachBatch(upsert), warehouse, CUSTOMER_SURVIVORS, trigger)

@@ -10,10 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.cleaning.tables import clean_order_lines, clean_orders
 from tillhouse.metrics.definitions import measures_behind
-from tillhouse.operators.incremental import upsert_newer
 from tillhouse.operators.joins import drop_null_keys
 from tillhouse.plans.loads import BY_ORDER_MONTH
-from tillhouse.sources.committed import UNPARTITIONED
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.facts import price_lines
 from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start
@@ -31,12 +29,8 @@ def maintain_orders(
     table = warehouse.committed(CURRENT_ORDERS, BY_ORDER_MONTH)
     if not table.exists:
         table.replace(_order_rows(first_export.withColumn("feed_date", F.lit(None).cast("date"))))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_reached(batch=batch_id):
-            table.merge(batch, ["order_id"], partial(upsert_newer, version="feed_date"), batch=batch_id)
-
-    return start(_order_rows(updates).writeStream.foreachBatch(apply), warehouse, CURRENT_ORDERS, trigger)
+    upsert = partial(table.upsert_batch, keys=["order_id"], version="feed_date")
+    return start(_order_rows(updates).writeStream.foreachBatch(upsert), warehouse, CURRENT_ORDERS, trigger)
 
 
 def maintain_daily_revenue(
@@ -47,12 +41,12 @@ def maintain_daily_revenue(
     The totals are the only state, so no line is ever too late. The joins run per batch, where adaptive
     execution can split a hot product; it is switched off in a stateful streaming plan.
     """
-    table = warehouse.committed(DAILY_REVENUE, UNPARTITIONED)
+    table = warehouse.committed(DAILY_REVENUE)
     measures = measures_behind(["gross_revenue", "governed_revenue", "governed_margin"])
     subtotals = [measure.subtotal().alias(name) for name, measure in measures.items()]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_reached(batch=batch_id):
+        if not table.has_batch(batch_id):
             sales = price_lines(clean_order_lines(batch), products).join(orders, "order_id")
             totals = sales.groupBy(*_REVENUE_GRAIN).agg(F.count("*").alias("line_rows"), *subtotals)
             table.replace(_add_up(table.read(), totals) if table.exists else totals, batch=batch_id)

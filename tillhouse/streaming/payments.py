@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,6 @@ from tillhouse.cleaning.tables import PAYMENT_SUCCEEDED, clean_orders, type_paym
 from tillhouse.functions.dates import utc_midnight
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import drop_null_keys
-from tillhouse.sources.committed import by_hash
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start
 
@@ -19,12 +20,12 @@ ORDER_PAYMENTS = "order_payments"
 
 
 def maintain_double_charges(
-    attempts: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW, buckets: int = 8
+    attempts: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Keep ``double_charges``, the orders with several successful payments, correct as attempts arrive.
 
     An order's state is a few totals and its least success, so an earlier success that arrives late simply
-    takes over. Upserting a batch twice gives the same table, which makes a restart safe.
+    takes over. Its number of attempts only grows, which tells a corrected row from the one it replaces.
     """
     succeeded = F.col("payment_status") == PAYMENT_SUCCEEDED
     charges = (
@@ -46,9 +47,8 @@ def maintain_double_charges(
             (or_zero("charged") - or_zero("first.amount")).alias("duplicate_amount"),
         )
     )
-    table = warehouse.committed(DOUBLE_CHARGES, by_hash("order_id", buckets))
-    writer = charges.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch, ["order_id"]))
-    return start(writer, warehouse, DOUBLE_CHARGES, trigger)
+    upsert = partial(warehouse.committed(DOUBLE_CHARGES).upsert_batch, keys=["order_id"], version="attempts")
+    return start(charges.writeStream.outputMode("update").foreachBatch(upsert), warehouse, DOUBLE_CHARGES, trigger)
 
 
 def match_order_payments(

@@ -44,10 +44,10 @@ def publish_product_changes(
             changes.replace_partitions(product_changes(PRODUCT_SNAPSHOT.rebuild(batch)))
             return
         history = PRODUCT_SNAPSHOT.table(warehouse)
-        if history.has_reached(day=days[0]) and not history.has_reached(batch=batch_id):
+        if history.has_day(days[0]) and not history.has_batch(batch_id):
             raise ValueError(f"rows of the export of {days[0]} arrived after that day had been recorded")
         PRODUCT_SNAPSHOT.record(warehouse, batch, days[-1], batch_id)
-        touched = PRODUCT_SNAPSHOT.table(warehouse).read([*OPEN_VERSIONS, *map(str, days)])
+        touched = PRODUCT_SNAPSHOT.table(warehouse).read_partitions([*OPEN_VERSIONS, *map(str, days)])
         changes.replace_partitions(product_changes(touched))
 
     return start(exports.writeStream.foreachBatch(apply), warehouse, PRODUCT_CHANGES, trigger)

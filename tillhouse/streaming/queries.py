@@ -1,5 +1,7 @@
 """Each streaming job backfilled from a feed folder; the result is the table it has stored by the end."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import open_tables
@@ -9,65 +11,55 @@ from tillhouse.streaming.customers import CUSTOMER_SURVIVORS, maintain_survivors
 from tillhouse.streaming.orders import CURRENT_ORDERS, DAILY_REVENUE, maintain_daily_revenue, maintain_orders
 from tillhouse.streaming.payments import DOUBLE_CHARGES, ORDER_PAYMENTS, maintain_double_charges, match_order_payments
 from tillhouse.streaming.products import PRODUCT_CHANGES, publish_product_changes
-from tillhouse.streaming.runtime import day_by_day, in_parts, replay
+from tillhouse.streaming.replay import replay_by_day, replay_unordered, session_sized_for
 
-# Into how many deliveries a feed without dates is cut.
 BATCHES = 3
 
 
-def stream_order_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stream_order_upsert(spark: SparkSession, feed_dir: str, batches: int = BATCHES) -> DataFrame:
     """The latest delivery of every order, after streaming all updates over the first export."""
     feeds, warehouse = FeedFolder(spark, feed_dir), Warehouse(spark)
-    replay(
-        [feeds.deliveries(ORDERS)],
-        day_by_day(feeds.feed_days(ORDERS)),
-        lambda updates: maintain_orders(updates, feeds.first_export(ORDERS), warehouse),
-    )
-    return warehouse.read(CURRENT_ORDERS)
+    job = partial(maintain_orders, first_export=feeds.first_export(ORDERS), warehouse=warehouse)
+    replay_unordered(spark, feeds.deliveries(ORDERS), batches, job)
+    return warehouse[CURRENT_ORDERS]
 
 
 def stream_daily_revenue(spark: SparkSession, feed_dir: str, batches: int = BATCHES) -> DataFrame:
     """Revenue and margin per order day and channel, after streaming all order lines."""
     tables, warehouse = open_tables(spark, feed_dir).stage("clean_orders"), Warehouse(spark)
-    replay(
-        [tables["raw_order_lines"]],
-        in_parts(tables["raw_order_lines"], batches),
-        lambda lines: maintain_daily_revenue(lines, tables["clean_orders"], tables["clean_products"], warehouse),
-    )
-    return warehouse.read(DAILY_REVENUE)
+    at_rest = {"orders": tables["clean_orders"], "products": tables["clean_products"]}
+    job = partial(maintain_daily_revenue, **at_rest, warehouse=warehouse)
+    replay_unordered(spark, tables["raw_order_lines"], batches, job)
+    return warehouse[DAILY_REVENUE]
 
 
 def stream_payment_retries(spark: SparkSession, feed_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The orders that were charged more than once, after streaming all attempts out of order."""
-    payments, warehouse = FeedFolder(spark, feed_dir).first_export(PAYMENTS), Warehouse(spark)
-    replay([payments], in_parts(payments, batches), lambda attempts: maintain_double_charges(attempts, warehouse))
-    return warehouse.read(DOUBLE_CHARGES)
+    """The orders that were charged more than once, after streaming all attempts."""
+    attempts, warehouse = FeedFolder(spark, feed_dir).first_export(PAYMENTS), Warehouse(spark)
+    job = partial(maintain_double_charges, warehouse=warehouse)
+    replay_unordered(session_sized_for(attempts), attempts, batches, job)
+    return warehouse[DOUBLE_CHARGES]
 
 
 def stream_order_payments(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every order row paired with the attempts delivered around it, after streaming both feeds."""
     feeds, warehouse = FeedFolder(spark, feed_dir), Warehouse(spark)
-    replay(
-        [feeds.deliveries(ORDERS), feeds.deliveries(PAYMENTS)],
-        day_by_day(feeds.feed_days(ORDERS, PAYMENTS)),
-        lambda orders, attempts: match_order_payments(orders, attempts, warehouse),
-    )
-    return warehouse.read(ORDER_PAYMENTS)
+    both = [feeds.deliveries(ORDERS), feeds.deliveries(PAYMENTS)]
+    job = partial(match_order_payments, warehouse=warehouse)
+    replay_by_day(session_sized_for(*both), both, feeds.feed_days(ORDERS, PAYMENTS), job)
+    return warehouse[ORDER_PAYMENTS]
 
 
 def stream_customer_survivors(spark: SparkSession, feed_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The surviving id of each email, after streaming all sign-ups out of order."""
-    customers, warehouse = FeedFolder(spark, feed_dir).first_export(CUSTOMERS), Warehouse(spark)
-    replay([customers], in_parts(customers, batches), lambda signups: maintain_survivors(signups, warehouse))
-    return warehouse.read(CUSTOMER_SURVIVORS)
+    """The surviving id of each email, after streaming all sign-ups."""
+    signups, warehouse = FeedFolder(spark, feed_dir).first_export(CUSTOMERS), Warehouse(spark)
+    replay_unordered(session_sized_for(signups), signups, batches, partial(maintain_survivors, warehouse=warehouse))
+    return warehouse[CUSTOMER_SURVIVORS]
 
 
 def stream_product_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every change of a price, cost or status, after streaming all catalogue exports."""
     feeds, warehouse = FeedFolder(spark, feed_dir), Warehouse(spark)
-    replay(
-        [feeds.deliveries(PRODUCTS)],
-        day_by_day(feeds.feed_days(PRODUCTS)),
-        lambda exports: publish_product_changes(exports, warehouse),
-    )
-    return warehouse.read(PRODUCT_CHANGES)
+    job = partial(publish_product_changes, warehouse=warehouse)
+    replay_by_day(spark, [feeds.deliveries(PRODUCTS)], feeds.feed_days(PRODUCTS), job)
+    return warehouse[PRODUCT_CHANGES]

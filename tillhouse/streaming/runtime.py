@@ -1,31 +1,46 @@
-"""Reading inbox folders as streams, starting queries, and replaying stored feeds into them."""
+"""Reading inbox folders as streams, and starting the queries that consume them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.warehouse import Warehouse
 
 Trigger = Mapping[str, object]
 
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
-# State grows with the number of emails or orders, so it is kept on disk and not in the executors' heaps.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # State grows with the number of emails or orders, so it is kept on disk and not in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No job emits anything when only the watermark moves, so old state can wait for the next delivery.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
+def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session of its own for streams: ``STREAM_SETTINGS``, overridden by whatever ``spark`` has set.
+
+    A checkpoint keeps the number of ``state_partitions`` that it was first started with.
+    """
+    session = spark.newSession()
+    for key, value in (STREAM_SETTINGS | spark.conf.getAll).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    if state_partitions:
+        session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
+
+
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
@@ -33,38 +48,5 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_b
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, table_name: str, trigger: Trigger) -> StreamingQuery:
-    """Start the query that maintains a table. Settings that the session makes itself take precedence."""
-    conf = warehouse.spark.conf
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
-    for key, value in defaults.items():
-        conf.set(key, value)
-    try:
-        return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.path}/_checkpoints/{table_name}")
-    finally:
-        # The query has taken its own copy of the settings.
-        for key in defaults:
-            conf.unset(key)
-
-
-def replay(feeds: Sequence[DataFrame], deliveries: Sequence[Column], start_job: Callable[..., StreamingQuery]) -> None:
-    """Backfill a streaming job from stored feeds.
-
-    For each condition in ``deliveries``, the matching rows of every feed are dropped into its inbox and
-    the job, which is given one stream per feed, runs until it has caught up.
-    """
-    spark = feeds[0].sparkSession
-    inboxes = [(rows, scratch_path(spark, "inbox")) for rows in feeds]
-    for delivery in deliveries:
-        for rows, inbox in inboxes:
-            rows.where(delivery).write.parquet(inbox, mode="append")
-        start_job(*[read_inbox(spark, inbox, rows.schema) for rows, inbox in inboxes]).awaitTermination()
-
-
-def day_by_day(days: Sequence[date]) -> list[Column]:
-    """One delivery per feed day; a single empty one if there is none, so that the job creates its table."""
-    return [F.col("feed_date") == day for day in days] or [F.lit(False)]
-
-
-def in_parts(rows: DataFrame, count: int) -> list[Column]:
-    """``count`` deliveries that hold each row once, in no particular order."""
-    return [F.pmod(F.xxhash64(*rows.columns), F.lit(count)) == part for part in range(count)]
+    """Start the query that maintains a table, with its checkpoint in the same warehouse."""
+    return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.path}/_checkpoints/{table_name}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import drop_null_keys, join_lookup
@@ -16,10 +16,10 @@ def revenue_by_customer(
 
     Repeated vault rows count once. Sales are reduced to one row per order before customers are looked up.
     """
-    measures = sat_sale.select("link_sale_hk", "hash_diff", "line_amount", "line_margin").distinct()
+    measures = sat_sale.select(*_packed("link_sale_hk", "hash_diff"), "line_amount", "line_margin").distinct()
     links = (
         drop_null_keys(link_sale, ["line_id"])
-        .select("link_sale_hk", "hub_customer_hk", "hub_product_hk", "hub_order_hk")
+        .select(*_packed("link_sale_hk", "hub_customer_hk", "hub_product_hk", "hub_order_hk"))
         .distinct()
     )
     orders = (
@@ -28,7 +28,9 @@ def revenue_by_customer(
         .agg(F.sum("line_amount").alias("amount"), F.sum("line_margin").alias("margin"))
     )
     survivors = link_same_as.groupBy("hub_customer_hk").agg(F.min("survivor_id").alias("survivor_id"))
-    identities = hub_customer.select("hub_customer_hk", "business_key").join(survivors, "hub_customer_hk", "left")
+    identities = hub_customer.join(survivors, "hub_customer_hk", "left").select(
+        *_packed("hub_customer_hk"), "business_key", "survivor_id"
+    )
     return (
         join_lookup(orders, identities, ["hub_customer_hk"], "left")
         .groupBy(F.coalesce("survivor_id", "business_key", F.lit(UNKNOWN_CUSTOMER_ID)).alias("customer_id"))
@@ -39,3 +41,8 @@ def revenue_by_customer(
             F.sum("margin").alias("gross_margin"),
         )
     )
+
+
+def _packed(*hashes: str) -> list[Column]:
+    """Hashes make up most of what is shuffled, and as bytes they take half the room."""
+    return [F.unhex(name).alias(name) for name in hashes]
