@@ -53,6 +53,12 @@ def test_a_file_is_split_over_tasks_even_inside_quoted_fields(spark, land):
     assert sorted(fields for (fields,) in rows(read_landing(session, folder).records, "fields")) == sorted(records)
 
 
+def test_a_quote_that_is_never_closed_does_not_swallow_the_rest_of_the_file(spark, land):
+    landing = read_landing(spark, land({"stock.csv": 'id,name\n1,"two\nlines"\n2,Ruler 12"\n3,Pen\n'}))
+    records = sorted(fields for (fields,) in rows(landing.records, "fields"))
+    assert records == [["1", "two\nlines"], ["2", 'Ruler 12"'], ["3", "Pen"]]
+
+
 def test_archived_paths_cannot_leave_the_landing_folder(spark, tmp_path):
     files = declared_rows(spark, [("../escaped.csv", "a"), ("/absolute.csv", "b")], "file_path string, file_text string")
     unpack_files(files, str(tmp_path / "landing"))

@@ -39,7 +39,8 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._numbers = [int(name.removesuffix(".json")) for name in list_names(spark, folder)]
+        stems = (name.removesuffix(".json") for name in list_names(spark, folder))
+        self._numbers = [int(stem) for stem in stems if stem.isdigit()]
 
     def last(self) -> dict | None:
         return self._read(self._numbers[-1]) if self._numbers else None
