@@ -1,10 +1,12 @@
+import multiprocessing
 import os
+from concurrent.futures import ProcessPoolExecutor
 
 import pytest
 
 from tests.support.feeds import awkward_tables, write_feeds
+from tests.support.sessions import local_session, query_rows
 from tests.support.shop import TIDY_SHOP
-from tillhouse.session import build_session
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.files import Journal
 from tillhouse.sources.warehouse import Warehouse
@@ -12,19 +14,26 @@ from tillhouse.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "4g",
-        # The plans are many and the data is tiny, so the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return session
+    return local_session(tmp_path_factory.mktemp("spark"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request, tmp_path_factory):
+    """Starts the selected whole queries in worker processes; the other tests leave most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "query_result" in item.fixturenames]
+    scratch_dir = tmp_path_factory.mktemp("workers")
+    pool = ProcessPoolExecutor(3, multiprocessing.get_context("spawn"))
+
+    def start(name, folder):
+        return (name, folder), pool.submit(query_rows, name, request.getfixturevalue(folder), scratch_dir)
+
+    yield dict(start(**case) for case in cases)
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query_result(running_queries, name, folder):
+    return running_queries[name, folder].result()
 
 
 @pytest.fixture(scope="session")

@@ -94,8 +94,11 @@ def incremental_drift(db):
     def revenue(sales):
         return sum(sale[8] or 0 for sale in sales if sale[5] not in (None, "annulee", "retournee"))
 
+    def drift(old, new):
+        return "changed" if old and new else "extra" if old else "missing"
+
     return [
-        (line_id, "changed" if old and new else "extra" if old else "missing", len(old), len(new), *map(revenue, (old, new)))
+        (line_id, drift(old, new), len(old), len(new), revenue(old), revenue(new))
         for line_id, (old, new) in by_line.items()
         if line_id is not None and Counter(old) != Counter(new)
     ]

@@ -151,11 +151,13 @@ def _awkward_graph(draw):
     products = [f"<kg:produit_{n}>" for n in range(8)] + ["<kg:client_3>"]
     sales = [f"<kg:vente_{n}>" for n in range(25)]
     classes = ["<kg:ClientVIP>", "<kg:ProduitStar>", "<kg:Unused>"]
-    texts = [r'"a \"b\" ."', r'"\\n\n\t\u00E9\U0001F33F"@fr-CI', '""', '"<b> #1"^^<xsd:string>', '"x"@fr', '"x"', "<kg:x>"]
+    texts = [r'"a \"b\" ."', r'"\\n\n\t\u00E9\U0001F33F"@fr-CI', '""', '"<b> #1"^^<xsd:string>']
+    texts += ['"x"@fr', '"x"', "<kg:x>"]
 
     def numbers(*values):
-        forms = ['"{}"^^<xsd:integer>', '"{}.0"^^<xsd:decimal>', '"{:+}"^^<xsd:integer>', '"{}"', '"{}."^^<xsd:decimal>']
-        return [form.format(value) for value in values for form in forms]
+        forms = ['"{}"^^<xsd:integer>', '"{}.0"^^<xsd:decimal>', '"{:+}"^^<xsd:integer>']
+        no_numbers = ['"{}"', '"{}."^^<xsd:decimal>']
+        return [form.format(value) for value in values for form in forms + no_numbers]
 
     statements = [
         (customers, "rdf:type", ["<kg:Client>"], 35),

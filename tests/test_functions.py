@@ -38,7 +38,7 @@ def test_slashes_put_the_day_first_and_dashes_the_month(assert_maps):
         "02-29-2024 23:59": datetime(2024, 2, 29, 23, 59),
         "12-31-1969 23:59:59": datetime(1969, 12, 31, 23, 59, 59),
     }
-    unreadable = ["31/02/2023", "2024-01-25 15:30", "2024-01-25 24:00:00", "2024-001-25", "0000-01-01", "25 janvier 2024"]
+    unreadable = ["31/02/2023", "2024-01-25 15:30", "2024-01-25 24:00:00", "2024-001-25", "0000-01-01", "5 mai 2024"]
     assert_maps(parsing.parse_time, readable | dict.fromkeys(unreadable))
 
 

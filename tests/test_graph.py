@@ -31,7 +31,7 @@ def graph(spark):
 
 
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
-    texts = ["Côte d'Ivoire 🌿", 'a "b" .', "back\\slash\\n\\", "two\r\nlines\t", "", " <c> # ", '"@fr', "\u2028\x00\x85"]
+    texts = ["Sénégal 🌿", 'a "b" .', "back\\slash\\n\\", "two\r\nlines\t", "", " <c> # ", '"@fr', "\u2028\x00\x85"]
     forms = [("xsd:string", None), (None, "fr-CI"), (None, None)]
     triples = [("kg:a", "kg:p", text, False, *form) for text in texts for form in forms]
     triples.append(("kg:é", "kg:p", "kg:back\\n", True, None, None))

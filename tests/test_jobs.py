@@ -21,10 +21,12 @@ from tillhouse.vault import history
 
 def test_late_rows_wait_for_a_full_refresh_and_a_moved_line_leaves_no_copy(make_feeds, warehouse):
     orders = on(DAY_1, order("40", "2024-03-09"), order("50", "2024-03-05"), order("10", "2024-03-08"))
-    feeds = make_feeds(**TIDY_SHOP | {"order_updates": orders, "line_updates": on(DAY_1, line("5", "40"), line("6", "50"))})
+    lines = on(DAY_1, line("5", "40"), line("6", "50"))
+    feeds = make_feeds(**TIDY_SHOP | {"order_updates": orders, "line_updates": lines})
     for day in (None, DAY_1, DAY_1):
         load_fact(SALES, Tables(feeds, day), warehouse)
-    assert_same_rows(rows(warehouse["fact_sales"], "line_id", F.month("order_day")), [(1, 3), (2, 3), (3, 3), (4, 2), (5, 3)])
+    months = rows(warehouse["fact_sales"], "line_id", F.month("order_day"))
+    assert_same_rows(months, [(1, 3), (2, 3), (3, 3), (4, 2), (5, 3)])
     load_fact(SALES, Tables(feeds, DAY_1), warehouse, full_refresh=True)
     assert sorted(column(warehouse["fact_sales"], "line_id")) == [1, 2, 3, 4, 5, 6]
 
@@ -59,7 +61,7 @@ def test_a_history_survives_a_stop_and_a_repeated_day(shop, warehouse, stop_befo
     )
 
 
-def test_the_satellite_adds_no_row_twice_after_a_stop_between_its_two_commits(make_feeds, warehouse, stop_before_commit):
+def test_the_satellite_adds_no_row_twice_after_a_stop_between_its_commits(make_feeds, warehouse, stop_before_commit):
     here, there = customer("1", city="Abidjan"), customer("1", city="Dakar")
     feeds = make_feeds(customer_exports=[*on(DAY_1, here, there), *on(DAY_2, here), *on(DAY_3, there)])
     stop_before_commit(history.LAST_SEEN)

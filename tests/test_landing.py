@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows
 from tillhouse.operators.frames import declared_rows
-from tillhouse.sources.archive import unpack_files
+from tillhouse.sources.archive import restore_files
 from tillhouse.sources.landing import REJECTED, load_tables, read_landing
 
 
@@ -43,7 +43,7 @@ def test_files_with_their_own_headers_become_one_all_text_table(spark, warehouse
 
 
 def test_a_file_is_split_over_tasks_even_inside_quoted_fields(spark, land):
-    records = [[str(number), "line\r\n" * (number % 4) + '"' * (number % 3), "\n" * 300 * (number == 50)] for number in range(99)]
+    records = [[str(n), "line\r\n" * (n % 4) + '"' * (n % 3), "\n" * 300 * (n == 50)] for n in range(99)]
     text = io.StringIO()
     csv.writer(text).writerows([["a", "b", "c"], *records])
     folder = land({"big.csv": text.getvalue()})
@@ -59,8 +59,8 @@ def test_a_quote_that_is_never_closed_does_not_swallow_the_rest_of_the_file(spar
     assert records == [["1", "two\nlines"], ["2", 'Ruler 12"'], ["3", "Pen"]]
 
 
-def test_archived_paths_cannot_leave_the_landing_folder(spark, tmp_path):
-    files = declared_rows(spark, [("../escaped.csv", "a"), ("/absolute.csv", "b")], "file_path string, file_text string")
-    unpack_files(files, str(tmp_path / "landing"))
-    written = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.csv"))
-    assert written == ["landing/%2E./escaped.csv", "landing/absolute.csv"]
+def test_archived_files_keep_their_paths_but_stay_inside_the_landing_folder(spark, tmp_path):
+    paths = ["../escaped.csv", "/absolute.csv", "_é +%41*/.hidden.csv"]
+    files = declared_rows(spark, [(path, "id") for path in paths], "file_path string, file_text string")
+    assert_same_rows(rows(restore_files(files, str(tmp_path / "landing")).headers, "file_path"), zip(paths))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["landing"]

@@ -40,8 +40,9 @@ def test_five_centres_explain_most_of_the_spread_and_do_not_depend_on_row_order(
 
 
 def test_few_distinct_customers_give_fewer_centres(spark):
-    features = [(1, 0, 1, -50), (1, 0, 1, -50), (2, 0, 1, 0), (3, 9, 1, 0), (-1, 5, 5, 5), (4, None, 1, 1), (5, 1, 1, None)]
-    clustered = rfm_clusters(declared_rows(spark, features, FEATURES))
+    usable = [(1, 0, 1, -50), (1, 0, 1, -50), (2, 0, 1, 0), (3, 9, 1, 0)]
+    left_out = [(-1, 5, 5, 5), (4, None, 1, 1), (5, 1, 1, None)]
+    clustered = rfm_clusters(declared_rows(spark, usable + left_out, FEATURES))
     assert_same_rows(rows(clustered, "customer_id", "cluster_id", "monetary"), [(1, 0, 0.0), (2, 0, 0.0), (3, 1, 0.0)])
 
 
@@ -55,16 +56,19 @@ def test_lapse_risk_ranks_held_out_customers_and_ignores_their_future(tables, la
     days = [(sale[2], sale[4]) for sale in expected_rows("valid_sales", larger_sample_dir) if sale[4]]
     latest = max(day for _, day in days)
     before, after = ({buyer for buyer, day in days if ((latest - day).days >= 365) == known} for known in (True, False))
-    assert_same_rows([row[:3] for row in scored], [(buyer, buyer % 5 == 0, buyer not in after) for buyer in before - {-1}])
+    outcomes = [(buyer, buyer % 5 == 0, buyer not in after) for buyer in before - {-1}]
+    assert_same_rows([row[:3] for row in scored], outcomes)
 
     future = (F.col("customer_id") % 5 == 0) & F.datediff(F.lit(latest), "order_day").between(1, 364)
-    assert_same_rows(rows(lapse_risk(sales.where(~future)), "customer_id", "risk"), [(row[0], row[3]) for row in scored])
+    rescored = rows(lapse_risk(sales.where(~future)), "customer_id", "risk")
+    assert_same_rows(rescored, [(row[0], row[3]) for row in scored])
 
 
 def test_lapse_risk_is_constant_when_training_sees_one_outcome(spark):
     old, new = date(2022, 1, 1), date(2024, 1, 1)
     sales = [(1, 1, old, "livree", 5), (2, 5, old, "livree", None), (3, 5, new, "livree", 5), (4, 1, new, "annulee", 5)]
-    assert_same_rows(rows(lapse_risk(declared_rows(spark, sales, SALES))), [(1, False, True, 1.0), (5, True, False, 1.0)])
+    scored = lapse_risk(declared_rows(spark, sales, SALES))
+    assert_same_rows(rows(scored), [(1, False, True, 1.0), (5, True, False, 1.0)])
 
 
 def test_categories_of_held_out_products_are_mostly_right(spark, larger_sample_dir):

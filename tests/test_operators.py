@@ -67,7 +67,8 @@ def test_the_lookback_is_strict_and_an_empty_table_takes_everything(spark):
     latest, cutoff = datetime(2024, 3, 10, 8), datetime(2024, 3, 7, 8)
     just_after = cutoff + timedelta(seconds=1)
     times = declared_rows(spark, zip([latest, just_after, cutoff, None]), "at timestamp")
-    assert column(times.where(incremental.within_lookback(times, "at", timedelta(days=3))), "at") == [latest, just_after]
+    recent = times.where(incremental.within_lookback(times, "at", timedelta(days=3)))
+    assert column(recent, "at") == [latest, just_after]
     assert times.where(incremental.within_lookback(times.limit(0), "at", timedelta(days=3))).count() == 4
 
 

@@ -1,5 +1,6 @@
 """The properties that matter on a cluster, shown on a session that treats kilobytes as large."""
 
+import re
 from datetime import date
 
 import pytest
@@ -52,12 +53,13 @@ def ranked_lines(tables):
 def lines_with_history(tables):
     day = F.lit(date(2024, 1, 1))
     history = tables["clean_products"].withColumns({"valid_from": day, "valid_to": F.lit(None).cast("date")})
-    return join_version_in_force(tables["clean_order_lines"].withColumn("day", day), history, "product_id", "day", ["status"])
+    lines = tables["clean_order_lines"].withColumn("day", day)
+    return join_version_in_force(lines, history, "product_id", "day", ["status"])
 
 
 def graph_matches(tables):
-    edges = tables["raw_order_lines"].selectExpr("line_id AS subject", "'next' AS predicate", "order_id AS object_value")
-    triples = edges.selectExpr("*", "true AS is_iri", "string(NULL) AS datatype", "string(NULL) AS lang")
+    edges = tables["raw_order_lines"].selectExpr("line_id AS subject", "order_id AS object_value", "true AS is_iri")
+    triples = edges.selectExpr("*", "'next' AS predicate", "string(NULL) AS datatype", "string(NULL) AS lang")
     return match_patterns(triples, [("?a", "next", "?b"), ("?b", "next", "?c")])
 
 
@@ -91,8 +93,7 @@ def test_skewed_joins_are_split_even_where_an_aggregation_follows(hot, capsys):
 def test_no_table_needs_python_or_a_cross_join(spark, sample_dir, capsys):
     tables = open_tables(spark, sample_dir)
     for name in MODELS:
-        plan = plan_of(tables[name], capsys)
-        assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoopJoin", "SinglePartition")), name
+        assert not re.search("Python|Cartesian|NestedLoopJoin|SinglePartition", plan_of(tables[name], capsys)), name
 
 
 def test_scans_read_only_the_columns_and_rows_they_need(spark, sample_dir, warehouse, capsys):

@@ -92,7 +92,7 @@ COMMANDS = (
         graph_match,
         [
             _GRAPH,
-            argument("--pattern", "subject, predicate and object; variables start with ?", required=True, **_THREE_EACH),
+            argument("--pattern", "subject, predicate, object; variables start with ?", required=True, **_THREE_EACH),
             argument("--where", "a variable, a comparison and a number", **_THREE_EACH),
             argument("--unless", "a pattern of the group that must not match", **_THREE_EACH),
             *RESULT,

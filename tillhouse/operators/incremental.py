@@ -14,7 +14,7 @@ from tillhouse.operators.joins import join_lookup, matched_rows, unmatched_rows
 def within_lookback(stored: DataFrame, time_column: str, lookback: timedelta) -> Column:
     """The condition for rows strictly after the latest stored time minus ``lookback``.
 
-    It holds for every row if no time is stored. The cut-off is a literal, so it can be pushed to scans.
+    It holds for every row if no time is stored.
     """
     latest = stored.agg(F.unix_micros(F.max(time_column))).first()[0]
     if latest is None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
 from tillhouse.operators.joins import join_lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import stage, stage_and_measure
 
 # The most rows that one task is asked to rank by itself.
@@ -29,10 +30,11 @@ def running_totals(
         rows.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
         # Gives each slice a task of its own; hashing would put several in some and none in others.
-        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .withColumns({f"{name}_before": F.sum(name).over(own_slice) - F.col(name) for name in weights})
         .withColumn("_all", F.lit(0))
     )
+    # This window holds one row per slice of a group.
     group = Window.partitionBy("_all", *keys)
     offsets = (
         slices.groupBy("_all", *keys, "_slice")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_missing, missing_to_null
-from tillhouse.profiling.cells import NAMES, cells, for_every_column, with_column_figures, with_names
+from tillhouse.profiling.cells import NAMES, cells, for_every_column, with_names
 from tillhouse.profiling.numeric import PERCENTILES
 
 
@@ -57,10 +57,11 @@ def frequent_values(tables: Mapping[str, DataFrame], min_share: float = 0.01) ->
         .join(F.broadcast(listed), ["column", "value"], "left")
         .groupBy("column", "raw_value")
         .agg(F.count("*").alias("frequency_estimate"))
+        # A column has one row per candidate and one, without a value, for all the rest.
+        .withColumn("value_count", F.sum("frequency_estimate").over(Window.partitionBy("column")))
     )
-    totals = counts.groupBy("column").agg(F.sum("frequency_estimate").alias("value_count"))
     return (
-        with_names(tables, with_column_figures(counts, totals))
+        with_names(tables, counts)
         .where(F.isnotnull("raw_value") & (F.col("frequency_estimate") / F.col("value_count") >= min_share))
         .select(*NAMES, "raw_value", "value_count", "frequency_estimate")
     )

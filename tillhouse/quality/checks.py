@@ -136,23 +136,21 @@ def _marks(tables: Mapping[str, DataFrame], checks: Sequence[Check], with_row_id
     for index, check in enumerate(checks):
         if check.query:
             found = check.query(*[tables[name] for name in check.reads])
-            queried.append(found.select(F.lit(str(index)).alias("check"), _mark(F.lit(None)).alias("mark")))
+            queried.append(found.select(F.lit(str(index)).alias("check"), _mark().alias("mark")))
             continue
         sides = [(check.table, check.column), *filter(None, [check.parent])]
-        numeric = all(dict(tables[table].dtypes).get(column) == "bigint" for table, column in sides)
+        slot = "number" if all((column, "bigint") in tables[table].dtypes for table, column in sides) else "text"
         for side, (table, column) in enumerate(sides):
-            value = F.col(column)
-            by_table[table].append(F.when(check.suspect(value), _mark(value, numeric, side > 0)).alias(str(index)))
+            mark = _mark(**{slot: f"`{column}`"}, is_parent=side > 0)
+            by_table[table].append(F.when(check.suspect(F.col(column)), mark).alias(str(index)))
 
     def unpivot(table: str) -> DataFrame:
         row_id = [F.col(tables[table].columns[0]).alias("row_id")] if with_row_ids else []
-        return tables[table].unpivot(row_id, by_table[table], "check", "mark").where(F.isnotnull("mark"))
+        return tables[table].unpivot(row_id, by_table[table], "check", "mark")
 
-    return union_all([*map(unpivot, by_table), *queried]).select("*", "mark.*").drop("mark")
+    return union_all([*map(unpivot, by_table), *queried]).where(F.isnotnull("mark")).select("*", "mark.*").drop("mark")
 
 
-def _mark(value: Column, numeric: bool = False, is_parent: bool = False) -> Column:
-    number, text = (value, F.lit(None)) if numeric else (F.lit(None), value)
-    return F.struct(
-        number.cast("bigint").alias("number"), text.cast("string").alias("text"), F.lit(is_parent).alias("is_parent")
-    )
+def _mark(number: str = "NULL", text: str = "NULL", is_parent: bool = False) -> Column:
+    """Ids stay numbers, which are far cheaper to tally than their text."""
+    return F.expr(f"struct(bigint({number}) AS number, string({text}) AS text, {is_parent} AS is_parent)")

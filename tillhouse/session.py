@@ -43,6 +43,10 @@ def enable_skew_splitting(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to every item at once, so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

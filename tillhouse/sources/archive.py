@@ -1,54 +1,38 @@
-"""Restoring files that are archived as the rows of a table."""
+"""Restoring CSV files that are archived as the rows of a table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from urllib.parse import quote
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.text import percent_decode
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.feeds import FeedFolder
-from tillhouse.sources.files import locate
 from tillhouse.sources.landing import Landing, read_landing
 from tillhouse.sources.scratch import scratch_path
 
+# The files are spread over this many subfolders, which keeps each quick to list.
+_SHELVES = 32
+
 
-def unpack_files(files: DataFrame, folder: str) -> None:
-    """Write each ``file_text`` to its ``file_path`` below ``folder``, from the tasks that hold the rows.
+def restore_files(files: DataFrame, folder: str) -> Landing:
+    """Write each ``file_text`` as a file in a new landing ``folder``, and read the landing from there.
 
-    Every part of a path is percent-encoded, so that none can leave the folder or be taken for hidden.
-    A file is moved into place once it is whole, which makes a retried task harmless.
+    Spark names the files it writes, so each gets a folder that holds its encoded ``file_path``. No path
+    can therefore point outside the landing.
     """
-    file_system, root = locate(files.sparkSession, folder)
-    file_system.mkdirs(root)
-    root_uri = root.toUri().toString().replace("s3a://", "s3://")
-
-    def encode(part: str) -> str:
-        encoded = quote(part, safe="")
-        return f"%{ord(encoded[0]):X}{encoded[1:]}" if encoded.startswith((".", "_")) else encoded
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"], strict=True):
-                *parents, name = map(encode, path.split("/"))
-                parent = "/".join([base, *parents])
-                storage.create_dir(parent)
-                draft = f"{parent}/.{uuid4().hex}"
-                with storage.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                storage.move(draft, f"{parent}/{name}")
-            yield batch.select(["file_path"])
-
-    written = files.select("file_path", "file_text").mapInArrow(write, "file_path string")
-    written.write.format("noop").mode("append").save()
+    spark = files.sparkSession
+    shelf = F.pmod(F.xxhash64("file_path"), F.lit(_SHELVES))
+    laid_out = files.select("file_text", shelf.alias("shelf"), F.url_encode("file_path").alias("file"))
+    laid_out.repartition(shuffle_partitions(spark), "file").write.partitionBy("shelf", "file").text(folder)
+    return read_landing(spark, folder, "*.txt", _archived_path)
 
 
 def land_archived_files(feeds: FeedFolder) -> Landing:
-    """Restore the CSV files of the table ``feed_files`` to a new landing folder, and read them from there."""
-    folder = scratch_path(feeds.spark, "landing")
-    unpack_files(feeds.read("feed_files", "file_path string, file_text string"), folder)
-    return read_landing(feeds.spark, folder, pattern="*", encoded_names=True)
+    """Restore the table ``feed_files`` to a temporary landing folder."""
+    files = feeds.read("feed_files", "file_path string, file_text string")
+    return restore_files(files, scratch_path(feeds.spark, "landing"))
+
+
+def _archived_path(landed_path: Column) -> Column:
+    return F.url_decode(percent_decode(F.regexp_extract(landed_path, "/file=([^/]*)/", 1)))

@@ -43,7 +43,7 @@ def parse_triples(lines: DataFrame) -> DataFrame:
     term = F.col("term")
     is_iri = term.startswith("<")
     return (
-        lines.select(_nth_iri("line_text", 1).alias("subject"), _nth_iri("line_text", 2).alias("predicate"), "line_text")
+        lines.withColumns({"subject": _nth_iri("line_text", 1), "predicate": _nth_iri("line_text", 2)})
         .withColumn("term", F.explode(F.regexp_extract_all("line_text", F.lit(_TRIPLE), 1)))
         .select(
             "subject",

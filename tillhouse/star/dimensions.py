@@ -63,7 +63,8 @@ def dim_calendar(
 
 def date_spine(spans: DataFrame) -> DataFrame:
     """Replace each row's ``first_day`` and ``last_day`` with one row per ``calendar_day`` between them."""
-    return spans.withColumn("calendar_day", F.explode(F.sequence("first_day", "last_day"))).drop("first_day", "last_day")
+    days = F.sequence("first_day", "last_day")
+    return spans.withColumn("calendar_day", F.explode(days)).drop("first_day", "last_day")
 
 
 def date_hierarchy(tables: Mapping[str, DataFrame], date_columns: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -29,11 +29,7 @@ def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Value order lines at the catalogue's current price and cost. Lines of unknown products are dropped."""
     quantity, price, cost = F.col("quantity"), F.col("unit_price"), F.col("unit_cost")
     measures = {"line_amount": quantity * price, "line_cost": quantity * cost, "line_margin": quantity * (price - cost)}
-    return (
-        lines.select("line_id", "order_id", "product_id", "quantity")
-        .join(products.select("product_id", "unit_price", "unit_cost"), "product_id")
-        .withColumns(measures)
-    )
+    return lines.join(products.select("product_id", "unit_price", "unit_cost"), "product_id").withColumns(measures)
 
 
 def fact_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, crosswalk: DataFrame) -> DataFrame:

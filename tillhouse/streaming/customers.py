@@ -33,4 +33,5 @@ def maintain_survivors(signups: DataFrame, warehouse: Warehouse, trigger: Trigge
         )
     )
     upsert = partial(warehouse.committed(CUSTOMER_SURVIVORS).upsert_batch, keys=["email"], version="email_rows")
-    return start(survivors.writeStream.outputMode("update").foreachBatch(upsert), warehouse, CUSTOMER_SURVIVORS, trigger)
+    writer = survivors.writeStream.outputMode("update").foreachBatch(upsert)
+    return start(writer, warehouse, CUSTOMER_SURVIVORS, trigger)

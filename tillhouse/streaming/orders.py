@@ -42,12 +42,14 @@ def maintain_daily_revenue(
     execution can split a hot product; it is switched off in a stateful streaming plan.
     """
     table = warehouse.committed(DAILY_REVENUE)
+    placed = orders.select("order_id", "status", *_REVENUE_GRAIN)
     measures = measures_behind(["gross_revenue", "governed_revenue", "governed_margin"])
     subtotals = [measure.subtotal().alias(name) for name, measure in measures.items()]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
-            sales = price_lines(clean_order_lines(batch), products).join(orders, "order_id")
+            # Orders come first, while Spark still knows the batch's size and can spare them a shuffle.
+            sales = price_lines(clean_order_lines(batch).join(placed, "order_id"), products)
             totals = sales.groupBy(*_REVENUE_GRAIN).agg(F.count("*").alias("line_rows"), *subtotals)
             table.replace(_add_up(table.read(), totals) if table.exists else totals, batch=batch_id)
 

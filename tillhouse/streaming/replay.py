@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.runtime import read_inbox, streaming_session
 
@@ -25,7 +26,7 @@ def session_sized_for(*feeds: DataFrame) -> SparkSession:
     """
     spark = feeds[0].sparkSession
     needed = max(MIN_STATE_PARTITIONS, math.ceil(sum(rows.count() for rows in feeds) / ROWS_PER_STATE_PARTITION))
-    return streaming_session(spark, min(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return streaming_session(spark, min(needed, shuffle_partitions(spark)))
 
 
 def replay_by_day(

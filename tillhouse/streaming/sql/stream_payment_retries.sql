@@ -4,7 +4,9 @@ WITH tried AS (
         lower(trim(payment_status, ' ')) = 'reussi' AS succeeded
     FROM raw_payments
 ), numbered AS (
-    SELECT *, if(succeeded, row_number() OVER (PARTITION BY paid_order, succeeded ORDER BY id, money NULLS FIRST), 0) AS n
+    SELECT
+        *,
+        if(succeeded, row_number() OVER (PARTITION BY paid_order, succeeded ORDER BY id, money NULLS FIRST), 0) AS n
     FROM tried
     WHERE paid_order IS NOT NULL AND id IS NOT NULL
 )
