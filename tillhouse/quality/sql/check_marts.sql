@@ -23,15 +23,15 @@ WITH declared(table_name, column_name, kinds, parent) AS (
     UNION ALL SELECT 'fact_sales', NULL, to_json(t) FROM fact_sales t
     UNION ALL SELECT 'fact_payments', NULL, to_json(t) FROM fact_payments t
 ), tested AS (
-    SELECT *, unnest(split(kinds, ' ')) AS check_kind, json_extract_string(doc, column_name) AS cell
-    FROM declared
+    SELECT * EXCLUDE (doc), doc IS NOT NULL AS is_row, json_extract_string(doc, column_name) AS cell
+    FROM (SELECT *, unnest(split(kinds, ' ')) AS check_kind FROM declared)
     LEFT JOIN all_rows USING (table_name)
 ), parents AS (
     SELECT DISTINCT table_name AS parent, id AS cell, true AS is_found FROM all_rows
 ), counted AS (
     SELECT table_name, column_name, check_kind, CASE check_kind
         WHEN 'unique' THEN count(DISTINCT cell) FILTER (copies > 1)
-        WHEN 'not_null' THEN count(doc) - count(cell)
+        WHEN 'not_null' THEN count(*) FILTER (is_row AND cell IS NULL)
         WHEN 'accepted_values' THEN count(DISTINCT cell) FILTER (cell NOT IN ('0', '1'))
         WHEN 'relationship' THEN count(cell) - count(is_found)
     END AS violations
