@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -104,6 +105,12 @@ def test_staged_tables_live_in_the_shared_folder_and_only_for_their_block(spark,
     assert not file.exists()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "stage")
+
+
 def test_feeds_as_of_a_day(make_feeds):
     feeds = make_feeds(
         raw_orders=[order("1", "first"), order("2", "first"), order("junk", "first")],

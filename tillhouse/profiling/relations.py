@@ -8,11 +8,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import widen
 from tillhouse.functions.text import missing_to_null
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
-from tillhouse.profiling.cells import cells, first_columns
+from tillhouse.profiling.cells import cells, first_columns, with_column_figures
 from tillhouse.sources.scratch import stage
 
 PAIR = ["table_name", "column_a", "column_b"]
@@ -31,8 +32,8 @@ def correlations(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows, columns = tables[name], tables[name].columns
         for number, column in enumerate(columns, first_column):
             by_partner = [F.col(f"rank_{at}").alias(f"{column}/{partner}") for at, partner in enumerate(columns)]
-            own = ranks.where(F.col("column") == number).select(F.col("value").alias(column), *by_partner)
-            rows = rows.join(own, column, "left")
+            scores = [F.col("value").alias(column), F.col("excess").alias(f"{column} excess"), *by_partner]
+            rows = rows.join(ranks.where(F.col("column") == number).select(*scores), column, "left")
         pairs = F.array(*[_coefficients(a, b) for a, b in combinations(columns, 2)])
         return rows.agg(pairs.alias("pairs")).select(F.lit(name).alias("table_name"), F.inline("pairs"))
 
@@ -43,6 +44,7 @@ def _centred_ranks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column and value, ``rank_<n>``: the rows below minus the rows above, where the n-th column is filled.
 
     That is twice the distance of the value's mean rank from the middle, which gives the same correlation.
+    So does ``excess``, its distance from the column's least value, which unlike a large id fits a double.
     """
     weights = [f"ties_{at}" for at in range(max(len(rows.columns) for rows in tables.values()))]
     ties = (
@@ -55,7 +57,10 @@ def _centred_ranks(tables: Mapping[str, DataFrame]) -> DataFrame:
         (2 * F.col(f"{weight}_before") + F.col(weight) - F.col(f"{weight}_total")).alias(f"rank_{at}")
         for at, weight in enumerate(weights)
     ]
-    return stage(running_totals(ties, ["column"], ["value"], weights).select("column", "value", *ranks))
+    placed = running_totals(ties, ["column"], ["value"], weights)
+    least = placed.groupBy("column").agg(F.min("value").alias("least"))
+    excess = (widen(F.col("value")) - F.col("least")).cast("double").alias("excess")
+    return stage(with_column_figures(placed, least).select("column", "value", excess, *ranks))
 
 
 def _coefficients(a: str, b: str) -> Column:
@@ -63,7 +68,8 @@ def _coefficients(a: str, b: str) -> Column:
     both_filled = F.isnotnull(a) & F.isnotnull(b)
     spread_a, spread_b = [F.sqrt(F.sum(F.when(both_filled, rank * rank))) for rank in (rank_a, rank_b)]
     spearman = F.try_divide(F.sum(rank_a * rank_b), spread_a * spread_b)
-    pearson = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
+    excesses = f"{a} excess", f"{b} excess"
+    pearson = F.try_divide(F.regr_sxy(*excesses), F.sqrt(F.regr_sxx(*excesses)) * F.sqrt(F.regr_syy(*excesses)))
     return F.struct(
         F.lit(a).alias("column_a"),
         F.lit(b).alias("column_b"),

@@ -29,7 +29,10 @@ def distinct_estimates(tables: Mapping[str, DataFrame], standard_error: float =
 def quantile_estimates(
     tables: Mapping[str, DataFrame], percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.0001
 ) -> DataFrame:
-    """Values of each integer column whose rank is within ``rank_error`` of each percentile."""
+    """Values of each integer column whose rank is within ``rank_error`` of each percentile.
+
+    The sketch holds doubles, so an estimate beyond 2**53 loses its last digits.
+    """
     estimates = F.percentile_approx("value", [percent / 100 for percent in percentiles], round(1 / rank_error))
     figures = cells(tables).groupBy("column").agg(F.count("value").alias("value_count"), estimates.alias("estimates"))
     wanted = F.posexplode(F.lit(list(percentiles)).cast("array<bigint>")).alias("position", "quantile_pct")

@@ -12,6 +12,8 @@ WITH pairs AS (
     -- The rank from below minus the rank from above is linear in the mean rank.
     SELECT
         *,
+        CAST(x AS HUGEINT) - min(x) OVER pair AS excess_x,
+        CAST(y AS HUGEINT) - min(y) OVER pair AS excess_y,
         rank() OVER (pair ORDER BY x) - rank() OVER (pair ORDER BY x DESC) AS rank_x,
         rank() OVER (pair ORDER BY y) - rank() OVER (pair ORDER BY y DESC) AS rank_y
     FROM points
@@ -19,7 +21,7 @@ WITH pairs AS (
 )
 SELECT
     table_name, column_a, column_b, count(x) AS pair_count,
-    if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS pearson,
+    if(min(x) < max(x) AND min(y) < max(y), corr(excess_x, excess_y), NULL) AS pearson,
     if(min(x) < max(x) AND min(y) < max(y), corr(rank_x, rank_y), NULL) AS spearman
 FROM pairs
 LEFT JOIN ranked USING (table_name, column_a, column_b)

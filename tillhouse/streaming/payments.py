@@ -81,7 +81,7 @@ def match_order_payments(
         "payment_delivered",
         "amount",
         "payment_status",
-        F.pmod(F.hash("payment_id"), F.lit(salts)).alias("salt"),
+        F.pmod(F.hash("payment_id", F.spark_partition_id()), F.lit(salts)).alias("salt"),
     )
     window, delivered = F.expr(f"INTERVAL {within_days:d} DAYS"), F.col("payment_delivered")
     pairs = (
