@@ -12,6 +12,7 @@ from tillhouse.operators.schemas import SchemaMismatch
 from tillhouse.sources import scratch
 from tillhouse.sources.committed import by_month
 from tillhouse.sources.feeds import ORDERS, PRODUCTS
+from tillhouse.streaming import runtime
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -43,17 +44,34 @@ def test_rows_of_an_emptied_partition_do_not_come_back(table, dated):
     assert_same_rows(rows(table.read()), [(1, MARCH), (2, FEBRUARY), (3, None), (5, JANUARY)])
 
 
-def test_stream_batches_count_at_once_and_are_merged_in_together(table, warehouse, dated):
+def test_pending_upserts_rewrite_nothing_and_the_last_one_counts(table, warehouse, dated):
+    files = set(table.read().inputFiles())
+    for changes in ([(1, MARCH), (1, MARCH), (4, MARCH)], [(1, FEBRUARY)]):
+        table.upsert(dated(*changes), ["id"], day=DAY_2, merge_after=5)
+    expected = [(1, FEBRUARY), (2, FEBRUARY), (3, None), (4, MARCH)]
+    assert files < set(table.read().inputFiles())
+    assert_same_rows(rows(warehouse["events"]), expected)
+    with pytest.raises(ValueError, match="is partitioned by month"):
+        warehouse.committed("events").compact()
+
+    table.compact()
+    assert table.has_day(DAY_2) and table.partitions == ["2024-02", "2024-03", "none"]
+    assert_same_rows(rows(warehouse["events"]), expected)
+
+
+def test_stream_batches_count_at_once_and_are_merged_in_together(table, warehouse, dated, monkeypatch):
     batches = [[(1, FEBRUARY)], [(1, MARCH), (3, JANUARY)], [(2, JANUARY)], [(4, MARCH)]]
+    monkeypatch.setattr(runtime, "MERGE_AFTER_BATCHES", 3)
+    sink = runtime.upsert_into(table, "id", version="day")
     for number in (0, 1, 1):
-        table.upsert_batch(dated(*batches[number]), number, ["id"], "day", limit=3)
+        sink(dated(*batches[number]), number)
     expected = [(1, MARCH), (2, FEBRUARY), (3, JANUARY)]
     assert_same_rows(rows(warehouse["events"]), expected)
     assert table.partitions == ["2024-01", "2024-02", "none"]
     assert column(table.read_partitions(["2024-01"]), "id") == [3]
 
     for number in (2, 2, 3):
-        table.upsert_batch(dated(*batches[number]), number, ["id"], "day", limit=3)
+        sink(dated(*batches[number]), number)
     assert_same_rows(rows(warehouse["events"]), [*expected, (4, MARCH)])
     assert table.partitions == ["2024-01", "2024-02", "2024-03"]
 

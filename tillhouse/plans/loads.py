@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from tillhouse.catalog import Tables
 from tillhouse.operators.incremental import within_lookback
 from tillhouse.operators.joins import drop_null_keys, matched_rows
-from tillhouse.sources.committed import NULL_PARTITION, by_month
+from tillhouse.sources.committed import by_month
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PAYMENTS, PRODUCTS, Feed, FeedFolder
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
 
 LOOKBACK = timedelta(days=3)
+MERGE_AFTER_DAYS = 7
 BY_ORDER_MONTH = by_month("order_month", "order_day")
 
 
@@ -35,28 +36,34 @@ FACTS = {fact.name: fact for fact in (SALES, PAYMENT_ATTEMPTS)}
 
 
 def load_fact(
-    fact: Fact, tables: Tables, warehouse: Warehouse, *, full_refresh: bool = False, lookback: timedelta = LOOKBACK
+    fact: Fact,
+    tables: Tables,
+    warehouse: Warehouse,
+    *,
+    full_refresh: bool = False,
+    lookback: timedelta = LOOKBACK,
+    merge_after: int = MERGE_AFTER_DAYS,
 ) -> None:
     """Bring a stored fact up to the day of ``tables``; a day it already holds changes nothing.
 
     The first run, or a ``full_refresh``, builds everything. Later runs upsert only the rows of orders
     placed within ``lookback`` of the latest stored one, so changes to older orders wait for a full refresh.
+    A day writes just those rows; the months they touch are rewritten once per ``merge_after`` days.
     The run fails before the table is touched if its columns are not the stored ones.
     """
     table = warehouse.committed(fact.name, BY_ORDER_MONTH)
     if full_refresh or not table.exists:
         table.replace(tables.derive(fact.name), day=tables.day)
     elif tables.day and not table.has_day(tables.day):
-        latest_month = [month for month in table.partitions if month != NULL_PARTITION][-1:]
-        is_recent = within_lookback(table.read_partitions(latest_month), "order_time", lookback)
+        is_recent = within_lookback(table.read(), "order_time", lookback)
         with staged(tables["clean_orders"].where(is_recent)) as orders:
             details = matched_rows(tables[fact.grain], orders, ["order_id"])
             candidates = tables.derive(fact.name, clean_orders=orders, **{fact.grain: details})
-            table.upsert(drop_null_keys(candidates, [fact.key]), [fact.key], day=tables.day)
+            table.upsert(drop_null_keys(candidates, [fact.key]), [fact.key], day=tables.day, merge_after=merge_after)
 
 
-def catch_up_fact(fact: Fact, feeds: FeedFolder, warehouse: Warehouse) -> DataFrame:
+def catch_up_fact(fact: Fact, feeds: FeedFolder, warehouse: Warehouse, **options) -> DataFrame:
     """Load the first export and then every feed day that the stored fact does not hold yet; returns the fact."""
     for day in [None, *feeds.feed_days(*fact.feeds)]:
-        load_fact(fact, Tables(feeds, day), warehouse)
+        load_fact(fact, Tables(feeds, day), warehouse, **options)
     return warehouse.read(fact.name)

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions.dates import year_month
-from tillhouse.operators.incremental import upsert, upsert_newer
+from tillhouse.operators.incremental import latest_version, upsert, upsert_newer
 from tillhouse.operators.joins import matched_rows
 from tillhouse.operators.schemas import enforce_schema
 from tillhouse.sources.files import Journal
-from tillhouse.sources.scratch import staged
 
 NULL_PARTITION = "none"
 
+_PENDING = "pending"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -51,7 +52,7 @@ def by_day(name: str, day: str) -> Partitioning:
 
 @dataclass(frozen=True)
 class Commit:
-    """The live ``slots`` of a table, the feed ``day`` or stream ``batch`` it has reached, and its pending batches."""
+    """The live ``slots`` of a table, the feed ``day`` or stream ``batch`` it has reached, and its pending upserts."""
 
     schema: dict = field(default_factory=dict)
     partition_column: str = ""
@@ -60,7 +61,7 @@ class Commit:
     batch: int | None = None
     pending: int = 0
     keys: Sequence[str] = ()
-    version: str = ""
+    version: str | None = None
 
 
 class CommittedTable:
@@ -99,7 +100,7 @@ class CommittedTable:
         return (rows if where is None else rows.where(where)).drop(self._commit.partition_column)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """The committed rows of some partitions, without even listing the files of the others."""
+        """The committed rows of some partitions. Unless upserts are pending, the others are not even listed."""
         column = self._commit.partition_column
         if self._commit.pending:
             return self.read(F.col(column).isin(*partitions))
@@ -107,53 +108,60 @@ class CommittedTable:
 
     def replace(self, rows: DataFrame, day: date | None = None, batch: int | None = None) -> None:
         """Replace the whole table, whatever its columns were."""
-        self._write(rows, self.partitions, day, batch)
+        self._write(rows, self.partitions, _as_text(day), batch)
 
     def replace_partitions(self, rows: DataFrame, day: date | None = None, batch: int | None = None) -> None:
         """Replace the partitions that ``rows`` fall in."""
+        rows = self._conform(rows)
         self.compact()
-        self._write(self._conform(rows), (), day, batch)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], day: date | None = None) -> None:
-        """Replace the rows of each changed key, rewriting only the partitions that gain or lose a row."""
-        self.compact()
-        with staged(self._conform(changes)) as known:
-            touched = self._partitions_touched(known, keys)
-            self._write(upsert(self.read_partitions(touched), known, keys), touched, day, None)
-
-    def upsert_batch(self, changes: DataFrame, batch: int, keys: Sequence[str], version: str, limit: int = 16) -> None:
-        """Upsert a stream's batch exactly once; of a key's rows, those with the greatest ``version`` count.
-
-        Batches are frequent and their keys scattered, so each is only written beside the partitions and
-        applied while reading. When ``limit`` of them are pending, they are merged in together.
+        self._write(rows, (), _as_text(day), batch)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        version: str | None = None,
+        *,
+        day: date | None = None,
+        batch: int | None = None,
+        merge_after: int = 1,
+    ) -> None:
+        """Replace the rows of each changed key; with a ``version`` column, keep those of the greatest one.
+
+        The changes, whose keys must be filled, are written beside the partitions and applied while reading.
+        Once ``merge_after`` upserts are pending they are merged in together. Scattered keys touch most
+        partitions, so a higher number makes writing much cheaper, at the price of a join in every read.
         """
+        rows = self._conform(changes).select("*", self.partitioning.column())
         if not self.exists:
             self.replace(changes.limit(0))
-        if self.has_batch(batch):
-            # Spark only saves the state of a batch that was read.
-            changes.write.format("noop").mode("append").save()
-            return
+        if (self._commit.keys, self._commit.version) != (list(keys), version):
+            self.compact()
         self._journal.require_current()
-        rows = self._conform(changes).select("*", self.partitioning.column())
-        rows.write.parquet(f"{self.path}/pending={self._commit.pending}", mode="overwrite")
-        self._record(replace(self._commit, batch=batch, pending=self._commit.pending + 1, keys=keys, version=version))
-        if self._commit.pending >= limit:
+        rows.write.parquet(f"{self.path}/{_PENDING}={self._commit.pending}", mode="overwrite")
+        reached = {"day": _as_text(day), "batch": batch, "pending": self._commit.pending + 1}
+        self._record(replace(self._commit, **reached, keys=list(keys), version=version))
+        if self._commit.pending >= merge_after:
             self.compact()
 
     def compact(self) -> None:
-        """Merge the pending batches into the partitions they concern. The table's rows stay the same."""
+        """Merge the pending upserts into the partitions that gain or lose a row. The rows stay the same."""
         if self._commit.pending:
-            touched = self._partitions_touched(self._pending(), self._commit.keys)
-            merged = self._with_pending(self._scan(touched)).drop(self.partitioning.name)
-            self._write(merged, touched, None, self._commit.batch)
+            touched = self._partitions_touched()
+            merged = self._with_pending(self._scan(touched)).drop(self._commit.partition_column)
+            self._write(self._conform(merged), touched, self._commit.day, self._commit.batch)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return enforce_schema(rows, self.schema, self.path) if self.exists else rows
+        if not self.exists:
+            return rows
+        if self.partitioning.name != self._commit.partition_column:
+            raise ValueError(f"{self.path} is partitioned by {self._commit.partition_column}")
+        return enforce_schema(rows, self.schema, self.path)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         schema = self.schema.add(self._commit.partition_column, StringType())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("slot", "pending")
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("slot")
 
     def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         column, slots = self._commit.partition_column, self._commit.slots
@@ -161,16 +169,21 @@ class CommittedTable:
         return self._load([f"slot={slots[partition]}/{column}={partition}" for partition in wanted])
 
     def _pending(self) -> DataFrame:
-        return self._load([f"pending={number}" for number in range(self._commit.pending)])
+        return self._load([f"{_PENDING}={number}" for number in range(self._commit.pending)])
 
     def _with_pending(self, stored: DataFrame) -> DataFrame:
-        return upsert_newer(stored, self._pending(), self._commit.keys, self._commit.version)
-
-    def _partitions_touched(self, changes: DataFrame, keys: Sequence[str]) -> list[str]:
-        old = matched_rows(self._scan(), changes, keys, nulls_match=True).select(self.partitioning.name)
-        return [row[0] for row in old.union(changes.select(self.partitioning.column())).distinct().collect()]
-
-    def _write(self, rows: DataFrame, emptied: Collection[str], day: date | None, batch: int | None) -> None:
+        keys, version = self._commit.keys, self._commit.version
+        if version:
+            return upsert_newer(stored, self._pending().drop(_PENDING), keys, version)
+        numbered = self._pending().withColumn(_PENDING, F.col(_PENDING).cast("int"))
+        return upsert(stored, latest_version(numbered, keys, _PENDING).drop(_PENDING), keys)
+
+    def _partitions_touched(self) -> list[str]:
+        column, changes = self._commit.partition_column, self._pending()
+        old = matched_rows(self._scan(), changes, self._commit.keys)
+        return [row[0] for row in old.select(column).union(changes.select(column)).distinct().collect()]
+
+    def _write(self, rows: DataFrame, emptied: Collection[str], day: str | None, batch: int | None) -> None:
         # A stale view of the slots would take a live one for idle.
         self._journal.require_current()
         column, live = self.partitioning.name, self._commit.slots
@@ -187,8 +200,12 @@ class CommittedTable:
         )
         slots = {partition: slot for partition, slot in live.items() if partition not in emptied}
         slots.update({partition: 1 - live.get(partition, 1) for partition in written.get["partitions"]})
-        self._record(Commit(rows.schema.jsonValue(), column, slots, day and day.isoformat(), batch))
+        self._record(Commit(rows.schema.jsonValue(), column, slots, day, batch))
 
     def _record(self, commit: Commit) -> None:
         self._journal.append(asdict(commit))
         self._commit = commit
+
+
+def _as_text(day: date | None) -> str | None:
+    return day.isoformat() if day else None

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.cleaning.identity import SURVIVOR_ORDER, with_identity
 from tillhouse.operators.joins import drop_null_keys
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start
+from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start, upsert_into
 
 CUSTOMER_SURVIVORS = "customer_survivors"
 
@@ -32,6 +30,6 @@ def maintain_survivors(signups: DataFrame, warehouse: Warehouse, trigger: Trigge
             "email_rows",
         )
     )
-    upsert = partial(warehouse.committed(CUSTOMER_SURVIVORS).upsert_batch, keys=["email"], version="email_rows")
+    upsert = upsert_into(warehouse.committed(CUSTOMER_SURVIVORS), "email", version="email_rows")
     writer = survivors.writeStream.outputMode("update").foreachBatch(upsert)
     return start(writer, warehouse, CUSTOMER_SURVIVORS, trigger)

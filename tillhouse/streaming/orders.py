@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,7 @@ from tillhouse.operators.joins import drop_null_keys
 from tillhouse.plans.loads import BY_ORDER_MONTH
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.facts import price_lines
-from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start
+from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start, upsert_into
 
 CURRENT_ORDERS = "current_orders"
 DAILY_REVENUE = "daily_revenue"
@@ -29,7 +27,7 @@ def maintain_orders(
     table = warehouse.committed(CURRENT_ORDERS, BY_ORDER_MONTH)
     if not table.exists:
         table.replace(_order_rows(first_export.withColumn("feed_date", F.lit(None).cast("date"))))
-    upsert = partial(table.upsert_batch, keys=["order_id"], version="feed_date")
+    upsert = upsert_into(table, "order_id", version="feed_date")
     return start(_order_rows(updates).writeStream.foreachBatch(upsert), warehouse, CURRENT_ORDERS, trigger)
 
 

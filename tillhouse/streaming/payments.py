@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,7 @@ from tillhouse.functions.dates import utc_midnight
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import drop_null_keys
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start
+from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start, upsert_into
 
 DOUBLE_CHARGES = "double_charges"
 ORDER_PAYMENTS = "order_payments"
@@ -47,7 +45,7 @@ def maintain_double_charges(
             (or_zero("charged") - or_zero("first.amount")).alias("duplicate_amount"),
         )
     )
-    upsert = partial(warehouse.committed(DOUBLE_CHARGES).upsert_batch, keys=["order_id"], version="attempts")
+    upsert = upsert_into(warehouse.committed(DOUBLE_CHARGES), "order_id", version="attempts")
     return start(charges.writeStream.outputMode("update").foreachBatch(upsert), warehouse, DOUBLE_CHARGES, trigger)
 
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.committed import CommittedTable
 from tillhouse.sources.warehouse import Warehouse
 
 Trigger = Mapping[str, object]
 
 AVAILABLE_NOW: Trigger = {"availableNow": True}
+MERGE_AFTER_BATCHES = 16
 
 STREAM_SETTINGS = {
     # State grows with the number of emails or orders, so it is kept on disk and not in the executors' heaps.
@@ -47,6 +49,19 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType, files_per_b
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
+def upsert_into(table: CommittedTable, key: str, version: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that upserts each batch exactly once; a key's greatest ``version`` counts."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # Spark only saves the state of a batch that was read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, [key], version, batch=batch_id, merge_after=MERGE_AFTER_BATCHES)
+
+    return apply
+
+
 def start(writer: DataStreamWriter, warehouse: Warehouse, table_name: str, trigger: Trigger) -> StreamingQuery:
     """Start the query that maintains a table, with its checkpoint in the same warehouse."""
     return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.path}/_checkpoints/{table_name}")
