@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_parts
+from tillhouse.graph.vocabulary import CUSTOMER, PRODUCT
 from tillhouse.metrics.definitions import OFFICIAL_METRICS, from_measures, measures_behind
 from tillhouse.operators.joins import join_lookup, zero_fill
 from tillhouse.segments.rules import labels_of_type
@@ -38,10 +39,10 @@ class Dimension:
 DIMENSIONS = {
     "product": Dimension("dim_product", "product_id", "product_id"),
     "product_features": Dimension("product_features", "product_id", "product_id"),
-    "product_segment": Dimension("entity_labels", "entity_id", "product_id", "Produit"),
+    "product_segment": Dimension("entity_labels", "entity_id", "product_id", PRODUCT.name),
     "customer": Dimension("dim_customer", "customer_id", "customer_id"),
     "customer_features": Dimension("customer_features", "customer_id", "customer_id"),
-    "customer_segment": Dimension("entity_labels", "entity_id", "customer_id", "Client"),
+    "customer_segment": Dimension("entity_labels", "entity_id", "customer_id", CUSTOMER.name),
     "calendar": Dimension("dim_calendar", "calendar_day", "order_day"),
 }
 

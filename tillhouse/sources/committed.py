@@ -3,8 +3,10 @@
 Plain Parquet has no MERGE, and overwriting live partitions loses rows if the job stops halfway. So each
 partition has two folders, ``slot=0`` and ``slot=1``. An update writes the partitions it changes to their
 idle slots and then appends one small commit record that names the live slots and how far the load has
-got. A job that stops earlier has changed nothing. One job writes a table at a time, and a reader's view
-stays valid until the second update after it begins.
+got. A job that stops earlier has changed nothing. Upserted rows wait in ``pending=<n>`` folders, which
+are committed the same way, until they are merged into the partitions.
+
+One job writes a table at a time, and a reader's view stays valid until the second update after it begins.
 """
 
 from __future__ import annotations
