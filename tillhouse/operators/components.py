@@ -11,25 +11,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import stage, stage_and_measure
+from tillhouse.sources.scratch import release, stage, stage_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``links`` (``node``, ``other``; both bigint) with a ``component``.
 
-    The label is one of the component's nodes. A node linked only to itself is absent from the result.
+    The label is one of the component's nodes. A node linked only to itself is absent from the result,
+    which is a staged table.
     """
     links, link_count = _stage_links(links)
     passes = []
     while link_count:
         leaders = stage(_choose_leaders(links, len(passes)))
         passes.append(leaders)
-        links, link_count = _stage_links(_relabel(_relabel(links, "node", leaders), "other", leaders))
+        redrawn = _relabel(_relabel(links, "node", leaders), "other", leaders)
+        finished, (links, link_count) = links, _stage_links(redrawn)
+        release(finished)
     if not passes:
         return links.withColumnRenamed("other", "component")
-    labels = passes.pop()
-    for leaders in reversed(passes):
+    labels = passes[-1]
+    for leaders in reversed(passes[:-1]):
         labels = _relabel(leaders, "component", labels)
+    labels = stage(labels)
+    release(links, *passes)
     return labels
 
 

@@ -7,16 +7,18 @@ one freshly made folder per application, which is removed when the application e
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.sources.files import locate
 
 _application_folders: dict[tuple[str, str], str] = {}
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -28,32 +30,38 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[owner]}/{label}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, write them and read them back. Spark then also knows their true size."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _staged_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that :func:`stage` returned, once nothing will read them again. Any other table is left alone."""
+    for table in tables:
+        if path := _staged_paths.pop(table, None):
+            file_system, folder = locate(table.sparkSession, path)
+            file_system.delete(folder, True)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Stage the rows for the length of a block, for jobs that would otherwise pile up copies."""
-    path = scratch_path(rows.sparkSession, "stage")
+    table = stage(rows)
     try:
-        yield _write_and_read(rows, path)
+        yield table
     finally:
-        file_system, folder = locate(rows.sparkSession, path)
-        file_system.delete(folder, True)
+        release(table)
 
 
 def stage_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Stage the rows and evaluate one ``aggregate`` over them in the same pass."""
     observation = Observation()
-    staged = stage(rows.observe(observation, aggregate.alias("value")))
-    return staged, observation.get["value"]
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = stage(rows.observe(observation, aggregate.alias("value")))
+    return table, observation.get["value"]
 
 
 def _shared_folder(spark: SparkSession) -> str:
