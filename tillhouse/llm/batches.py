@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +36,11 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], *text_columns: str) -> Ite
             yield batch.slice(start, end - start)
 
 
+def record_batches(records: Iterator[dict], schema: pa.Schema, rows: int = 4096) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(records, rows)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts back to back, and the offsets between them. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName
-from tillhouse.llm.columns import WHITESPACE, content_hash, let, positions
+from tillhouse.llm.columns import WHITESPACE, WORD, content_hash, let, positions, with_computed
 from tillhouse.operators.joins import join_lookup, matched_rows
 from tillhouse.sources.scratch import stage, staged
 
@@ -59,17 +59,19 @@ def remove_boilerplate(
     *,
     min_sites: int = MIN_SITES,
     keep_first: bool = False,
+    drop_emptied: bool = False,
+    count_column: str | None = "n_removed_lines",
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
-    """Cut from each ``text`` the lines found on at least ``min_sites`` sites, and add ``n_removed_lines``.
+    """Cut from each ``text`` the lines found on at least ``min_sites`` sites, and count them in ``count_column``.
 
     Lines end at ``\\n`` and are compared without the white space around them; blank lines always stay. With
     ``keep_first`` a line survives at its first place in the document with the smallest ``doc_id``, so an
     article that many sites carry is not lost altogether.
 
-    Every row comes back, of any length. A null text stays null, and a text that loses all lines becomes
-    empty. Null is one site and the smallest id. Repeated rows all get the same result. Other columns pass
-    through, except that an earlier ``n_removed_lines`` is replaced.
+    Texts may have any length. A null text stays null, and one that loses all its lines becomes empty, or goes
+    under ``drop_emptied``; all other rows come back. Null is one site and the smallest id. Repeated rows all get
+    the same result. Other columns pass through, except that one named like ``count_column`` is replaced.
     """
     with staged(line_occurrences(docs, site)) as occurrences:
         found = occurrences.join(cross_site_lines(occurrences, min_sites, sketch_bits), "line_hash")
@@ -78,13 +80,14 @@ def remove_boilerplate(
         cuts = stage(found.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("cut")))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", content_hash("text").alias("text_hash"))
     text, cut = F.col("row.text"), F.col("cut")
-    cleaned = (
-        F.col("row")
-        .withField("text", F.when(cut.isNull(), text).otherwise(_without_lines(text, cut)))
-        .withField("n_removed_lines", F.coalesce(F.array_size(cut), F.lit(0)).cast("bigint"))
-    )
     joined = join_lookup(rows, cuts, ["doc_id", "text_hash"], "left", nulls_match=True)
-    return joined.select(cleaned.alias("row")).select("row.*")
+    cleaned = with_computed(joined, rest=F.when(cut.isNull(), text).otherwise(_without_lines(text, cut)))
+    if drop_emptied:
+        cleaned = cleaned.where(cut.isNull() | F.col("rest").rlike(WORD))
+    row = F.col("row").withField("text", F.col("rest"))
+    if count_column:
+        row = row.withField(count_column, F.coalesce(F.array_size(cut), F.lit(0)).cast("bigint"))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def _place() -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import positions
+from tillhouse.llm.shipping import ship_library
 from tillhouse.sources.scratch import stage_and_measure
 
 SHARD_PIECES = 50_000
@@ -60,6 +61,7 @@ def pack_documents(
     """
     if not costs or min(costs) < 1:
         raise ValueError("at least one sequence length is needed, and all must be positive")
+    ship_library(sizes.sparkSession)
     costs, longest = dict(costs), max(costs)
     documents = (
         sizes.where(F.col("n_tokens") > 0)

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import boilerplate, mixing, packing, quality
+from tillhouse.llm.jaccard.join import similarity_components
+from tillhouse.llm.jaccard.shingles import Similarity
 from tillhouse.llm.tables import read_table
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokenizing import tokenize
-from tillhouse.sources.scratch import scratch_path
+from tillhouse.llm.toxicity.tagger import THRESHOLD, fit_tagger, score_documents
+from tillhouse.llm.toxicity.weak_labels import label_tokens
+from tillhouse.llm.warc.pages import page_records, resolve_revisits
+from tillhouse.llm.warc.source import read_warc, write_warc
+from tillhouse.sources.scratch import scratch_path, stage
 
 MIX_RECIPE = {"weights": mixing.cyclic_weights((3, 1, 2)), "share": 1.5, "max_epochs": 2}
 
@@ -28,6 +34,23 @@ def token_files(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def warc_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Archive the pages; report each one's record type, and its payload's size and digest, as read back."""
+    path = scratch_path(spark, "warc")
+    write_warc(page_records(read_table(spark, corpus_dir, "pages")), path)
+    headers = ["page_id", "record_type", "record_id", "refers_to"]
+    records = read_warc(spark, path, F.col("record_type").isin("response", "revisit"), [*headers, "payload"])
+    size, digest = F.length("payload").cast("bigint"), F.sha2("payload", 256)
+    measured = stage(records.select(*headers, size.alias("payload_bytes"), digest.alias("payload_digest")))
+    return resolve_revisits(measured, ["page_id", "payload_bytes", "payload_digest"]).select(
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+    )
+
+
 def quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's main measurements and failed rules, and the verdicts of the base and the web policy."""
     ledger = quality.apply_policy(quality.build_ledger(read_table(spark, corpus_dir, "documents")))
@@ -42,6 +65,22 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic spans. The labels of one fifth of the documents are held out for evaluation."""
+    docs = read_table(spark, corpus_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    tagger = fit_tagger(label_tokens(docs, read_table(spark, corpus_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return score_documents(docs, tagger).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), F.to_json("spans").alias("spans")
+    )
+
+
 def best_fit_packing(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each tokenized document goes in sequences of 512 to 8,192 tokens."""
     return packing.pack_documents(tokenize(read_table(spark, corpus_dir, "documents"), with_ids=False))
+
+
+def jaccard_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's number of three-word shingles and its component under links of a similarity of 0.9."""
+    return similarity_components(read_table(spark, corpus_dir, "documents"), Similarity(shingle_words=3, percent=90))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import SLICE_BYTES, binary_array, bounded_slices
 from tillhouse.llm.folders import Folder
+from tillhouse.llm.shipping import ship_library
 from tillhouse.llm.tokenizing import read_definition, worker_encoder
 
 MANIFEST = "manifest.json"
@@ -86,6 +87,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     if folder.has(MANIFEST):
         raise FileExistsError(f"{path} already holds a tokenized corpus")
     folder.create()
+    ship_library(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
     ordered = rows.repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash")
     write = partial(_write_shard, folder, read_definition(tokenizer_path), end_id)
@@ -104,6 +106,7 @@ def read_token_files(spark: SparkSession, path: str, *, packed: bool = False) ->
 
     The ids are an array, or with ``packed`` one binary value of little-endian unsigned 32-bit integers.
     """
+    ship_library(spark)
     corpus = TokenFiles(Folder.qualified(spark, path).uri)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

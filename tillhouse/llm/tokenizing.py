@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillhouse.llm.batches import binary_array, bounded_slices, offsets_of, text_bytes
+from tillhouse.llm.shipping import ship_library
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A worker remembers the ids of at most this many bytes of distinct words.
@@ -106,6 +107,7 @@ def tokenize(
     docs: DataFrame, tokenizer_path: str | None = None, *, carry: Sequence[str] = ("doc_id",), with_ids: bool = True
 ) -> DataFrame:
     """Per row: the ``carry`` columns, ``n_tokens`` and, if wanted, the ``ids`` of its whole text; null has none."""
+    ship_library(docs.sparkSession)
     definition = read_definition(tokenizer_path)
     schema = docs.select(*carry).schema.add("n_tokens", "long")
     added = ", ids array<int>" if with_ids else ""
