@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ColumnOrName
 from tillhouse.operators.joins import join_lookup
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.scratch import stage, stage_and_measure
-
-# The most rows that one task is asked to rank by itself.
-ONE_TASK_ROWS = 100_000
+from tillhouse.sources.scratch import stage
 
 
 def running_totals(
@@ -61,23 +58,18 @@ def with_rank(
     keys: Sequence[str] = (),
     descending: bool = False,
     size_name: str | None = None,
-    one_task_rows: int = ONE_TASK_ROWS,
 ) -> DataFrame:
     """Rank the rows of each group by ``column``; ties share a rank and null counts as the least value.
 
-    ``size_name`` also adds the group's number of rows. The rows are counted first: up to
-    ``one_task_rows`` go through a plain window, and more are ranked through :func:`running_totals`.
+    ``size_name`` also adds the group's number of rows. Ties are counted first and then go through
+    :func:`running_totals`, so neither a large group nor a frequent value ends up in one task.
     """
-    order = F.desc(column) if descending else F.asc(column)
-    staged, row_count = stage_and_measure(rows.withColumn("_all", F.lit(0)), F.count("*"))
-    if row_count <= one_task_rows:
-        group = Window.partitionBy("_all", *keys)
-        rank, size = F.rank().over(group.orderBy(order)).cast("bigint"), F.count("*").over(group)
-    else:
-        ties = staged.groupBy(*keys, column).agg(F.count("*").alias("_ties"))
-        staged = join_lookup(staged, running_totals(ties, keys, [order], ["_ties"]), [*keys, column], nulls_match=True)
-        rank, size = F.col("_ties_before") + 1, F.col("_ties_total")
-    return staged.select(*rows.columns, rank.alias(rank_name), *([size.alias(size_name)] if size_name else []))
+    rows = stage(rows)
+    ties = rows.groupBy(*keys, column).agg(F.count("*").alias("_ties"))
+    places = running_totals(ties, keys, [F.desc(column) if descending else F.asc(column)], ["_ties"])
+    size = [F.col("_ties_total").alias(size_name)] if size_name else []
+    ranked = join_lookup(rows, places, [*keys, column], nulls_match=True)
+    return ranked.select(*rows.columns, (F.col("_ties_before") + 1).alias(rank_name), *size)
 
 
 def top_per_group(
