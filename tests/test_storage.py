@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows, column, rows
 from tests.support.feeds import DAY_1, DAY_2, DAY_3, on, order, product
 from tillhouse.operators.frames import declared_rows
 from tillhouse.operators.schemas import SchemaMismatch
-from tillhouse.sources import scratch
+from tillhouse.sources import files, scratch
 from tillhouse.sources.committed import by_month
 from tillhouse.sources.feeds import ORDERS, PRODUCTS
 from tillhouse.streaming import runtime
@@ -109,6 +109,24 @@ def test_replacing_a_table_reports_its_rows(warehouse, dated):
     assert list(warehouse) == ["plain"] and warehouse["plain"].count() == 0
 
 
+def test_a_failed_write_leaves_the_earlier_table(warehouse, dated):
+    warehouse.replace("plain", dated((1, None)))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.replace("plain", warehouse["plain"].selectExpr("id div (id - 1) AS id", "day"))
+    assert rows(warehouse["plain"]) == [(1, None)]
+
+
+@pytest.mark.parametrize("moves_done", [1, 2])
+def test_a_swap_that_was_stopped_halfway_is_mended_by_the_next_write(warehouse, dated, monkeypatch, moves_done):
+    warehouse.replace("plain", dated((1, None)))
+    moves = iter([files.rename] * moves_done)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr("tillhouse.sources.warehouse.rename", lambda *arguments: next(moves)(*arguments))
+        warehouse.replace("plain", dated((2, None)))
+    warehouse.replace("plain", dated((3, None)))
+    assert list(warehouse) == ["plain"] and rows(warehouse["plain"]) == [(3, None)]
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b", "_commits", "*"])
 def test_a_table_name_cannot_point_elsewhere(warehouse, name):
     with pytest.raises(ValueError, match="cannot be the name"):

@@ -28,6 +28,7 @@ from tillhouse.sources.files import Journal
 NULL_PARTITION = "none"
 
 _PENDING = "pending"
+_ONLY_PARTITION = "all"
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class Partitioning:
         return F.coalesce(self.value().cast("string"), F.lit(NULL_PARTITION)).alias(self.name)
 
 
-UNPARTITIONED = Partitioning("part", lambda: F.lit("all"))
+UNPARTITIONED = Partitioning("part", lambda: F.lit(_ONLY_PARTITION))
 
 
 def by_month(name: str, day: str) -> Partitioning:
@@ -90,16 +91,22 @@ class CommittedTable:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         return StructType.fromJson(self._commit.schema)
 
-    def has_day(self, day: date) -> bool:
-        return self._commit.day is not None and self._commit.day >= day.isoformat()
+    @property
+    def day(self) -> date | None:
+        return date.fromisoformat(self._commit.day) if self._commit.day else None
+
+    def has_day(self, day: date | None) -> bool:
+        """Whether the table has reached a feed day; None stands for the first export."""
+        return self.exists and (self.day or date.min) >= (day or date.min)
 
     def has_batch(self, batch: int) -> bool:
         return self._commit.batch is not None and self._commit.batch >= batch
 
-    def read(self, where: Column | str | None = None) -> DataFrame:
+    def read(self, where: Column | str | None = None, *, with_partition: bool = False) -> DataFrame:
         """The committed rows. ``where`` may name the partition column, which prunes the scan."""
         rows = self._with_pending(self._scan()) if self._commit.pending else self._scan()
-        return (rows if where is None else rows.where(where)).drop(self._commit.partition_column)
+        rows = rows if where is None else rows.where(where)
+        return rows if with_partition else rows.drop(self._commit.partition_column)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The committed rows of some partitions. Unless upserts are pending, the others are not even listed."""
@@ -108,6 +115,14 @@ class CommittedTable:
             return self.read(F.col(column).isin(*partitions))
         return self._scan(partitions).drop(column)
 
+    def read_from(self, first: str) -> DataFrame:
+        """The committed rows from the partition ``first`` on, null aside. Only versioned upserts need the earlier ones."""
+        column = self._commit.partition_column
+        later = [partition for partition in self.partitions if first <= partition != NULL_PARTITION]
+        rows = self._scan(None if self._commit.version else later)
+        rows = self._with_pending(rows) if self._commit.pending else rows
+        return rows.where((F.col(column) >= first) & (F.col(column) != NULL_PARTITION)).drop(column)
+
     def replace(self, rows: DataFrame, day: date | None = None, batch: int | None = None) -> None:
         """Replace the whole table, whatever its columns were."""
         self._write(rows, self.partitions, _as_text(day), batch)
@@ -188,6 +203,18 @@ class CommittedTable:
     def _write(self, rows: DataFrame, emptied: Collection[str], day: str | None, batch: int | None) -> None:
         # A stale view of the slots would take a live one for idle.
         self._journal.require_current()
+        column, live = self.partitioning.name, self._commit.slots
+        if self.partitioning is UNPARTITIONED:
+            written = [_ONLY_PARTITION]
+            folder = f"slot={1 - live.get(_ONLY_PARTITION, 1)}/{column}={_ONLY_PARTITION}"
+            rows.write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        else:
+            written = self._write_to_idle_slots(rows)
+        slots = {partition: slot for partition, slot in live.items() if partition not in emptied}
+        slots.update({partition: 1 - live.get(partition, 1) for partition in written})
+        self._record(Commit(rows.schema.jsonValue(), column, slots, day, batch))
+
+    def _write_to_idle_slots(self, rows: DataFrame) -> list[str]:
         column, live = self.partitioning.name, self._commit.slots
         idle_slot = F.col(column).isin([partition for partition, slot in live.items() if slot == 0]).cast("int")
         written = Observation()
@@ -200,9 +227,7 @@ class CommittedTable:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=["slot", column])
         )
-        slots = {partition: slot for partition, slot in live.items() if partition not in emptied}
-        slots.update({partition: 1 - live.get(partition, 1) for partition in written.get["partitions"]})
-        self._record(Commit(rows.schema.jsonValue(), column, slots, day, batch))
+        return written.get["partitions"]
 
     def _record(self, commit: Commit) -> None:
         self._journal.append(asdict(commit))

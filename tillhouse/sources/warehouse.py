@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import enable_skew_splitting
 from tillhouse.sources.committed import UNPARTITIONED, CommittedTable, Partitioning
-from tillhouse.sources.files import list_names, locate
+from tillhouse.sources.files import exists, list_names, locate, rename
 from tillhouse.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -32,17 +32,32 @@ class Warehouse(Mapping[str, DataFrame]):
         self._schemas: dict[str, StructType] = {}
 
     def path_of(self, name: str) -> str:
-        if not _TABLE_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} cannot be the name of a table")
-        return f"{self.path}/{name}"
-
-    def replace(self, name: str, rows: DataFrame) -> int:
-        """Write a table in place of its earlier content and report its number of rows."""
+        return f"{self.path}/{_checked(name)}"
+
+    def state_path(self, name: str) -> str:
+        """A folder for what a job keeps from run to run for its own use. It is not listed among the tables."""
+        return f"{self.path}/_state/{_checked(name)}"
+
+    def replace(self, name: str, rows: DataFrame, partition: tuple[str, str] | None = None) -> int:
+        """Write a table, or one ``partition`` (column, value), in place of its earlier content; returns its size.
+
+        The rows go to a spare folder, which changes places with the live one once they are complete. A failed
+        write leaves the table as it was, and after a good one ``_previous`` holds the version before.
+        """
+        place = _checked(name) + ("/" + "=".join(map(_checked, partition)) if partition else "")
+        live, spare, transit = (f"{self.path}/{folder}{place}" for folder in ("", "_previous/", "_transit/"))
+        if exists(self.spark, transit):
+            # An earlier job was stopped in the middle of its swap.
+            rename(self.spark, transit, spare if exists(self.spark, live) else live)
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self.path_of(name), mode="overwrite")
-        self._schemas[name] = rows.schema
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(spare, mode="overwrite")
+        swap = [(live, transit), (spare, live), (transit, spare)] if exists(self.spark, live) else [(spare, live)]
+        for old, new in swap:
+            rename(self.spark, old, new)
+        if not partition:
+            self._schemas[name] = rows.schema
         row_count = written.get["rows"]
-        log.info("%s: %d rows written", name, row_count)
+        log.info("%s: %d rows written", place, row_count)
         return row_count
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -53,6 +68,9 @@ class Warehouse(Mapping[str, DataFrame]):
     def committed(self, name: str, partitioning: Partitioning = UNPARTITIONED) -> CommittedTable:
         return CommittedTable(self.spark, self.path_of(name), partitioning)
 
+    def state(self, name: str, partitioning: Partitioning = UNPARTITIONED) -> CommittedTable:
+        return CommittedTable(self.spark, self.state_path(name), partitioning)
+
     def read(self, name: str, columns: Sequence[str] | None = None, where: Column | str | None = None) -> DataFrame:
         """Read a stored table of either kind. The columns and the filter are pushed to the scan."""
         if name not in self._schemas and (table := self.committed(name)).exists:
@@ -81,3 +99,9 @@ def publish_views(tables: Mapping[str, DataFrame]) -> None:
     """Make tables available to ``spark.sql`` under their names."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(f"`{name}`")
+
+
+def _checked(name: str) -> str:
+    if not _TABLE_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} cannot be the name of a table")
+    return name
