@@ -2,6 +2,8 @@
 
 import csv
 import io
+import random
+import re
 
 import pytest
 
@@ -59,6 +61,30 @@ def test_a_quote_that_is_never_closed_does_not_swallow_the_rest_of_the_file(spar
     assert records == [["1", "two\nlines"], ["2", 'Ruler 12"'], ["3", "Pen"]]
 
 
+def test_a_field_that_opens_a_quote_and_never_closes_it_ends_with_its_line(spark, land):
+    landing = read_landing(spark, land({"stock.csv": 'id,name\n1,"a\nb"\n2,"Ruler\n3,Pen\n'}))
+    assert sorted(fields for (fields,) in rows(landing.records, "fields")) == [["1", "a\nb"], ["2", '"Ruler'], ["3", "Pen"]]
+
+
+def test_two_inch_marks_do_not_swallow_the_records_between_them(spark, warehouse, land):
+    names = ['TV 32"', *["Pen"] * 999, 'TV 40"']
+    text = "id,name\n" + "".join(f"{number},{name}\n" for number, name in enumerate(names))
+    assert load_tables(read_landing(spark, land({"stock.csv": text})), warehouse) == {"stock": 1001}
+    assert_same_rows(rows(warehouse["stock"], "name"), zip(names))
+
+
+def test_bare_and_quoted_fields_of_any_content_survive_any_split(spark, land):
+    def field(value):
+        return '"' + value.replace('"', '""') + '"' if re.search(r'^"|[,\r\n]', value) else value
+
+    draw = random.Random(0)
+    records = [["".join(draw.choices('a""\n\n,\r', k=draw.randrange(6))) for _ in range(3)] for _ in range(300)]
+    folder = land({"big.csv": "\n".join(",".join(map(field, record)) for record in [list("abc"), *records])})
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "101")
+    assert sorted(fields for (fields,) in rows(read_landing(session, folder).records, "fields")) == sorted(records)
+
+
 def test_archived_files_keep_their_paths_but_stay_inside_the_landing_folder(spark, tmp_path):
     paths = ["../escaped.csv", "/absolute.csv", "_é +%41*/.hidden.csv"]
     files = declared_rows(spark, [(path, "id") for path in paths], "file_path string, file_text string")
