@@ -45,6 +45,11 @@ def test_quantile_estimates_are_real_values_at_nearly_the_right_rank(spark, feed
         assert bisect_right(values, estimate) >= (percent / 100 - 0.001) * count - 1
 
 
+def test_quantile_estimates_keep_every_digit_of_large_values(spark):
+    amounts = spark.range(2**53 + 1, 2**53 + 200, 2)
+    assert rows(sketches.quantile_estimates({"amounts": amounts}, [50]), "estimate") == [(2**53 + 99,)]
+
+
 def test_frequent_values_are_exactly_those_with_one_percent(spark, feed_dir):
     expected = [
         (*column, value, len(texts), frequency)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -31,9 +32,13 @@ def quantile_estimates(
 ) -> DataFrame:
     """Values of each integer column whose rank is within ``rank_error`` of each percentile.
 
-    The sketch holds doubles, so an estimate beyond 2**53 loses its last digits.
+    A KLL sketch keeps 64-bit values as they are, so every estimate occurs in its column. It meets the rank error
+    with a probability of 99%, and missing it by much is vanishingly unlikely.
     """
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percentiles], round(1 / rank_error))
+    # The sketch size for a rank error, by the formula that the DataSketches library documents.
+    size = math.ceil((2.296 / rank_error) ** (1 / 0.9723))
+    ranks = F.lit([percent / 100 for percent in percentiles])
+    estimates = F.when(F.count("value") > 0, F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint("value", size), ranks))
     figures = cells(tables).groupBy("column").agg(F.count("value").alias("value_count"), estimates.alias("estimates"))
     wanted = F.posexplode(F.lit(list(percentiles)).cast("array<bigint>")).alias("position", "quantile_pct")
     return (
