@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows, column, rows
 from tillhouse.functions.rdf import term_number
 from tillhouse.graph import export, labels, questions
 from tillhouse.graph.paths import Chain, Either, Repeat, follow_path
-from tillhouse.graph.patterns import match_patterns
+from tillhouse.graph.patterns import Group, match_patterns
 from tillhouse.graph.vocabulary import PRODUCT
 from tillhouse.operators.frames import declared_rows
 from tillhouse.segments.rules import Condition, Rule, RuleSet
@@ -71,6 +71,24 @@ def test_filters_negations_literals_and_repeated_variables(graph):
     assert rows(match_patterns(triples, [("?x", "?how", '"Awa"@fr')])) == [("a", "name")]
 
 
+def test_alternatives_add_matches_and_optional_groups_match_whole_or_not_at_all(graph):
+    triples = graph("a is vip", "a age 40", "b age 50", "c age 10", "a owns k", "k price 45", "b owns m", "b owns k")
+    age, price = term_number(F.col("age")), term_number(F.col("price"))
+    found = match_patterns(
+        triples,
+        alternatives=[[("?x", "is", "vip")], Group([("?x", "age", "?age")], [age > 17])],
+        optional=[Group([("?x", "owns", "?thing"), ("?thing", "price", "?price")], [price < age])],
+    )
+    assert_same_rows(rows(found, "x", age, "thing"), [("a", None, None), ("a", 40.0, None), ("b", 50.0, "k")])
+
+
+def test_a_later_optional_group_fills_what_an_earlier_one_left_open(graph):
+    triples = graph("a is person", "b is person", "c is person", "a nick al", "a name alan", "b name bea")
+    names = [[("?x", "nick", "?called")], [("?x", "name", "?called")]]
+    found = match_patterns(triples, [("?x", "is", "person")], optional=names)
+    assert_same_rows(rows(found), [("a", "al"), ("b", "bea"), ("c", None)])
+
+
 def test_patterns_that_would_need_a_cross_join_are_refused(graph):
     with pytest.raises(ValueError, match="nothing connects"):
         match_patterns(graph(), [("?a", "p", "?b"), ("?c", "p", "?d")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from tillhouse.cli.common import RESULT, WAREHOUSE, Command, argument, deliver
 from tillhouse.functions.rdf import term_number
 from tillhouse.graph import questions
 from tillhouse.graph.paths import Chain, Either, Path, Repeat, follow_path
-from tillhouse.graph.patterns import match_patterns
+from tillhouse.graph.patterns import Group, match_patterns
 from tillhouse.plans import knowledge_graph
-from tillhouse.segments.rules import Condition
+from tillhouse.segments.rules import COMPARISONS, Condition
 from tillhouse.sources.ntriples import parse_triples, read_lines
 from tillhouse.sources.warehouse import Warehouse
 
@@ -45,12 +46,10 @@ def graph_total(spark: SparkSession, args: Namespace) -> None:
 
 
 def graph_match(spark: SparkSession, args: Namespace) -> None:
-    """Match triple patterns, with conditions on numbers and a negation."""
-    where = [
-        Condition(variable, comparison, float(number)).holds_for(term_number(F.col(variable.removeprefix("?"))))
-        for variable, comparison, number in args.where
-    ]
-    deliver(match_patterns(_triples(spark, args), args.pattern, where, [args.unless] if args.unless else []), args)
+    """Match triple patterns, with conditions on numbers, a negation, and alternative and optional groups."""
+    main, unless = _group([*args.pattern, *args.where]), [_group(args.unless)] if args.unless else []
+    alternatives, optional = ([_group(_in_threes(words)) for words in groups] for groups in (args.either, args.optional))
+    deliver(match_patterns(_triples(spark, args), main.patterns, main.where, unless, alternatives, optional), args)
 
 
 def graph_path(spark: SparkSession, args: Namespace) -> None:
@@ -64,6 +63,20 @@ def graph_path(spark: SparkSession, args: Namespace) -> None:
     deliver(follow_path(_triples(spark, args), Chain([step(*predicates) for predicates in args.step])), args)
 
 
+def _in_threes(words: Sequence[str]) -> list[Sequence[str]]:
+    return list(zip(words[::3], words[1::3], words[2::3], strict=True))
+
+
+def _group(items: Sequence[Sequence[str]]) -> Group:
+    """An item is a pattern, or a condition if its middle word is a comparison."""
+    where = [
+        Condition(variable, comparison, float(number)).holds_for(term_number(F.col(variable.removeprefix("?"))))
+        for variable, comparison, number in items
+        if comparison in COMPARISONS
+    ]
+    return Group([tuple(item) for item in items if item[1] not in COMPARISONS], where)
+
+
 def _triples(spark: SparkSession, args: Namespace) -> DataFrame:
     folder = Warehouse(spark, args.graph)
     imported = knowledge_graph.TRIPLES in folder
@@ -73,6 +86,7 @@ def _triples(spark: SparkSession, args: Namespace) -> DataFrame:
 _GRAPH = argument("graph", "N-Triples files, or a warehouse that they were imported into")
 _CLASS = argument("class_iri", "a class such as kg:ClientVIP")
 _THREE_EACH = {"nargs": 3, "action": "append", "default": []}
+_GROUP_EACH = _THREE_EACH | {"nargs": "+"}
 _STAGES = knowledge_graph.STAGES
 
 COMMANDS = (
@@ -92,9 +106,11 @@ COMMANDS = (
         graph_match,
         [
             _GRAPH,
-            argument("--pattern", "subject, predicate, object; variables start with ?", required=True, **_THREE_EACH),
+            argument("--pattern", "subject, predicate, object; variables start with ?", **_THREE_EACH),
             argument("--where", "a variable, a comparison and a number", **_THREE_EACH),
             argument("--unless", "a pattern of the group that must not match", **_THREE_EACH),
+            argument("--either", "one alternative: its patterns and conditions, three words each", **_GROUP_EACH),
+            argument("--optional", "one optional group: its patterns and conditions, three words each", **_GROUP_EACH),
             *RESULT,
         ],
     ),

@@ -64,6 +64,10 @@ def literal_term(text: ColumnOrName, datatype: ColumnOrName, lang: ColumnOrName)
     return F.concat(F.lit('"'), text, F.lit('"'), suffix)
 
 
+def is_literal(term: Column) -> Column:
+    return term.startswith('"')
+
+
 def term_text(term: Column) -> Column:
     """The text between a literal's quotes, or the IRI itself."""
     text = F.substr(term, F.lit(2), F.length(term) - F.length(_suffix(term)) - 2)

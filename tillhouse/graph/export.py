@@ -14,10 +14,14 @@ from tillhouse.graph.vocabulary import (
     DISJOINT_LABELS,
     DISPLAY_NAMES,
     NAMESPACE,
+    OWL_DISJOINT_WITH,
     PRODUCT,
-    RDF_TYPE,
     RDFS_COMMENT,
+    RDFS_DOMAIN,
     RDFS_LABEL,
+    RDFS_RANGE,
+    RDFS_SUBCLASS_OF,
+    RDF_TYPE,
     SALE,
     EntityClass,
     Property,
@@ -68,7 +72,7 @@ def ontology(
 ) -> DataFrame:
     """The declarations of classes, labels and properties. A label's comment is generated from its rule."""
     triples = [triple for entity in classes for triple in _declarations(entity)]
-    triples += [_edge(NAMESPACE + label, "owl:disjointWith", NAMESPACE + other) for label, other in disjoint]
+    triples += [_edge(NAMESPACE + label, OWL_DISJOINT_WITH, NAMESPACE + other) for label, other in disjoint]
     return declared_rows(spark, triples, TRIPLE_SCHEMA)
 
 
@@ -93,8 +97,8 @@ def _declarations(entity: EntityClass) -> Iterator[tuple]:
     for prop in entity.properties:
         is_link = isinstance(prop.range, EntityClass)
         yield _edge(prop.iri, RDF_TYPE, "owl:ObjectProperty" if is_link else "owl:DatatypeProperty")
-        yield _edge(prop.iri, "rdfs:domain", entity.iri)
-        yield _edge(prop.iri, "rdfs:range", prop.range.iri if is_link else prop.range)
+        yield _edge(prop.iri, RDFS_DOMAIN, entity.iri)
+        yield _edge(prop.iri, RDFS_RANGE, prop.range.iri if is_link else prop.range)
         yield _text(prop.iri, RDFS_COMMENT, f"Taken from the column {prop.column}.")
     if entity.rules:
         explanations = {
@@ -103,7 +107,7 @@ def _declarations(entity: EntityClass) -> Iterator[tuple]:
         }
         for label, explanation in {**explanations, entity.rules.default: "No other rule applies."}.items():
             yield from _class(label, explanation)
-            yield _edge(NAMESPACE + label, "rdfs:subClassOf", entity.iri)
+            yield _edge(NAMESPACE + label, RDFS_SUBCLASS_OF, entity.iri)
 
 
 def _class(name: str, comment: str) -> list[tuple]:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.paths import closure, compose, shortest
+from tillhouse.operators.paths import ENDS, closure, compose, shortest, stay_at
+from tillhouse.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -38,48 +39,48 @@ class Repeat:
 Path = str | Chain | Either | Repeat
 
 
-class _Reach(NamedTuple):
-    """The routes of at least one hop, and whether staying in place also matches."""
-
-    routes: DataFrame
-    may_stay: bool
-
-
 def follow_path(triples: DataFrame, path: Path) -> DataFrame:
-    """Every pair of ``start_iri`` and ``end_iri`` that the path joins, with the fewest ``hops`` between them."""
-    edges = triples.where("is_iri").select(
-        F.col("subject").alias("start_iri"), "predicate", F.col("object_value").alias("end_iri")
-    )
-    routes, may_stay = _reach(edges, path)
-    if may_stay:
-        nodes = triples.select("subject").union(edges.select("end_iri"))
-        routes = routes.union(nodes.select("subject", "subject", F.lit(0)))
-    return shortest(routes)
-
-
-def _reach(edges: DataFrame, path: Path) -> _Reach:
+    """Every pair of ``start_iri`` and ``end_iri`` that the path joins, with the fewest ``hops`` between them.
+
+    The path is followed from left to right, and a repetition starts only from the distinct ends of what came
+    before it. Parts of the graph that no route reaches cost nothing beyond one scan.
+    """
+    predicates = sorted(set(_predicates(path)))
+    number = F.array_position(F.lit(predicates).cast("array<string>"), F.col("predicate")) - 1
+    named = triples.where(F.col("predicate").isin(predicates) & F.col("is_iri"))
+    edges = stage(named.select("subject", "object_value", number.alias("number")), partition_by=["number"])
+
+    def everywhere() -> DataFrame:
+        return stay_at(triples.select("subject").union(triples.where("is_iri").select("object_value")), "subject")
+
+    def advance(routes: DataFrame | None, part: Path) -> DataFrame:
+        """Continue the routes along a part of the path. None stands for being at every node."""
+        match part:
+            case str(predicate):
+                steps = edges.where(F.col("number") == predicates.index(predicate))
+                steps = steps.select("subject", "object_value", F.lit(1).cast("bigint")).toDF(*ENDS, "hops")
+                return steps if routes is None else compose(routes, steps.distinct())
+            case Either(options):
+                return union_all(advance(routes, option) for option in options)
+            case Chain([first, *others]):
+                return reduce(lambda so_far, following: advance(shortest(so_far), following), others, advance(routes, first))
+            case Repeat(inner, at_least_once):
+                starts = None if routes is None else stay_at(routes, "end_iri")
+                onward = closure(advance(starts, inner), lambda found: advance(found, inner))
+                if routes is None:
+                    return onward if at_least_once else onward.unionByName(everywhere())
+                return compose(routes, onward) if at_least_once else compose(routes, onward).unionByName(routes)
+        raise TypeError(f"{part!r} is not a path")
+
+    return shortest(advance(None, path))
+
+
+def _predicates(path: Path) -> Iterator[str]:
     match path:
         case str(predicate):
-            return _reach(edges, Either([predicate]))
-        case Either(options) if all(isinstance(option, str) for option in options):
-            steps = edges.where(F.col("predicate").isin(*options))
-            return _Reach(steps.select("start_iri", "end_iri", F.lit(1).cast("bigint").alias("hops")), False)
-        case Either(options):
-            reaches = [_reach(edges, option) for option in options]
-            return _Reach(union_all(reach.routes for reach in reaches), any(reach.may_stay for reach in reaches))
-        case Chain(parts):
-            return reduce(_then, [_reach(edges, part) for part in parts])
-        case Repeat(inner, at_least_once):
-            routes, may_stay = _reach(edges, inner)
-            return _Reach(closure(routes), may_stay or not at_least_once)
-    raise TypeError(f"{path!r} is not a path")
-
-
-def _then(first: _Reach, second: _Reach) -> _Reach:
-    before, after = shortest(first.routes), shortest(second.routes)
-    routes = [compose(before, after)]
-    if first.may_stay:
-        routes.append(after)
-    if second.may_stay:
-        routes.append(before)
-    return _Reach(union_all(routes), first.may_stay and second.may_stay)
+            yield predicate
+        case Either(parts) | Chain(parts):
+            for part in parts:
+                yield from _predicates(part)
+        case Repeat(inner):
+            yield from _predicates(inner)

@@ -6,61 +6,130 @@ variables, which start with ``?``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rdf import literal_term
-from tillhouse.operators.joins import join_lookup, unmatched_rows
+from tillhouse.sources.scratch import stage
 
 Pattern = tuple[str, str, str]
 
+_POSITIONS = ("subject", "predicate", "object")
+
+
+@dataclass(frozen=True)
+class Group:
+    """Patterns that must all hold, and conditions ``where`` on the columns of their variables.
+
+    A match must also meet one of the ``alternatives``, if there are any, and counts once for each. It is extended
+    by every match of each ``optional`` group, or else keeps nulls for all of that group's variables. It is
+    dropped if any group in ``not_exists`` extends it. The conditions of the last two kinds may name outer variables.
+    """
+
+    patterns: Sequence[Pattern] = ()
+    where: Sequence[Column] = ()
+    not_exists: Sequence[Group | Sequence[Pattern]] = ()
+    alternatives: Sequence[Group | Sequence[Pattern]] = ()
+    optional: Sequence[Group | Sequence[Pattern]] = ()
+
+    @classmethod
+    def of(cls, group: Group | Sequence[Pattern]) -> Group:
+        return group if isinstance(group, cls) else cls(group)
+
+    def all_patterns(self) -> Iterator[Pattern]:
+        yield from map(tuple, self.patterns)
+        for inner in (*self.not_exists, *self.alternatives, *self.optional):
+            yield from Group.of(inner).all_patterns()
+
+
+class _Matches(NamedTuple):
+    rows: DataFrame
+    # The variables that no row leaves null.
+    bound: frozenset[str]
+
 
 def match_patterns(
     triples: DataFrame,
-    patterns: Sequence[Pattern],
+    patterns: Sequence[Pattern] = (),
     where: Sequence[Column] = (),
-    not_exists: Sequence[Sequence[Pattern]] = (),
+    not_exists: Sequence[Group | Sequence[Pattern]] = (),
+    alternatives: Sequence[Group | Sequence[Pattern]] = (),
+    optional: Sequence[Group | Sequence[Pattern]] = (),
 ) -> DataFrame:
-    """Every way to bind the variables so that all ``patterns`` hold, as one column of terms per variable.
+    """Every way to bind the variables of a :class:`Group`, as one column of terms per variable.
 
-    ``where`` holds conditions on those columns. A match is dropped if it can be extended to match any
-    group of patterns in ``not_exists``. Patterns may come in any order, but they must be connected
-    through shared variables, since anything else would pair every match with every other.
+    Patterns may come in any order, but they must be connected through shared variables, since anything else
+    would pair every match with every other. The graph is read once, and the triples that fit a pattern are
+    staged in a folder for that pattern.
     """
-    if not patterns:
+    group = Group(patterns, where, not_exists, alternatives, optional)
+    distinct = list(dict.fromkeys(group.all_patterns()))
+    literal = literal_term("object_value", "datatype", "lang")
+    predicates = {predicate for _, predicate, _ in distinct}
+    if not any(map(_is_variable, predicates)):
+        triples = triples.where(F.col("predicate").isin(sorted(predicates)))
+    terms = triples.withColumn("object", F.when(F.col("is_iri"), F.col("object_value")).otherwise(literal))
+    numbers = F.array(*[F.when(_fits(pattern), number) for number, pattern in enumerate(distinct)]).cast("array<int>")
+    fitting = terms.select(*_POSITIONS, F.explode(numbers).alias("pattern")).where(F.isnotnull("pattern"))
+    sorted_out = stage(fitting.distinct(), partition_by=["pattern"])
+
+    def bindings(pattern: Pattern) -> _Matches:
+        variables = {term[1:]: position for term, position in zip(pattern, _POSITIONS) if _is_variable(term)}
+        if not variables:
+            raise ValueError(f"the pattern {pattern} has no variable")
+        own = sorted_out.where(F.col("pattern") == distinct.index(tuple(pattern)))
+        return _Matches(own.select(*variables.values()).toDF(*variables), frozenset(variables))
+
+    return _match(group, bindings).rows
+
+
+def _match(group: Group, bindings: Callable[[Pattern], _Matches]) -> _Matches:
+    pending = list(map(bindings, group.patterns))
+    if options := [_match(Group.of(option), bindings) for option in group.alternatives]:
+        rows, bound = zip(*options)
+        either = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
+        pending.append(_Matches(either, frozenset.intersection(*bound)))
+    if not pending:
         raise ValueError("at least one pattern is needed")
-    matches, *pending = [_bindings(triples, pattern) for pattern in patterns]
+    matches = pending.pop(0)
     while pending:
-        position = next((at for at, bindings in enumerate(pending) if _shared(matches, bindings)), None)
-        if position is None:
-            raise ValueError(f"nothing connects the variables {matches.columns} with {pending[0].columns}")
-        bindings = pending.pop(position)
-        matches = join_lookup(matches, bindings, _shared(matches, bindings))
-    for condition in where:
-        matches = matches.where(condition)
-    for group in not_exists:
-        forbidden = match_patterns(triples, group)
-        if not _shared(matches, forbidden):
-            raise ValueError(f"the negated patterns share no variable with {matches.columns}")
-        matches = unmatched_rows(matches, forbidden, _shared(matches, forbidden))
-    return matches
-
-
-def _shared(left: DataFrame, right: DataFrame) -> list[str]:
-    return [name for name in left.columns if name in right.columns]
-
-
-def _bindings(triples: DataFrame, pattern: Pattern) -> DataFrame:
-    literal = literal_term("object_value", "datatype", "lang")
-    terms = (F.col("subject"), F.col("predicate"), F.when(F.col("is_iri"), F.col("object_value")).otherwise(literal))
-    variables: dict[str, Column] = {}
-    for wanted, term in zip(pattern, terms, strict=True):
-        if wanted.startswith("?") and wanted not in variables:
-            variables[wanted] = term
-        else:
-            triples = triples.where(term == variables.get(wanted, wanted))
-    if not variables:
-        raise ValueError(f"the pattern {pattern} has no variable")
-    return triples.select(*[term.alias(name.removeprefix("?")) for name, term in variables.items()]).distinct()
+        connected = next((at for at, other in enumerate(pending) if matches.bound & other.bound), 0)
+        matches = _join(matches, pending.pop(connected), "inner")
+    for how, groups in (("left", group.optional), ("left_anti", group.not_exists)):
+        for inner in map(Group.of, groups):
+            matches = _join(matches, _match(replace(inner, where=()), bindings), how, inner.where)
+    return matches._replace(rows=reduce(DataFrame.where, group.where, matches.rows))
+
+
+def _join(left: _Matches, right: _Matches, how: str, where: Sequence[Column] = ()) -> _Matches:
+    """Join on the shared variables. One that a side may leave null agrees with anything there."""
+    keys = left.bound & right.bound
+    if not keys:
+        raise ValueError(f"nothing connects the variables {left.rows.columns} with {right.rows.columns}")
+    theirs = {name: f"_other_{name}" for name in left.rows.columns if name in right.rows.columns}
+    other = right.rows.select(*theirs).distinct() if how == "left_anti" and not where else right.rows
+    # Null-safe equality gives each join a shuffle of its own, which lets Spark split a hot term.
+    agree = [
+        F.col(name).eqNullSafe(F.col(alias)) if name in keys else F.coalesce(F.col(name) == F.col(alias), F.lit(True))
+        for name, alias in theirs.items()
+    ]
+    joined = left.rows.join(other.withColumnsRenamed(theirs), [*agree, *where], how)
+    if how != "left_anti":
+        joined = joined.withColumns({name: F.coalesce(name, theirs[name]) for name in theirs.keys() - keys})
+    return _Matches(joined.drop(*theirs.values()), left.bound | right.bound if how == "inner" else left.bound)
+
+
+def _is_variable(term: str) -> bool:
+    return term.startswith("?")
+
+
+def _fits(pattern: Pattern) -> Column:
+    """Constants must be there, and a variable that is used twice must stand for one term."""
+    wanted = [F.col(_POSITIONS[pattern.index(term)]) if _is_variable(term) else F.lit(term) for term in pattern]
+    return reduce(and_, [F.col(position) == value for position, value in zip(_POSITIONS, wanted, strict=True)])

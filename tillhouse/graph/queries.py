@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import open_tables
 from tillhouse.graph import labels, questions
+from tillhouse.graph.ontology_check import ontology_violations
 from tillhouse.graph.paths import Chain, Either, Path, Repeat, follow_path
 from tillhouse.graph.vocabulary import LABELLED_CLASSES, OWL_SAME_AS, SOLD_PRODUCT, SOLD_TO, EntityClass
 from tillhouse.plans import knowledge_graph
@@ -102,6 +103,22 @@ def match_graph_patterns(
     return questions.customers_yet_to_buy(_archived_graph(spark, feed_dir), product_class, min_revenue)
 
 
+def match_optional_patterns(
+    spark: SparkSession,
+    feed_dir: str,
+    customer_class: str = "kg:ClientVIP",
+    idle_days: float = 365,
+    product_class: str = "kg:ProduitStar",
+) -> DataFrame:
+    """VIP or long-idle customers, with their name and their purchases of star products if they have any."""
+    return questions.customers_to_contact(_archived_graph(spark, feed_dir), customer_class, idle_days, product_class)
+
+
+def check_graph_ontology(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every breach of a domain, range, numeric datatype or disjoint pair that the graph itself declares."""
+    return ontology_violations(_archived_graph(spark, feed_dir))
+
+
 def follow_graph_path(spark: SparkSession, feed_dir: str, path: Path = SALE_TO_MERGED_RECORDS) -> DataFrame:
     """The ends of a path; by default from each sale to every record its customer or product was merged into."""
     return follow_path(_archived_graph(spark, feed_dir), path)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rdf import literal_number, term_number, term_text
+from tillhouse.functions.rdf import is_literal, literal_number, term_number, term_text
 from tillhouse.functions.text import without_prefix
-from tillhouse.graph.patterns import match_patterns
+from tillhouse.graph.patterns import Group, match_patterns
 from tillhouse.graph.vocabulary import CUSTOMER, NAMESPACE, RDF_TYPE, RDFS_COMMENT, RDFS_LABEL, SOLD_PRODUCT, SOLD_TO
 from tillhouse.operators.joins import zero_fill
 from tillhouse.operators.ranking import with_rank
@@ -85,6 +85,28 @@ def customers_yet_to_buy(triples: DataFrame, product_class: str, min_revenue: fl
     return prospects.select("customer_iri", term_text(F.col("name")).alias("customer_name"), revenue.alias("revenue"))
 
 
+def customers_to_contact(triples: DataFrame, customer_class: str, idle_days: float, product_class: str) -> DataFrame:
+    """Members of a class, and customers idle for over ``idle_days``, with their names and purchases if they have any."""
+    idle = term_number(F.col("idle"))
+    matches = match_patterns(
+        triples,
+        alternatives=[
+            [("?customer_iri", RDF_TYPE, customer_class)],
+            Group([("?customer_iri", CUSTOMER.predicate_of("days_inactive"), "?idle")], where=[idle > idle_days]),
+        ],
+        optional=[
+            Group([("?customer_iri", CUSTOMER.predicate_of("full_name"), "?name")], where=[is_literal(F.col("name"))]),
+            [
+                ("?product_iri", RDF_TYPE, product_class),
+                ("?sale_iri", SOLD_PRODUCT, "?product_iri"),
+                ("?sale_iri", SOLD_TO, "?customer_iri"),
+            ],
+        ],
+    )
+    name = term_text(F.col("name")).alias("customer_name")
+    return matches.select("customer_iri", idle.alias("days_inactive"), name, "sale_iri", "product_iri")
+
+
 def _memberships(triples: DataFrame, class_iri: str | None) -> DataFrame:
     types = triples.where((F.col("predicate") == RDF_TYPE) & F.col("is_iri"))
     if class_iri:

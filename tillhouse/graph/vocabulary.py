@@ -15,6 +15,10 @@ NAMESPACE = "kg:"
 RDF_TYPE = "rdf:type"
 RDFS_LABEL = "rdfs:label"
 RDFS_COMMENT = "rdfs:comment"
+RDFS_SUBCLASS_OF = "rdfs:subClassOf"
+RDFS_DOMAIN = "rdfs:domain"
+RDFS_RANGE = "rdfs:range"
+OWL_DISJOINT_WITH = "owl:disjointWith"
 OWL_SAME_AS = "owl:sameAs"
 
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.scratch import stage_and_measure
+from tillhouse.sources.scratch import release, stage_and_measure
 
 ENDS = ("start_iri", "end_iri")
+# Steps taken between two writes of the routes found so far.
+STEPS_PER_PASS = 3
 
 
 def shortest(routes: DataFrame) -> DataFrame:
@@ -16,26 +21,34 @@ def shortest(routes: DataFrame) -> DataFrame:
     return routes.groupBy(*ENDS).agg(F.min("hops").alias("hops"))
 
 
+def stay_at(nodes: DataFrame, column: str) -> DataFrame:
+    """The route of no hops at each distinct node."""
+    return nodes.select(column).distinct().select(column, column, F.lit(0).cast("bigint")).toDF(*ENDS, "hops")
+
+
 def compose(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Continue each route of ``first`` along those of ``second``, adding up their lengths."""
-    lengths = [name for name in first.columns if name not in ENDS]
-    onward = second.select(F.col("start_iri").alias("_via"), "end_iri", F.struct(*lengths).alias("_onward"))
+    """Continue each route of ``first`` along those of ``second``, adding up their hops."""
+    onward = second.select(F.col("start_iri").alias("_via"), "end_iri", F.col("hops").alias("_onward"))
     joined = join_lookup(first.withColumnRenamed("end_iri", "_via"), onward, ["_via"])
-    return joined.select(*ENDS, *[(F.col(name) + F.col(f"_onward.{name}")).alias(name) for name in lengths])
+    return joined.select(*ENDS, (F.col("hops") + F.col("_onward")).alias("hops"))
 
 
-def closure(routes: DataFrame) -> DataFrame:
-    """The shortest way between all pairs joined by one or more ``routes``, at any depth and through cycles.
+def closure(routes: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The shortest ways to continue ``routes`` by any number of steps, at any depth and through cycles.
 
-    The reach doubles with each pass. A best way of more than n legs starts with a best way of exactly
-    n legs, so only those are extended, and the search is over when there is none.
+    ``step`` continues routes once. A pass extends only the routes that the last one found or shortened, so no
+    pair is ever held that is not part of the result. The result is a staged table; earlier passes are freed.
     """
-    candidates = routes.withColumn("legs", F.lit(1).cast("bigint"))
-    reach = 1
+    candidates, known = routes.withColumn("fresh", F.lit(True)), None
     while True:
-        best = candidates.groupBy(*ENDS).agg(F.min(F.struct("hops", "legs")).alias("_best")).select(*ENDS, "_best.*")
-        known, extensible = stage_and_measure(best, F.count_if(F.col("legs") == reach))
-        if not extensible:
-            return known.drop("legs")
-        candidates = known.unionByName(compose(known.where(F.col("legs") == reach), known))
-        reach *= 2
+        best = candidates.groupBy(*ENDS).agg(F.min(F.struct("hops", "fresh")).alias("_best")).select(*ENDS, "_best.*")
+        finished, (known, fresh_routes) = known, stage_and_measure(best, F.count_if("fresh"))
+        if finished is not None:
+            release(finished)
+        if not fresh_routes:
+            return known.drop("fresh")
+        found = [step(known.where("fresh").drop("fresh"))]
+        while len(found) < STEPS_PER_PASS:
+            found.append(step(shortest(found[-1])))
+        extended = union_all([known.drop("fresh"), *found[:-1]]).withColumn("fresh", F.lit(False))
+        candidates = extended.unionByName(found[-1].withColumn("fresh", F.lit(True)))
