@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from threading import RLock
@@ -14,7 +15,7 @@ from tillhouse.cleaning import tables as cleaning
 from tillhouse.graph import labels
 from tillhouse.operators.schemas import enforce_schema
 from tillhouse.sources.feeds import FEEDS, FeedFolder
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import release, stage
 from tillhouse.star import dimensions, facts, features, schemas
 from tillhouse.vault import tables as vault
 
@@ -118,6 +119,16 @@ class Tables(Mapping[str, DataFrame]):
             self[name] = stage(self[name])
         return self
 
+    @contextmanager
+    def staged(self, *names: str) -> Iterator[Tables]:
+        """Stage tables for the length of a block. Whatever was derived from them is forgotten with them."""
+        known = dict(self._known)
+        try:
+            yield self.stage(*names)
+        finally:
+            release(*[rows for name, rows in self._known.items() if name in names and rows is not known.get(name)])
+            self._known = known
+
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks[name]:
             if name not in self._known:

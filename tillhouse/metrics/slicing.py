@@ -14,7 +14,7 @@ from tillhouse.graph.vocabulary import CUSTOMER, PRODUCT
 from tillhouse.metrics.definitions import OFFICIAL_METRICS, from_measures, measures_behind
 from tillhouse.operators.joins import join_lookup, zero_fill
 from tillhouse.segments.rules import labels_of_type
-from tillhouse.star.facts import valid_sales
+from tillhouse.star.facts import PRICE_COLUMNS, routed_orders, valid_sales, with_line_measures
 
 OFFICIAL = tuple(OFFICIAL_METRICS)
 PERIOD = "period"
@@ -24,15 +24,19 @@ LEVELS = ("total", "year", "quarter", "month", "day")
 
 @dataclass(frozen=True)
 class Dimension:
-    """A table that the sales fact reaches through ``fact_key``. Label tables hold several entity types."""
+    """A table that the sales fact reaches through ``fact_key``. Label tables hold several entity types.
+
+    A dimension of ``fixed_size`` has as many rows as its parameters say, whatever the data, and is broadcast.
+    """
 
     table: str
     key: str
     fact_key: str
     entity_type: str | None = None
+    fixed_size: bool = False
 
     def rows(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        rows = tables[self.table]
+        rows = F.broadcast(tables[self.table]) if self.fixed_size else tables[self.table]
         return labels_of_type(rows, self.entity_type) if self.entity_type else rows
 
 
@@ -43,7 +47,7 @@ DIMENSIONS = {
     "customer": Dimension("dim_customer", "customer_id", "customer_id"),
     "customer_features": Dimension("customer_features", "customer_id", "customer_id"),
     "customer_segment": Dimension("entity_labels", "entity_id", "customer_id", CUSTOMER.name),
-    "calendar": Dimension("dim_calendar", "calendar_day", "order_day"),
+    "calendar": Dimension("dim_calendar", "calendar_day", "order_day", fixed_size=True),
 }
 
 
@@ -57,6 +61,8 @@ def query_metrics(
     metrics: Sequence[str] = OFFICIAL,
     by: Sequence[str] = (),
     where: Mapping[str, Any] | None = None,
+    *,
+    from_feeds: bool = False,
 ) -> DataFrame:
     """The metrics grouped ``by`` and filtered on any attributes; only the dimensions named are joined.
 
@@ -64,26 +70,46 @@ def query_metrics(
     (``customer.country``) or the start of the order's period (``period.month``). ``where`` maps attributes
     to a value, a list of values, or a function from the column to a condition. Result columns are named
     without their dimension unless two would clash.
+
+    With ``from_feeds`` the sales are put together from the cleaned feeds, and attributes are attached to the products
+    and orders before these meet the lines. That spares the lines all further shuffles when no fact is stored.
     """
     where = where or {}
     owners = {attribute: attribute.rpartition(".")[0] for attribute in [*by, *where]}
     if unknown := set(owners.values()) - {"", PERIOD, *DIMENSIONS}:
         raise ValueError(f"unknown dimension {min(unknown)!r}; choose from {', '.join(DIMENSIONS)}")
     periods = {_qualified(wanted): _period_start(_column(wanted)) for wanted in owners if owners[wanted] == PERIOD}
-    grain = [DIMENSIONS[owner].fact_key if owner in DIMENSIONS else _qualified(name) for name, owner in owners.items()]
+    keys = {attribute: DIMENSIONS[owner].fact_key for attribute, owner in owners.items() if owner in DIMENSIONS}
+
+    def describe(rows: DataFrame, *fact_keys: str | None) -> DataFrame:
+        """Attach and filter on the attributes behind these keys; None stands for the sales' own."""
+        for name, dimension in DIMENSIONS.items():
+            columns = [F.col(_column(wanted)).alias(_qualified(wanted)) for wanted in owners if owners[wanted] == name]
+            if columns and dimension.fact_key in fact_keys:
+                lookup = dimension.rows(tables).select(F.col(dimension.key).alias(dimension.fact_key), *columns)
+                rows = join_lookup(rows, lookup, [dimension.fact_key], "left")
+        for attribute, wanted in where.items():
+            if keys.get(attribute) in fact_keys:
+                rows = rows.where(_condition(F.col(_qualified(attribute)), wanted))
+        return rows
 
-    rows = _subtotals(tables["fact_sales"].withColumns(periods), metrics, grain)
-    for name, dimension in DIMENSIONS.items():
-        if columns := [F.col(_column(wanted)).alias(_qualified(wanted)) for wanted in owners if owners[wanted] == name]:
-            lookup = dimension.rows(tables).select(F.col(dimension.key).alias(dimension.fact_key), *columns)
-            rows = join_lookup(rows, lookup, [dimension.fact_key], "left")
-    for attribute, wanted in where.items():
-        rows = rows.where(_condition(F.col(_qualified(attribute)), wanted))
+    groups = [*map(_qualified, by)]
+    if from_feeds:
+        products = describe(tables["clean_products"].select(*PRICE_COLUMNS), "product_id")
+        orders = describe(routed_orders(tables["clean_orders"], tables["identity_crosswalk"]), "customer_id", "order_day")
+        sales = with_line_measures(tables["clean_order_lines"].join(products, "product_id")).join(orders, "order_id")
+        subtotals = _subtotals(describe(sales.withColumns(periods), None), metrics, groups)
+    else:
+        # Subtotals per order and product would be nearly as many as the lines, so then products are joined first.
+        early = ["product_id"] if _order_grain(metrics) else []
+        late = [key for key in keys.values() if key not in early]
+        sales = describe(tables["fact_sales"].withColumns(periods), None, *early)
+        grain = [*late, *[_qualified(wanted) for wanted in by if keys.get(wanted) not in late]]
+        subtotals = _per_order(describe(_subtotals(sales, metrics, grain), *late), metrics, groups)
 
     names = [*map(_column, by), *metrics]
     short_names = {_qualified(wanted): _column(wanted) for wanted in by if names.count(_column(wanted)) == 1}
-    groups = [*map(_qualified, by)]
-    return _totals(_per_order(rows, metrics, groups), metrics, groups).withColumnsRenamed(short_names)
+    return _totals(subtotals, metrics, groups).withColumnsRenamed(short_names)
 
 
 def metrics_by_time(sales: DataFrame, metrics: Sequence[str] = OFFICIAL, grains: Sequence[str] = GRAINS) -> DataFrame:

@@ -23,7 +23,8 @@ def check_cleaned_feeds(spark: SparkSession, feed_dir: str, checks: Sequence[Che
 
 def check_marts(spark: SparkSession, feed_dir: str, checks: Sequence[Check] = MART_CHECKS) -> DataFrame:
     """The violations and outcome of each check on the dimensions and facts."""
-    return _check_results(open_tables(spark, feed_dir), checks)
+    with open_tables(spark, feed_dir).staged("fact_sales", "fact_payments") as tables:
+        return _check_results(tables, checks)
 
 
 def check_vault(spark: SparkSession, feed_dir: str, checks: Sequence[Check] = VAULT_CHECKS) -> DataFrame:

@@ -15,6 +15,9 @@ from tillhouse.star.dimensions import UNKNOWN_CUSTOMER_ID
 # The statuses of cancelled and of returned orders, which are outside every governed figure.
 EXCLUDED_STATUSES = ("annulee", "retournee")
 
+ORDER_COLUMNS = ("order_id", "customer_id", "order_time", "order_day", "status", "channel")
+PRICE_COLUMNS = ("product_id", "unit_price", "unit_cost")
+
 
 def is_valid_sale() -> Column:
     """The one definition of the governed scope. A sale without a status is outside it."""
@@ -25,11 +28,16 @@ def valid_sales(sales: DataFrame) -> DataFrame:
     return sales.where(is_valid_sale())
 
 
-def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Value order lines at the catalogue's current price and cost. Lines of unknown products are dropped."""
+def with_line_measures(lines: DataFrame) -> DataFrame:
+    """Add the amount, cost and margin of lines that carry their product's price and cost."""
     quantity, price, cost = F.col("quantity"), F.col("unit_price"), F.col("unit_cost")
     measures = {"line_amount": quantity * price, "line_cost": quantity * cost, "line_margin": quantity * (price - cost)}
-    return lines.join(products.select("product_id", "unit_price", "unit_cost"), "product_id").withColumns(measures)
+    return lines.withColumns(measures)
+
+
+def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Value order lines at the catalogue's current price and cost. Lines of unknown products are dropped."""
+    return with_line_measures(lines.join(products.select(*PRICE_COLUMNS), "product_id"))
 
 
 def fact_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def fact_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, crosswa
     """
     return (
         price_lines(lines, products)
-        .join(_routed_orders(orders, crosswalk), "order_id")
+        .join(routed_orders(orders, crosswalk), "order_id")
         .select(
             "line_id",
             "order_id",
@@ -59,7 +67,7 @@ def fact_sales(lines: DataFrame, orders: DataFrame, products: DataFrame, crosswa
 
 def fact_payments(payments: DataFrame, orders: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One row per attempt to pay a known order, failures and retries included."""
-    return payments.join(_routed_orders(orders, crosswalk), "order_id").select(
+    return payments.join(routed_orders(orders, crosswalk), "order_id").select(
         "payment_id",
         "order_id",
         "customer_id",
@@ -75,6 +83,6 @@ def fact_payments(payments: DataFrame, orders: DataFrame, crosswalk: DataFrame)
     )
 
 
-def _routed_orders(orders: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    placed = orders.select("order_id", "customer_id", "order_time", "order_day", "status", "channel")
-    return reroute_keys(placed, crosswalk, "customer_id", "survivor_id", UNKNOWN_CUSTOMER_ID)
+def routed_orders(orders: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The orders, each with the surviving id of its customer or that of the unknown member."""
+    return reroute_keys(orders.select(*ORDER_COLUMNS), crosswalk, "customer_id", "survivor_id", UNKNOWN_CUSTOMER_ID)
