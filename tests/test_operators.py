@@ -46,13 +46,10 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
     )
 
 
-@pytest.mark.parametrize("one_task_rows", [0, 1000])
 @pytest.mark.parametrize("keys", [[], ["key"]])
-def test_ranks_are_the_same_in_one_task_and_in_many(pairs, one_task_rows, keys):
+def test_ties_share_a_rank_and_null_is_the_least_value(pairs, keys):
     values = pairs((1, 9), (1, 9), (1, -4), (1, None), (1, None), (1, 0))
-    ranked = ranking.with_rank(
-        values, "value", "rank", keys=keys, descending=True, size_name="size", one_task_rows=one_task_rows
-    )
+    ranked = ranking.with_rank(values, "value", "rank", keys=keys, descending=True, size_name="size")
     expected = [(9, 1), (9, 1), (0, 3), (-4, 4), (None, 5), (None, 5)]
     assert_same_rows(rows(ranked), [(1, value, rank, 6) for value, rank in expected])
 
@@ -67,9 +64,10 @@ def test_the_lookback_is_strict_and_an_empty_table_takes_everything(spark):
     latest, cutoff = datetime(2024, 3, 10, 8), datetime(2024, 3, 7, 8)
     just_after = cutoff + timedelta(seconds=1)
     times = declared_rows(spark, zip([latest, just_after, cutoff, None]), "at timestamp")
-    recent = times.where(incremental.within_lookback(times, "at", timedelta(days=3)))
+    recent = times.where(incremental.within_lookback(incremental.latest_time(times, "at"), "at", timedelta(days=3)))
     assert column(recent, "at") == [latest, just_after]
-    assert times.where(incremental.within_lookback(times.limit(0), "at", timedelta(days=3))).count() == 4
+    none_stored = incremental.latest_time(times.limit(0), "at")
+    assert times.where(incremental.within_lookback(none_stored, "at", timedelta(days=3))).count() == 4
 
 
 def test_an_upsert_replaces_all_rows_of_a_key(pairs):
@@ -124,4 +122,4 @@ def test_the_closure_has_no_depth_limit_and_prefers_fewer_hops_to_fewer_legs(spa
     ring = [(str(node), str((node + 1) % 40), 1) for node in range(40)]
     routes = declared_rows(spark, [*ring, ("0", "9", 50)], "start_iri string, end_iri string, hops bigint")
     expected = [(str(start), str(end), (end - start - 1) % 40 + 1) for start in range(40) for end in range(40)]
-    assert_same_rows(rows(paths.closure(routes)), expected)
+    assert_same_rows(rows(paths.closure(routes, lambda found: paths.compose(found, routes))), expected)

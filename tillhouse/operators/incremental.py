@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup, matched_rows, unmatched_rows
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
 
-def within_lookback(stored: DataFrame, time_column: str, lookback: timedelta) -> Column:
-    """The condition for rows strictly after the latest stored time minus ``lookback``.
+
+def within_lookback(latest: datetime | None, time_column: str, lookback: timedelta) -> Column:
+    """The condition for rows strictly after the ``latest`` stored time minus ``lookback``.
 
     It holds for every row if no time is stored.
     """
-    latest = stored.agg(F.unix_micros(F.max(time_column))).first()[0]
-    if latest is None:
-        return F.lit(True)
-    return F.col(time_column) > F.timestamp_micros(F.lit(latest - lookback // timedelta(microseconds=1)))
+    return F.lit(True) if latest is None else F.unix_micros(time_column) > (latest - EPOCH - lookback) // MICROSECOND
+
+
+def latest_time(stored: DataFrame, time_column: str) -> datetime | None:
+    """The greatest value of a time column, in UTC."""
+    micros = stored.agg(F.unix_micros(F.max(time_column))).first()[0]
+    return None if micros is None else EPOCH + micros * MICROSECOND
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

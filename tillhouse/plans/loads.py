@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from tillhouse.catalog import Tables
-from tillhouse.operators.incremental import within_lookback
-from tillhouse.operators.joins import drop_null_keys, matched_rows
-from tillhouse.sources.committed import by_month
+from tillhouse.operators.incremental import latest_time, within_lookback
+from tillhouse.operators.joins import drop_null_keys
+from tillhouse.plans.recent import FiledFeeds
+from tillhouse.sources.committed import NULL_PARTITION, CommittedTable, by_month
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PAYMENTS, PRODUCTS, Feed, FeedFolder
-from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
 
 LOOKBACK = timedelta(days=3)
@@ -22,7 +22,7 @@ BY_ORDER_MONTH = by_month("order_month", "order_day")
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact with its unique ``key``, the cleaned table it has one row for, and the feeds it depends on."""
+    """A fact with its unique ``key``, the cleaned table it has one row for, and its feeds, that table's last."""
 
     name: str
     key: str
@@ -48,16 +48,21 @@ def load_fact(
 
     The first run, or a ``full_refresh``, builds everything. Later runs upsert only the rows of orders
     placed within ``lookback`` of the latest stored one, so changes to older orders wait for a full refresh.
-    A day writes just those rows; the months they touch are rewritten once per ``merge_after`` days.
+    A day reads the new deliveries and the months within the lookback, and writes just those rows; the months
+    they touch are rewritten once per ``merge_after`` days.
     The run fails before the table is touched if its columns are not the stored ones.
     """
-    table = warehouse.committed(fact.name, BY_ORDER_MONTH)
+    table, filed = warehouse.committed(fact.name, BY_ORDER_MONTH), FiledFeeds(warehouse, fact.feeds[-1])
     if full_refresh or not table.exists:
+        filed.discard()
         table.replace(tables.derive(fact.name), day=tables.day)
-    elif tables.day and not table.has_day(tables.day):
-        is_recent = within_lookback(table.read(), "order_time", lookback)
-        with staged(tables["clean_orders"].where(is_recent)) as orders:
-            details = matched_rows(tables[fact.grain], orders, ["order_id"])
+    elif not table.has_day(tables.day):
+        latest = _latest_order(table)
+        first_month = (latest - lookback).isoformat()[:7] if latest else ""
+        is_recent = within_lookback(latest, "order_time", lookback)
+        with filed.recent(tables.feeds, tables.day, first_month, is_recent) as (orders, raw_details):
+            # Retry flags are per order, so the rows of other orders need not be cleaned.
+            details = tables.derive(fact.grain, **{filed.details.raw_table: raw_details})
             candidates = tables.derive(fact.name, clean_orders=orders, **{fact.grain: details})
             table.upsert(drop_null_keys(candidates, [fact.key]), [fact.key], day=tables.day, merge_after=merge_after)
 
@@ -67,3 +72,9 @@ def catch_up_fact(fact: Fact, feeds: FeedFolder, warehouse: Warehouse, **options
     for day in [None, *feeds.feed_days(*fact.feeds)]:
         load_fact(fact, Tables(feeds, day), warehouse, **options)
     return warehouse.read(fact.name)
+
+
+def _latest_order(table: CommittedTable) -> datetime | None:
+    """Searched from the newest month backwards, since corrections may have emptied that one."""
+    months = [month for month in reversed(table.partitions) if month != NULL_PARTITION]
+    return next(filter(None, (latest_time(table.read_from(month), "order_time") for month in [*months, ""])), None)

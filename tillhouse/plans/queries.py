@@ -38,11 +38,9 @@ def build_data_vault(spark: SparkSession, feed_dir: str, output_dir: str | None
 
 def daily_refresh(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
     """Do the morning run of every feed day; returns the state and verdict after each."""
-    warehouse = Warehouse(spark, output_dir)
-    for record in daily.catch_up(FeedFolder(spark, feed_dir), warehouse):
-        if not record["finished"]:
-            raise RuntimeError(f"the run of {record['feed_date']} did not finish: {record['errors']}")
-    return daily.daily_verdicts(warehouse)
+    feeds, warehouse = FeedFolder(spark, feed_dir), Warehouse(spark, output_dir)
+    daily.catch_up(feeds, warehouse)
+    return daily.daily_verdicts(feeds, warehouse).drop("age_seconds")
 
 
 def load_sales_incremental(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillhouse.functions.parsing import READERS
 from tillhouse.functions.text import is_missing
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import declared_rows, union_all
 from tillhouse.operators.incremental import latest_version
 from tillhouse.operators.joins import join_lookup
 from tillhouse.session import enable_skew_splitting
@@ -143,14 +143,15 @@ class FeedFolder:
 
     def deliveries(self, feed: Feed) -> DataFrame:
         if not self._has(feed.delivery_table):
-            return self.spark.createDataFrame([], feed.delivery_schema)
+            return declared_rows(self.spark, [], feed.delivery_schema.toDDL())
         return self.read(feed.delivery_table, feed.delivery_schema)
 
     def delivery(self, feed: Feed, day: date) -> DataFrame:
         return self.deliveries(feed).where(F.col("feed_date") == day)
 
     def feed_days(self, *feeds: Feed) -> list[date]:
-        """The days on which any of the feeds was delivered, in order."""
+        """The days on which any of the feeds, by default of all five, was delivered, in order."""
+        feeds = feeds or FEEDS
         if unseen := [feed for feed in feeds if feed.name not in self._days]:
             dated = [self.deliveries(feed).select(F.lit(feed.name).alias("feed"), "feed_date") for feed in unseen]
             found = union_all(dated).distinct().collect()
@@ -174,15 +175,27 @@ class FeedFolder:
         known = self._all_rows(feed).where(F.isnull("feed_date") | (F.col("feed_date") <= day))
         return latest_version(known, ["_id"], "feed_date").drop("_id", "feed_date")
 
+    def changes(self, feed: Feed, since: date | None, day: date) -> DataFrame:
+        """The rows in force on ``day`` of the ids that a partly delivered feed has sent after ``since``."""
+        delivered = self.deliveries(feed).where(F.col("feed_date") <= day)
+        if since:
+            delivered = delivered.where(F.col("feed_date") > since)
+        identified = delivered.withColumn("_id", feed.typed(feed.columns[0]))
+        return latest_version(identified, ["_id"], "feed_date").drop("_id", "feed_date")
+
     def with_lifetimes(self, feed: Feed) -> DataFrame:
-        """Every row ever sent of a partly delivered feed, in force from ``feed_date`` until ``replaced_on``.
+        """Every row ever sent of a feed, in force from ``feed_date`` until ``replaced_on``.
 
         The former is null for the first export, and the latter for rows that still stand.
         """
         rows = self._all_rows(feed)
-        days = rows.where(F.isnotnull("feed_date")).groupBy("_id").agg(F.collect_set("feed_date").alias("_days"))
+        if feed.delivered_in_full:
+            rows = rows.withColumn("_days", F.lit(self.feed_days(feed)).cast("array<date>"))
+        else:
+            days = rows.where(F.isnotnull("feed_date")).groupBy("_id").agg(F.collect_set("feed_date").alias("_days"))
+            rows = join_lookup(rows, days, ["_id"], "left")
         next_day = F.array_min(F.filter("_days", lambda day: F.isnull("feed_date") | (day > F.col("feed_date"))))
-        return join_lookup(rows, days, ["_id"], "left").withColumn("replaced_on", next_day).drop("_id", "_days")
+        return rows.withColumn("replaced_on", next_day).drop("_id", "_days")
 
     def _has(self, table: str) -> bool:
         return exists(self.spark, f"{self.path}/{table}.parquet")
