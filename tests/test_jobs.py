@@ -1,20 +1,23 @@
 """What the batch jobs do besides computing rows: resuming, holding back, logging and failing."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.answers import expected_rows
 from tests.support.compare import assert_same_rows, column, rows
-from tests.support.feeds import DAY_1, DAY_2, DAY_3, customer, line, on, order, payment
+from tests.support.feeds import DAY_1, DAY_2, DAY_3, customer, line, on, order, payment, product
 from tests.support.shop import TIDY_SHOP
 from tillhouse import catalog
 from tillhouse.catalog import Tables
 from tillhouse.operators.schemas import SchemaMismatch
-from tillhouse.plans import build, daily
-from tillhouse.plans.loads import BY_ORDER_MONTH, SALES, catch_up_fact, load_fact
+from tillhouse.plans import build, daily, queries, recent
+from tillhouse.plans.loads import BY_ORDER_MONTH, PAYMENT_ATTEMPTS, SALES, catch_up_fact, load_fact
 from tillhouse.plans.snapshots import PRODUCT_SNAPSHOT
+from tillhouse.segments import changes
+from tillhouse.sources.committed import CommittedTable
 from tillhouse.sources.feeds import CUSTOMERS
 from tillhouse.vault import history
 
@@ -31,6 +34,45 @@ def test_late_rows_wait_for_a_full_refresh_and_a_moved_line_leaves_no_copy(make_
     assert sorted(column(warehouse["fact_sales"], "line_id")) == [1, 2, 3, 4, 5, 6]
 
 
+def test_a_later_day_reads_neither_the_first_export_nor_old_months(shop, warehouse, monkeypatch):
+    expected = expected_rows("load_sales_incremental", shop.path)
+    for day in (None, DAY_1):
+        load_fact(SALES, Tables(shop, day), warehouse)
+    stored, staged, order_files = Path(warehouse.path.removeprefix("file:")), recent.staged, []
+    old = [*stored.glob("fact_sales/*/*=2024-0[12]/*.parquet"), *stored.glob("_state/*/*/*lines.2024-0[12]/*.parquet")]
+    contents = {file: file.read_bytes() for file in [*old, *Path(shop.path).glob("raw_*")]}
+    assert len(old) == 4
+    for file in contents:
+        file.write_text("made unreadable for this test")
+    monkeypatch.setattr(recent, "staged", lambda orders: order_files.extend(orders.inputFiles()) or staged(orders))
+    load_fact(SALES, Tables(shop, DAY_2), warehouse)
+    assert {Path(file).parent.name for file in order_files} == {"shelf=orders.2024-03", Path(shop.path).name}
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_same_rows(rows(warehouse["fact_sales"]), expected)
+
+
+@pytest.mark.parametrize("refile_after", [1, 30])
+def test_corrections_may_bring_an_old_order_back_and_lower_the_cutoff(make_feeds, warehouse, monkeypatch, refile_after):
+    monkeypatch.setattr(recent, "REFILE_AFTER_DAYS", refile_after)
+    first = [order("10", "2023-01-15"), order("20", "2024-03-01"), order("30", "2024-02-26")]
+    orders = [*on(DAY_1, order("20", "2024-02-28")), *on(DAY_2, order("10", "2024-02-27"))]
+    lines = [*on(DAY_2, line("7", "30"), line("2", "99")), *on(DAY_3, line("7", "30", "5"))]
+    feeds = make_feeds(**TIDY_SHOP | {"raw_orders": first, "order_updates": orders, "line_updates": lines})
+    sales = catch_up_fact(SALES, feeds, warehouse)
+    assert {(1, 2, 3), (7, 2, 5)} <= set(rows(sales, "line_id", F.month("order_day"), "quantity"))
+    assert_same_rows(rows(sales), expected_rows("load_sales_incremental", feeds.path))
+
+
+def test_payments_are_narrowed_to_recent_orders_before_retries_are_flagged(shop, warehouse, monkeypatch):
+    plans = []
+    load_fact(PAYMENT_ATTEMPTS, Tables(shop), warehouse)
+    monkeypatch.setattr(CommittedTable, "upsert", lambda _, taken, *__, **___: plans.append(taken._jdf.queryExecution()))
+    load_fact(PAYMENT_ATTEMPTS, Tables(shop, DAY_1), warehouse)
+    above, window, below = plans[0].optimizedPlan().toString().rpartition("Window [")
+    assert window and "LeftSemi" in below and "LeftSemi" not in above
+
+
 def test_a_load_refuses_a_stored_table_with_other_columns(shop, warehouse):
     warehouse.committed("fact_sales", BY_ORDER_MONTH).replace(Tables(shop)["fact_sales"].drop("line_cost"))
     files = warehouse["fact_sales"].inputFiles()
@@ -73,6 +115,30 @@ def test_the_satellite_adds_no_row_twice_after_a_stop_between_its_commits(make_f
     assert_same_rows(loaded, [("Abidjan", DAY_1), ("Dakar", DAY_1), ("Dakar", DAY_3)])
 
 
+def test_the_vault_adds_no_row_twice_after_a_stop_or_a_repeated_day(make_feeds, warehouse, stop_before_commit):
+    feeds = make_feeds(raw_products=[product("1")], product_exports=on(DAY_1, product("1", "5"), product("2")))
+    history.load_vault(Tables(feeds), warehouse)
+    stop_before_commit("sat_product_last_seen")
+    with pytest.raises(RuntimeError, match="stopped"):
+        history.catch_up_vault(feeds, warehouse)
+    history.catch_up_vault(feeds, warehouse)
+    history.load_vault(Tables(feeds, DAY_1), warehouse)
+    assert_same_rows(rows(history.vault_growth(warehouse)), expected_rows("load_vault_incremental", feeds.path))
+    assert len(set(column(warehouse["vault_sat_product"], "load_date"))) == 2
+    assert_same_rows(rows(warehouse["vault_check_results"], "feed_date", "outcome"), [(None, "pass"), (DAY_1, "pass")] * 9)
+
+
+def test_a_change_of_segment_is_recorded_once_despite_a_stop(make_feeds, warehouse, stop_before_commit):
+    feeds = make_feeds(raw_products=[product("1")], product_exports=on(DAY_1, product("2")))
+    changes.relabel(Tables(feeds), warehouse)
+    stop_before_commit(changes.SEGMENT_LABELS)
+    with pytest.raises(RuntimeError, match="stopped"):
+        changes.catch_up_segments(feeds, warehouse)
+    changes.relabel(Tables(feeds, DAY_1), warehouse)
+    expected = [(DAY_1, "Produit", 1, "ProduitMargeFaible", None), (DAY_1, "Produit", 2, None, "ProduitMargeFaible")]
+    assert_same_rows(rows(changes.catch_up_segments(feeds, warehouse)), expected)
+
+
 def test_a_broken_schema_stops_that_write_and_what_is_built_from_it(shop, warehouse, monkeypatch):
     model = catalog.MODELS["dim_product"]
     mistyped = replace(model, build=lambda products: model.build(products).withColumn("unit_price", F.lit("free")))
@@ -104,10 +170,25 @@ def test_a_failed_step_lets_the_others_run_and_its_day_is_taken_up_again(shop, w
 
     assert [record["feed_date"] for record in daily.catch_up(shop, warehouse)] == [str(DAY_1), str(DAY_2)]
     assert_same_rows(
-        rows(daily.daily_verdicts(warehouse)),
+        rows(daily.daily_verdicts(shop, warehouse).drop("age_seconds")),
         [(DAY_1, "pass", 2, 2, 5, 2, 10000, 0, 0, "ok"), (DAY_2, "error", 3, 3, 6, 4, 11000, 0, 0, "ok")],
     )
     assert daily.catch_up(shop, warehouse) == []
     assert len(daily.run_log(warehouse).records()) == 3
     with pytest.raises(ValueError, match="cannot go back"):
         daily.refresh_day(shop, warehouse, DAY_1)
+
+
+@pytest.mark.parametrize("step", ["snapshot_products", "first_fact_sales", "dim_product"])
+def test_a_day_whose_step_fails_is_returned_as_failed(spark, shop, warehouse, monkeypatch, stop_before_commit, step):
+    warehouse.replace("dim_product", Tables(shop)["dim_product"])
+    if step == "dim_product":
+        model = catalog.MODELS[step]
+        failing = replace(model, build=lambda products: model.build(products).where(F.isnull(F.raise_error("broken"))))
+        monkeypatch.setitem(catalog.MODELS, step, failing)
+    else:
+        stop_before_commit(step.removeprefix("first_"))
+    verdicts = queries.daily_refresh(spark, shop.path, warehouse.path)
+    assert rows(verdicts, "feed_date", "payment_rows", "run_status") == [(DAY_1, 2, "failed"), (DAY_2, None, "failed")]
+    assert list(daily.run_log(warehouse).last()["errors"]) == [step]
+    assert warehouse["dim_product"].count() == 2

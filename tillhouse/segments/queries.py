@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import open_tables
+from tillhouse.segments.changes import catch_up_segments
 from tillhouse.segments.rules import CUSTOMER_RULES, PRODUCT_RULES, RuleSet, classify
+from tillhouse.sources.feeds import FeedFolder
+from tillhouse.sources.warehouse import Warehouse
 
 
 def classify_customers(spark: SparkSession, feed_dir: str, rules: RuleSet = CUSTOMER_RULES) -> DataFrame:
@@ -16,3 +19,8 @@ def classify_products(spark: SparkSession, feed_dir: str, rules: RuleSet = PRODU
     """Each product's label, with the figures that decided it."""
     labelled = classify(open_tables(spark, feed_dir)["product_features"], rules)
     return labelled.select("product_id", "revenue", "margin_pct", "label")
+
+
+def track_segment_changes(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Who changed label on which feed day, after relabelling everyone for each delivery."""
+    return catch_up_segments(FeedFolder(spark, feed_dir), Warehouse(spark, output_dir))

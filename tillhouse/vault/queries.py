@@ -64,6 +64,13 @@ def sat_customer_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     return history.catch_up_customer_satellite(FeedFolder(spark, feed_dir), Warehouse(spark))
 
 
+def load_vault_incremental(spark: SparkSession, feed_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all ten vault tables insert-only, day by day; returns what each load added to each table."""
+    warehouse = Warehouse(spark, output_dir)
+    history.catch_up_vault(FeedFolder(spark, feed_dir), warehouse)
+    return history.vault_growth(warehouse)
+
+
 def vault_revenue_by_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Gross revenue per real customer, worked out from the vault alone."""
     tables = open_tables(spark, feed_dir)
