@@ -125,6 +125,45 @@ def daily_refresh(db):
     return verdicts
 
 
+def stream_sales_fact(db):
+    for day in _days(db, SALES_FEEDS)[-1:]:
+        _move_to(db, day)
+    return specified(db, "fact_sales")
+
+
+def track_segment_changes(db):
+    def labels():
+        return {(kind, entity_id): label for kind, entity_id, label in specified(db, "build_knowledge_graph")}
+
+    new, changes = labels(), []
+    for day in _days(db, SALES_FEEDS):
+        _move_to(db, day)
+        old, new = new, labels()
+        changes += [(day, *key, old.get(key), new.get(key)) for key in old | new if old.get(key) != new.get(key)]
+    return changes
+
+
+def load_vault_incremental(db):
+    stored, last_hashes, report = defaultdict(list), defaultdict(dict), []
+    others = ["link_sale", "link_payment", "link_same_as", "sat_customer", "sat_product", "sat_sale", "sat_payment"]
+    for number, day in enumerate([None, *_days(db, FEEDS)]):
+        if day:
+            _move_to(db, day)
+        hubs = specified(db, "vault_hubs")
+        tables = {f"hub_{kind}": {row[1:-2] for row in hubs if row[0] == f"hub_{kind}"} for kind in ("customer", "order", "product")}
+        for name, candidates in (tables | {name: {row[:-2] for row in specified(db, name)} for name in others}).items():
+            added = candidates - set(stored[name])
+            if name.startswith("sat_"):
+                added, hashes = [row for row in candidates if row[-1] not in last_hashes[name].get(row[0], ())], {}
+                for key, *_, hash_diff in candidates:
+                    hashes.setdefault(key, set()).add(hash_diff)
+                last_hashes[name] |= hashes
+            new_keys = {row[0] for row in added} - {row[0] for row in stored[name]}
+            stored[name] += added
+            report.append((number, name, day, len(added), len(new_keys), len(stored[name])))
+    return report
+
+
 def revenue_as_of_order_day(db):
     def lookup(history, position):
         versions = defaultdict(dict)
@@ -262,7 +301,10 @@ NAIVE = {
         ingest_csv_feeds,
         load_payments_incremental,
         load_sales_incremental,
+        load_vault_incremental,
         profile_associations,
         revenue_as_of_order_day,
+        stream_sales_fact,
+        track_segment_changes,
     )
 }

@@ -2,19 +2,32 @@
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import column
+from tests.support.compare import column, rows
+from tests.support.feeds import DAY_1
 from tillhouse.catalog import MODELS, Tables, open_tables
+from tillhouse.graph import queries as graph_queries
+from tillhouse.graph.paths import Chain, Repeat, follow_path
 from tillhouse.graph.patterns import match_patterns
 from tillhouse.metrics.slicing import query_metrics
+from tillhouse.operators import paths
+from tillhouse.operators.frames import declared_rows
 from tillhouse.operators.history import join_version_in_force
 from tillhouse.operators.ranking import with_rank
 from tillhouse.quality.audits import duplicate_email_audit
+from tillhouse.sources import scratch
 from tillhouse.sources.feeds import FEEDS, FeedFolder
+from tillhouse.sources.ntriples import TRIPLE_SCHEMA
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.facts import price_lines
+from tillhouse.streaming.lookups import OrderLookup
+from tillhouse.streaming.payments import Salts, match_order_payments
+from tillhouse.streaming.replay import replay_by_day
+from tillhouse.streaming.runtime import streaming_session
 
 ROWS = 30_000
 LIKE_A_CLUSTER = {
@@ -36,8 +49,8 @@ def hot(spark, empty_dir):
     number = F.col("id")
     for feed in FEEDS:
         values = [F.when(number % 3 == at % 3, 7).otherwise(number) for at in range(1, len(feed.columns))]
-        rows = session.range(ROWS, numPartitions=12).select(*[value.cast("string") for value in (number, *values)])
-        tables[feed.raw_table] = rows.toDF(*feed.columns)
+        table = session.range(ROWS, numPartitions=12).select(*[value.cast("string") for value in (number, *values)])
+        tables[feed.raw_table] = table.toDF(*feed.columns)
     return tables
 
 
@@ -47,7 +60,7 @@ def plan_of(frame, capsys):
 
 
 def ranked_lines(tables):
-    return with_rank(tables["clean_order_lines"], "line_id", "rank", keys=["order_id"], one_task_rows=0)
+    return with_rank(tables["clean_order_lines"], "line_id", "rank", keys=["order_id"])
 
 
 def lines_with_history(tables):
@@ -90,6 +103,67 @@ def test_skewed_joins_are_split_even_where_an_aggregation_follows(hot, capsys):
     assert final_plan.count("SortMergeJoin(skew=true)") == 4
 
 
+def test_slicing_from_the_feeds_shuffles_the_lines_only_by_product_and_by_order(hot, capsys):
+    by = ["customer.country", "product.category", "calendar.year_number"]
+    plan = plan_of(query_metrics(hot, by=by, where={"product.status": "7"}, from_feeds=True), capsys)
+    exchanges = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((\w+)", plan)
+    assert [key for columns, key in exchanges if re.search("quantity|line_amount", columns)] == ["product_id", "order_id"]
+    assert len(re.findall(r"\) BroadcastExchange", plan)) == 1
+
+
+@pytest.mark.parametrize("question", ["match_graph_patterns", "cross_segment_purchases", "match_optional_patterns"])
+def test_a_graph_question_scans_the_graph_once(hot, sample_dir, monkeypatch, capsys, question):
+    plans = []
+
+    def stage(table, **options):
+        plans.append(plan_of(table, capsys))
+        return scratch.stage(table, **options)
+
+    monkeypatch.setattr("tillhouse.graph.patterns.stage", stage)
+    plans.append(plan_of(getattr(graph_queries, question)(hot.feeds.spark, sample_dir), capsys))
+    assert "".join(plans).count("graph_lines.parquet") == 1
+
+
+def test_a_path_stages_only_routes_from_where_it_arrives(spark, monkeypatch):
+    staged_sizes = []
+
+    def stage_and_measure(table, aggregate):
+        stored, value = scratch.stage_and_measure(table, aggregate)
+        staged_sizes.append(stored.count())
+        return stored, value
+
+    monkeypatch.setattr(paths, "stage_and_measure", stage_and_measure)
+    unreached = [edge for n in range(200) for edge in [(f"in{n}", "same", "hub"), ("hub", "same", f"out{n}")]]
+    edges = [("sale", "to", "a"), ("a", "same", "b"), *unreached]
+    triples = declared_rows(spark, [(*edge, True, None, None) for edge in edges], TRIPLE_SCHEMA)
+    assert sorted(rows(follow_path(triples, Chain(["to", Repeat("same")])))) == [("sale", "a", 1), ("sale", "b", 2)]
+    assert max(staged_sizes) == 1
+
+
+def test_a_stream_batch_neither_parses_nor_shuffles_nor_sorts_the_orders(hot, shop, tmp_path, capsys):
+    session = streaming_session(hot.feeds.spark)
+    warehouse, feeds = Warehouse(session, str(tmp_path)), FeedFolder(session, shop.path)
+    batch = session.range(50).withColumnRenamed("id", "order_id")
+    OrderLookup(warehouse, "job").join(batch, feeds, None)
+    after_restart = OrderLookup(warehouse, "job").join(batch, feeds, None)
+    plan = plan_of(after_restart, capsys)
+    assert "raw_orders" not in plan and re.findall(r"\) (Exchange|Sort)\n", plan) == ["Exchange", "Sort"]
+    assert sorted(column(after_restart.where("has_order"), "order_id")) == [10, 20, 30]
+
+
+@pytest.mark.parametrize("many", ["orders", "attempts"])
+def test_the_stream_join_splits_an_order_that_is_hot_on_either_side(spark, warehouse, many):
+    def delivery(side, *values):
+        return spark.range(2000 if side == many else 1).selectExpr(*values, f"DATE '{DAY_1}' AS feed_date")
+
+    orders = delivery("orders", "'7' order_id", "'' customer_id", "'' order_time", "'' status", "string(id) channel")
+    attempts = delivery("attempts", "string(id) payment_id", "'7' order_id", "'' amount", "'' payment_method", "'' payment_status")
+    job = partial(match_order_payments, warehouse=warehouse, salts=Salts(12, 12))
+    replay_by_day(streaming_session(spark, 6), [orders, attempts], [DAY_1], job)
+    per_task = column(warehouse["order_payments"].groupBy(F.input_file_name()).count(), "count")
+    assert sum(per_task) == 2000 and max(per_task) < 1000
+
+
 def test_no_table_needs_python_or_a_cross_join(spark, sample_dir, capsys):
     tables = open_tables(spark, sample_dir)
     for name in MODELS:

@@ -10,10 +10,12 @@ from tests.support.feeds import DAY_1, DAY_2, DAY_3, customer, line, on, order,
 from tillhouse.catalog import Tables
 from tillhouse.sources.files import Journal
 from tillhouse.streaming.customers import maintain_survivors
-from tillhouse.streaming.orders import maintain_daily_revenue, maintain_orders
-from tillhouse.streaming.payments import maintain_double_charges, match_order_payments
+from tillhouse.streaming.orders import maintain_orders
+from tillhouse.streaming.payments import Salts, maintain_double_charges, match_order_payments
 from tillhouse.streaming.products import publish_product_changes
+from tillhouse.streaming.revenue import maintain_daily_revenue, waiting_revenue_lines
 from tillhouse.streaming.runtime import read_inbox, streaming_session
+from tillhouse.streaming.sales import lines_waiting_for_orders, maintain_sales, streamed_sales
 
 
 class Inbox:
@@ -67,10 +69,10 @@ def test_orders_ignore_late_deliveries_and_collect_split_ones(spark, inbox, ware
 
 
 def test_a_repeated_batch_is_not_added_to_the_revenue_twice(shop, inbox, warehouse, run_with_a_stop):
-    lines, tables = inbox("raw_order_lines"), Tables(shop)
+    lines = inbox("raw_order_lines")
 
     def start():
-        return maintain_daily_revenue(lines.stream, tables["clean_orders"], tables["clean_products"], warehouse)
+        return maintain_daily_revenue(lines.stream, shop.path, warehouse, follow_deliveries=False)
 
     lines.deliver(line("1", "10"), line("2", "30"))
     start().awaitTermination()
@@ -80,6 +82,25 @@ def test_a_repeated_batch_is_not_added_to_the_revenue_twice(shop, inbox, warehou
         rows(warehouse["daily_revenue"].drop("channel")),
         [(date(2024, 1, 15), 2, 3000, 3000, 1200), (date(2024, 2, 1), 1, 1000, None, None)],
     )
+    assert rows(waiting_revenue_lines(warehouse), "order_id", "line_rows") == [(99, 1)]
+
+
+def test_early_lines_wait_and_corrections_of_any_age_restate_the_sales(shop, inbox, warehouse, run_with_a_stop):
+    orders, lines = inbox("order_updates"), inbox("line_updates")
+
+    def start():
+        return maintain_sales(orders.stream, lines.stream, Tables(shop), warehouse)
+
+    orders.deliver(*on(DAY_2, order("10", "2023-05-01", status="retournee")))
+    lines.deliver(*on(DAY_2, line("5", "40"), line("junk", "40"), line("2", "99"), line("3", "20", product_id="0")))
+    start().awaitTermination()
+    assert_same_rows(rows(lines_waiting_for_orders(warehouse), "line_id", "order_id"), [(5, 40), (None, 40), (2, 99)])
+    orders.deliver(*on(DAY_1, order("40", "2024-03-11"), order("10", "2024-01-01")))
+    lines.deliver(*on(DAY_1, line("2", "20")), *on(DAY_3, line("", "40")))
+    run_with_a_stop(start)
+    assert rows(lines_waiting_for_orders(warehouse), "line_id") == [(2,)]
+    expected = [(1, "retournee"), (4, "annulee"), (5, "livree"), (None, "livree"), (None, "livree")]
+    assert_same_rows(rows(streamed_sales(warehouse), "line_id", "status"), expected)
 
 
 def test_an_earlier_success_that_arrives_late_corrects_the_double_charge(inbox, warehouse, run_with_a_stop):
@@ -113,6 +134,18 @@ def test_pairs_form_however_far_one_stream_runs_ahead(inbox, warehouse):
     assert_same_rows(pairs, [(number, channel) for number in (1, 5) for channel in ("site_web", "whatsapp")])
 
 
+def test_the_salts_are_kept_with_the_checkpoint(inbox, warehouse):
+    orders, attempts = inbox("order_updates"), inbox("payment_updates")
+    orders.deliver()
+    attempts.deliver(*on(DAY_1, *[payment(str(number), "1") for number in range(20)]))
+    match_order_payments(orders.stream, attempts.stream, warehouse, salts=Salts(1, 9)).awaitTermination()
+    orders.deliver(*on(DAY_1, order("1", "")))
+    with pytest.raises(ValueError, match="split by"):
+        match_order_payments(orders.stream, attempts.stream, warehouse, salts=Salts())
+    match_order_payments(orders.stream, attempts.stream, warehouse).awaitTermination()
+    assert warehouse["order_payments"].count() == 20
+
+
 def test_several_exports_in_one_batch_give_every_change_once(inbox, warehouse, run_with_a_stop):
     exports = inbox("product_exports")
     exports.deliver(*on(DAY_1, product("1", "100")))

@@ -1,4 +1,4 @@
-"""Streams of orders and order lines."""
+"""A stream of orders."""
 
 from __future__ import annotations
 
@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.cleaning.tables import clean_order_lines, clean_orders
-from tillhouse.metrics.definitions import measures_behind
+from tillhouse.cleaning.tables import clean_orders
 from tillhouse.operators.joins import drop_null_keys
 from tillhouse.plans.loads import BY_ORDER_MONTH
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.facts import price_lines
+from tillhouse.star.facts import ORDER_COLUMNS
 from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start, upsert_into
 
 CURRENT_ORDERS = "current_orders"
-DAILY_REVENUE = "daily_revenue"
-
-_REVENUE_GRAIN = ["order_day", "channel"]
 
 
 def maintain_orders(
@@ -26,39 +22,11 @@ def maintain_orders(
     """Keep ``current_orders`` at the latest delivery of every order, in whatever order deliveries arrive."""
     table = warehouse.committed(CURRENT_ORDERS, BY_ORDER_MONTH)
     if not table.exists:
-        table.replace(_order_rows(first_export.withColumn("feed_date", F.lit(None).cast("date"))))
+        table.replace(order_versions(first_export.withColumn("feed_date", F.lit(None).cast("date"))))
     upsert = upsert_into(table, "order_id", version="feed_date")
-    return start(_order_rows(updates).writeStream.foreachBatch(upsert), warehouse, CURRENT_ORDERS, trigger)
-
-
-def maintain_daily_revenue(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
-) -> StreamingQuery:
-    """Add arriving raw lines to ``daily_revenue``, valued against the cleaned ``orders`` and ``products``.
-
-    The totals are the only state, so no line is ever too late. The joins run per batch, where adaptive
-    execution can split a hot product; it is switched off in a stateful streaming plan.
-    """
-    table = warehouse.committed(DAILY_REVENUE)
-    placed = orders.select("order_id", "status", *_REVENUE_GRAIN)
-    measures = measures_behind(["gross_revenue", "governed_revenue", "governed_margin"])
-    subtotals = [measure.subtotal().alias(name) for name, measure in measures.items()]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(batch_id):
-            # Orders come first, while Spark still knows the batch's size and can spare them a shuffle.
-            sales = price_lines(clean_order_lines(batch).join(placed, "order_id"), products)
-            totals = sales.groupBy(*_REVENUE_GRAIN).agg(F.count("*").alias("line_rows"), *subtotals)
-            table.replace(_add_up(table.read(), totals) if table.exists else totals, batch=batch_id)
-
-    return start(lines.writeStream.foreachBatch(apply), warehouse, DAILY_REVENUE, trigger)
-
-
-def _order_rows(raw: DataFrame) -> DataFrame:
-    orders = drop_null_keys(clean_orders(raw, keep=["feed_date"]), ["order_id"])
-    return orders.select("order_id", "customer_id", "order_time", "order_day", "status", "channel", "feed_date")
+    return start(order_versions(updates).writeStream.foreachBatch(upsert), warehouse, CURRENT_ORDERS, trigger)
 
 
-def _add_up(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in totals.columns if name not in _REVENUE_GRAIN]
-    return stored.unionByName(totals).groupBy(*_REVENUE_GRAIN).agg(*sums)
+def order_versions(raw: DataFrame) -> DataFrame:
+    """The typed rows of delivered orders that have an id, with their ``feed_date``."""
+    return drop_null_keys(clean_orders(raw, keep=["feed_date"]), ["order_id"]).select(*ORDER_COLUMNS, "feed_date")

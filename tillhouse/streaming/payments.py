@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,13 +12,25 @@ from tillhouse.cleaning.tables import PAYMENT_SUCCEEDED, clean_orders, type_paym
 from tillhouse.functions.dates import utc_midnight
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import drop_null_keys
+from tillhouse.sources.files import Journal
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, start, upsert_into
+from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, checkpoint_path, start, upsert_into
 
 DOUBLE_CHARGES = "double_charges"
 ORDER_PAYMENTS = "order_payments"
 
 
+class Salts(NamedTuple):
+    """Into how many parts the order rows and the attempts of one order id are split.
+
+    Each part of one side meets each part of the other in a task of its own, so a side is held as many times as
+    the other has parts.
+    """
+
+    orders: int = 2
+    attempts: int = 4
+
+
 def maintain_double_charges(
     attempts: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -55,21 +69,22 @@ def match_order_payments(
     warehouse: Warehouse,
     trigger: Trigger = AVAILABLE_NOW,
     within_days: int = 3,
-    salts: int = 8,
+    salts: Salts | None = None,
 ) -> StreamingQuery:
     """Append to ``order_payments`` each order row and attempt delivered less than ``within_days`` apart.
 
     Each stream must arrive in order of ``feed_date``, at any pace: a row is kept until the slower stream
-    has passed its window. Attempts are spread over ``salts`` and orders copied to each, so the attempts on
-    one order do not pile up in one task. Keep ``salts`` the same for the life of a checkpoint.
+    has passed its window. The ``salts`` are kept with the checkpoint; a restart need not name them and cannot
+    change them.
     """
+    salts = _lasting_salts(warehouse, salts)
     placed = _with_event_time(clean_orders(orders, keep=["feed_date"]), "order").select(
         "order_id",
         "order_feed_date",
         "order_delivered",
         "order_time",
         "channel",
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
+        _one_of(salts.orders, "order_time", "channel", "order_feed_date").alias("order_salt"),
     )
     identified = drop_null_keys(type_payments(attempts, keep=["feed_date"]), ["payment_id"])
     tried = _with_event_time(identified, "payment").select(
@@ -79,11 +94,12 @@ def match_order_payments(
         "payment_delivered",
         "amount",
         "payment_status",
-        F.pmod(F.hash("payment_id", F.spark_partition_id()), F.lit(salts)).alias("salt"),
+        _one_of(salts.attempts, "payment_id", "amount", "payment_feed_date").alias("attempt_salt"),
     )
     window, delivered = F.expr(f"INTERVAL {within_days:d} DAYS"), F.col("payment_delivered")
     pairs = (
-        placed.join(tried, ["order_id", "salt"])
+        placed.withColumn("attempt_salt", _each_of(salts.attempts))
+        .join(tried.withColumn("order_salt", _each_of(salts.orders)), ["order_id", "order_salt", "attempt_salt"])
         .where((delivered > F.col("order_delivered") - window) & (delivered < F.col("order_delivered") + window))
         .select(
             "order_id",
@@ -100,6 +116,27 @@ def match_order_payments(
     return start(writer, warehouse, ORDER_PAYMENTS, trigger)
 
 
+def _lasting_salts(warehouse: Warehouse, wanted: Salts | None) -> Salts:
+    journal = Journal(warehouse.spark, f"{checkpoint_path(warehouse, ORDER_PAYMENTS)}/salts")
+    if journal.last() is None:
+        if wanted and min(wanted) < 1:
+            raise ValueError("each side needs at least one salt")
+        journal.append((wanted or Salts())._asdict())
+    kept = Salts(**journal.last())
+    if wanted not in (None, kept):
+        raise ValueError(f"the checkpoint of {ORDER_PAYMENTS} holds rows split by {kept}")
+    return kept
+
+
+def _one_of(count: int, *columns: str) -> Column:
+    """Equal rows that different tasks read are parted too."""
+    return F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(count))
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def _with_event_time(rows: DataFrame, side: str) -> DataFrame:
     dated = rows.withColumns({f"{side}_feed_date": F.col("feed_date"), f"{side}_delivered": utc_midnight("feed_date")})
     # The delay lets the rows of one day arrive in several batches.

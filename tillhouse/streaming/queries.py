@@ -4,14 +4,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import open_tables
-from tillhouse.sources.feeds import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, FeedFolder
+from tillhouse.catalog import Tables
+from tillhouse.plans.loads import SALES
+from tillhouse.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PAYMENTS, PRODUCTS, FeedFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.customers import CUSTOMER_SURVIVORS, maintain_survivors
-from tillhouse.streaming.orders import CURRENT_ORDERS, DAILY_REVENUE, maintain_daily_revenue, maintain_orders
+from tillhouse.streaming.orders import CURRENT_ORDERS, maintain_orders
 from tillhouse.streaming.payments import DOUBLE_CHARGES, ORDER_PAYMENTS, maintain_double_charges, match_order_payments
 from tillhouse.streaming.products import PRODUCT_CHANGES, publish_product_changes
-from tillhouse.streaming.replay import replay_by_day, replay_unordered, session_sized_for
+from tillhouse.streaming.replay import replay_by_day, replay_unordered, stateful_session
+from tillhouse.streaming.revenue import DAILY_REVENUE, maintain_daily_revenue
+from tillhouse.streaming.runtime import streaming_session
+from tillhouse.streaming.sales import SALES_LOOKUPS, maintain_sales, streamed_sales
 
 BATCHES = 3
 
@@ -26,18 +30,27 @@ def stream_order_upsert(spark: SparkSession, feed_dir: str, batches: int = BATCH
 
 def stream_daily_revenue(spark: SparkSession, feed_dir: str, batches: int = BATCHES) -> DataFrame:
     """Revenue and margin per order day and channel, after streaming all order lines."""
-    tables, warehouse = open_tables(spark, feed_dir).stage("clean_orders"), Warehouse(spark)
-    at_rest = {"orders": tables["clean_orders"], "products": tables["clean_products"]}
-    job = partial(maintain_daily_revenue, **at_rest, warehouse=warehouse)
-    replay_unordered(spark, tables["raw_order_lines"], batches, job)
+    lines, warehouse = FeedFolder(spark, feed_dir).first_export(ORDER_LINES), Warehouse(spark)
+    job = partial(maintain_daily_revenue, feed_dir=feed_dir, warehouse=warehouse, follow_deliveries=False)
+    replay_unordered(streaming_session(spark), lines, batches, job)
     return warehouse[DAILY_REVENUE]
 
 
+def stream_sales_fact(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The sales fact after streaming all order and line updates over the first exports."""
+    feeds, warehouse = FeedFolder(spark, feed_dir), Warehouse(spark)
+    at_rest = Tables(feeds, feeds.last_day(*SALES.feeds)).stage(*SALES_LOOKUPS)
+    both = [feeds.deliveries(ORDERS), feeds.deliveries(ORDER_LINES)]
+    job = partial(maintain_sales, tables=at_rest, warehouse=warehouse)
+    replay_by_day(spark, both, feeds.feed_days(ORDERS, ORDER_LINES), job)
+    return streamed_sales(warehouse)
+
+
 def stream_payment_retries(spark: SparkSession, feed_dir: str, batches: int = BATCHES) -> DataFrame:
     """The orders that were charged more than once, after streaming all attempts."""
     attempts, warehouse = FeedFolder(spark, feed_dir).first_export(PAYMENTS), Warehouse(spark)
     job = partial(maintain_double_charges, warehouse=warehouse)
-    replay_unordered(session_sized_for(attempts), attempts, batches, job)
+    replay_unordered(stateful_session(spark), attempts, batches, job)
     return warehouse[DOUBLE_CHARGES]
 
 
@@ -46,14 +59,14 @@ def stream_order_payments(spark: SparkSession, feed_dir: str) -> DataFrame:
     feeds, warehouse = FeedFolder(spark, feed_dir), Warehouse(spark)
     both = [feeds.deliveries(ORDERS), feeds.deliveries(PAYMENTS)]
     job = partial(match_order_payments, warehouse=warehouse)
-    replay_by_day(session_sized_for(*both), both, feeds.feed_days(ORDERS, PAYMENTS), job)
+    replay_by_day(stateful_session(spark), both, feeds.feed_days(ORDERS, PAYMENTS), job)
     return warehouse[ORDER_PAYMENTS]
 
 
 def stream_customer_survivors(spark: SparkSession, feed_dir: str, batches: int = BATCHES) -> DataFrame:
     """The surviving id of each email, after streaming all sign-ups."""
     signups, warehouse = FeedFolder(spark, feed_dir).first_export(CUSTOMERS), Warehouse(spark)
-    replay_unordered(session_sized_for(signups), signups, batches, partial(maintain_survivors, warehouse=warehouse))
+    replay_unordered(stateful_session(spark), signups, batches, partial(maintain_survivors, warehouse=warehouse))
     return warehouse[CUSTOMER_SURVIVORS]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -11,22 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.files import list_names, rename
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.streaming.runtime import read_inbox, streaming_session
 
-ROWS_PER_STATE_PARTITION = 50_000
-MIN_STATE_PARTITIONS = 4
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session for a stateful job.
 
-def session_sized_for(*feeds: DataFrame) -> SparkSession:
-    """A session for a stateful job over these feeds.
-
-    Every state partition writes files in every batch and adaptive execution cannot merge them, so small
-    feeds get fewer than the session's shuffle partitions.
+    Every state partition writes files in every batch and adaptive execution cannot merge them, so there are no
+    more of them than the cluster has cores.
     """
-    spark = feeds[0].sparkSession
-    needed = max(MIN_STATE_PARTITIONS, math.ceil(sum(rows.count() for rows in feeds) / ROWS_PER_STATE_PARTITION))
-    return streaming_session(spark, min(needed, shuffle_partitions(spark)))
+    return streaming_session(spark, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
 def replay_by_day(
@@ -42,10 +37,23 @@ def replay_by_day(
 
 
 def replay_unordered(
-    session: SparkSession, rows: DataFrame, batches: int, start_job: Callable[[DataFrame], StreamingQuery]
+    session: SparkSession, rows: DataFrame, batches: int, start_job: Callable[..., StreamingQuery]
 ) -> None:
-    """Deliver each row once, in about this many ``batches`` and in no particular order."""
-    inbox = scratch_path(session, "inbox")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-    file_count = len(session.read.schema(rows.schema).parquet(inbox).inputFiles())
-    start_job(read_inbox(session, inbox, rows.schema, math.ceil(file_count / batches))).awaitTermination()
+    """Deliver each row once, in this many ``batches`` and in no particular order. The job is also given a ``trigger``."""
+    outbox, inbox = scratch_path(session, "outbox"), scratch_path(session, "inbox")
+    rows.withColumn("batch", F.monotonically_increasing_id() % batches).write.parquet(outbox, partitionBy="batch")
+    deliveries = list_names(session, outbox)
+    if deliveries:
+        rename(session, f"{outbox}/{deliveries.pop()}", inbox)
+    else:
+        rows.write.parquet(inbox)
+    query = start_job(read_inbox(session, inbox, rows.schema), trigger={"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        for name in deliveries:
+            rename(session, f"{outbox}/{name}", f"{inbox}/{name}")
+            # The first wait may end with a look into the inbox that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()

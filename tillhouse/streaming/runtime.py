@@ -26,6 +26,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
     # No job emits anything when only the watermark moves, so old state can wait for the next delivery.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Lets a join trust the order within the buckets of a lookup instead of sorting them for every batch.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 
@@ -62,6 +64,10 @@ def upsert_into(table: CommittedTable, key: str, version: str) -> Callable[[Data
     return apply
 
 
+def checkpoint_path(warehouse: Warehouse, table_name: str) -> str:
+    return f"{warehouse.path}/_checkpoints/{table_name}"
+
+
 def start(writer: DataStreamWriter, warehouse: Warehouse, table_name: str, trigger: Trigger) -> StreamingQuery:
     """Start the query that maintains a table, with its checkpoint in the same warehouse."""
-    return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.path}/_checkpoints/{table_name}")
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint_path(warehouse, table_name))
