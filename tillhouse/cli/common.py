@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.quality.freshness import DEFAULT_POLICY, FreshnessPolicy
+
 Argument = tuple[str, dict]
 
 
@@ -23,15 +25,35 @@ def argument(name: str, description: str, **options) -> Argument:
     return name, {"help": description, **options}
 
 
+def _moment(text: str) -> time | datetime:
+    if text == "now":
+        return datetime.now(UTC)
+    moment = datetime.fromisoformat(text) if "T" in text else time.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 FEEDS = argument("feeds", "the folder of raw feed tables")
 WAREHOUSE = argument("warehouse", "the folder of stored tables")
 DAY = argument("--day", "the feed day, as yyyy-mm-dd", type=date.fromisoformat)
+FRESHNESS = (
+    argument("--at", "judge freshness at hh:mm, yyyy-mm-ddThh:mm or now", type=_moment, default=DEFAULT_POLICY.judged_at),
+    argument("--warn-after", "hours without a new order", type=_hours, default=DEFAULT_POLICY.warn_after),
+    argument("--error-after", "hours without a new order", type=_hours, default=DEFAULT_POLICY.error_after),
+)
 RESULT = (
     argument("--output", "write the whole result to this new Parquet folder instead of printing it"),
     argument("--rows", "how many rows to print (default: %(default)s)", type=int, default=50),
 )
 
 
+def freshness_policy(args: Namespace) -> FreshnessPolicy:
+    return FreshnessPolicy(args.at, args.warn_after, args.error_after)
+
+
 def deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tillhouse.cli.common import FEEDS, RESULT, WAREHOUSE, Command, argument, deliver
+from tillhouse.cli.common import FEEDS, FRESHNESS, RESULT, WAREHOUSE, Command, argument, deliver, freshness_policy
 from tillhouse.metrics.definitions import METRICS
 from tillhouse.metrics.slicing import OFFICIAL, query_metrics
 from tillhouse.profiling.audit import write_audit_reports
@@ -32,8 +32,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def freshness(spark: SparkSession, args: Namespace) -> bool:
-    """Judge the age of the newest order on the morning of a day."""
-    verdict = order_freshness(FeedFolder(spark, args.feeds), [args.day]).first()
+    """Judge the age of the newest order on a day, by default at 06:00 UTC."""
+    verdict = order_freshness(FeedFolder(spark, args.feeds), [args.day], freshness_policy(args)).first()
     print(f"{verdict.outcome}: the newest order is {verdict.age_seconds} seconds old")
     return verdict.outcome != ERROR
 
@@ -61,7 +61,7 @@ COMMANDS = (
         ],
     ),
     Command(sql, [WAREHOUSE, argument("statement", "a Spark SQL query"), *RESULT]),
-    Command(freshness, [FEEDS, argument("day", "the feed day, as yyyy-mm-dd", type=date.fromisoformat)]),
+    Command(freshness, [FEEDS, argument("day", "the feed day, as yyyy-mm-dd", type=date.fromisoformat), *FRESHNESS]),
     Command(audit, [FEEDS, argument("reports", "the folder for the reports"), *RESULT]),
     Command(query, [argument("name", "one of: %(choices)s", choices=named_queries(), metavar="name"), FEEDS, *RESULT]),
 )
