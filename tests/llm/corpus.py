@@ -68,7 +68,8 @@ def awkward_corpus():
 
 
 def table_rows(corpus_dir, table, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{corpus_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    records = pq.read_table(f"{corpus_dir}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(record.values()) for record in records]
 
 
 def with_clashes(rows, *names):

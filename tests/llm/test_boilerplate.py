@@ -19,7 +19,8 @@ def test_sites_count_and_occurrences_do_not(frame):
     cleaned = remove_boilerplate(with_clashes(frame(DOCS), "cut", "row", "n_removed_lines"), min_sites=3)
     expected = [(1, "first", 2), (2, "\nsecond", 1), (2, "\nsecond", 1), (2, "signature\nsignature", 1), (3, "", 1)]
     expected += [(4, "signature\nsignature", 0), (None, None, 0)]
-    assert_same_rows(rows(cleaned, "doc_id", "text", "n_removed_lines", "cut", "row"), [(*row, "cut", "row") for row in expected])
+    found = rows(cleaned, "doc_id", "text", "n_removed_lines", "cut", "row")
+    assert_same_rows(found, [(*row, "cut", "row") for row in expected])
 
 
 def test_the_first_occurrence_can_stay_and_emptied_documents_can_go(frame):

@@ -37,13 +37,14 @@ def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(frame
     pairs = prints.groupBy("case", "trial").pivot("side", [0, 1]).agg(F.first("fingerprint"))
     rates = dict(rows(pairs.groupBy("case").agg(F.avg(likeness("0", "1")))))
     for case, pair in enumerate(cases):
-        expected = generalised_jaccard(*[{term: weight or 0 for term, weight in enumerate(weights)} for weights in pair])
+        expected = generalised_jaccard(*[{term: weight or 0 for term, weight in enumerate(side)} for side in pair])
         assert abs(rates[case] - expected) < 0.02
 
 
 def test_documents_are_compared_by_their_weighted_words(frame):
     long = prose(0, 50_000, vocabulary=30_000)
-    texts = {1: long, 2: long[: len(long) // 2], 3: "Some  words words", None: "words some\nwords", 5: None, 6: " ", 7: "x"}
+    texts = {1: long, 2: long[: len(long) // 2], 3: "Some  words words", None: "words some\nwords"}
+    texts |= {5: None, 6: " ", 7: "x"}
     docs = with_clashes(frame([(i, text, None) for i, text in [*texts.items(), (3, texts[3])]]), "terms", "fingerprint")
     result = fingerprint_documents(docs)
     assert not runs_python(result)

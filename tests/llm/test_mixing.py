@@ -20,12 +20,14 @@ def naive_targets(sizes):
 
 
 def test_every_source_is_cut_at_its_target(spark, corpus_dir):
-    docs = {i: (source, len(words_of(text))) for i, source, text in table_rows(corpus_dir, "documents", "doc_id", "source", "text")}
+    given = table_rows(corpus_dir, "documents", "doc_id", "source", "text")
+    docs = {i: (source, len(words_of(text))) for i, source, text in given}
     sizes, taken, cut_short = Counter(), Counter(), Counter()
     for source, size in docs.values():
         sizes[source] += size
     targets, plan = naive_targets(sizes), rows(queries.source_mix(spark, corpus_dir))
-    assert_same_rows([row[:4] for row in plan], [(i, size, sizes[source], targets[source]) for i, (source, size) in docs.items()])
+    expected = [(i, size, sizes[source], targets[source]) for i, (source, size) in docs.items()]
+    assert_same_rows([row[:4] for row in plan], expected)
     for _, size, _, _, words, source in plan:
         assert 0 <= words <= 2 * size
         taken[source] += words

@@ -17,7 +17,7 @@ COSTS = {8: 12, 16: 17, 32: 40}
 def naive_best_fit(sizes):
     capacities, filled, chosen = [], [], []
     for size in sizes:
-        rooms = [(capacity - used, i) for i, (capacity, used) in enumerate(zip(capacities, filled)) if used + size <= capacity]
+        rooms = [(room, i) for i, used in enumerate(filled) if (room := capacities[i] - used) >= size]
         if not rooms:
             capacities.append(min((length for length in COSTS if length >= size), key=lambda n: COSTS[n] / n))
             filled.append(0)
@@ -54,7 +54,8 @@ def test_placement_equals_a_naive_best_fit(sizes):
 
 def test_every_text_is_placed_whole(spark, corpus_dir):
     placed = packed_documents(rows(queries.best_fit_packing(spark, corpus_dir)), packing.DEFAULT_COSTS)
-    assert sorted(i for i, _ in placed) == sorted(i for i, text in table_rows(corpus_dir, "documents", "doc_id", "text") if text)
+    docs = table_rows(corpus_dir, "documents", "doc_id", "text")
+    assert sorted(i for i, _ in placed) == sorted(i for i, text in docs if text)
 
 
 def test_a_much_repeated_row_is_spread_over_shards_with_little_padding(frame, monkeypatch):

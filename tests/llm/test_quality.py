@@ -44,7 +44,8 @@ def test_each_rule_sets_its_own_bit_and_a_stored_ledger_serves_every_policy(spar
     texts = frame([*SPOILED.items(), ("clean", CLEAN)], "rule string, text string")
     quality.build_ledger(texts, carry=["rule"]).write.parquet(str(tmp_path / "ledger"))
     ledger = spark.read.parquet(str(tmp_path / "ledger"))
-    assert dict(rows(ledger, "rule", "failure_bits")) == {rule: quality.mask([rule]) for rule in quality.RULES} | {"clean": 0}
+    expected = {rule: quality.mask([rule]) for rule in quality.RULES} | {"clean": 0}
+    assert dict(rows(ledger, "rule", "failure_bits")) == expected
     for policy in quality.POLICIES.values():
         rejected = quality.apply_policy(ledger, policy).where("NOT kept")
         assert_same_rows(rows(rejected, "rule", "policy_version"), [(rule, policy.version) for rule in policy.fatal])

@@ -26,12 +26,13 @@ def result(conv_id, turn, call_id):
 
 
 def test_calls_follow_their_dependencies_and_results_follow_their_calls(frame):
+    cycle = call("x", "y"), call("y", "x")
     messages = [
         (1, 0, "user", "Où?", None, None),
         calls(1, 1, call("c", "b", "a"), call("b", "a"), None, call("a", arguments='{ "z": 1.50, "q": "\\u00e9" }')),
         *[result(1, turn, call_id) for turn, call_id in [(2, "c"), (3, "a"), (3, "a"), (5, "b")]],
         (1, 4, "assistant", "Ici.", None, None),
-        calls(2, 0, call("x", "y"), call("y", "x"), call("a", "later", name="fly"), call(None, arguments="{"), text="Wait."),
+        calls(2, 0, *cycle, call("a", "later", name="fly"), call(None, arguments="{"), text="Wait."),
         calls(2, 1, call("a", arguments='{"q": 1}'), call("later", "x")),
         *[result(2, turn, call_id) for turn, call_id in [(2, "a"), (3, "a"), (4, "c"), (5, None)]],
         (None, None, None, None, None, None),
@@ -65,7 +66,8 @@ def test_calls_follow_their_dependencies_and_results_follow_their_calls(frame):
 
 def test_a_long_conversation_without_tools_continues_in_further_parts(frame):
     texts = ["", "x" * 500_000, *map(str, range(248))]
-    plain = frame([(1, turn // 2, "user", text) for turn, text in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    turns = [(1, turn // 2, "user", text) for turn, text in enumerate(texts)]
+    plain = frame(turns, "conv_id long, turn long, role string, text string")
     parts = column(serialise_conversations(link_tool_calls(plain, {}), part_events=100).orderBy("part"), "json")
     found = [event["content"] for part in parts for event in json.loads(part)]
     assert len(parts) == 3

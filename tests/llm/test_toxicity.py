@@ -28,7 +28,8 @@ def enumerate_marginals(scores, coupling):
     def share(holds):
         return sum(weight for tags, weight in weights.items() if holds(tags)) / sum(weights.values())
 
-    return [(share(lambda tags: tags[i]), share(lambda tags: i and tags[i - 1] and tags[i])) for i in range(len(scores))]
+    places = range(len(scores))
+    return [(share(lambda tags: tags[i]), share(lambda tags: i and tags[i - 1] and tags[i])) for i in places]
 
 
 @settings(deadline=None, database=None)
@@ -45,12 +46,14 @@ def test_a_word_can_be_toxic_only_next_to_an_insult(frame):
         return [*before, *phrase, "end"], [False] * 4 + [toxic] * len(phrase) + [None]
 
     phrases = [(["zorkwit", "face"], True), (["zorkwit"], True), (["kind", "face"], False)]
-    labelled = [example(seed, *phrases[seed % 3]) for seed in range(300)] + [(None, None), ([None], [False]), (["a"], [])]
+    labelled = [example(seed, *phrases[seed % 3]) for seed in range(300)]
+    labelled += [(None, None), ([None], [False]), (["a"], [])]
     tagger = fit_tagger(frame(labelled, "tokens array<string>, tags array<boolean>"))
     long = prose(0, 100_000)
-    texts = [(1, "😀 é, ZORKWIT  face! A kind face, you zorkwit"), (2, long), (3, f"{long} zorkwit"), (None, None), (5, "?!"), (5, "?!")]
+    texts = [(1, "😀 é, ZORKWIT  face! A kind face, you zorkwit"), (2, long), (3, f"{long} zorkwit")]
+    texts += [(None, None), (5, "?!"), (5, "?!")]
     scored = rows(score_documents(with_clashes(frame([(*row, None) for row in texts]), "score", "spans"), tagger))
-    spans = [[text[span["start"] : span["end"]] for span in row[3]] for (_, text), row in zip(texts, scored, strict=True)]
+    spans = [[text[slice(*span.values())] for span in row[3]] for (_, text), row in zip(texts, scored, strict=True)]
     assert spans == [["ZORKWIT  face", "zorkwit"], [], ["zorkwit"], [], [], []]
     assert [round(row[1]) for row in scored] == [1, 0, 1, 0, 0, 0]
     assert scored[0][2] == pytest.approx(3, abs=0.3) and scored[3][:3] == (None, 0, 0)

@@ -17,7 +17,8 @@ SCHEMA = StructType().add("target_uri", StringType()).add("http_status", LongTyp
 FOREIGN = [
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: folded\r\n over lines\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.example/\r\nContent-Type: application/http\r\n"
-    b"Content-Length: 65\r\n\r\nHTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1\r\nc\r\n0\r\n\r\n\r\n\r\n",
+    b"Content-Length: 65\r\n\r\nHTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    b"2\r\nab\r\n1\r\nc\r\n0\r\n\r\n\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: https://b.example/\r\nContent-Type: application/http\r\n"
     b"Content-Length: 23\r\n\r\nHTTP/1.1 404 No\r\n\r\ngone\r\n\r\n",
 ]
@@ -75,7 +76,7 @@ def test_pages_survive_a_round_trip_and_later_filters_do_not_leak_into_the_scan(
     table = with_clashes(frame(pages, "page_id long, url string, html string"), "payload", "digest")
     write_warc(page_records(table), str(tmp_path), file_bytes=1)
     files = list(tmp_path.iterdir())
-    assert len(files) == len(pages) and all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in files)
+    assert [gzip.decompress(file.read_bytes())[:10] for file in files] == [b"WARC/1.1\r\n"] * len(pages)
     records = read_warc(spark, str(tmp_path))
     assert_same_rows(rows(records.where("record_type = 'revisit'"), "page_id", "payload"), [(None, b""), (3, b"")])
     restored = rows(resolve_revisits(records), "page_id", "original.payload")

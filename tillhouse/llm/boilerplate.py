@@ -25,7 +25,8 @@ MARGIN_ERRORS = 6
 
 def line_occurrences(docs: DataFrame, site: ColumnOrName = "source") -> DataFrame:
     """One row per line that is not blank: its document, ``position``, ``site_hash`` and 128-bit ``line_hash``."""
-    documents = docs.select("doc_id", content_hash("text").alias("text_hash"), F.xxhash64(site).alias("site_hash"), "text")
+    hashes = content_hash("text").alias("text_hash"), F.xxhash64(site).alias("site_hash")
+    documents = docs.select("doc_id", *hashes, "text")
     lines = documents.select("*", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     content = F.btrim("line", F.lit(WHITESPACE))
     return lines.where(content != "").select(
@@ -34,7 +35,7 @@ def line_occurrences(docs: DataFrame, site: ColumnOrName = "source") -> DataFram
 
 
 def cross_site_lines(occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """The lines on at least ``min_sites`` sites, with ``n_sites``, whether that is ``exact``, and their ``first`` place."""
+    """The lines on ``min_sites`` or more, with ``n_sites``, whether that is ``exact``, and their ``first`` place."""
     margin = max(1, math.ceil(min_sites * MARGIN_ERRORS * 1.04 / math.sqrt(2**sketch_bits)))
     estimates = occurrences.groupBy("line_hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site_hash", sketch_bits)).alias("estimate"),
@@ -48,7 +49,10 @@ def cross_site_lines(occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_
             .agg(F.count_distinct("site_hash").alias("recount"))
         )
         counted = spread.join(recounts, "line_hash", "left").select(
-            "line_hash", F.coalesce("recount", "estimate").alias("n_sites"), F.isnotnull("recount").alias("exact"), "first"
+            "line_hash",
+            F.coalesce("recount", "estimate").alias("n_sites"),
+            F.isnotnull("recount").alias("exact"),
+            "first",
         )
         return stage(counted.where(F.col("n_sites") >= min_sites))
 

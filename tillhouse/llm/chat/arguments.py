@@ -81,7 +81,8 @@ def _member_violations(value: Column, schema: Mapping, path: Column) -> Iterator
         case False:
             yield each(others, "additionalProperties")
         case Mapping() as inner:
-            yield F.flatten(F.transform(others, lambda name: violations(fields[name], inner, F.concat_ws(".", path, name))))
+            found = F.transform(others, lambda name: violations(fields[name], inner, F.concat_ws(".", path, name)))
+            yield F.flatten(found)
     if "items" in schema:
 
         def of_item(item: Column, index: Column) -> Column:

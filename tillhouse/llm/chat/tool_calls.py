@@ -119,11 +119,12 @@ def _events(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
 
 def _topological_order(calls: Column) -> Column:
-    """The indexes of a message's calls by Kahn's algorithm, one layer per step. Those that never get free are absent."""
+    """The indexes of a message's calls by Kahn's algorithm, layer by layer. Those never freed are absent."""
 
     def next_layer(state: Column, _: Column) -> Column:
         def free(waiting_ids: Column) -> Column:
-            return F.filter(state["waiting"], lambda i: ~F.arrays_overlap(calls[i]["depends_on"], waiting_ids).eqNullSafe(True))
+            blocked = F.filter(state["waiting"], lambda i: F.arrays_overlap(calls[i]["depends_on"], waiting_ids))
+            return F.array_except(state["waiting"], blocked)
 
         def advance(layer: Column) -> Column:
             waiting = F.when(F.size(layer) > 0, F.array_except(state["waiting"], layer)).otherwise(layer)
@@ -160,7 +161,10 @@ def _flags(**conditions: Column) -> Column:
 
 def _result_json() -> Column:
     return _json(
-        F.col("output").alias("content"), "call.name", F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id")
+        F.col("output").alias("content"),
+        "call.name",
+        F.lit("tool").alias("role"),
+        F.col("call_id").alias("tool_call_id"),
     )
 
 

@@ -34,7 +34,8 @@ class Folder:
     def file_sizes(self) -> dict[str, int]:
         """The size of every file below the folder by its relative name. A single file is named ``""``."""
         root = self._file_system.get_file_info(self._path())
-        entries = [root] if root.is_file else self._file_system.get_file_info(fs.FileSelector(root.path, recursive=True))
+        below = fs.FileSelector(root.path, recursive=True)
+        entries = [root] if root.is_file else self._file_system.get_file_info(below)
         return {entry.path[len(root.path) :].lstrip("/"): entry.size for entry in entries if entry.is_file}
 
     def open_input(self, name: str) -> pa.NativeFile:

@@ -122,6 +122,7 @@ def _connecting_links(left: Cell, right: Cell, linked: np.ndarray) -> dict:
         right_labels = np.minimum(right_labels, np.where(linked, left_labels[:, None], nothing).min(axis=0))
         left_labels = np.minimum(left_labels, np.where(linked, right_labels, nothing).min(axis=1))
     nodes, labels = np.concatenate([left.nodes, right.nodes]), np.concatenate([left_labels, right_labels])
-    settled = (left.connected or linked.any(axis=1).all()) and (right.connected or linked.any(axis=0).all())
+    reached = (left.connected or linked.any(axis=1).all()) and (right.connected or linked.any(axis=0).all())
+    settled = reached and (left.connected or right.connected)
     moved = nodes != labels
-    return {"settled": bool(settled and (left.connected or right.connected)), "nodes": nodes[moved], "others": labels[moved]}
+    return {"settled": bool(settled), "nodes": nodes[moved], "others": labels[moved]}

@@ -61,7 +61,7 @@ def similar_pairs(
         inner = corpus.cells.where("n_parts > 1 OR size(doc_ids) > 1")
         pairs = corpus.candidates(inner)
         links = corpus.compare(corpus.all_tiles(pairs), corpus.cells_with_text(pairs), all_links=True)
-        ends = _edges(links).select(F.least("node", "other").alias("left_id"), F.greatest("node", "other").alias("right_id"))
+        ends = _edges(links).select(F.least("node", "other"), F.greatest("node", "other")).toDF("left_id", "right_id")
         return stage(ends), stage(corpus.documents.select("doc_id", "set_id"))
 
 
@@ -126,7 +126,8 @@ def _components(docs: DataFrame, similarity: Similarity, counter_bits: int) -> D
         smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
         named = join_lookup(labels, smallest, ["component"]).withColumnRenamed("node", "set_id")
         documents = corpus.documents.join(named, "set_id", "left")
-        return stage(documents.select(*TEXT_KEY, "n_shingles", F.coalesce("component_id", "set_id").alias("component_id")))
+        component_id = F.coalesce("component_id", "set_id").alias("component_id")
+        return stage(documents.select(*TEXT_KEY, "n_shingles", component_id))
 
 
 def _connecting_edges(corpus: _Corpus) -> DataFrame:
@@ -137,7 +138,7 @@ def _connecting_edges(corpus: _Corpus) -> DataFrame:
     if not cells.where("part > 0").isEmpty():
         unsettled = pairs.join(links.where("settled"), ["left", "right"], "left_anti")
         links = links.union(corpus.compare(corpus.all_tiles(unsettled).where("left_part + right_part > 0"), cells))
-    within_groups = corpus.cells.where("connected").select(F.explode("doc_ids").alias("node"), F.col("group").alias("other"))
+    within_groups = corpus.cells.where("connected").select(F.explode("doc_ids"), "group").toDF("node", "other")
     return _edges(links).unionByName(within_groups)
 
 

@@ -62,7 +62,9 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
         words_per_weight, full_before = (share * words - (words_of_full or 0)) / open_weight, full_now
 
 
-def plan_mix(docs: DataFrame, weights: Weights, *, share: float = 1.0, max_epochs: float = 4.0, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: Weights, *, share: float = 1.0, max_epochs: float = 4.0, seed: int = 0
+) -> DataFrame:
     """How many words the mix takes from each document.
 
     Returns ``doc_id``, ``source``, ``key``, ``copies``, ``size`` (words), the source's ``source_size`` and

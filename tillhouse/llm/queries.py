@@ -66,7 +66,7 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's toxicity and toxic spans. The labels of one fifth of the documents are held out for evaluation."""
+    """Each document's toxicity and toxic spans. The labels of one fifth of the documents are held out."""
     docs = read_table(spark, corpus_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     tagger = fit_tagger(label_tokens(docs, read_table(spark, corpus_dir, "labels").where(~held_out)))

@@ -114,7 +114,8 @@ def read_token_files(spark: SparkSession, path: str, *, packed: bool = False) ->
             yield from _read_shard(corpus.folder, corpus.shards[number], packed)
 
     numbers = spark.range(len(corpus.shards), numPartitions=max(len(corpus.shards), 1))
-    return numbers.mapInArrow(read, f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}")
+    id_type = "binary" if packed else "array<int>"
+    return numbers.mapInArrow(read, f"doc_id long, start long, n_tokens long, ids {id_type}")
 
 
 def _write_shard(

@@ -16,7 +16,9 @@ MIN_REVISIT_BYTES = 100
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def page_records(pages: DataFrame, date: datetime | None = None, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
+def page_records(
+    pages: DataFrame, date: datetime | None = None, min_revisit_bytes: int = MIN_REVISIT_BYTES
+) -> DataFrame:
     """One record per page (``page_id``, ``url``, ``html``), ready for ``write_warc``; ``date`` defaults to now.
 
     Of the pages with the same payload of at least ``min_revisit_bytes``, the one with the smallest id is a
