@@ -150,7 +150,8 @@ def load_vault_incremental(db):
         if day:
             _move_to(db, day)
         hubs = specified(db, "vault_hubs")
-        tables = {f"hub_{kind}": {row[1:-2] for row in hubs if row[0] == f"hub_{kind}"} for kind in ("customer", "order", "product")}
+        names = ("hub_customer", "hub_order", "hub_product")
+        tables = {name: {row[1:-2] for row in hubs if row[0] == name} for name in names}
         for name, candidates in (tables | {name: {row[:-2] for row in specified(db, name)} for name in others}).items():
             added = candidates - set(stored[name])
             if name.startswith("sat_"):

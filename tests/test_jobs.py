@@ -65,11 +65,11 @@ def test_corrections_may_bring_an_old_order_back_and_lower_the_cutoff(make_feeds
 
 
 def test_payments_are_narrowed_to_recent_orders_before_retries_are_flagged(shop, warehouse, monkeypatch):
-    plans = []
+    taken = []
     load_fact(PAYMENT_ATTEMPTS, Tables(shop), warehouse)
-    monkeypatch.setattr(CommittedTable, "upsert", lambda _, taken, *__, **___: plans.append(taken._jdf.queryExecution()))
+    monkeypatch.setattr(CommittedTable, "upsert", lambda table, rows, keys, **options: taken.append(rows))
     load_fact(PAYMENT_ATTEMPTS, Tables(shop, DAY_1), warehouse)
-    above, window, below = plans[0].optimizedPlan().toString().rpartition("Window [")
+    above, window, below = taken[0]._jdf.queryExecution().optimizedPlan().toString().rpartition("Window [")
     assert window and "LeftSemi" in below and "LeftSemi" not in above
 
 
@@ -125,7 +125,8 @@ def test_the_vault_adds_no_row_twice_after_a_stop_or_a_repeated_day(make_feeds,
     history.load_vault(Tables(feeds, DAY_1), warehouse)
     assert_same_rows(rows(history.vault_growth(warehouse)), expected_rows("load_vault_incremental", feeds.path))
     assert len(set(column(warehouse["vault_sat_product"], "load_date"))) == 2
-    assert_same_rows(rows(warehouse["vault_check_results"], "feed_date", "outcome"), [(None, "pass"), (DAY_1, "pass")] * 9)
+    outcomes = rows(warehouse["vault_check_results"], "feed_date", "outcome")
+    assert_same_rows(outcomes, [(None, "pass"), (DAY_1, "pass")] * 9)
 
 
 def test_a_change_of_segment_is_recorded_once_despite_a_stop(make_feeds, warehouse, stop_before_commit):

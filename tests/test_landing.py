@@ -63,7 +63,8 @@ def test_a_quote_that_is_never_closed_does_not_swallow_the_rest_of_the_file(spar
 
 def test_a_field_that_opens_a_quote_and_never_closes_it_ends_with_its_line(spark, land):
     landing = read_landing(spark, land({"stock.csv": 'id,name\n1,"a\nb"\n2,"Ruler\n3,Pen\n'}))
-    assert sorted(fields for (fields,) in rows(landing.records, "fields")) == [["1", "a\nb"], ["2", '"Ruler'], ["3", "Pen"]]
+    records = sorted(fields for (fields,) in rows(landing.records, "fields"))
+    assert records == [["1", "a\nb"], ["2", '"Ruler'], ["3", "Pen"]]
 
 
 def test_two_inch_marks_do_not_swallow_the_records_between_them(spark, warehouse, land):

@@ -107,7 +107,8 @@ def test_slicing_from_the_feeds_shuffles_the_lines_only_by_product_and_by_order(
     by = ["customer.country", "product.category", "calendar.year_number"]
     plan = plan_of(query_metrics(hot, by=by, where={"product.status": "7"}, from_feeds=True), capsys)
     exchanges = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((\w+)", plan)
-    assert [key for columns, key in exchanges if re.search("quantity|line_amount", columns)] == ["product_id", "order_id"]
+    of_lines = [key for columns, key in exchanges if re.search("quantity|line_amount", columns)]
+    assert of_lines == ["product_id", "order_id"]
     assert len(re.findall(r"\) BroadcastExchange", plan)) == 1
 
 
@@ -157,7 +158,8 @@ def test_the_stream_join_splits_an_order_that_is_hot_on_either_side(spark, wareh
         return spark.range(2000 if side == many else 1).selectExpr(*values, f"DATE '{DAY_1}' AS feed_date")
 
     orders = delivery("orders", "'7' order_id", "'' customer_id", "'' order_time", "'' status", "string(id) channel")
-    attempts = delivery("attempts", "string(id) payment_id", "'7' order_id", "'' amount", "'' payment_method", "'' payment_status")
+    blanks = ["'' amount", "'' payment_method", "'' payment_status"]
+    attempts = delivery("attempts", "string(id) payment_id", "'7' order_id", *blanks)
     job = partial(match_order_payments, warehouse=warehouse, salts=Salts(12, 12))
     replay_by_day(streaming_session(spark, 6), [orders, attempts], [DAY_1], job)
     per_task = column(warehouse["order_payments"].groupBy(F.input_file_name()).count(), "count")

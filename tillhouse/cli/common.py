@@ -40,7 +40,7 @@ FEEDS = argument("feeds", "the folder of raw feed tables")
 WAREHOUSE = argument("warehouse", "the folder of stored tables")
 DAY = argument("--day", "the feed day, as yyyy-mm-dd", type=date.fromisoformat)
 FRESHNESS = (
-    argument("--at", "judge freshness at hh:mm, yyyy-mm-ddThh:mm or now", type=_moment, default=DEFAULT_POLICY.judged_at),
+    argument("--at", "when to judge: hh:mm, yyyy-mm-ddThh:mm or now", type=_moment, default=DEFAULT_POLICY.judged_at),
     argument("--warn-after", "hours without a new order", type=_hours, default=DEFAULT_POLICY.warn_after),
     argument("--error-after", "hours without a new order", type=_hours, default=DEFAULT_POLICY.error_after),
 )

@@ -48,7 +48,8 @@ def graph_total(spark: SparkSession, args: Namespace) -> None:
 def graph_match(spark: SparkSession, args: Namespace) -> None:
     """Match triple patterns, with conditions on numbers, a negation, and alternative and optional groups."""
     main, unless = _group([*args.pattern, *args.where]), [_group(args.unless)] if args.unless else []
-    alternatives, optional = ([_group(_in_threes(words)) for words in groups] for groups in (args.either, args.optional))
+    alternatives = [_group(_in_threes(words)) for words in args.either]
+    optional = [_group(_in_threes(words)) for words in args.optional]
     deliver(match_patterns(_triples(spark, args), main.patterns, main.where, unless, alternatives, optional), args)
 
 

@@ -35,7 +35,7 @@ def ontology_violations(triples: DataFrame) -> DataFrame:
     with_domain = graph.join(stated(RDFS_DOMAIN, "predicate", "rule_class"), "predicate")
     with_range = graph.join(stated(RDFS_RANGE, "predicate", "rule_class"), "predicate")
     wants_literal, datatype = F.col("rule_class").startswith("xsd:"), F.col("datatype")
-    wrong_kind = with_range.where(F.when(wants_literal, ~_has_datatype(F.col("rule_class"))).otherwise(~F.col("is_iri")))
+    right_kind = F.when(wants_literal, _has_datatype(F.col("rule_class"))).otherwise(F.col("is_iri"))
     outsiders = unmatched_rows(
         with_range.where(~wants_literal & F.col("is_iri")),
         members.withColumnRenamed("subject", "object_value"),
@@ -44,7 +44,7 @@ def ontology_violations(triples: DataFrame) -> DataFrame:
     no_number = datatype.isin(XSD_INTEGER, XSD_DECIMAL) & literal_number(F.col("object_value"), datatype).isNull()
     problems = {
         "domain": unmatched_rows(with_domain, members, ["subject", "rule_class"]),
-        "range": wrong_kind.unionByName(outsiders),
+        "range": with_range.where(~right_kind).unionByName(outsiders),
         "bad_number": graph.where(no_number).withColumn("rule_class", datatype),
         "disjoint": _in_both(members, stated(OWL_DISJOINT_WITH, "one", "other")),
     }
@@ -67,6 +67,6 @@ def _has_datatype(wanted: Column) -> Column:
 
 
 def _in_both(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    ordered = pairs.select(F.least("one", "other").alias("object_value"), F.greatest("one", "other").alias("rule_class"))
+    ordered = pairs.select(F.least("one", "other"), F.greatest("one", "other")).toDF("object_value", "rule_class")
     in_lesser = members.withColumnRenamed("rule_class", "object_value").join(ordered, "object_value")
     return matched_rows(in_lesser, members, ["subject", "rule_class"]).withColumn("predicate", F.lit(RDF_TYPE))

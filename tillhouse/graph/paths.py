@@ -63,7 +63,7 @@ def follow_path(triples: DataFrame, path: Path) -> DataFrame:
             case Either(options):
                 return union_all(advance(routes, option) for option in options)
             case Chain([first, *others]):
-                return reduce(lambda so_far, following: advance(shortest(so_far), following), others, advance(routes, first))
+                return reduce(lambda so_far, then: advance(shortest(so_far), then), others, advance(routes, first))
             case Repeat(inner, at_least_once):
                 starts = None if routes is None else stay_at(routes, "end_iri")
                 onward = closure(advance(starts, inner), lambda found: advance(found, inner))

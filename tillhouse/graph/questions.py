@@ -86,7 +86,7 @@ def customers_yet_to_buy(triples: DataFrame, product_class: str, min_revenue: fl
 
 
 def customers_to_contact(triples: DataFrame, customer_class: str, idle_days: float, product_class: str) -> DataFrame:
-    """Members of a class, and customers idle for over ``idle_days``, with their names and purchases if they have any."""
+    """Members of a class and customers idle for over ``idle_days``, with their names and purchases, if any."""
     idle = term_number(F.col("idle"))
     matches = match_patterns(
         triples,

@@ -37,7 +37,8 @@ def metrics_drilldown(spark: SparkSession, feed_dir: str) -> DataFrame:
 def metrics_by_dimension(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The official metrics of active products per country, category, year and part of the week."""
     by = ["customer.country", "product.category", "calendar.year_number", "calendar.is_weekend"]
-    return slicing.query_metrics(open_tables(spark, feed_dir), by=by, where={"product.status": "actif"}, from_feeds=True)
+    active = {"product.status": "actif"}
+    return slicing.query_metrics(open_tables(spark, feed_dir), by=by, where=active, from_feeds=True)
 
 
 def metrics_by_segment(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ def query_metrics(
     groups = [*map(_qualified, by)]
     if from_feeds:
         products = describe(tables["clean_products"].select(*PRICE_COLUMNS), "product_id")
-        orders = describe(routed_orders(tables["clean_orders"], tables["identity_crosswalk"]), "customer_id", "order_day")
+        routed = routed_orders(tables["clean_orders"], tables["identity_crosswalk"])
+        orders = describe(routed, "customer_id", "order_day")
         sales = with_line_measures(tables["clean_order_lines"].join(products, "product_id")).join(orders, "order_id")
         subtotals = _subtotals(describe(sales.withColumns(periods), None), metrics, groups)
     else:

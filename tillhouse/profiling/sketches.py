@@ -38,7 +38,8 @@ def quantile_estimates(
     # The sketch size for a rank error, by the formula that the DataSketches library documents.
     size = math.ceil((2.296 / rank_error) ** (1 / 0.9723))
     ranks = F.lit([percent / 100 for percent in percentiles])
-    estimates = F.when(F.count("value") > 0, F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint("value", size), ranks))
+    sketch = F.kll_sketch_agg_bigint("value", size)
+    estimates = F.when(F.count("value") > 0, F.kll_sketch_get_quantile_bigint(sketch, ranks))
     figures = cells(tables).groupBy("column").agg(F.count("value").alias("value_count"), estimates.alias("estimates"))
     wanted = F.posexplode(F.lit(list(percentiles)).cast("array<bigint>")).alias("position", "quantile_pct")
     return (

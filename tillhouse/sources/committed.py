@@ -116,7 +116,7 @@ class CommittedTable:
         return self._scan(partitions).drop(column)
 
     def read_from(self, first: str) -> DataFrame:
-        """The committed rows from the partition ``first`` on, null aside. Only versioned upserts need the earlier ones."""
+        """The committed rows from the partition ``first`` on, null aside. Only versioned upserts read earlier ones."""
         column = self._commit.partition_column
         later = [partition for partition in self.partitions if first <= partition != NULL_PARTITION]
         rows = self._scan(None if self._commit.version else later)

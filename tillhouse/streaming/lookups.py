@@ -48,7 +48,8 @@ class OrderLookup:
 
     def _store_if_due(self, feeds: FeedFolder, day: date | None) -> None:
         if self._record:
-            behind = [later for later in feeds.feed_days(ORDERS) if str(later) > (self._record["day"] or "")] if day else []
+            delivered = feeds.feed_days(ORDERS) if day else []
+            behind = [later for later in delivered if later.isoformat() > (self._record["day"] or "")]
             if len(behind) < REFILE_AFTER_DAYS:
                 return
         buckets, slot = shuffle_partitions(self._spark), 1 - self._record["slot"] if self._record else 0

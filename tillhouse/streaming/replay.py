@@ -39,7 +39,7 @@ def replay_by_day(
 def replay_unordered(
     session: SparkSession, rows: DataFrame, batches: int, start_job: Callable[..., StreamingQuery]
 ) -> None:
-    """Deliver each row once, in this many ``batches`` and in no particular order. The job is also given a ``trigger``."""
+    """Deliver each row once, in this many ``batches`` and in any order. The job is also given a ``trigger``."""
     outbox, inbox = scratch_path(session, "outbox"), scratch_path(session, "inbox")
     rows.withColumn("batch", F.monotonically_increasing_id() % batches).write.parquet(outbox, partitionBy="batch")
     deliveries = list_names(session, outbox)
