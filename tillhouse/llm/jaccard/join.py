@@ -80,8 +80,10 @@ class _Corpus:
 
     def cells_with_text(self, pairs: DataFrame) -> DataFrame:
         wanted = matched_rows(self.cells, pairs.select(F.explode(F.array("left", "right")).alias("group")), ["group"])
-        anchors = self.texts.withColumnsRenamed({"doc_id": "anchor_id", "text_hash": "anchor_hash"})
-        return self._staged(wanted.join(anchors, ["anchor_id", "anchor_hash"]).select(*Cell._fields, "part", "text"))
+        key = ["anchor_id", "anchor_hash"]
+        # All cells of a large group share one anchor, so they meet only its text, in a join that Spark can split.
+        anchors = matched_rows(self.texts.toDF(*key, "text"), wanted, key).dropDuplicates(key)
+        return self._staged(join_lookup(wanted, anchors, key).select(*Cell._fields, "part", "text"))
 
     def all_tiles(self, pairs: DataFrame) -> DataFrame:
         for side in ("left", "right"):
@@ -113,8 +115,8 @@ def _indexed(docs: DataFrame, similarity: Similarity, counter_bits: int) -> Iter
         with staged(one_per_id) as profiles:
             names = profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"))
             documents = scratch.enter_context(staged(join_lookup(profiles, names, ["digest"], "left")))
-        texts = texts.dropDuplicates(TEXT_KEY)
-        cells = build_cells(texts, documents.where(F.col("doc_id") == F.col("set_id")), similarity, order)
+        sets = documents.where(F.col("doc_id") == F.col("set_id"))
+        cells = build_cells(texts.dropDuplicates(TEXT_KEY), sets, similarity, order)
         documents = documents.withColumn("set_id", F.coalesce("set_id", "doc_id"))
         yield _Corpus(similarity, texts, documents, scratch.enter_context(staged(cells)), scratch)
 
