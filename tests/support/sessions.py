@@ -6,6 +6,16 @@ from tests.support.compare import rows
 from tillhouse.registry import named_queries
 from tillhouse.session import build_session
 
+JAVA_OPTIONS = (
+    # The plans are many and the data is tiny, so the optimizing compiler costs more than it saves.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    # Without its native library, Hadoop starts a process for every file, checksums and markers included.
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+)
+
 
 @cache
 def local_session(scratch_dir):
@@ -14,8 +24,9 @@ def local_session(scratch_dir):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": f"{scratch_dir}/catalog",
         "spark.driver.memory": "2g",
-        # The plans are many and the data is tiny, so the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)
