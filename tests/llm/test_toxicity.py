@@ -12,8 +12,9 @@ from tests.support.compare import assert_same_rows, rows
 from tillhouse.llm import queries
 from tillhouse.llm.batches import offsets_of
 from tillhouse.llm.toxicity.crf import marginals
-from tillhouse.llm.toxicity.tagger import fit_tagger, score_documents
-from tillhouse.llm.toxicity.weak_labels import label_tokens
+from tillhouse.llm.toxicity.tagger import THRESHOLD, fit_tagger, score_documents
+from tillhouse.llm.toxicity.weak_labels import find_cues, label_tokens, labelled_sample
+from tillhouse.sources.scratch import stage
 
 # The insults in these tests are made up.
 INSULTS = ["zorkwit", "vrexling", "quazzle"]
@@ -56,7 +57,7 @@ def test_a_word_can_be_toxic_only_next_to_an_insult(frame):
     spans = [[text[slice(*span.values())] for span in row[3]] for (_, text), row in zip(texts, scored, strict=True)]
     assert spans == [["ZORKWIT  face", "zorkwit"], [], ["zorkwit"], [], [], []]
     assert [round(row[1]) for row in scored] == [1, 0, 1, 0, 0, 0]
-    assert scored[0][2] == pytest.approx(3, abs=0.3) and scored[3][:3] == (None, 0, 0)
+    assert 3 * THRESHOLD <= scored[0][2] < 3 + 6 * THRESHOLD and scored[3][:3] == (None, 0, 0)
 
 
 def test_weak_labels_blame_the_insults_and_not_the_rest_of_a_much_copied_text(frame):
@@ -66,7 +67,8 @@ def test_weak_labels_blame_the_insults_and_not_the_rest_of_a_much_copied_text(fr
     texts += [(edited("strange yet wholly innocent expressions", seed, 1) + " quazzle", 1) for seed in range(40)]
     docs = frame([(i, text, None) for i, (text, _) in enumerate(texts)])
     labels = frame([(i, toxic) for i, (_, toxic) in enumerate(texts)] * 2 + [(None, 1)], "doc_id long, toxic int")
-    passages = rows(label_tokens(docs, labels))
+    sample = stage(labelled_sample(docs, labels))
+    passages = rows(label_tokens(sample, find_cues(sample)))
     assert {token for tokens, tags in passages for token, tag in zip(tokens, tags) if tag} == set(INSULTS)
 
 

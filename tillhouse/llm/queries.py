@@ -11,8 +11,8 @@ from tillhouse.llm.jaccard.shingles import Similarity
 from tillhouse.llm.tables import read_table
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.tokenizing import tokenize
-from tillhouse.llm.toxicity.tagger import THRESHOLD, fit_tagger, score_documents
-from tillhouse.llm.toxicity.weak_labels import label_tokens
+from tillhouse.llm.toxicity.tagger import THRESHOLD, score_documents
+from tillhouse.llm.toxicity.weak_labels import learn_from_documents
 from tillhouse.llm.warc.pages import page_records, resolve_revisits
 from tillhouse.llm.warc.source import read_warc, write_warc
 from tillhouse.sources.scratch import scratch_path, stage
@@ -69,7 +69,7 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's toxicity and toxic spans. The labels of one fifth of the documents are held out."""
     docs = read_table(spark, corpus_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    tagger = fit_tagger(label_tokens(docs, read_table(spark, corpus_dir, "labels").where(~held_out)))
+    tagger = learn_from_documents(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return score_documents(docs, tagger).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), F.to_json("spans").alias("spans")

@@ -14,8 +14,10 @@ TOKEN = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 SEPARATORS_TO_SPACE = bytes(byte if TOKEN.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 OUTER_PUNCTUATION = "«»“”„‘’¡¿…–— "
 
-# Each template is a slice of the token. The stems let one inflection speak for the others.
-TEMPLATES = {"word": (0, None), "stem4": (0, 4), "stem5": (0, 5), "ending": (-3, None)}
+# The templates are the word, its ending and its stems of these lengths. Stems let one inflection speak for the others.
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+ENDING_LENGTH = 3
+N_TEMPLATES = len(STEM_LENGTHS) + 2
 
 
 def split_tokens(texts: pa.Array) -> Words:
@@ -25,17 +27,22 @@ def split_tokens(texts: pa.Array) -> Words:
 def token_features(tokens: pa.Array) -> pa.Array:
     """The features of all tokens by the first template, then by the second, and so on."""
     folded = pc.utf8_lower(pc.utf8_trim(tokens.cast(pa.string()), OUTER_PUNCTUATION))
-    slices = {name: pc.utf8_slice_codeunits(folded, *bounds) for name, bounds in TEMPLATES.items()}
-    return pa.concat_arrays([pc.binary_join_element_wise(name, values, "=") for name, values in slices.items()])
+    lengths = pc.utf8_length(folded)
+
+    def feature(name: str, *bounds: int) -> pa.Array:
+        return pc.binary_join_element_wise(name, pc.utf8_slice_codeunits(folded, *bounds), "=")
+
+    stems = [pc.if_else(pc.greater(lengths, n), feature("stem", 0, n), f"length<={n}") for n in STEM_LENGTHS]
+    return pa.concat_arrays([feature("word", 0), feature("ending", -ENDING_LENGTH), *stems])
 
 
 def numbered_features(words: Words) -> tuple[pa.Array, np.ndarray]:
     """The distinct features, and their numbers with one row per template and one column per token."""
     encoded = token_features(words.vocabulary).dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy().reshape(len(TEMPLATES), -1)[:, words.codes]
+    return encoded.dictionary, encoded.indices.to_numpy().reshape(N_TEMPLATES, -1)[:, words.codes]
 
 
 def find_features(tokens: pa.Array, known: pa.Array) -> np.ndarray:
     """Where each token's features are in ``known``, one row per template; ``len(known)`` where they are not."""
     places = pc.index_in(token_features(tokens), known).fill_null(len(known))
-    return places.to_numpy().reshape(len(TEMPLATES), -1)
+    return places.to_numpy().reshape(N_TEMPLATES, -1)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,8 @@ from tillhouse.llm.toxicity.features import TOKEN, find_features, numbered_featu
 
 THRESHOLD = 0.5
 PASSAGE_TOKENS = 12
-PASSAGES_PER_CLASS = 15_000
+PASSAGES_PER_CLASS = 10_000
+NEWTON_STEPS = 25
 
 SCORES = pa.schema(
     {
@@ -33,8 +34,17 @@ SCORES = pa.schema(
 
 @dataclass(frozen=True)
 class SpanTagger:
+    """The field's ``weights`` for its ``features``, and perhaps a logistic model over :func:`_aggregates`."""
+
     features: pa.Array
     weights: crf.Weights
+    document_weights: np.ndarray | None = None
+
+    def document_scores(self, words: Words, toxic: np.ndarray) -> np.ndarray:
+        aggregates = _aggregates(words, toxic)
+        if self.document_weights is None:
+            return aggregates[:, 0]
+        return _logistic(aggregates @ self.document_weights) * (np.diff(words.offsets) > 0)
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each token is toxic."""
@@ -71,10 +81,33 @@ def fit_tagger(labelled: DataFrame, passages_per_class: int = PASSAGES_PER_CLASS
     return SpanTagger(features, crf.fit(numbers, len(features), flags, words.offsets))
 
 
+def calibrate(tagger: SpanTagger, sample: DataFrame, penalty: float = 0.3) -> SpanTagger:
+    """Learn from a bounded ``sample`` of ``text`` and ``toxic`` how much tagged text makes a document toxic.
+
+    A word can be an insult in one place and harmless in another, so one tagged token need not be enough. Only
+    four numbers per document come to the driver.
+    """
+
+    def aggregate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, "text"):
+            words = split_tokens(batch["text"])
+            inputs = _aggregates(words, tagger.marginals(words))
+            yield pa.record_batch({"inputs": list(inputs), "toxic": batch["toxic"]})
+
+    table = sample.mapInArrow(aggregate, "inputs array<double>, toxic boolean").toArrow()
+    inputs, targets = np.stack(table["inputs"].to_numpy()), table["toxic"].to_numpy()
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(NEWTON_STEPS):
+        scores = _logistic(inputs @ weights)
+        curvature = (inputs.T * scores * (1 - scores)) @ inputs + penalty * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, inputs.T @ (scores - targets) + penalty * weights)
+    return replace(tagger, document_weights=weights)
+
+
 def score_documents(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Tag every token of every ``text``, however long. Returns per row, beside its ``doc_id``:
 
-    - ``score``: the highest marginal of a token, so that length alone never makes a text toxic;
+    - ``score``: the highest marginal of a token or, if the tagger is calibrated, the probability of a toxic text;
     - ``toxic_tokens``: the sum of the marginals, which is the expected number of toxic tokens;
     - ``spans``: the runs of tokens with a marginal of 0.5 or more, as code point offsets (``end`` excluded).
 
@@ -90,13 +123,27 @@ def _score(tagger: SpanTagger, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in bounded_slices(batches, "text"):
         words = split_tokens(batch["text"])
         toxic, owners = tagger.marginals(words), words.owners
-        scores = np.zeros(len(batch))
-        np.maximum.at(scores, owners, toxic)
         spans = [[]] * len(batch)
-        for row in np.flatnonzero(scores >= THRESHOLD):
+        for row in np.unique(owners[toxic >= THRESHOLD]):
             spans[row] = _spans(batch["text"][row].as_py(), toxic[words.offsets[row] : words.offsets[row + 1]])
         expected = np.bincount(owners, toxic, len(batch)).astype(np.float64)
-        yield pa.record_batch([batch["doc_id"], scores, expected, spans], schema=SCORES)
+        yield pa.record_batch([batch["doc_id"], tagger.document_scores(words, toxic), expected, spans], schema=SCORES)
+
+
+def _aggregates(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """Per text: the highest marginal, the amount and the density of toxic tokens, and a constant.
+
+    Marginals are squared, so that the many tiny ones of a long clean text add up to nothing.
+    """
+    lengths, owners = np.diff(words.offsets), words.owners
+    peak, amount = np.zeros(len(lengths)), np.bincount(owners, toxic**2, len(lengths))
+    np.maximum.at(peak, owners, toxic)
+    per_thousand = 1000 * amount / np.maximum(lengths, 1)
+    return np.column_stack([peak, np.log1p(amount), np.log1p(per_thousand), np.ones(len(lengths))])
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
 
 
 def _spans(text: str, toxic: np.ndarray) -> list[dict]:

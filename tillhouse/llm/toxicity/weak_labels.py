@@ -1,6 +1,6 @@
-"""Labelled tokens from labelled documents.
+"""Learning the tagger from labelled documents, by deriving labelled tokens from them.
 
-A *cue* is a token feature that occurs in toxic documents far more often than chance allows, and hardly ever
+A *cue* is a token feature that occurs in toxic documents far more often than chance allows, and seldom
 in clean ones. The tokens that carry a cue in a toxic document are labelled toxic, all others clean.
 """
 
@@ -15,81 +15,130 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import bounded_slices, expand_ranges, offsets_of
+from tillhouse.llm.batches import Words, bounded_slices, expand_ranges, offsets_of
 from tillhouse.llm.shipping import ship_library
 from tillhouse.llm.toxicity.features import find_features, numbered_features, split_tokens
-from tillhouse.llm.toxicity.tagger import PASSAGE_TOKENS, sample_by_class
-from tillhouse.sources.scratch import stage, staged
-
-DOCUMENTS_PER_CLASS = 20_000
-MAX_CUES = 50_000
-MIN_PRECISION = 0.9
+from tillhouse.llm.toxicity.tagger import PASSAGE_TOKENS, SpanTagger, calibrate, fit_tagger, sample_by_class
+from tillhouse.sources.scratch import staged
+
+DOCUMENTS_PER_CLASS = 15_000
+# So many of the strongest features come to the driver in one search; the next search takes up the others.
+MAX_CANDIDATES = 50_000
+# A cue is at least this many times as likely in toxic as in clean text.
+MIN_LIFT = 10
 # Rarer features could never be significant, so they are not tested and do not count as tests.
 MIN_DOCUMENTS = 3
 # A feature is dropped if one stronger cue accompanies it in more than this share of its documents.
-MAX_EXPLAINED = 0.75
+MAX_EXPLAINED = 0.9
+SUSPECT_MARGINAL = 0.1
+
 
+def learn_from_documents(
+    docs: DataFrame, labels: DataFrame, documents_per_class: int = DOCUMENTS_PER_CLASS
+) -> SpanTagger:
+    """Fit and calibrate a tagger on the :func:`labelled_sample`. Without any cue it finds everything clean.
+
+    It is fitted twice: the second time also to the clean passages that the first fit took for suspect.
+    """
+    with staged(labelled_sample(docs, labels, documents_per_class)) as sample:
+        cues, tagger = find_cues(sample), None
+        for _ in range(2):
+            with staged(label_tokens(sample, cues, tagger)) as passages:
+                tagger = fit_tagger(passages)
+            if not len(cues):
+                return tagger
+        return calibrate(tagger, sample)
 
-def label_tokens(docs: DataFrame, labels: DataFrame, documents_per_class: int = DOCUMENTS_PER_CLASS) -> DataFrame:
-    """Passages of ``tokens`` with their ``tags``, from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1).
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, documents_per_class: int = DOCUMENTS_PER_CLASS) -> DataFrame:
+    """The distinct rows of ``text`` and ``toxic``, from ``labels`` with a ``doc_id`` and ``toxic`` as 0 or 1.
 
     At most ``documents_per_class`` toxic and as many clean documents are used, chosen by a hash of their ids;
-    this bounds the broadcast of their ids. Null labels are left out, a document labelled both ways is toxic,
-    and copies of a text count once. Unless both classes occur, no token is toxic.
+    this bounds the broadcast of their ids. Null labels are left out, and a document labelled both ways is toxic.
     """
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     chosen = sample_by_class(verdicts, F.col("toxic"), F.col("doc_id"), documents_per_class)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
-    with staged(texts) as sample:
-        cues = find_cues(sample)
-        drawn = sample.withColumn("draw", F.hash("text"))
-        return stage(drawn.mapInArrow(partial(_passages, cues), "tokens array<string>, tags array<boolean>"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
+
+
+def label_tokens(sample: DataFrame, cues: pa.Array, earlier: SpanTagger | None = None) -> DataFrame:
+    """Passages of ``tokens`` with their ``tags``.
+
+    A toxic text gives those with a cue. A clean one gives one at random, and all that an ``earlier`` tagger suspects.
+    """
+    drawn = sample.withColumn("draw", F.hash("text"))
+    return drawn.mapInArrow(partial(_passages, cues, earlier), "tokens array<string>, tags array<boolean>")
 
 
 def find_cues(sample: DataFrame) -> pa.Array:
-    """The cues among the features of ``text``, given ``toxic``; strongest first."""
+    """The cues among the features of ``text``, given ``toxic``.
+
+    The search is repeated on the toxic documents that no cue explains yet, among which rarer cues stand out.
+    """
     ship_library(sample.sparkSession)
-    candidates = _significant_features(sample)
-    # The harmless words of a much-copied toxic text look like cues too, but always come with the same real one.
-    meetings = sample.where("toxic").mapInArrow(partial(_strongest_companions, candidates), "cue long, strongest long")
+    cues = pa.array([], pa.string())
+    with staged(_feature_counts(sample.where("NOT toxic"), "clean")) as clean:
+        while True:
+            with staged(sample.where("toxic").mapInArrow(partial(_without_cues, cues), sample.schema)) as unexplained:
+                candidates = [] if unexplained.isEmpty() else _significant_features(unexplained, clean)
+                if not len(candidates):
+                    return cues
+                cues = pa.concat_arrays([cues, _independent_features(unexplained, candidates)])
+
+
+def _feature_counts(texts: DataFrame, name: str) -> DataFrame:
+    counts = texts.mapInArrow(_count_features, "feature string, documents long")
+    return counts.groupBy("feature").agg(F.sum("documents").alias(name))
+
+
+def _significant_features(toxic_texts: DataFrame, clean_counts: DataFrame) -> pa.Array:
+    """Strongest first. The level of significance is divided by the number of features tested."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    counts = _feature_counts(toxic_texts, "toxic").join(clean_counts, "feature", "full").fillna(0)
+    with staged(counts.where(toxic + clean >= MIN_DOCUMENTS)) as tested:
+        tests, chance = tested.agg(F.count("*"), F.sum(toxic) / F.sum(toxic + clean)).first()
+        if not tests or not 0 < chance < 1:
+            return pa.array([], pa.string())
+        # The log-likelihood ratio against chance. Its exponential bounds the odds of such counts (Chernoff).
+        evidence = sum(
+            count * F.log(F.greatest(count, F.lit(1)) / ((toxic + clean) * share))
+            for count, share in ((toxic, chance), (clean, 1 - chance))
+        )
+        lifted = toxic / chance >= MIN_LIFT * clean / (1 - chance)
+        significant = tested.where(lifted & (evidence >= math.log(tests)))
+        strongest = significant.orderBy(evidence.desc(), "feature").limit(MAX_CANDIDATES)
+        return strongest.toArrow()["feature"].combine_chunks()
+
+
+def _independent_features(toxic_texts: DataFrame, candidates: pa.Array) -> pa.Array:
+    """The harmless words of a much-copied toxic text look like cues too, but always come with the same real one."""
     independent = (
-        meetings.groupBy("cue", "strongest")
+        toxic_texts.mapInArrow(partial(_strongest_companions, candidates), "cue long, strongest long")
+        .groupBy("cue", "strongest")
         .count()
         .groupBy("cue")
         .agg((F.max(F.expr("IF(strongest = cue, 0, count)")) / F.sum("count")).alias("explained"))
         .where(F.col("explained") <= MAX_EXPLAINED)
     )
-    return candidates.take(independent.toArrow()["cue"].combine_chunks().sort())
+    return candidates.take(independent.toArrow()["cue"].combine_chunks())
 
 
-def _significant_features(sample: DataFrame) -> pa.Array:
-    counts = (
-        sample.mapInArrow(_count_features, "feature string, toxic long, total long")
-        .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
-    )
-    with staged(counts.where(F.col("total") >= MIN_DOCUMENTS)) as tested:
-        tests, chance = tested.agg(F.count("*"), F.sum("toxic") / F.sum("total")).first()
-        if not tests or not 0 < chance < MIN_PRECISION:
-            return pa.array([], pa.string())
-        # The log-likelihood ratio against chance. Its exponential bounds the odds of such counts (Chernoff).
-        toxic, clean = F.col("toxic"), F.col("total") - F.col("toxic")
-        evidence = sum(
-            count * F.log(F.greatest(count, F.lit(1)) / (F.col("total") * share))
-            for count, share in ((toxic, chance), (clean, 1 - chance))
-        )
-        significant = tested.where((toxic >= MIN_PRECISION * F.col("total")) & (evidence >= math.log(tests)))
-        return significant.orderBy(evidence.desc(), "feature").limit(MAX_CUES).toArrow()["feature"].combine_chunks()
+def _without_cues(cues: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_slices(batches, "text"):
+        words = split_tokens(batch["text"])
+        yield batch.filter(np.diff(offsets_of(_carry_cues(words, cues))[words.offsets]) == 0)
+
+
+def _carry_cues(words: Words, cues: pa.Array) -> np.ndarray:
+    return (find_features(words.vocabulary, cues) < len(cues)).any(axis=0)[words.codes]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_slices(batches, "text"):
         words = split_tokens(batch["text"])
         features, numbers = numbered_features(words)
-        documents, found = _distinct_pairs(words.owners, numbers)
-        in_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[documents]
-        toxic, total = (np.bincount(values, minlength=len(features)) for values in (found[in_toxic], found))
-        yield pa.record_batch({"feature": features, "toxic": toxic, "total": total})
+        _, found = _distinct_pairs(words.owners, numbers)
+        yield pa.record_batch({"feature": features, "documents": np.bincount(found, minlength=len(features))})
 
 
 def _strongest_companions(cues: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,18 +150,19 @@ def _strongest_companions(cues: pa.Array, batches: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch({"cue": found, "strongest": found[np.searchsorted(documents, documents)]})
 
 
-def _passages(cues: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages of toxic documents that have a cue, and one passage of each clean document."""
+def _passages(
+    cues: pa.Array, earlier: SpanTagger | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in bounded_slices(batches, "text"):
         words, toxic = split_tokens(batch["text"]), batch["toxic"].to_numpy(zero_copy_only=False)
-        has_cue = (find_features(words.vocabulary, cues) < len(cues)).any(axis=0)
-        tags = has_cue[words.codes] & toxic[words.owners]
+        tags = _carry_cues(words, cues) & toxic[words.owners]
         n_passages = -(-np.diff(words.offsets) // PASSAGE_TOKENS)
         rows, numbers = expand_ranges(np.zeros_like(n_passages), n_passages)
         starts = words.offsets[rows] + numbers * PASSAGE_TOKENS
         ends = np.minimum(starts + PASSAGE_TOKENS, words.offsets[rows + 1])
-        tags_before, drawn = offsets_of(tags), batch["draw"].to_numpy()[rows] % n_passages[rows]
-        wanted = np.where(toxic[rows], tags_before[ends] > tags_before[starts], numbers == drawn)
+        suspects = (earlier.marginals(words) >= SUSPECT_MARGINAL) & ~toxic[words.owners] if earlier else False
+        notable_before, drawn = offsets_of(tags | suspects), batch["draw"].to_numpy()[rows] % n_passages[rows]
+        wanted = (notable_before[ends] > notable_before[starts]) | ~toxic[rows] & (numbers == drawn)
         _, tokens = expand_ranges(starts[wanted], ends[wanted])
         offsets = offsets_of((ends - starts)[wanted]).astype(np.int32)
         columns = {"tokens": words.vocabulary.take(words.codes[tokens]).cast(pa.string()), "tags": tags[tokens]}
