@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ColumnOrName
 
 WHITESPACE = " \t\n\x0b\x0c\r"
-SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM's patterns, \s is exactly those six characters.
+SPACE = r"\s"
+WORD = r"\S+"
 
 
 def or_empty(text: ColumnOrName) -> Column:

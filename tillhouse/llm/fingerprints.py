@@ -38,7 +38,9 @@ def fingerprint_documents(
     ignored, and an empty table gives no rows.
     """
     rows = docs.select(*_numbered(keys), words(F.lower("text")).alias("words"))
-    rows = with_computed(rows, hashes=F.sort_array(F.transform("words", lambda word: F.xxhash64(word))))
+    # Lambda functions are interpreted, together with all around them, so the sort gets a step of its own.
+    rows = with_computed(rows, unsorted=F.transform("words", lambda word: F.xxhash64(word)))
+    rows = with_computed(rows, hashes=F.sort_array("unsorted"))
     hashes, ends = F.col("hashes"), F.col("run_ends")
     rows = with_computed(
         rows, run_ends=F.filter(positions(F.size(hashes)), lambda i: ~hashes[i].eqNullSafe(F.get(hashes, i + 1)))
@@ -102,16 +104,18 @@ def _sample(rows: DataFrame, keys: Sequence[str], samples: int, seed: int) -> Da
 
 
 def _price(salts: random.Random) -> str:
-    """SQL for a term's price in one sample, or null if it cannot be the lowest."""
-    r_bits, c_bits, b_bits = (f"xxhash64(term ^ {salts.getrandbits(63)}L)" for _ in range(3))
+    """SQL for a term's price in one sample, or null if it cannot be the lowest.
 
-    def two_uniforms(bits: str) -> str:
-        """The product of two uniform draws. Its negative logarithm is a draw from Gamma(2, 1)."""
-        return f"((shiftrightunsigned({bits}, 32) + 0.5D) * (({bits} & 4294967295) + 0.5D) * {2.0**-64!r}D)"
-
-    r, c = f"(-ln({two_uniforms(r_bits)}))", f"(-ln({two_uniforms(c_bits)}))"
+    A draw from Gamma(2, 1) is the negative logarithm of a product of two uniform draws. One hash gives the leading
+    16 bits of all four, and those alone rule out most terms.
+    """
+    leading, trailing, b_bits = (f"xxhash64(term ^ {salts.getrandbits(63)}L)" for _ in range(3))
+    high, low = ([f"(shiftright({bits}, {16 * i}) & 65535)" for i in range(4)] for bits in (leading, trailing))
+    uniform = [f"(({high[i]} * 65536D + {low[i]} + 0.5D) * {2.0**-32!r}D)" for i in range(4)]
+    r, c = f"(-ln({uniform[0]} * {uniform[1]}))", f"(-ln({uniform[2]} * {uniform[3]}))"
     b = f"(shiftrightunsigned({b_bits}, 11) * {2.0**-53!r}D)"
     step = f"IF(log_weight = 0, 0L, floor(log_weight / {r} + {b}))"
     # The price is at least c / (S exp(r)), and c is at least 1 - exp(-c). Neither bound needs a logarithm.
-    within_reach = f"{two_uniforms(r_bits)} * (1 - {two_uniforms(c_bits)}) < allowance"
+    least_c = f"({2**32}D - ({high[2]} + 1D) * ({high[3]} + 1D))"
+    within_reach = f"{2.0**-64!r}D * {high[0]} * {high[1]} * {least_c} < allowance"
     return f"IF({within_reach}, {c} * exp({r} * ({b} - {step} - 1)), NULL)"
