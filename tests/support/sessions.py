@@ -12,7 +12,7 @@ JAVA_OPTIONS = (
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
     "-XX:+UseTransparentHugePages",
-    # Without its native library, Hadoop starts a process for every file, checksums and markers included.
+    # Without its native library, Hadoop starts a process for every file, success markers included.
     "-Djdk.lang.Process.launchMechanism=VFORK",
 )
 
@@ -25,7 +25,6 @@ def local_session(scratch_dir):
         "spark.sql.warehouse.dir": f"{scratch_dir}/catalog",
         "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.buffer.pageSize": "1m",
     }
