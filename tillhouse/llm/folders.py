@@ -16,7 +16,7 @@ from tillhouse.sources.files import locate
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that the driver and all executors can reach, named by a local path or a URI."""
+    """A folder that every machine of the cluster can reach, named by a local path or a URI."""
 
     uri: str
 

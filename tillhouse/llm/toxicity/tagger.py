@@ -62,7 +62,7 @@ def fit_tagger(labelled: DataFrame, passages_per_class: int = PASSAGES_PER_CLASS
     """Fit to rows of ``tokens`` (strings) and their ``tags`` (true for toxic).
 
     The rows are cut into passages of ``PASSAGE_TOKENS``. At most ``passages_per_class`` with a toxic token and as
-    many without go to the driver, which bounds the model too. A null token is empty and a null tag clean; a row
+    many without are collected, which bounds the model too. A null token is empty and a null tag clean; a row
     whose two arrays differ in length is left out. With no toxic token, the tagger finds everything clean.
     """
     starts = F.sequence(F.lit(1), F.size("tokens"), F.lit(PASSAGE_TOKENS))
@@ -85,7 +85,7 @@ def calibrate(tagger: SpanTagger, sample: DataFrame, penalty: float = 0.3) -> Sp
     """Learn from a bounded ``sample`` of ``text`` and ``toxic`` how much tagged text makes a document toxic.
 
     A word can be an insult in one place and harmless in another, so one tagged token need not be enough. Only
-    four numbers per document come to the driver.
+    four numbers per document are collected.
     """
 
     def aggregate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from tillhouse.llm.toxicity.tagger import PASSAGE_TOKENS, SpanTagger, calibrate,
 from tillhouse.sources.scratch import staged
 
 DOCUMENTS_PER_CLASS = 15_000
-# So many of the strongest features come to the driver in one search; the next search takes up the others.
+# So many of the strongest features are collected in one search; the next search takes up the others.
 MAX_CANDIDATES = 50_000
 # A cue is at least this many times as likely in toxic as in clean text.
 MIN_LIFT = 10
