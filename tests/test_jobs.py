@@ -38,15 +38,15 @@ def test_a_later_day_reads_neither_the_first_export_nor_old_months(shop, warehou
     expected = expected_rows("load_sales_incremental", shop.path)
     for day in (None, DAY_1):
         load_fact(SALES, Tables(shop, day), warehouse)
-    stored, staged, order_files = Path(warehouse.path.removeprefix("file:")), recent.staged, []
+    stored, stage, read_files = Path(warehouse.path.removeprefix("file:")), recent.stage, []
     old = [*stored.glob("fact_sales/*/*=2024-0[12]/*.parquet"), *stored.glob("_state/*/*/*lines.2024-0[12]/*.parquet")]
     contents = {file: file.read_bytes() for file in [*old, *Path(shop.path).glob("raw_*")]}
     assert len(old) == 4
     for file in contents:
         file.write_text("made unreadable for this test")
-    monkeypatch.setattr(recent, "staged", lambda orders: order_files.extend(orders.inputFiles()) or staged(orders))
+    monkeypatch.setattr(recent, "stage", lambda table: read_files.extend(table.inputFiles()) or stage(table))
     load_fact(SALES, Tables(shop, DAY_2), warehouse)
-    assert {Path(file).parent.name for file in order_files} == {"shelf=orders.2024-03", Path(shop.path).name}
+    assert {Path(file).parent.name for file in read_files} == {"shelf=orders.2024-03", Path(shop.path).name}
     for file, content in contents.items():
         file.write_bytes(content)
     assert_same_rows(rows(warehouse["fact_sales"]), expected)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +13,7 @@ from tillhouse.catalog import Tables
 from tillhouse.operators.incremental import latest_time, within_lookback
 from tillhouse.operators.joins import drop_null_keys
 from tillhouse.plans.recent import FiledFeeds
+from tillhouse.session import run_concurrently
 from tillhouse.sources.committed import NULL_PARTITION, CommittedTable, by_month
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PAYMENTS, PRODUCTS, Feed, FeedFolder
 from tillhouse.sources.warehouse import Warehouse
@@ -53,9 +56,15 @@ def load_fact(
     The run fails before the table is touched if its columns are not the stored ones.
     """
     table, filed = warehouse.committed(fact.name, BY_ORDER_MONTH), FiledFeeds(warehouse, fact.feeds[-1])
-    if full_refresh or not table.exists:
-        filed.discard()
+
+    def build() -> None:
         table.replace(tables.derive(fact.name), day=tables.day)
+
+    if full_refresh:
+        filed.discard()
+        build()
+    elif not table.exists:
+        run_concurrently(warehouse.spark, call, [build, partial(filed.file, tables.feeds, tables.day)])
     elif not table.has_day(tables.day):
         latest = _latest_order(table)
         first_month = (latest - lookback).isoformat()[:7] if latest else ""
