@@ -18,11 +18,12 @@ from tillhouse.llm.chat.arguments import argument_problems
 from tillhouse.llm.columns import let, positions, with_computed
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
-from tillhouse.sources.scratch import staged
+from tillhouse.sources.scratch import stage
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 PART_EVENTS = 1024
 CALL_KEY = ["conv_id", "call_id"]
+EVENT_KEY = ["conv_id", "place"]
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -38,28 +39,11 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     ordinary conversation id and the earliest turn, but never links. Messages of one turn are ordered by a hash of
     their contents; a row repeated whole counts once. Other columns are ignored, and no messages give no rows.
     """
-    with staged(_events(_distinct_messages(messages), tools)) as events:
-        first = {kind: F.min(F.when(F.col("kind") == kind, F.struct("place", "name"))) for kind in ("call", "result")}
-        directory = (
-            events.where(F.isnotnull("call_id"))
-            .groupBy(*CALL_KEY)
-            .agg(first["call"].alias("call"), first["result"].alias("result"))
-            .hint("shuffle_hash")
-        )
-        linked = join_lookup(events, directory, CALL_KEY, "left", nulls_match=True)
-        linked = join_lookup(linked, _unmet(events, directory), ["conv_id", "place"], "left", nulls_match=True)
-        placed = linked.select(
-            *CALL_KEY,
-            "kind",
-            "place",
-            F.coalesce(F.when(F.col("kind") == "result", F.col("call.place")), "place").alias("anchor"),
-            F.coalesce("json", _result_json()).alias("json"),
-            F.concat("problems", _link_problems()).alias("problems"),
-            F.lit(1).alias("events"),
-        )
-        ordered = running_totals(placed, ["conv_id"], ["anchor", F.col("kind") == "result", "place"], ["events"])
-    position = F.col("events_before").alias("position")
-    return ordered.select("conv_id", position, "place.turn", "kind", "call_id", "json", "problems")
+    events = stage(_events(_distinct_messages(messages), tools))
+    ordered = _in_training_order(events.drop("json", "output"))
+    whole = join_lookup(events.select(*EVENT_KEY, "json", "output"), ordered, EVENT_KEY, nulls_match=True)
+    text = F.coalesce("json", _result_json()).alias("json")
+    return whole.select("conv_id", "position", "place.turn", "kind", "call_id", text, "problems")
 
 
 def serialise_conversations(events: DataFrame, part_events: int = PART_EVENTS) -> DataFrame:
@@ -136,6 +120,29 @@ def _topological_order(calls: Column) -> Column:
     return F.aggregate(calls, start, next_layer, lambda state: state["done"])
 
 
+def _in_training_order(events: DataFrame) -> DataFrame:
+    """Link and number the events. They come without their texts, which are spared these shuffles."""
+    first = {kind: F.min(F.when(F.col("kind") == kind, F.struct("place", "name"))) for kind in ("call", "result")}
+    directory = (
+        events.where(F.isnotnull("call_id"))
+        .groupBy(*CALL_KEY)
+        .agg(first["call"].alias("call"), first["result"].alias("result"))
+        .hint("shuffle_hash")
+    )
+    linked = join_lookup(events, directory, CALL_KEY, "left", nulls_match=True)
+    placed = join_lookup(linked, _unmet(events, directory), EVENT_KEY, "left", nulls_match=True).select(
+        *CALL_KEY,
+        "kind",
+        "place",
+        "call.name",
+        F.coalesce(F.when(F.col("kind") == "result", F.col("call.place")), "place").alias("anchor"),
+        F.concat("problems", _link_problems()).alias("problems"),
+        F.lit(1).alias("events"),
+    )
+    ordered = running_totals(placed, ["conv_id"], ["anchor", F.col("kind") == "result", "place"], ["events"])
+    return ordered.withColumnRenamed("events_before", "position")
+
+
 def _unmet(events: DataFrame, directory: DataFrame) -> DataFrame:
     """The calls that depend on a call that is never made, or only in a later message."""
     needs = events.select("conv_id", "place", F.explode("depends_on").alias("call_id"))
@@ -162,7 +169,7 @@ def _flags(**conditions: Column) -> Column:
 def _result_json() -> Column:
     return _json(
         F.col("output").alias("content"),
-        "call.name",
+        "name",
         F.lit("tool").alias("role"),
         F.col("call_id").alias("tool_call_id"),
     )
