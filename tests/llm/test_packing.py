@@ -2,12 +2,14 @@ import random
 from collections import defaultdict
 from itertools import accumulate
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tests.llm.corpus import prose, table_rows, with_clashes
 from tests.support.compare import assert_same_rows, rows
-from tillhouse.llm import packing, queries
+from tillhouse.llm import packing, queries, repeats
 from tillhouse.llm.packing import best_fit, fill_sequences, pack_documents, packing_summary
 from tillhouse.llm.tokenizing import tokenize
 
@@ -59,7 +61,7 @@ def test_every_text_is_placed_whole(spark, corpus_dir):
 
 
 def test_a_much_repeated_row_is_spread_over_shards_with_little_padding(frame, monkeypatch):
-    monkeypatch.setattr(packing, "COPY_BLOCK", 70)
+    monkeypatch.setattr(repeats, "BLOCK_ROWS", 70)
     draw = random.Random(1)
     sizes = [(i, draw.randint(1, 70)) for i in range(1000)] + [(7, 5)] * 500 + [(None, 3), (None, 3)]
     table = with_clashes(frame([*sizes, (1, None), (2, 0), (3, -1)], "doc_id long, n_tokens long"), "shard", "copy")
@@ -79,3 +81,19 @@ def test_filled_sequences_hold_the_tokens_of_their_documents(frame):
         for doc_id, start, end in zip(doc_ids, starts, [*starts[1:], used]):
             found[doc_id] += ids[start:end]
     assert found == dict(rows(tokens, "doc_id", "ids"))
+
+
+def test_rows_with_null_shared_or_repeated_ids_each_fill_their_place_once(frame):
+    documents = [(None, [1, 2, 3]), (None, [4, 5, 6]), (1, [7, 8]), (1, [7, 8]), (1, [9, 10]), (1, [7]), (0, [11] * 3)]
+    table = [(doc_id, ids, len(ids or [])) for doc_id, ids in [*documents, (2, []), (3, None)]]
+    tokens = with_clashes(frame(table, "doc_id long, ids array<int>, n_tokens long"), "row", "copy", "doc_tokens")
+    placements = with_clashes(pack_documents(tokens, COSTS), "row", "ids")
+    found = [
+        (doc_id, ids[start:end])
+        for _, used, ids, doc_ids, starts in rows(fill_sequences(placements, tokens))
+        for doc_id, start, end in zip(doc_ids, starts, [*starts[1:], used])
+    ]
+    assert sorted(found, key=repr) == sorted(documents, key=repr)
+    assert rows(fill_sequences(placements.limit(0), tokens.limit(0))) == []
+    with pytest.raises(SparkRuntimeException, match="no tokens for document 0 of size 3"):
+        fill_sequences(placements, tokens.where("doc_id IS DISTINCT FROM 0")).collect()

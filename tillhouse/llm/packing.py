@@ -22,17 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import positions
+from tillhouse.llm.repeats import repeat_rows
 from tillhouse.llm.shipping import ship_library
-from tillhouse.sources.scratch import stage_and_measure
+from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.ranking import running_totals
+from tillhouse.sources.scratch import stage, stage_and_measure
 
 SHARD_PIECES = 50_000
-# The most copies of one document that a single task numbers.
-COPY_BLOCK = 10_000
-
-PLACEMENTS = (
-    "doc_id long, doc_tokens long, copy long, token_start long, n_tokens long, "
-    "sequence_id long, sequence_length long, sequence_start long"
-)
+DOCUMENT_KEY = ["doc_id", "doc_tokens"]
+PLACEMENT = [*DOCUMENT_KEY, "copy", "token_start", "n_tokens", "sequence_id", "sequence_length", "sequence_start"]
 
 
 def training_costs(lengths: Iterable[int], overhead: float = 128, attention_span: float = 32_768) -> dict[int, float]:
@@ -85,7 +83,8 @@ def pack_documents(
 
     pieces = _pieces(documents, longest)
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_shards)).cast("int"))
-    return dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack_shard, PLACEMENTS)
+    schema = ", ".join(f"{name} long" for name in PLACEMENT)
+    return dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack_shard, schema)
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,14 +126,16 @@ def packing_summary(placements: DataFrame) -> DataFrame:
 def fill_sequences(placements: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
     """The sequences themselves: padded ``ids``, with the ``doc_ids`` and ``starts`` of their pieces.
 
-    ``tokens`` has one row of ``ids`` per ``doc_id``.
+    ``tokens`` has the rows that were packed, with ``doc_id`` and ``ids``. Null is an ordinary id. Rows that agree in
+    id and size take the copies in the order of their hashes, so each lands once, whether or not they differ. Rows
+    without a placement and other columns are ignored. A placement without tokens would leave a hole and is an error.
     """
-    ranges = F.struct("sequence_id", "sequence_length", "sequence_start", "token_start", "n_tokens").alias("at")
-    located = placements.select("doc_id", ranges).join(tokens.select("doc_id", "ids"), "doc_id")
-    ids = F.slice("ids", (F.col("at.token_start") + 1).cast("int"), F.col("at.n_tokens").cast("int"))
-    sequences = located.groupBy("at.sequence_id", "at.sequence_length").agg(
-        F.sort_array(F.collect_list(F.struct("at.sequence_start", "doc_id", ids.alias("ids")))).alias("pieces"),
-        F.sum("at.n_tokens").alias("n_tokens"),
+    unknown = F.raise_error(F.format_string("no tokens for document %d of size %d", *DOCUMENT_KEY))
+    ids = F.slice(F.coalesce("ids", unknown), (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    located = _with_ids(placements, tokens)
+    sequences = located.groupBy("sequence_id", "sequence_length").agg(
+        F.sort_array(F.collect_list(F.struct("sequence_start", "doc_id", ids.alias("ids")))).alias("pieces"),
+        F.sum("n_tokens").alias("n_tokens"),
     )
     padding = F.array_repeat(F.lit(pad_id), (F.col("sequence_length") - F.col("n_tokens")).cast("int"))
     return sequences.select(
@@ -146,11 +147,20 @@ def fill_sequences(placements: DataFrame, tokens: DataFrame, pad_id: int = 0) ->
     )
 
 
+def _with_ids(placements: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The copies are numbered without their tokens. Those are fetched by a row number, which staging makes stable."""
+    key = F.col("doc_id").cast("bigint"), F.array_size("ids").cast("bigint").alias("doc_tokens")
+    rows = stage(
+        tokens.select(*key, F.xxhash64("ids").alias("ids_hash"), F.monotonically_increasing_id().alias("row"), "ids")
+    )
+    counted = running_totals(rows.drop("ids").withColumn("rows", F.lit(1)), DOCUMENT_KEY, ["ids_hash", "row"], ["rows"])
+    copies = counted.select(*DOCUMENT_KEY, F.col("rows_before").alias("copy"), "row")
+    numbered = join_lookup(placements.select(*PLACEMENT), copies, [*DOCUMENT_KEY, "copy"], "left", nulls_match=True)
+    return numbered.join(rows.select("row", "ids"), "row", "left")
+
+
 def _pieces(documents: DataFrame, longest: int) -> DataFrame:
-    blocks = documents.select("*", F.explode(positions(F.ceil(F.col("copies") / COPY_BLOCK))).alias("block"))
-    first_copy = F.col("block") * COPY_BLOCK
-    numbers = F.sequence(first_copy, F.least(first_copy + COPY_BLOCK, "copies") - 1)
-    copies = blocks.repartition("doc_id", "doc_tokens", "block").select("*", F.explode(numbers).alias("copy"))
+    copies = repeat_rows(documents, F.col("copies"), "copy")
     start = F.col("piece") * longest
     return copies.select("*", F.explode(positions(F.col("pieces"))).alias("piece")).select(
         "doc_id",
