@@ -3,6 +3,7 @@ import random
 
 import pytest
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from tests.llm.corpus import physical_plan, with_clashes
@@ -84,3 +85,9 @@ def test_pages_survive_a_round_trip_and_later_filters_do_not_leak_into_the_scan(
     responses = read_warc(spark, str(tmp_path), "record_type = 'response' AND page_id > 2", ["record_type", "page_id"])
     assert rows(responses) == [("response", 4)]
     assert "response" not in physical_plan(responses), "Spark should have left the condition to the source"
+
+
+def test_a_condition_may_name_columns_that_are_not_returned(spark, tmp_path):
+    (tmp_path / "crawl.warc").write_bytes(b"".join(FOREIGN))
+    for where in ("HTTP_STATUS = 404", F.col("target_uri").startswith("https")):
+        assert rows(read_warc(spark, str(tmp_path), where, ["payload"])) == [(b"gone",)]

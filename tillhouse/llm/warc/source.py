@@ -6,6 +6,7 @@ import heapq
 import io
 import math
 import operator
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -79,10 +80,13 @@ def read_warc(
     """The records of a ``.warc`` or ``.warc.gz`` file, or of all such files below a folder, that meet ``where``.
 
     Conditions on header columns are decided before a record's block is decoded, and without ``payload`` among the
-    ``columns`` no payload is. An absent header is null; a folder without archives gives no rows. A damaged file
-    is an error, or with ``skip_damaged`` ends at the damage.
+    ``columns`` or in ``where`` no payload is. An absent header is null; a folder without archives gives no rows. A
+    damaged file is an error, or with ``skip_damaged`` ends at the damage.
     """
-    reader = _register(spark).read.format("warc").schema(", ".join(f"{name} {COLUMNS[name]}" for name in columns))
+    # Spark does not prune the columns of a Python source, so it is asked only for those that may be needed.
+    mentioned = [name for name in re.findall(r"\w+", str(where).lower()) if name in COLUMNS]
+    needed = dict.fromkeys([*columns, *mentioned])
+    reader = _register(spark).read.format("warc").schema(", ".join(f"{name} {COLUMNS[name]}" for name in needed))
     records = reader.load(
         Folder.qualified(spark, path).uri,
         pushdown=True,
@@ -91,7 +95,7 @@ def read_warc(
     )
     # Spark 4.1 keeps the filters last pushed into a Python source for all later scans of the same DataFrame.
     # No filter moves below a nondeterministic one, so the source gets ``where`` and nothing else.
-    return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0)
+    return (records if where is None else records.where(where)).where(F.spark_partition_id() >= 0).select(*columns)
 
 
 def write_warc(records: DataFrame, path: str, *, compress: bool = True, file_bytes: int = FILE_BYTES) -> None:
