@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm.corpus import prose, table_rows, with_clashes, words_of
 from tests.support.compare import assert_same_rows, rows
-from tillhouse.llm import queries
+from tillhouse.llm import queries, repeats
 from tillhouse.llm.mixing import fixed_weights, mix_documents, plan_mix
 
 
@@ -59,3 +59,12 @@ def test_the_mixed_rows_hold_exactly_the_budget(frame):
         assert any((i, origin) == (doc_id, source) and whole.startswith(text) for i, whole, origin in docs)
         words[source] += len(words_of(text))
     assert words == {"large": 126, None: 42}
+
+
+def test_every_copy_of_a_repeated_row_is_planned_within_its_own_epochs(frame, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_ROWS", 4)
+    docs, recipe = frame([(1, "a b c d", "hot")] * 9), {"share": 1.5, "max_epochs": 2}
+    plan = plan_mix(docs, fixed_weights({"hot": 1}), **recipe)
+    assert sorted(rows(plan, "copy", "taken")) == list(enumerate([8, 8, 8, 8, 6, 4, 4, 4, 4]))
+    mixed = mix_documents(docs, fixed_weights({"hot": 1}), **recipe)
+    assert Counter(rows(mixed, "text")) == {("a b c d",): 13, ("a b",): 1}

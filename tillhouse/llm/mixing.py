@@ -12,7 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import SPACE, WORD, content_hash, positions, word_count
+from tillhouse.llm.columns import SPACE, WORD, content_hash, word_count
+from tillhouse.llm.repeats import repeat_rows
 from tillhouse.operators.frames import declared_rows
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
@@ -65,26 +66,19 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
 def plan_mix(
     docs: DataFrame, weights: Weights, *, share: float = 1.0, max_epochs: float = 4.0, seed: int = 0
 ) -> DataFrame:
-    """How many words the mix takes from each document.
+    """How many words the mix takes from each row of ``docs``.
 
-    Returns ``doc_id``, ``source``, ``key``, ``copies``, ``size`` (words), the source's ``source_size`` and
-    ``target``, and ``taken``, which counts repeats. A source's taken words add up to its target, rounded.
-    The result depends on the rows and the ``seed`` alone.
+    Returns ``doc_id``, ``source``, ``copy``, ``size`` (words), the source's ``source_size`` and ``target``, and
+    ``taken``, which counts repeats. A source's taken words add up to its target, rounded. The result depends
+    on the rows and the ``seed`` alone.
 
     Null is a source of its own and an ordinary id. Null and empty texts have size 0 and give nothing; long
-    texts are counted whole. Rows that agree in id, source and text become one row with their number in
-    ``copies``, and weigh that many times. Other columns are ignored. An empty table gives no rows.
+    texts are counted whole. Rows that agree in id, source and text all count; they are numbered by ``copy`` and
+    taken one after the other. Other columns are ignored. An empty table gives no rows.
     """
-    sizes = docs.select("doc_id", "source", _random_key(seed).alias("key"), word_count("text").alias("size"))
-    distinct = sizes.groupBy(*sizes.columns).agg(F.count("*").alias("copies"))
-    with staged(distinct.withColumn("words", F.col("size") * F.col("copies"))) as units:
-        sources = stage(weights(stage(units.groupBy("source").agg(F.sum("words").alias("source_size")))))
-        ordered = running_totals(units, ["source"], ["key", "doc_id"], ["words"])
-    planned = join_lookup(ordered, source_targets(sources, share, max_epochs), ["source"], nulls_match=True)
-    budget, epoch_words = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
-    last_epoch = F.least(F.greatest(budget % epoch_words - F.col("words_before"), F.lit(0)), "words")
-    taken = F.call_function("div", budget, epoch_words) * F.col("words") + last_epoch
-    return planned.select("doc_id", "source", "key", "copies", "size", "source_size", "target", taken.alias("taken"))
+    copies = repeat_rows(_cut_sources(docs, weights, share, max_epochs, seed), F.col("copies"), "copy")
+    taken = _taken(F.col("size"), F.col("words_left") - F.col("copy") * F.col("size"))
+    return copies.select("doc_id", "source", "copy", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix_documents(
@@ -92,19 +86,41 @@ def mix_documents(
 ) -> DataFrame:
     """The mix of :func:`plan_mix` itself: each row of ``docs``, with all columns, as often as it is taken.
 
-    In each source at most one row is cut short, after the word that exhausts the budget.
+    In each source at most one row is cut short, after the word that exhausts the budget. Rows that agree in id,
+    source and text all come back with the other columns of one of them.
     """
-    plan = plan_mix(docs, weights, share=share, max_epochs=max_epochs, seed=seed).where(F.col("taken") > 0)
+    cuts = _cut_sources(docs, weights, share, max_epochs, seed)
+    plan = cuts.withColumn("taken", _taken(F.col("words"), F.col("words_left"))).where(F.col("taken") > 0)
     # The key tells a null id from 0. Keys without nulls let the join reuse the shuffle that drops repeats.
     number = F.coalesce("doc_id", F.lit(0)).alias("number")
     rows = docs.select(F.struct("*").alias("row"), number, _random_key(seed).alias("key"))
     chosen = rows.dropDuplicates(["number", "key"]).join(plan.select(number, "key", "size", "taken"), ["number", "key"])
-    repeats = chosen.select("*", F.explode(positions(F.ceil(F.col("taken") / F.col("size")))).alias("repeat"))
+    repeats = repeat_rows(chosen, F.ceil(F.try_divide("taken", "size")), "repeat")
     left, text = F.col("taken") - F.col("repeat") * F.col("size"), F.col("row.text")
     cut = F.col("row").withField("text", F.when(left < F.col("size"), _first_words(text, left)).otherwise(text))
     return repeats.select(cut.alias("row")).select("row.*")
 
 
+def _cut_sources(docs: DataFrame, weights: Weights, share: float, max_epochs: float, seed: int) -> DataFrame:
+    """One row per distinct document, with its ``copies`` and their ``words``.
+
+    Its source takes whole ``epochs`` and then a last one, which has ``words_left`` when it reaches the document.
+    """
+    sizes = docs.select("doc_id", "source", _random_key(seed).alias("key"), word_count("text").alias("size"))
+    distinct = sizes.groupBy(*sizes.columns).agg(F.count("*").alias("copies"))
+    with staged(distinct.withColumn("words", F.col("size") * F.col("copies"))) as units:
+        sources = stage(weights(stage(units.groupBy("source").agg(F.sum("words").alias("source_size")))))
+        ordered = running_totals(units, ["source"], ["key", "doc_id"], ["words"])
+    planned = join_lookup(ordered, source_targets(sources, share, max_epochs), ["source"], nulls_match=True)
+    budget, epoch_words = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
+    epochs, words_left = F.call_function("div", budget, epoch_words), budget % epoch_words - F.col("words_before")
+    return planned.withColumns({"epochs": epochs, "words_left": words_left})
+
+
+def _taken(words: Column, words_left: Column) -> Column:
+    return F.col("epochs") * words + F.least(F.greatest(words_left, F.lit(0)), words)
+
+
 def _random_key(seed: int) -> Column:
     return content_hash(F.lit(seed), "doc_id", "source", "text")
 
