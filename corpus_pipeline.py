@@ -6,18 +6,25 @@ also unknown ones, and keep ``n_chars`` true. The operators' own documentation h
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.boilerplate import remove_boilerplate
 from tillhouse.llm.jaccard.join import NEAR_DUPLICATE, drop_near_duplicates
 from tillhouse.llm.mixing import mix_documents
-from tillhouse.llm.packing import pack_documents
+from tillhouse.llm.packing import fill_sequences, pack_documents, packing_summary
 from tillhouse.llm.quality import WEB_POLICY, filter_documents
 from tillhouse.llm.queries import MIX_RECIPE
 from tillhouse.llm.tables import read_table
 from tillhouse.llm.tokenizing import tokenize
+from tillhouse.session import build_session
 from tillhouse.sources.scratch import release, stage
+from tillhouse.sources.warehouse import Warehouse
+
+SEQUENCES = "sequences"
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +71,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_training_data(spark: SparkSession, corpus_dir: str, output_dir: str, pad_id: int = 0) -> Warehouse:
+    """Keep each stage's table under its name in ``output_dir``, and the padded token ids as ``sequences``.
+
+    A table appears only once it is complete, and one that is there is never written again. So a stopped job goes on
+    where it was, and another corpus needs another folder.
+    """
+    output = Warehouse(spark, output_dir)
+    docs = read_table(spark, corpus_dir, "documents")
+    for name, apply in STAGES:
+        docs = output[name] if name in output else output.store(name, apply(spark, docs, corpus_dir))
+    if SEQUENCES not in output:
+        output.replace(SEQUENCES, fill_sequences(output["best_fit_packing"], tokenize(output["source_mix"]), pad_id))
+    return output
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables; those already there are kept")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token that fills up a sequence")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    args = parser.parse_args(argv)
+    output = write_training_data(build_session(args.master), args.corpus, args.output, args.pad_id)
+    for name in [*dict(STAGES), SEQUENCES]:
+        print(f"{name}: {output[name].count()} rows")
+    packing_summary(output["best_fit_packing"]).orderBy("sequence_length").show()
+
+
 def _with_true_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
