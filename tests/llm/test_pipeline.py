@@ -1,8 +1,11 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import edited, prose, with_clashes, words_of
-from tests.support.compare import rows
+from tests.support.compare import column, rows
+from tillhouse.llm.tokenizing import tokenize
 from tillhouse.sources.scratch import stage
 
 
@@ -35,3 +38,18 @@ def test_the_sample_corpus_is_packed_with_little_padding(spark, sample_dir):
     pieces = rows(corpus_pipeline.run(spark, sample_dir), "sequence_id", "sequence_length", "n_tokens")
     places = sum({sequence: length for sequence, length, _ in pieces}.values())
     assert 0.9 * places < sum(size for *_, size in pieces) <= places
+
+
+def test_a_stopped_job_goes_on_and_its_sequences_hold_every_mixed_token(spark, sample_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    stages = corpus_pipeline.STAGES
+    stopped = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopped[2:])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.write_training_data(spark, sample_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopped[:2] + stages[2:])
+    output = corpus_pipeline.write_training_data(spark, sample_dir, str(tmp_path), pad_id=-1)
+    packed = Counter(token for ids in column(output["sequences"], "ids") for token in ids if token != -1)
+    assert packed and packed == Counter(token for ids in column(tokenize(output["source_mix"]), "ids") for token in ids)
