@@ -13,6 +13,9 @@ log = logging.getLogger(__name__)
 
 TRIPLE_SCHEMA = "subject string, predicate string, object_value string, is_iri boolean, datatype string, lang string"
 
+# A gzipped file is read by one task, so the files are kept short.
+LINES_PER_FILE = 1_000_000
+
 _GAP = r"[ \t]*+"
 _IRI = r'<[^ \t"<>]++>'
 _LITERAL = rf'"(?:[^"\\]++|\\["\\nrt]|\\u\p{{XDigit}}{{4}}|\\U\p{{XDigit}}{{8}})*+"(?:\^\^{_IRI}|@[A-Za-z0-9-]++)?'
@@ -26,10 +29,14 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return lines.select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
-def write_lines(lines: DataFrame, path: str) -> int:
-    """Write ``line_text`` as text files in place of the folder's earlier content; reports how many lines."""
+def write_lines(lines: DataFrame, path: str, compression: str = "gzip") -> int:
+    """Write ``line_text`` as text files in place of the folder's earlier content; reports how many lines.
+
+    Every line repeats its subject and predicate, so the files are gzipped unless ``compression`` is ``"none"``.
+    """
     written = Observation()
-    lines.select("line_text").observe(written, F.count("*").alias("lines")).write.mode("overwrite").text(path)
+    writer = lines.select("line_text").observe(written, F.count("*").alias("lines")).write.mode("overwrite")
+    writer.option("maxRecordsPerFile", LINES_PER_FILE).option("zlib.compress.level", "THREE").text(path, compression)
     log.info("%s: %d lines written", path, written.get["lines"])
     return written.get["lines"]
 
