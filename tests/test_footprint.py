@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows
+from tests.support.feeds import DAY_1, DAY_2
+from tillhouse.catalog import Tables
+from tillhouse.operators import joins
 from tillhouse.sources import ntriples
+from tillhouse.vault.changes import changed_inputs
+from tillhouse.vault.history import load_vault
 
 
 @pytest.fixture
@@ -34,3 +39,26 @@ def test_graph_files_are_small_and_many(spark, tmp_path, monkeypatch):
     stored = ntriples.read_lines(spark, str(tmp_path / "graph"))
     assert len(stored.inputFiles()) == 3 and bytes_of(stored) < 6000 * 7
     assert_same_rows(rows(stored, "line_text"), rows(lines))
+
+
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_sifting_loses_no_row_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    table = spark.range(2000).selectExpr("nullif(id, 0) AS id")
+    few = spark.range(0, 2000, 50).selectExpr("int(nullif(id, 0)) AS id")
+    maybe, rest = map(rows, joins.sift(table, few, ["id"]))
+    assert_same_rows(maybe + rest, rows(table))
+    assert set(rows(few)) <= set(maybe) and (words == 1 or len(maybe) < 50)
+
+
+def test_a_later_vault_load_looks_only_at_what_can_have_changed(shop):
+    with changed_inputs(Tables(shop, DAY_2), DAY_1) as inputs:
+        assert rows(inputs["link_sale"]["clean_order_lines"], "line_id") == [(6,)]
+        assert_same_rows(rows(inputs["sat_sale"]["clean_order_lines"], "line_id"), zip([1, 2, 4, 5, 6]))
+        assert_same_rows(rows(inputs["sat_payment"]["clean_payments"], "payment_id"), zip([2, 3, 4]))
+
+
+def test_the_vault_takes_in_rows_added_to_a_delivery_that_it_has_loaded(make_feeds, shop, warehouse):
+    load_vault(Tables(make_feeds()), warehouse)
+    load_vault(Tables(shop, DAY_1), warehouse)
+    assert_same_rows(rows(warehouse["vault_link_sale"], "line_id"), zip([1, 2, 3, 4, 5]))
