@@ -11,6 +11,8 @@ from tests.support.compare import assert_same_rows, rows
 from tests.support.feeds import DAY_1, DAY_2
 from tillhouse.catalog import Tables
 from tillhouse.operators import joins
+from tillhouse.plans import daily
+from tillhouse.session import default_settings
 from tillhouse.sources import ntriples
 from tillhouse.vault.changes import changed_inputs
 from tillhouse.vault.history import load_vault
@@ -62,3 +64,32 @@ def test_the_vault_takes_in_rows_added_to_a_delivery_that_it_has_loaded(make_fee
     load_vault(Tables(make_feeds()), warehouse)
     load_vault(Tables(shop, DAY_1), warehouse)
     assert_same_rows(rows(warehouse["vault_link_sale"], "line_id"), zip([1, 2, 3, 4, 5]))
+
+
+def test_the_daily_run_frees_shuffle_files_and_packs_hashes(spark, shop, warehouse, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    found = {}
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    def build_one_table(*arguments, **options):
+        found["before"] = shuffle_files()
+        warehouse.replace("keys", spark.range(20_000).repartition(2).selectExpr("md5(string(id)) AS key"))
+        found["own"] = shuffle_files() - found["before"]
+
+    monkeypatch.setattr(daily, "build_tables", build_one_table)
+    monkeypatch.setattr(daily, "SNAPSHOTS", {})
+    settings = spark.conf.getAll
+    daily.refresh_day(shop, warehouse, DAY_2)
+    assert warehouse["keys"].count() == 20_000 and bytes_of(warehouse["keys"]) < 20_000 * 22
+    assert not found["own"] & shuffle_files() and spark.conf.getAll == settings
+
+
+def test_job_settings_yield_to_the_owner_and_last_until_the_outer_block_ends(session):
+    session.conf.set("mine", "owner")
+    with default_settings(session, {"mine": "job", "open": "job"}):
+        with default_settings(session, {"open": "job"}):
+            assert session.conf.get("mine") == "owner"
+        assert session.conf.get("open") == "job"
+    assert (session.conf.get("mine"), session.conf.get("open", None)) == ("owner", None)
