@@ -14,6 +14,7 @@ from tillhouse.operators import joins
 from tillhouse.plans import daily
 from tillhouse.session import default_settings
 from tillhouse.sources import ntriples
+from tillhouse.sources.landing import read_landing
 from tillhouse.vault.changes import changed_inputs
 from tillhouse.vault.history import load_vault
 
@@ -93,3 +94,11 @@ def test_job_settings_yield_to_the_owner_and_last_until_the_outer_block_ends(ses
             assert session.conf.get("mine") == "owner"
         assert session.conf.get("open") == "job"
     assert (session.conf.get("mine"), session.conf.get("open", None)) == ("owner", None)
+
+
+def test_a_released_landing_keeps_its_files_but_not_their_parsed_copy(spark, tmp_path):
+    (tmp_path / "stock.csv").write_text("id\n1\n")
+    landing = read_landing(spark, str(tmp_path))
+    parsed = [Path(urlparse(file).path) for file in landing.records.inputFiles()]
+    landing.release()
+    assert parsed and not any(map(Path.exists, parsed)) and (tmp_path / "stock.csv").exists()
