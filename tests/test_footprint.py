@@ -11,7 +11,9 @@ from tests.support.compare import assert_same_rows, rows
 from tests.support.feeds import DAY_1, DAY_2
 from tillhouse.catalog import Tables
 from tillhouse.operators import joins
+from tillhouse.operators.frames import declared_rows
 from tillhouse.plans import daily
+from tillhouse.quality import checks
 from tillhouse.session import default_settings
 from tillhouse.sources import ntriples
 from tillhouse.sources.landing import read_landing
@@ -102,3 +104,12 @@ def test_a_released_landing_keeps_its_files_but_not_their_parsed_copy(spark, tmp
     parsed = [Path(urlparse(file).path) for file in landing.records.inputFiles()]
     landing.release()
     assert parsed and not any(map(Path.exists, parsed)) and (tmp_path / "stock.csv").exists()
+
+
+def test_hash_keys_are_tallied_as_bytes_and_never_mistaken_for_other_text(spark):
+    key, orphan = "61" * 16, "ab" * 16
+    strays = [orphan, "a" * 16, key + "\n", "CD" * 16]
+    hub, link = (declared_rows(spark, zip(keys), "key string") for keys in ([key, "cd" * 16], [key, *strays]))
+    tables, declared = {"hub": hub, "link": link}, [checks.relationship("link", "key", "hub")]
+    assert "unhex" in plan_of(checks.run_checks(tables, declared))
+    assert_same_rows(rows(checks.violation_rows(tables, declared), "bad_value"), zip(strays))
