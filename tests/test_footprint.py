@@ -12,7 +12,7 @@ from tests.support.feeds import DAY_1, DAY_2
 from tillhouse.catalog import Tables
 from tillhouse.operators import joins
 from tillhouse.operators.frames import declared_rows
-from tillhouse.plans import daily
+from tillhouse.plans import build, daily
 from tillhouse.quality import checks
 from tillhouse.session import default_settings
 from tillhouse.sources import ntriples
@@ -113,3 +113,10 @@ def test_hash_keys_are_tallied_as_bytes_and_never_mistaken_for_other_text(spark)
     tables, declared = {"hub": hub, "link": link}, [checks.relationship("link", "key", "hub")]
     assert "unhex" in plan_of(checks.run_checks(tables, declared))
     assert_same_rows(rows(checks.violation_rows(tables, declared), "bad_value"), zip(strays))
+
+
+def test_a_refresh_stores_a_hash_key_in_little_more_than_its_16_bytes(spark, shop, warehouse):
+    tables = Tables(shop)
+    tables["clean_orders"] = spark.range(20_000, numPartitions=1).toDF("order_id")
+    build.build_tables(tables, warehouse, ["hub_order"]).raise_errors()
+    assert bytes_of(warehouse["hub_order"]) < 20_000 * 24
