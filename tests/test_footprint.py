@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows
 from tests.support.feeds import DAY_1, DAY_2
 from tillhouse.catalog import Tables
+from tillhouse.metrics import slicing
 from tillhouse.operators import joins
 from tillhouse.operators.frames import declared_rows
 from tillhouse.plans import build, daily
@@ -120,3 +121,22 @@ def test_a_refresh_stores_a_hash_key_in_little_more_than_its_16_bytes(spark, sho
     tables["clean_orders"] = spark.range(20_000, numPartitions=1).toDF("order_id")
     build.build_tables(tables, warehouse, ["hub_order"]).raise_errors()
     assert bytes_of(warehouse["hub_order"]) < 20_000 * 24
+
+
+@pytest.fixture
+def spread_sales(session):
+    """One order on four days, of which the second is cancelled and the last unknown, and another without a day."""
+    return session.sql(
+        """
+        SELECT order_id, date(day) AS order_day, status FROM VALUES
+            (1, '2024-01-31', 'livree'), (1, '2024-02-01', 'annulee'), (1, '2024-02-02', 'livree'),
+            (1, NULL, 'livree'), (2, NULL, 'livree') AS sales(order_id, day, status)
+        """
+    )
+
+
+def test_orders_are_added_up_before_they_are_repeated_per_grain(spread_sales):
+    result = slicing.metrics_by_time(spread_sales, ["governed_orders"], ["week", "month"])
+    assert "order_id" not in plan_of(result).partition("Generate")[0]
+    expected = [("week", 1, 1), ("week", None, 2), ("month", 1, 1), ("month", 2, 1), ("month", None, 2)]
+    assert_same_rows(rows(result, "grain", F.month("period_start"), "governed_orders"), expected)

@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_parts
+from tillhouse.functions.numbers import or_zero
 from tillhouse.graph.vocabulary import CUSTOMER, PRODUCT
 from tillhouse.metrics.definitions import OFFICIAL_METRICS, from_measures, measures_behind
 from tillhouse.operators.joins import join_lookup, zero_fill
@@ -115,8 +116,13 @@ def query_metrics(
 
 def metrics_by_time(sales: DataFrame, metrics: Sequence[str] = OFFICIAL, grains: Sequence[str] = GRAINS) -> DataFrame:
     """The metrics per ``grain`` and ``period_start``, in one pass over the sales. Weeks start on Monday."""
-    periods = [{"grain": F.lit(grain), "period_start": _period_start(grain)} for grain in grains]
-    return _totals(_in_periods(sales, metrics, periods), metrics, ["grain", "period_start"])
+
+    def periods(day: str) -> list[Column]:
+        return [
+            F.struct(F.lit(grain).alias("grain"), _period_start(grain, day).alias("period_start")) for grain in grains
+        ]
+
+    return _add_up(_shares_of_periods(sales, metrics, periods), metrics, ["grain", "period_start"])
 
 
 def metrics_drilldown(sales: DataFrame, metrics: Sequence[str] = OFFICIAL) -> DataFrame:
@@ -138,10 +144,10 @@ def metrics_by_calendar_day(sales: DataFrame, calendar: DataFrame, metrics: Sequ
     return zero_fill(calendar, daily, "calendar_day")
 
 
-def _period_start(grain: str) -> Column:
+def _period_start(grain: str, day: str = "order_day") -> Column:
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(GRAINS)}")
-    return F.col("order_day") if grain == "day" else F.trunc("order_day", grain)
+    return F.col(day) if grain == "day" else F.trunc(day, grain)
 
 
 def _order_grain(metrics: Sequence[str]) -> list[str]:
@@ -180,6 +186,40 @@ def _in_periods(sales: DataFrame, metrics: Sequence[str], periods: Sequence[Mapp
     return _per_order(days.select("*", F.inline(F.array(*copies))), metrics, list(periods[0]))
 
 
+def _shares_of_periods(sales: DataFrame, metrics: Sequence[str], periods: Callable[[str], list[Column]]) -> DataFrame:
+    """What each day adds to each of the ``periods`` that it belongs to.
+
+    An order counts on its first day within a period, which it can tell from the day on which it counted last. The
+    orders are therefore added up before anything is repeated per period. A window holds one row per day of an order.
+    """
+    measures = measures_behind(metrics)
+    earlier = {name: f"_{name}_earlier" for name, measure in measures.items() if measure.aggregation == "orders"}
+    before = Window.partitionBy("order_id").orderBy("order_day").rowsBetween(Window.unboundedPreceding, -1)
+    # Within a struct, an unknown day differs from no day at all.
+    last_counted = [
+        F.max(F.when(F.col(name) > 0, F.struct("order_day"))).over(before).alias(day) for name, day in earlier.items()
+    ]
+    shares = (
+        _subtotals(sales, metrics, ["order_day"])
+        .select("*", *last_counted)
+        .groupBy("order_day", *earlier.values())
+        .agg(*[measure.total(F.col(name)).alias(name) for name, measure in measures.items()])
+        .select("*", F.posexplode(F.array(*periods("order_day"))).alias("_level", "_period"))
+    )
+    for name, day in earlier.items():
+        is_counted = F.isnotnull(day) & (F.get(F.array(*periods(f"{day}.order_day")), "_level") == F.col("_period"))
+        shares = shares.withColumn(name, F.when(~is_counted, F.col(name)))
+    return shares.select("_period.*", *measures)
+
+
+def _add_up(shares: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
+    totals = [
+        (F.sum(name) if measure.aggregation == "sum" else or_zero(F.sum(name))).alias(name)
+        for name, measure in measures_behind(metrics).items()
+    ]
+    return shares.groupBy(*by).agg(*totals).select(*by, *map(from_measures, metrics))
+
+
 def _column(attribute: str) -> str:
     return attribute.rpartition(".")[2]
 
