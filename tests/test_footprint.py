@@ -140,3 +140,10 @@ def test_orders_are_added_up_before_they_are_repeated_per_grain(spread_sales):
     assert "order_id" not in plan_of(result).partition("Generate")[0]
     expected = [("week", 1, 1), ("week", None, 2), ("month", 1, 1), ("month", 2, 1), ("month", None, 2)]
     assert_same_rows(rows(result, "grain", F.month("period_start"), "governed_orders"), expected)
+
+
+def test_orders_are_added_up_before_they_are_repeated_per_level(spread_sales):
+    result = slicing.metrics_drilldown(spread_sales, ["governed_orders"])
+    assert "order_id" not in plan_of(result).partition("Generate")[0]
+    found = rows(result.where("level_name IN ('total', 'month')"), "level_name", "month_number", "governed_orders")
+    assert_same_rows(found, [("total", None, 2), ("month", 1, 1), ("month", 2, 1), ("month", None, 2)])

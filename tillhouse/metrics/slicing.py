@@ -129,13 +129,16 @@ def metrics_drilldown(sales: DataFrame, metrics: Sequence[str] = OFFICIAL) -> Da
     """The metrics at every level from the grand total down to the day; ``level_name`` tells them apart."""
     parts = date_parts("order_day")
     blank = dict.fromkeys(parts, F.lit(None).cast("bigint"))
-    periods = [
-        {"level_name": F.lit(level), **blank, **dict(list(parts.items())[:depth])} for depth, level in enumerate(LEVELS)
-    ]
+
+    def periods(day: str) -> list[Column]:
+        known = list(date_parts(day).items())
+        levels = [{"level_name": F.lit(level), **blank, **dict(known[:depth])} for depth, level in enumerate(LEVELS)]
+        return [F.struct(*[value.alias(name) for name, value in level.items()]) for level in levels]
+
     # Adds nothing to the total, but makes it appear even if there are no sales.
     total = sales.sparkSession.range(1, numPartitions=1).select(F.lit(LEVELS[0]).alias("level_name"))
-    rows = _in_periods(sales, metrics, periods).unionByName(total, allowMissingColumns=True)
-    return _totals(rows, metrics, ["level_name", *parts])
+    rows = _shares_of_periods(sales, metrics, periods).unionByName(total, allowMissingColumns=True)
+    return _add_up(rows, metrics, ["level_name", *parts])
 
 
 def metrics_by_calendar_day(sales: DataFrame, calendar: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -177,15 +180,6 @@ def _totals(subtotals: DataFrame, metrics: Sequence[str], by: Sequence[str]) ->
     return subtotals.groupBy(*by).agg(*totals).select(*by, *map(from_measures, metrics))
 
 
-def _in_periods(sales: DataFrame, metrics: Sequence[str], periods: Sequence[Mapping[str, Column]]) -> DataFrame:
-    """Repeat the daily subtotals for each period they belong to; an order's copies stay in one task."""
-    days = _subtotals(sales, metrics, ["order_day"])
-    if order_grain := _order_grain(metrics):
-        days = days.repartition(*order_grain)
-    copies = [F.struct(*[value.alias(name) for name, value in period.items()]) for period in periods]
-    return _per_order(days.select("*", F.inline(F.array(*copies))), metrics, list(periods[0]))
-
-
 def _shares_of_periods(sales: DataFrame, metrics: Sequence[str], periods: Callable[[str], list[Column]]) -> DataFrame:
     """What each day adds to each of the ``periods`` that it belongs to.
 
