@@ -14,6 +14,7 @@ from tillhouse.metrics import slicing
 from tillhouse.operators import joins
 from tillhouse.operators.frames import declared_rows
 from tillhouse.plans import build, daily
+from tillhouse.profiling import relations
 from tillhouse.quality import checks
 from tillhouse.session import default_settings
 from tillhouse.sources import ntriples
@@ -147,3 +148,11 @@ def test_orders_are_added_up_before_they_are_repeated_per_level(spread_sales):
     assert "order_id" not in plan_of(result).partition("Generate")[0]
     found = rows(result.where("level_name IN ('total', 'month')"), "level_name", "month_number", "governed_orders")
     assert_same_rows(found, [("total", None, 2), ("month", 1, 1), ("month", 2, 1), ("month", None, 2)])
+
+
+def test_associations_join_the_combinations_only_once(session):
+    table = session.range(60).selectExpr("string(id % 3) AS a", "string(id % 3 + 5) AS b", "string(id % 2) AS c")
+    result = relations.associations({"t": table})
+    assert plan_of(result).count("SortMergeJoin") == 1
+    expected = [("a", "b", 1.0), ("a", "c", 0.0), ("b", "c", 0.0)]
+    assert_same_rows(rows(result, "column_a", "column_b", "cramers_v"), expected)

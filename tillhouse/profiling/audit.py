@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import union_all
 from tillhouse.profiling import numeric, relations, text
 from tillhouse.profiling.cells import value_counts
-from tillhouse.session import run_concurrently
+from tillhouse.session import BULK_SETTINGS, TALLY_SETTINGS, default_settings, run_concurrently
 from tillhouse.sources.feeds import FEEDS, FeedFolder
 from tillhouse.sources.scratch import stage
 
@@ -72,7 +72,6 @@ def numeric_columns(feeds: FeedFolder, only: Sequence[str] | None = None) -> dic
 def audit_feeds(feeds: FeedFolder, alerts: Sequence[Alert] = ALERTS) -> DataFrame:
     """All findings, one per row: ``table_name``, ``section``, ``subject``, ``item``, ``statistic`` and ``value``."""
     written, measures = raw_columns(feeds), numeric_columns(feeds, MEASURES)
-    frequencies = stage(value_counts(written))
     profiles = {
         "overview": lambda: text.profile_tables(written),
         "columns": lambda: text.profile_columns(written, frequencies),
@@ -84,7 +83,9 @@ def audit_feeds(feeds: FeedFolder, alerts: Sequence[Alert] = ALERTS) -> DataFram
         "correlations": lambda: relations.correlations(numeric_columns(feeds)),
         "associations": lambda: relations.associations(raw_columns(feeds, "text")),
     }
-    computed = run_concurrently(feeds.spark, lambda profile: stage(profile()), profiles.values())
+    with default_settings(feeds.spark, BULK_SETTINGS | TALLY_SETTINGS):
+        frequencies = stage(value_counts(written))
+        computed = run_concurrently(feeds.spark, lambda profile: stage(profile()), profiles.values())
     return _findings(dict(zip(profiles, computed, strict=True)), alerts)
 
 

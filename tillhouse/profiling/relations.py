@@ -96,15 +96,21 @@ def associations(tables: Mapping[str, DataFrame]) -> DataFrame:
         return filled.select(F.lit(name).alias("table_name"), F.inline(F.array(*pairs))).dropna()
 
     values = union_all(pair_values(name, rows) for name, rows in tables.items() if len(rows.columns) > 1)
-    observed = grid = stage(values.groupBy(*PAIR, "a", "b").agg(F.count("*").alias("both")))
-    for side in ("a", "b"):
-        margins = observed.groupBy(*PAIR, side).agg(F.sum("both").alias(f"all_{side}"))
-        grid = join_lookup(grid, margins, [*PAIR, side])
+    observed = stage(values.groupBy(*PAIR, "a", "b").agg(F.count("*").alias("both")))
+    margins = observed.groupBy(*PAIR, "a").agg(F.sum("both").alias("all_a"), F.count("*").alias("partners"))
+    # A value with a single partner is its own margin, which keeps emails and the like out of the lookup.
+    shared = margins.where(F.col("partners") > 1).drop("partners")
+    of_a = F.col("both") / F.coalesce("all_a", "both")
+    grid = (
+        join_lookup(observed, shared, [*PAIR, "a"], "left")
+        .groupBy(*PAIR, "b")
+        .agg(F.sum("both").alias("both"), F.sum(of_a).alias("of_a"), F.sum(of_a * F.col("both")).alias("weighted"))
+    )
 
-    of_a, of_b = F.col("both") / F.col("all_a"), F.col("both") / F.col("all_b")
     # The shares of a value's combinations add up to 1, so their sum counts the distinct values.
-    free_a, free_b, free_rows = F.round(F.sum(of_a)) - 1, F.round(F.sum(of_b)) - 1, F.sum("both") - 1
-    dependence = F.greatest(F.sum(of_a * of_b) - 1 - F.try_divide(free_a * free_b, free_rows), F.lit(0.0))
+    free_a, free_b, free_rows = F.round(F.sum("of_a")) - 1, F.count("*") - 1.0, F.sum("both") - 1
+    agreement = F.sum(F.col("weighted") / F.col("both"))
+    dependence = F.greatest(agreement - 1 - F.try_divide(free_a * free_b, free_rows), F.lit(0.0))
     ceiling = F.least(*[free - F.try_divide(free * free, free_rows) for free in (free_a, free_b)])
     cramers_v = F.when(ceiling > 0, F.round(F.least(F.sqrt(dependence / ceiling), F.lit(1.0)), 6))
     return grid.groupBy(*PAIR).agg(F.sum("both").alias("pair_count"), cramers_v.alias("cramers_v"))
