@@ -13,7 +13,7 @@ from tillhouse.catalog import Tables
 from tillhouse.metrics import slicing
 from tillhouse.operators import joins
 from tillhouse.operators.frames import declared_rows
-from tillhouse.plans import build, daily
+from tillhouse.plans import build, daily, summaries
 from tillhouse.profiling import relations
 from tillhouse.quality import checks
 from tillhouse.session import default_settings
@@ -156,3 +156,11 @@ def test_associations_join_the_combinations_only_once(session):
     assert plan_of(result).count("SortMergeJoin") == 1
     expected = [("a", "b", 1.0), ("a", "c", 0.0), ("b", "c", 0.0)]
     assert_same_rows(rows(result, "column_a", "column_b", "cramers_v"), expected)
+
+
+def test_the_vault_summary_shuffles_keys_as_bytes(spark):
+    low, high = "0f" * 16, "f0" * 16
+    hub = declared_rows(spark, zip([high, low, high]), "hub_hk string")
+    summary = summaries.vault_summary({"hub": hub}, declared_rows(spark, [], checks.RESULT_SCHEMA))
+    assert "hashpartitioning(hub_hk" not in plan_of(summary)
+    assert rows(summary) == [("hub", 3, 2, low, high, 0)]
