@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows
 from tests.support.feeds import DAY_1, DAY_2
 from tillhouse.catalog import Tables
+from tillhouse.graph import export
+from tillhouse.graph.vocabulary import EntityClass
 from tillhouse.metrics import slicing
 from tillhouse.operators import joins
 from tillhouse.operators.frames import declared_rows
@@ -164,3 +166,11 @@ def test_the_vault_summary_shuffles_keys_as_bytes(spark):
     summary = summaries.vault_summary({"hub": hub}, declared_rows(spark, [], checks.RESULT_SCHEMA))
     assert "hashpartitioning(hub_hk" not in plan_of(summary)
     assert rows(summary) == [("hub", 3, 2, low, high, 0)]
+
+
+def test_exported_rows_with_an_id_of_their_own_stay_in_their_task(session):
+    entity = EntityClass("Thing", "id", [])
+    things = session.range(41, numPartitions=20).selectExpr("id % 40 AS id")
+    placed = rows(export.distinct_triples(things, entity), "subject", F.spark_partition_id())
+    assert sorted(subject for subject, _ in placed) == sorted(f"kg:thing_{number}" for number in range(40))
+    assert len({task for _, task in placed}) >= 20

@@ -28,8 +28,9 @@ from tillhouse.graph.vocabulary import (
 )
 from tillhouse.operators.duplicates import duplicate_keys
 from tillhouse.operators.frames import declared_rows, union_all
-from tillhouse.operators.joins import drop_null_keys, join_lookup
+from tillhouse.operators.joins import drop_null_keys, join_lookup, sift
 from tillhouse.sources.ntriples import TRIPLE_SCHEMA
+from tillhouse.sources.scratch import stage
 from tillhouse.star.facts import valid_sales
 
 
@@ -49,9 +50,10 @@ def distinct_triples(rows: DataFrame, entity: EntityClass) -> DataFrame:
     Only a repeated id can repeat a triple, so the ids are counted and just those few rows are
     deduplicated. The rest, several times larger as text, never enter a shuffle.
     """
-    repeated_ids = duplicate_keys(drop_null_keys(rows, [entity.key]), [entity.key]).select(entity.key)
-    single = table_to_triples(join_lookup(rows, repeated_ids, [entity.key], "left_anti"), entity)
-    repeated = table_to_triples(join_lookup(rows, repeated_ids, [entity.key], "left_semi"), entity)
+    repeated_ids = stage(duplicate_keys(drop_null_keys(rows, [entity.key]), [entity.key]).select(entity.key))
+    suspects, others = sift(rows, repeated_ids, [entity.key])
+    single = table_to_triples(others.union(join_lookup(suspects, repeated_ids, [entity.key], "left_anti")), entity)
+    repeated = table_to_triples(join_lookup(suspects, repeated_ids, [entity.key], "left_semi"), entity)
     return single.unionByName(repeated.distinct())
 
 

@@ -11,6 +11,7 @@ from tillhouse.graph.paths import Chain, Either, Path, Repeat, follow_path
 from tillhouse.graph.vocabulary import LABELLED_CLASSES, OWL_SAME_AS, SOLD_PRODUCT, SOLD_TO, EntityClass
 from tillhouse.plans import knowledge_graph
 from tillhouse.segments.rules import label_counts
+from tillhouse.session import BULK_SETTINGS, default_settings
 from tillhouse.sources import ntriples
 from tillhouse.sources.feeds import FeedFolder
 from tillhouse.sources.scratch import scratch_path
@@ -25,15 +26,17 @@ _EXPORTED = ("fact_sales", "customer_features", "product_features")
 def export_graph(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write customers, products and valid sales as N-Triples files, and return what the files hold."""
     graph_dir = scratch_path(spark, "graph")
-    knowledge_graph.write_individuals(open_tables(spark, feed_dir).stage(*_EXPORTED), graph_dir)
+    with default_settings(spark, BULK_SETTINGS):
+        knowledge_graph.write_individuals(open_tables(spark, feed_dir).stage(*_EXPORTED), graph_dir)
     lines = ntriples.read_lines(spark, f"{graph_dir}/{knowledge_graph.INDIVIDUALS}")
     return ntriples.parse_triples(lines).select("subject", "predicate", "object_value", "datatype")
 
 
 def build_knowledge_graph(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build and classify the graph of the feeds, and return the label table written from it."""
-    tables, warehouse = open_tables(spark, feed_dir).stage(*_EXPORTED), Warehouse(spark)
-    knowledge_graph.build_knowledge_graph(tables, warehouse, scratch_path(spark, "graph"))
+    with default_settings(spark, BULK_SETTINGS):
+        tables, warehouse = open_tables(spark, feed_dir).stage(*_EXPORTED), Warehouse(spark)
+        knowledge_graph.build_knowledge_graph(tables, warehouse, scratch_path(spark, "graph"))
     return warehouse[knowledge_graph.ENTITY_LABELS]
 
 
