@@ -21,6 +21,7 @@ from tillhouse.quality import checks
 from tillhouse.session import default_settings
 from tillhouse.sources import ntriples
 from tillhouse.sources.landing import read_landing
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.vault.changes import changed_inputs
 from tillhouse.vault.history import load_vault
 
@@ -174,3 +175,12 @@ def test_exported_rows_with_an_id_of_their_own_stay_in_their_task(session):
     placed = rows(export.distinct_triples(things, entity), "subject", F.spark_partition_id())
     assert sorted(subject for subject, _ in placed) == sorted(f"kg:thing_{number}" for number in range(40))
     assert len({task for _, task in placed}) >= 20
+
+
+def test_reading_a_stream_state_with_pending_batches_leaves_other_rows_in_their_task(session, tmp_path):
+    table = Warehouse(session, str(tmp_path)).state("lines")
+    table.replace(session.range(40, numPartitions=2).withColumn("version", F.lit(0)))
+    table.upsert(session.range(1).withColumn("version", F.lit(1)), ["id"], "version", batch=0, merge_after=5)
+    placed = rows(table.read(), "id", "version", F.spark_partition_id())
+    assert_same_rows([row[:2] for row in placed], [(number, int(number == 0)) for number in range(40)])
+    assert len({task for _, _, task in placed}) == 3

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.catalog import Tables
 from tillhouse.functions.dates import year_month
-from tillhouse.operators.joins import drop_null_keys, matched_rows
-from tillhouse.session import run_concurrently
+from tillhouse.operators.joins import drop_null_keys, pick_rows
+from tillhouse.session import BULK_SETTINGS, default_settings, run_concurrently
 from tillhouse.sources.committed import Partitioning
 from tillhouse.sources.feeds import ORDER_LINES
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.facts import PRICE_COLUMNS, routed_orders, with_line_measures
 from tillhouse.star.schemas import FACT_SALES
@@ -49,11 +50,13 @@ def maintain_sales(
     orders, lines = warehouse.state("sales_orders"), warehouse.state("sales_order_lines")
     sales = warehouse.committed(SALES_LINES, _BY_MONTH_OR_STATE)
     first_export, no_day = Tables(tables.feeds), F.lit(None).cast("date")
-    for table, versions, raw in ((orders, order_versions, "raw_orders"), (lines, _line_versions, "raw_order_lines")):
-        if not table.exists:
-            table.replace(versions(first_export[raw].withColumn("feed_date", no_day)))
-    if not sales.exists:
-        sales.replace(_restate(lines.read(), orders.read(), tables))
+    sides = (orders, order_versions, "raw_orders"), (lines, _line_versions, "raw_order_lines")
+    with default_settings(warehouse.spark, BULK_SETTINGS):
+        for table, versions, raw in sides:
+            if not table.exists:
+                table.replace(versions(first_export[raw].withColumn("feed_date", no_day)))
+        if not sales.exists:
+            sales.replace(_restate(lines.read(), orders.read(), tables))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new_orders, new_lines = (batch.where(F.isnotnull(side)).select(f"{side}.*") for side in ("order", "line"))
@@ -61,10 +64,12 @@ def maintain_sales(
         updates = [(orders, new_orders, ["order_id"]), (lines, new_lines, ["line_key"])]
         due = [update for update in updates if not update[0].has_batch(batch_id)]
         run_concurrently(warehouse.spark, lambda update: update[0].upsert(*update[1:], "feed_date", **progress), due)
-        if not sales.has_batch(batch_id):
-            touched = matched_rows(lines.read(), new_orders, ["order_id"]).unionByName(new_lines)
-            affected = matched_rows(lines.read(), touched, ["line_key"])
-            restated = _restate(affected, matched_rows(orders.read(), affected, ["order_id"]), tables)
+        if sales.has_batch(batch_id):
+            return
+        current = lines.read()
+        touched = pick_rows(current, new_orders, ["order_id"]).unionByName(new_lines).select("line_key")
+        with staged(touched) as keys, staged(pick_rows(current, keys, ["line_key"])) as affected:
+            restated = _restate(affected, pick_rows(orders.read(), affected, ["order_id"]), tables)
             counts = Observation()
             counted = restated.observe(counts, F.count_if(F.col("state") == WAITING).alias("waiting"))
             sales.upsert(counted, ["line_key"], **progress)
@@ -87,14 +92,18 @@ def lines_waiting_for_orders(warehouse: Warehouse) -> DataFrame:
 def _line_versions(raw: DataFrame) -> DataFrame:
     """Lines without an id are kept together per order. They have no version, so they replace nothing."""
     lines = raw.select(*map(ORDER_LINES.typed, ORDER_LINES.columns), "feed_date")
-    key = F.coalesce(F.col("line_id").cast("string"), F.concat(F.lit("order "), "order_id"))
-    keyed = lines.withColumns({"line_key": key, "feed_date": F.when(F.isnotnull("line_id"), F.col("feed_date"))})
+    keyed = lines.withColumns({"line_key": _line_key(), "feed_date": F.when(F.isnotnull("line_id"), lines.feed_date)})
     return drop_null_keys(keyed, ["line_key"])
 
 
+def _line_key() -> Column:
+    return F.coalesce(F.col("line_id").cast("string"), F.concat(F.lit("order "), "order_id"))
+
+
 def _restate(lines: DataFrame, orders: DataFrame, tables: Tables) -> DataFrame:
     placed = routed_orders(orders, tables["identity_crosswalk"]).withColumn("has_order", F.lit(True))
     prices = tables["clean_products"].select(*PRICE_COLUMNS, F.lit(True).alias("has_product"))
     sales = with_line_measures(lines.join(prices, "product_id", "left")).join(placed, "order_id", "left")
     state = F.when(F.isnull("has_order"), WAITING).when(F.isnull("has_product"), UNKNOWN_PRODUCT).otherwise(SOLD)
-    return sales.select(*StructType.fromDDL(FACT_SALES).names, state.alias("state"), "line_key")
+    # The key is made anew, so that its text does not travel through the joins.
+    return sales.select(*StructType.fromDDL(FACT_SALES).names, state.alias("state"), _line_key().alias("line_key"))
