@@ -18,8 +18,9 @@ from tillhouse.operators.frames import declared_rows
 from tillhouse.plans import build, daily, summaries
 from tillhouse.profiling import relations
 from tillhouse.quality import checks
+from tillhouse.segments.changes import relabel
 from tillhouse.session import default_settings
-from tillhouse.sources import ntriples
+from tillhouse.sources import ntriples, scratch
 from tillhouse.sources.landing import read_landing
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.vault.changes import changed_inputs
@@ -184,3 +185,16 @@ def test_reading_a_stream_state_with_pending_batches_leaves_other_rows_in_their_
     placed = rows(table.read(), "id", "version", F.spark_partition_id())
     assert_same_rows([row[:2] for row in placed], [(number, int(number == 0)) for number in range(40)])
     assert len({task for _, _, task in placed}) == 3
+
+
+def test_relabelling_stages_only_the_sales_and_columns_that_labels_depend_on(shop, warehouse, monkeypatch):
+    shapes, stage = [], scratch.stage
+
+    def record(table):
+        copy = stage(table)
+        shapes.append((copy.count(), len(copy.columns)))
+        return copy
+
+    monkeypatch.setattr(scratch, "stage", record)
+    relabel(Tables(shop), warehouse)
+    assert shapes[0] == (3, 8)

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog import Tables
+from tillhouse.catalog import FEATURES, Tables
 from tillhouse.plans.loads import SALES
+from tillhouse.session import BULK_SETTINGS, default_settings
 from tillhouse.sources.committed import by_day
 from tillhouse.sources.feeds import FeedFolder
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.star.facts import valid_sales
+from tillhouse.star.features import SALES_COLUMNS
 
 SEGMENT_LABELS = "segment_labels"
 SEGMENT_CHANGES = "segment_changes"
@@ -27,8 +31,11 @@ def relabel(tables: Tables, warehouse: Warehouse) -> None:
     stored = warehouse.committed(SEGMENT_LABELS)
     if stored.has_day(tables.day):
         return
-    with tables.staged(SALES.name, "entity_labels"):
-        labels = tables["entity_labels"]
+    with (
+        default_settings(warehouse.spark, BULK_SETTINGS),
+        staged(valid_sales(tables[SALES.name]).select(*SALES_COLUMNS)) as sales,
+        staged(_labels_from(sales, tables)) as labels,
+    ):
         before = (stored.read() if stored.exists else labels).withColumnRenamed("label", "old_label")
         changes = (
             before.join(labels.withColumnRenamed("label", "new_label"), _ENTITY, "full")
@@ -44,3 +51,7 @@ def catch_up_segments(feeds: FeedFolder, warehouse: Warehouse) -> DataFrame:
     for day in [None, *feeds.feed_days(*SALES.feeds)]:
         relabel(Tables(feeds, day), warehouse)
     return warehouse[SEGMENT_CHANGES]
+
+
+def _labels_from(sales: DataFrame, tables: Tables) -> DataFrame:
+    return tables.derive("entity_labels", **{name: tables.derive(name, fact_sales=sales) for name in FEATURES})

@@ -10,6 +10,9 @@ from tillhouse.operators.joins import zero_fill
 from tillhouse.sources.scratch import stage_and_measure
 from tillhouse.star.facts import valid_sales
 
+# All that the features read of the sales fact.
+SALES_COLUMNS = "order_id customer_id product_id order_day status quantity line_amount line_margin".split()
+
 
 def customer_features(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, revenue, inactivity and tenure of each customer with a valid sale.
