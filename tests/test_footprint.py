@@ -198,3 +198,10 @@ def test_relabelling_stages_only_the_sales_and_columns_that_labels_depend_on(sho
     monkeypatch.setattr(scratch, "stage", record)
     relabel(Tables(shop), warehouse)
     assert shapes[0] == (3, 8)
+
+
+def test_correlations_shuffle_the_rows_only_by_columns_with_many_values(session):
+    table = session.range(10_002).selectExpr("id", "id div 5001 AS half")
+    result = relations.correlations({"t": table})
+    assert "hashpartitioning(id" in plan_of(result) and "hashpartitioning(half" not in plan_of(result)
+    assert rows(result, "pair_count", "pearson", "spearman") == [pytest.approx((10_002, 0.75**0.5, 0.75**0.5))]

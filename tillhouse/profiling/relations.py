@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -13,29 +13,53 @@ from tillhouse.functions.text import missing_to_null
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
-from tillhouse.profiling.cells import cells, first_columns, with_column_figures
+from tillhouse.profiling.cells import cells, first_columns
+from tillhouse.session import BULK_SETTINGS, TALLY_SETTINGS, default_settings
 from tillhouse.sources.scratch import stage
 
 PAIR = ["table_name", "column_a", "column_b"]
 
+# The ranks of a column with at most so many distinct values are broadcast.
+_FEW_VALUES = 10_000
+
 
 def correlations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Pearson's and Spearman's coefficient for each pair of a table's integer columns.
 
     A pair uses the rows in which both are filled, so a value's rank depends on the partner column.
-    The ranks for all partners are worked out on the distinct values and joined back once per column.
+    The ranks for all partners are worked out on the distinct values and joined back once per column, in place of
+    its values. Pearson's coefficient needs no join, so it gets a pass of its own.
     """
     tables = {name: rows.select(*sorted(rows.columns)) for name, rows in tables.items() if len(rows.columns) > 1}
     ranks = _centred_ranks(tables)
+    figures = ranks.groupBy("column").agg(F.count("*"), F.min("value")).collect()
+    sizes, lows = ({row[0]: row[at] for row in figures} for at in (1, 2))
 
     def correlate(name: str, first_column: int) -> DataFrame:
-        rows, columns = tables[name], tables[name].columns
-        for number, column in enumerate(columns, first_column):
+        ranked, columns = tables[name], tables[name].columns
+        numbers = {column: number for number, column in enumerate(columns, first_column)}
+        size = {column: sizes.get(number, 0) for column, number in numbers.items()}
+        # Ranks widen the rows for every later shuffle, so the most varied come late and the broadcast ones last.
+        for column in sorted(columns, key=lambda column: (size[column] <= _FEW_VALUES, size[column])):
             by_partner = [F.col(f"rank_{at}").alias(f"{column}/{partner}") for at, partner in enumerate(columns)]
-            scores = [F.col("value").alias(column), F.col("excess").alias(f"{column} excess"), *by_partner]
-            rows = rows.join(ranks.where(F.col("column") == number).select(*scores), column, "left")
-        pairs = F.array(*[_coefficients(a, b) for a, b in combinations(columns, 2)])
-        return rows.agg(pairs.alias("pairs")).select(F.lit(name).alias("table_name"), F.inline("pairs"))
+            scores = ranks.where(F.col("column") == numbers[column]).select(F.col("value").alias(column), *by_partner)
+            ranked = ranked.join(F.broadcast(scores) if size[column] <= _FEW_VALUES else scores, column, "left")
+        # Unlike a large id, its distance from the column's least value fits a double.
+        excesses = tables[name].withColumns(
+            {column: (widen(F.col(column)) - lows.get(number, 0)).cast("double") for column, number in numbers.items()}
+        )
+
+        def per_pair(rows: DataFrame, coefficient: Callable[[str, str], list[Column]]) -> DataFrame:
+            pairs = [
+                F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *coefficient(a, b))
+                for a, b in combinations(columns, 2)
+            ]
+            return rows.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+
+        both = per_pair(excesses, _pearson).join(per_pair(ranked, _spearman), PAIR[1:])
+        # Floating-point error can give a constant column a tiny variance, but its ranks are exactly 0.
+        pearson = F.when(F.isnotnull("spearman"), F.col("pearson"))
+        return both.withColumn("pearson", pearson).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(correlate(name, first_column) for name, first_column in first_columns(tables).items())
 
@@ -44,7 +68,6 @@ def _centred_ranks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column and value, ``rank_<n>``: the rows below minus the rows above, where the n-th column is filled.
 
     That is twice the distance of the value's mean rank from the middle, which gives the same correlation.
-    So does ``excess``, its distance from the column's least value, which unlike a large id fits a double.
     """
     weights = [f"ties_{at}" for at in range(max(len(rows.columns) for rows in tables.values()))]
     ties = (
@@ -57,27 +80,20 @@ def _centred_ranks(tables: Mapping[str, DataFrame]) -> DataFrame:
         (2 * F.col(f"{weight}_before") + F.col(weight) - F.col(f"{weight}_total")).alias(f"rank_{at}")
         for at, weight in enumerate(weights)
     ]
-    placed = running_totals(ties, ["column"], ["value"], weights)
-    least = placed.groupBy("column").agg(F.min("value").alias("least"))
-    excess = (widen(F.col("value")) - F.col("least")).cast("double").alias("excess")
-    return stage(with_column_figures(placed, least).select("column", "value", excess, *ranks))
+    with default_settings(ties.sparkSession, BULK_SETTINGS | TALLY_SETTINGS):
+        return running_totals(ties, ["column"], ["value"], weights).select("column", "value", *ranks)
+
 
+def _pearson(a: str, b: str) -> list[Column]:
+    pearson = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
+    return [F.count_if(F.isnotnull(a) & F.isnotnull(b)).alias("pair_count"), pearson.alias("pearson")]
 
-def _coefficients(a: str, b: str) -> Column:
+
+def _spearman(a: str, b: str) -> list[Column]:
     rank_a, rank_b = F.col(f"{a}/{b}").cast("double"), F.col(f"{b}/{a}").cast("double")
-    both_filled = F.isnotnull(a) & F.isnotnull(b)
+    both_filled = rank_a.isNotNull() & rank_b.isNotNull()
     spread_a, spread_b = [F.sqrt(F.sum(F.when(both_filled, rank * rank))) for rank in (rank_a, rank_b)]
-    spearman = F.try_divide(F.sum(rank_a * rank_b), spread_a * spread_b)
-    excesses = f"{a} excess", f"{b} excess"
-    pearson = F.try_divide(F.regr_sxy(*excesses), F.sqrt(F.regr_sxx(*excesses)) * F.sqrt(F.regr_syy(*excesses)))
-    return F.struct(
-        F.lit(a).alias("column_a"),
-        F.lit(b).alias("column_b"),
-        F.count_if(both_filled).alias("pair_count"),
-        # Floating-point error can give a constant column a tiny variance, but its ranks are exactly 0.
-        F.when(spearman.isNotNull(), pearson).alias("pearson"),
-        spearman.alias("spearman"),
-    )
+    return [F.try_divide(F.sum(rank_a * rank_b), spread_a * spread_b).alias("spearman")]
 
 
 def associations(tables: Mapping[str, DataFrame]) -> DataFrame:
