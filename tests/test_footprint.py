@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows
-from tests.support.feeds import DAY_1, DAY_2
+from tests.support.feeds import DAY_1, DAY_2, line, order
 from tillhouse.catalog import Tables
 from tillhouse.graph import export
 from tillhouse.graph.vocabulary import EntityClass
@@ -16,11 +16,13 @@ from tillhouse.metrics import slicing
 from tillhouse.operators import joins
 from tillhouse.operators.frames import declared_rows
 from tillhouse.plans import build, daily, summaries
+from tillhouse.plans.recent import FiledFeeds
 from tillhouse.profiling import relations
 from tillhouse.quality import checks
 from tillhouse.segments.changes import relabel
 from tillhouse.session import default_settings
 from tillhouse.sources import ntriples, scratch
+from tillhouse.sources.feeds import ORDER_LINES
 from tillhouse.sources.landing import read_landing
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.vault.changes import changed_inputs
@@ -205,3 +207,12 @@ def test_correlations_shuffle_the_rows_only_by_columns_with_many_values(session)
     result = relations.correlations({"t": table})
     assert "hashpartitioning(id" in plan_of(result) and "hashpartitioning(half" not in plan_of(result)
     assert rows(result, "pair_count", "pearson", "spearman") == [pytest.approx((10_002, 0.75**0.5, 0.75**0.5))]
+
+
+def test_filed_lines_hold_each_id_once_and_come_back_as_written(make_feeds, warehouse):
+    lines = [line("1", "10"), line(" 02", "+10"), line("junk", "10"), line(None, "10")]
+    feeds = make_feeds(raw_orders=[order("10", "2024-03-10")], raw_order_lines=lines)
+    with FiledFeeds(warehouse, ORDER_LINES).recent(feeds, DAY_1, "2024-03", F.lit(True)) as (_, details):
+        assert_same_rows(rows(details), lines)
+    filed = warehouse.state("filed_order_lines").read("detail_id = 1")
+    assert rows(filed, "raw.line_id", "raw.order_id") == [(None, None)]
