@@ -19,6 +19,7 @@ from tillhouse.plans import build, daily, summaries
 from tillhouse.plans.recent import FiledFeeds
 from tillhouse.profiling import relations
 from tillhouse.quality import checks
+from tillhouse.registry import named_queries
 from tillhouse.segments.changes import relabel
 from tillhouse.session import default_settings
 from tillhouse.sources import ntriples, scratch
@@ -216,3 +217,22 @@ def test_filed_lines_hold_each_id_once_and_come_back_as_written(make_feeds, ware
         assert_same_rows(rows(details), lines)
     filed = warehouse.state("filed_order_lines").read("detail_id = 1")
     assert rows(filed, "raw.line_id", "raw.order_id") == [(None, None)]
+
+
+@pytest.fixture
+def tallies(monkeypatch):
+    """The columns of each table that is staged while tasks are cut to fit their hash tables."""
+    found, stage = [], scratch.stage
+
+    def record(table):
+        if table.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None):
+            found.extend(table.columns)
+        return stage(table)
+
+    monkeypatch.setattr(scratch, "stage", record)
+    return found
+
+
+def test_orders_per_segment_are_counted_in_small_tasks(spark, shop, tallies):
+    named_queries()["segment_revenue"](spark, shop.path)
+    assert "governed_orders" in tallies

@@ -9,6 +9,7 @@ from tillhouse.metrics import reports, slicing
 from tillhouse.metrics.definitions import BASE_MEASURES, OFFICIAL_METRICS
 from tillhouse.plans.loads import SALES
 from tillhouse.plans.snapshots import CUSTOMER_SNAPSHOT, PRODUCT_SNAPSHOT
+from tillhouse.session import TALLY_SETTINGS, default_settings
 from tillhouse.sources.feeds import CUSTOMERS, PRODUCTS, FeedFolder
 from tillhouse.star.dimensions import FIRST_DAY, LAST_DAY
 
@@ -74,7 +75,8 @@ def revenue_by_year(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def segment_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How many customers or products carry each label, and what they bring in."""
-    return reports.segment_revenue(open_tables(spark, feed_dir).stage("fact_sales", "entity_labels"))
+    with default_settings(spark, TALLY_SETTINGS):
+        return reports.segment_revenue(open_tables(spark, feed_dir).stage("fact_sales", "entity_labels"))
 
 
 def payment_retry_impact(spark: SparkSession, feed_dir: str) -> DataFrame:

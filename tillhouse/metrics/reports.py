@@ -15,6 +15,7 @@ from tillhouse.operators.history import join_version_in_force
 from tillhouse.operators.joins import drop_null_keys
 from tillhouse.operators.ranking import with_rank
 from tillhouse.segments.rules import label_counts
+from tillhouse.sources.scratch import stage_tally
 from tillhouse.star.facts import valid_sales
 
 
@@ -33,7 +34,7 @@ def segment_revenue(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, dimension in DIMENSIONS.items()
         if dimension.entity_type
     )
-    segments = label_counts(tables["entity_labels"]).join(figures, ["entity_type", "label"], "left")
+    segments = label_counts(tables["entity_labels"]).join(stage_tally(figures), ["entity_type", "label"], "left")
     return segments.withColumn("governed_orders", or_zero("governed_orders"))
 
 

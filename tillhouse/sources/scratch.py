@@ -15,6 +15,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillhouse.session import TALLY_SETTINGS, default_settings
 from tillhouse.sources.files import locate
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -39,6 +40,12 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return table
 
 
+def stage_tally(rows: DataFrame) -> DataFrame:
+    """Stage a result that has to tell nearly all input rows apart, in tasks small enough for their hash tables."""
+    with default_settings(rows.sparkSession, TALLY_SETTINGS):
+        return stage(rows)
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that :func:`stage` returned, once nothing will read them again. Any other table is left alone."""
     for table in tables:
