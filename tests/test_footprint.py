@@ -236,3 +236,9 @@ def tallies(monkeypatch):
 def test_orders_per_segment_are_counted_in_small_tasks(spark, shop, tallies):
     named_queries()["segment_revenue"](spark, shop.path)
     assert "governed_orders" in tallies
+
+
+def test_orders_per_product_are_counted_in_small_tasks(spark, shop, tallies):
+    features = named_queries()["product_features"](spark, shop.path)
+    assert "order_count" in tallies
+    assert_same_rows(rows(features, "product_id", "order_count"), [(7, 2), (8, 1)])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import open_tables
+from tillhouse.sources.scratch import stage_tally
 from tillhouse.star import dimensions
 
 # The columns that reports drill down on.
@@ -41,7 +42,7 @@ def customer_features(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def product_features(spark: SparkSession, feed_dir: str) -> DataFrame:
     """How much each product has sold and earned."""
-    return open_tables(spark, feed_dir)["product_features"]
+    return stage_tally(open_tables(spark, feed_dir)["product_features"])
 
 
 def date_hierarchy(spark: SparkSession, feed_dir: str) -> DataFrame:
