@@ -242,3 +242,9 @@ def test_orders_per_product_are_counted_in_small_tasks(spark, shop, tallies):
     features = named_queries()["product_features"](spark, shop.path)
     assert "order_count" in tallies
     assert_same_rows(rows(features, "product_id", "order_count"), [(7, 2), (8, 1)])
+
+
+def test_offending_values_are_found_in_small_tasks(spark, tallies):
+    table = spark.range(4).selectExpr("id % 3 AS id")
+    listed = checks.violation_rows({"t": table}, [checks.unique("t", "id")])
+    assert "check_kind" in tallies and rows(listed, "bad_value") == [("0",), ("0",)]

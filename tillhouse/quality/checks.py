@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.frames import declared_rows, union_all
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.scratch import stage
+from tillhouse.sources.scratch import stage_tally
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 RESULT_SCHEMA = "table_name string, column_name string, check_kind string, violations bigint, outcome string"
@@ -101,7 +101,7 @@ def violation_rows(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     checks = [check for check in checks if not check.query]
     suspects = _marks(tables, checks, with_row_ids=True).where(~F.col("is_parent"))
     # Staged so that Spark knows their size: if they are few, the suspects need no shuffle.
-    offenders = join_lookup(suspects, stage(_offending_values(tables, checks)), _VALUE, nulls_match=True)
+    offenders = join_lookup(suspects, stage_tally(_offending_values(tables, checks)), _VALUE, nulls_match=True)
     bad_value = F.coalesce(F.col("number").cast("string"), "text", F.lower(F.hex("digest")))
     return offenders.select(*_IDENTITY, "row_id", bad_value.alias("bad_value"))
 
