@@ -248,3 +248,15 @@ def test_offending_values_are_found_in_small_tasks(spark, tallies):
     table = spark.range(4).selectExpr("id % 3 AS id")
     listed = checks.violation_rows({"t": table}, [checks.unique("t", "id")])
     assert "check_kind" in tallies and rows(listed, "bad_value") == [("0",), ("0",)]
+
+
+def test_the_checks_of_a_job_run_in_small_tasks(spark, shop):
+    sizes = []
+
+    def no_rows(orders):
+        sizes.append(spark.conf.get("spark.sql.files.maxPartitionBytes", None))
+        return orders.limit(0)
+
+    probe = checks.Check("clean_orders", "order_id", "probe", query=no_rows, reads=["clean_orders"])
+    assert rows(named_queries()["check_cleaned_feeds"](spark, shop.path, [probe]), "outcome") == [("pass",)]
+    assert sizes == ["16m"]
