@@ -17,7 +17,7 @@ from tillhouse.operators import joins
 from tillhouse.operators.frames import declared_rows
 from tillhouse.plans import build, daily, summaries
 from tillhouse.plans.recent import FiledFeeds
-from tillhouse.profiling import relations
+from tillhouse.profiling import relations, text
 from tillhouse.quality import checks
 from tillhouse.registry import named_queries
 from tillhouse.segments.changes import relabel
@@ -260,3 +260,8 @@ def test_the_checks_of_a_job_run_in_small_tasks(spark, shop):
     probe = checks.Check("clean_orders", "order_id", "probe", query=no_rows, reads=["clean_orders"])
     assert rows(named_queries()["check_cleaned_feeds"](spark, shop.path, [probe]), "outcome") == [("pass",)]
     assert sizes == ["16m"]
+
+
+def test_top_values_are_counted_in_small_tasks(spark, tallies):
+    top = text.top_values({"t": spark.range(4).selectExpr("string(id % 3) AS code")}, limit=1)
+    assert "frequency" in tallies and rows(top) == [("t", "code", 1, "0", 2, 0.5)]

@@ -15,6 +15,7 @@ from tillhouse.functions.text import is_missing
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.profiling.cells import NAMES, cells, for_every_column, value_counts, with_column_figures, with_names
+from tillhouse.sources.scratch import stage_tally
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -89,7 +90,7 @@ def top_values(tables: Mapping[str, DataFrame], limit: int = 10, frequencies: Da
     totals = counts.groupBy("column").agg(F.sum("frequency").alias("value_count"))
     top = top_per_group(counts, ["column"], [F.desc("frequency"), "value"], limit, "value_rank")
     share = F.col("frequency") / F.col("value_count")
-    return with_names(tables, with_column_figures(top, totals)).select(
+    return with_names(tables, stage_tally(with_column_figures(top, totals))).select(
         *NAMES, "value_rank", F.col("value").alias("raw_value"), "frequency", share.alias("value_share")
     )
 
