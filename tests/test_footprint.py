@@ -265,3 +265,7 @@ def test_the_checks_of_a_job_run_in_small_tasks(spark, shop):
 def test_top_values_are_counted_in_small_tasks(spark, tallies):
     top = text.top_values({"t": spark.range(4).selectExpr("string(id % 3) AS code")}, limit=1)
     assert "frequency" in tallies and rows(top) == [("t", "code", 1, "0", 2, 0.5)]
+
+
+def test_stored_and_rebuilt_sales_are_compared_in_small_tasks(spark, empty_dir, tallies):
+    assert rows(named_queries()["incremental_drift"](spark, empty_dir)) == [] and "drift" in tallies
