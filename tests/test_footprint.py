@@ -269,3 +269,11 @@ def test_top_values_are_counted_in_small_tasks(spark, tallies):
 
 def test_stored_and_rebuilt_sales_are_compared_in_small_tasks(spark, empty_dir, tallies):
     assert rows(named_queries()["incremental_drift"](spark, empty_dir)) == [] and "drift" in tallies
+
+
+def test_archived_files_are_checked_without_a_folder_for_each(spark, make_feeds, monkeypatch):
+    content = '\ufeffline_id,order_id,product_id,quantity\r\n1,2,3,"4\n5"\r\n\r\n2,2,3,x'
+    monkeypatch.delattr("tillhouse.sources.archive.restore_files")
+    feeds = make_feeds(feed_files=[("order_lines.csv", content)])
+    problems = named_queries()["check_feed_contracts"](spark, feeds.path)
+    assert rows(problems) == [("order_lines.csv", "quantity", "mistyped", 2)]

@@ -28,10 +28,13 @@ def restore_files(files: DataFrame, folder: str) -> Landing:
     return read_landing(spark, folder, "*.txt", _archived_path)
 
 
+def archived_files(feeds: FeedFolder) -> DataFrame:
+    return feeds.read("feed_files", "file_path string, file_text string")
+
+
 def land_archived_files(feeds: FeedFolder) -> Landing:
     """Restore the table ``feed_files`` to a temporary landing folder."""
-    files = feeds.read("feed_files", "file_path string, file_text string")
-    return restore_files(files, scratch_path(feeds.spark, "landing"))
+    return restore_files(archived_files(feeds), scratch_path(feeds.spark, "landing"))
 
 
 def _archived_path(landed_path: Column) -> Column:
