@@ -277,3 +277,9 @@ def test_archived_files_are_checked_without_a_folder_for_each(spark, make_feeds,
     feeds = make_feeds(feed_files=[("order_lines.csv", content)])
     problems = named_queries()["check_feed_contracts"](spark, feeds.path)
     assert rows(problems) == [("order_lines.csv", "quantity", "mistyped", 2)]
+
+
+def test_vault_revenue_needs_no_shuffle_just_to_drop_repeats(session, shop):
+    revenue = named_queries()["vault_revenue_by_customer"](session, shop.path)
+    assert not re.search(r"hashpartitioning\(link_sale_hk, [a-z]|hashpartitioning\([^)]*hash_diff", plan_of(revenue))
+    assert_same_rows(rows(revenue, "customer_id", "gross_revenue"), [(5, 3000), (6, 8000)])

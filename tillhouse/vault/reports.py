@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.hashing import hash_key
 from tillhouse.operators.joins import drop_null_keys, join_lookup
 from tillhouse.star.dimensions import UNKNOWN_CUSTOMER_ID
 
@@ -16,10 +17,18 @@ def revenue_by_customer(
 
     Repeated vault rows count once. Sales are reduced to one row per order before customers are looked up.
     """
-    measures = sat_sale.select(*_packed("link_sale_hk", "hash_diff"), "line_amount", "line_margin").distinct()
+    # Lines without an id share one hash key and pair with nothing. All others are shuffled once, by their own
+    # key, which serves both to drop repeats and to join.
+    measures = (
+        sat_sale.where(F.col("link_sale_hk") != hash_key(F.lit(None)))
+        .select(*_packed("link_sale_hk", "hash_diff"), "line_amount", "line_margin")
+        .repartition("link_sale_hk")
+        .distinct()
+    )
     links = (
         drop_null_keys(link_sale, ["line_id"])
         .select(*_packed("link_sale_hk", "hub_customer_hk", "hub_product_hk", "hub_order_hk"))
+        .repartition("link_sale_hk")
         .distinct()
     )
     orders = (
