@@ -15,6 +15,7 @@ from tillhouse.graph.vocabulary import EntityClass
 from tillhouse.metrics import slicing
 from tillhouse.operators import joins
 from tillhouse.operators.frames import declared_rows
+from tillhouse.operators.tallies import partial_counts
 from tillhouse.plans import build, daily, summaries
 from tillhouse.plans.recent import FiledFeeds
 from tillhouse.profiling import relations, text
@@ -262,6 +263,55 @@ def test_the_checks_of_a_job_run_in_small_tasks(spark, shop):
     assert sizes == ["16m"]
 
 
+def most_groups_per_task(frame):
+    """Runs the frame and returns the mean number of groups in a task of its fullest hash aggregation."""
+
+    def groups(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return groups(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return groups(node.plan())
+        found = [groups(node.children().apply(at)) for at in range(node.children().size())]
+        if node.nodeName() == "HashAggregate":
+            found.append(node.metrics().apply("numOutputRows").value() / node.inputRDDs().head().getNumPartitions())
+        return max(found, default=0)
+
+    frame.collect()
+    return groups(frame._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def small_tallies(session, monkeypatch):
+    """A session in which a few thousand rows make several portions and fill several tasks."""
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    monkeypatch.setattr("tillhouse.operators.tallies.PORTION_BYTES", 8000)
+    monkeypatch.setattr("tillhouse.operators.tallies.STORED_ROWS_PER_TASK", 1000)
+    return session
+
+
+@pytest.mark.parametrize("size", [3000, 12_000])
+def test_the_hash_tables_of_checks_do_not_grow_with_the_table(small_tallies, size):
+    table = small_tallies.range(size, numPartitions=1).selectExpr("id", "if(id % 3 = 0, -1, id) AS boss")
+    declared = [checks.unique("staff", "boss"), checks.relationship("staff", "boss", "staff", "id")]
+    results = checks.run_checks({"staff": scratch.stage(table)}, declared)
+    assert 1000 < most_groups_per_task(results) < 2000
+    assert_same_rows(rows(results, "check_kind", "violations"), [("unique", 1), ("relationship", size // 3)])
+
+
+def test_a_hot_key_is_shuffled_once_per_portion(small_tallies):
+    table = small_tallies.range(3500, numPartitions=1).selectExpr("bigint(7) AS id")
+    assert_same_rows(rows(partial_counts(table, ["id"], "rows")), [(7, 1000)] * 3 + [(7, 500)])
+
+
+@pytest.mark.parametrize(("file_format", "tasks"), [("parquet", 5), ("json", 2)])
+def test_tallies_are_sized_by_parquet_files_however_they_are_named(small_tallies, tmp_path, file_format, tasks):
+    small_tallies.range(5000, numPartitions=1).write.save(str(tmp_path / "lot [1] {é} 5%20+"), file_format)
+    counts = partial_counts(small_tallies.read.load(f"{tmp_path}/lot*", file_format, "id bigint"), ["id"], "rows")
+    assert counts.rdd.getNumPartitions() == tasks
+    assert_same_rows(rows(counts), [(number, 1) for number in range(5000)])
+
+
 def test_top_values_are_counted_in_small_tasks(spark, tallies):
     top = text.top_values({"t": spark.range(4).selectExpr("string(id % 3) AS code")}, limit=1)
     assert "frequency" in tallies and rows(top) == [("t", "code", 1, "0", 2, 0.5)]
